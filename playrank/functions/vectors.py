@@ -22,6 +22,16 @@ def norm(vector: Column | str) -> Column:
     return F.sqrt(dot(vector, vector))
 
 
+def is_nonzero(vector: Column | str) -> Column:
+    """Whether the vector has a direction."""
+    return F.exists(vector, lambda component: component != 0)
+
+
+def unit(vector: Column | str) -> Column:
+    """A non-zero vector scaled to length 1. The length is repeated into an array so that it is computed only once."""
+    return F.zip_with(vector, F.array_repeat(norm(vector), F.size(vector)), lambda component, by: component / by)
+
+
 def contiguous(column: ArrowColumn) -> pa.Array:
     """An Arrow column in one piece."""
     return column.combine_chunks() if isinstance(column, pa.ChunkedArray) else column

@@ -17,7 +17,16 @@ from pyspark.sql import functions as F
 
 from playrank.functions.best_scores import NO_FLOOR, BestScores
 from playrank.functions.hashing import uniform
-from playrank.functions.vectors import contiguous, norm, places_in_runs, run_starts, to_lists, to_matrix, to_numpy
+from playrank.functions.vectors import (
+    contiguous,
+    is_nonzero,
+    places_in_runs,
+    run_starts,
+    to_lists,
+    to_matrix,
+    to_numpy,
+    unit,
+)
 from playrank.operators.blocks import in_slices, search_shared, search_tiles, share_block
 from playrank.operators.frames import list_entries
 from playrank.operators.retrieval import contenders, list_schema, merge_lists, top_items
@@ -88,9 +97,7 @@ def approximate_top_items(users: DataFrame, items: DataFrame, k: int, recall: fl
 
 def similar_items(items: DataFrame, k: int, recall: float = DEFAULT_RECALL) -> DataFrame:
     """About the ``k`` nearest other items of each item by ``cosine``. All-zero vectors have none and are left out."""
-    measured = items.withColumn("length", norm("features")).where(F.col("length") > 0)
-    unit = F.transform("features", lambda component: component / F.col("length"))
-    units = materialize(measured.select("item_id", unit.alias("features")))
+    units = materialize(items.where(is_nonzero("features")).select("item_id", unit("features").alias("features")))
     lists = approximate_top_items(units.withColumnRenamed("item_id", "user_id"), units, k + 1, recall)
     own_pos = F.array_position("recommendations", F.col("user_id"))
     others = list_entries(lists.withColumn("own_pos", own_pos)).where("pos != own_pos")
@@ -144,7 +151,7 @@ def _nearest(vectors: np.ndarray, centres: np.ndarray) -> np.ndarray:
 
 def _needed_probes(users: DataFrame, placed: DataFrame, cells: _Cells, k: int, recall: float) -> int:
     """How far down their ranking of cells some users must go to find enough of their truly best items."""
-    choosy = users.where(F.exists("features", lambda component: component != 0))
+    choosy = users.where(is_nonzero("features"))
     trial = _some_vectors(choosy, "user_id", CALIBRATION_QUERIES, choosy.count()).sort_by("user_id")
     if not trial.num_rows:
         return 1

@@ -60,7 +60,9 @@ def search_tiles(visits: DataFrame, items: DataFrame, search: Search, schema: st
     copies = lookup(items, lanes, ["block"]).withColumn("lane", F.explode(F.sequence(F.lit(0), F.col("lanes") - 1)))
 
     def tiled(rows: DataFrame) -> GroupedData:
-        return rows.drop("lanes").repartition(task_count(rows.sparkSession), "block", "lane").groupBy("block", "lane")
+        # Fresh aliases keep the two sides apart when users and items come from one table.
+        own = rows.select(*(F.col(name).alias(name) for name in rows.columns if name != "lanes"))
+        return own.repartition(task_count(rows.sparkSession), "block", "lane").groupBy("block", "lane")
 
     def run(queries: pa.Table, block: pa.Table) -> pa.Table:
         if not (queries.num_rows and block.num_rows):

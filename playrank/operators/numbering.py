@@ -8,7 +8,6 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from playrank.sources.scratch import materialize
-from playrank.sources.tables import literal_rows
 
 LARGEST_INT = 2**31 - 1
 # ``monotonically_increasing_id`` counts a partition's rows in its lower 33 bits.
@@ -31,11 +30,10 @@ def number_rows(rows: DataFrame, order: Sequence[Column | str], name: str, first
     ranged = rows.repartitionByRange(*order).sortWithinPartitions(*order)
     place = F.monotonically_increasing_id().bitwiseAND(ROW_IN_PARTITION)
     stored = materialize(ranged.withColumns({"range_no": F.spark_partition_id(), name: place}))
-    sizes = dict(sorted(stored.groupBy("range_no").count().collect()))
-    starts = zip(sizes, accumulate(sizes.values(), initial=first))
-    offsets = literal_rows(rows.sparkSession, starts, "range_no int, range_start long")
-    numbered = stored.join(F.broadcast(offsets), "range_no").withColumn(name, F.col(name) + F.col("range_start"))
-    return Numbered(numbered.select(*rows.columns, name), sum(sizes.values()))
+    sizes = dict(stored.groupBy("range_no").count().collect())
+    starts = accumulate((sizes.get(range_no, 0) for range_no in range(max(sizes, default=0))), initial=first)
+    range_start = F.expr(f"array({', '.join(map(str, starts))})")[F.col("range_no")]
+    return Numbered(stored.select(*rows.columns, (range_start + F.col(name)).alias(name)), sum(sizes.values()))
 
 
 def dense_ids(rows: DataFrame, key: str, name: str, first: int = 1) -> Numbered:

@@ -59,8 +59,10 @@ class ExactSearch:
         first = materialize(first)
         visits = self._hide(self._promising_blocks(users.join(first, "user_id")))
         blocks = self._items.select("block", "item_id", "features")
-        rest = search_tiles(visits, blocks, search, schema, self._block_size)
-        return merge_lists(first.unionByName(rest), ["user_id"], self._k)
+        better = materialize(search_tiles(visits, blocks, search, schema, self._block_size).where("size(scores) > 0"))
+        improved = better.select("user_id").distinct()
+        merged = merge_lists(first.join(improved, "user_id", "left_semi").unionByName(better), ["user_id"], self._k)
+        return first.join(improved, "user_id", "left_anti").unionByName(merged)
 
     def _cut(self, items: DataFrame, all_listable: bool) -> DataFrame:
         """Blocks by falling length. The smallest ids go first, because they are the list of an all-zero user."""
@@ -126,7 +128,9 @@ def percentile_ranks(users: DataFrame, items: DataFrame, heard: DataFrame) -> Da
 
 def contenders(items: DataFrame, k: int) -> DataFrame:
     """The items that can be in a list of ``k``: among equal vectors, only those with the ``k`` smallest ids."""
-    return top_per_group(items, ["features"], ["item_id"], k).drop("pos")
+    # Sorting by a hash first spares nearly all comparisons of whole arrays.
+    hashed = items.withColumn("hash", F.xxhash64("features"))
+    return top_per_group(hashed, ["hash", "features"], ["item_id"], k).select(*items.columns)
 
 
 def merge_lists(lists: DataFrame, keys: Sequence[str], k: int) -> DataFrame:

@@ -3,7 +3,7 @@
 from dataclasses import dataclass
 from datetime import datetime
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from playrank.functions.hashing import uniform
@@ -27,42 +27,73 @@ PERIODS = Periods()
 
 
 def split_by_time(listens: DataFrame, train_share: float = TRAIN_SHARE) -> DataFrame:
-    """Add ``percent_rank`` and ``split_name``: 'train' for each user's earliest listens and 'val' for the rest.
+    """Add ``split_name``: 'train' where a listen's percent rank is at most ``train_share``, else 'val'.
 
-    Listens of one instant stay together, null times are earliest, and all null users are one user.
-    """
-    split_name = F.when(F.col("percent_rank") <= train_share, "train").otherwise("val")
-    return with_percent_rank(listens).withColumn("split_name", split_name)
-
-
-def with_percent_rank(listens: DataFrame) -> DataFrame:
-    """Add the share of the user's other listens that are strictly earlier.
+    The percent rank is the share of the user's other listens that are strictly earlier. So listens of one instant stay
+    together. Null times are earliest, and all null users are one user.
 
-    Ordinary users take one shuffle and a window. Users too large for one task are ranked hour by hour.
+    Ordinary users take one shuffle and a window. For a user too large for one task only the last train instant is
+    searched, and their listens are compared with it where they lie.
     """
     ordinary, heavy = separate_heavy(listens, ["user_id"])
-    time_line = Window.partitionBy("user_id").orderBy("listened_at")
-    ranked = ordinary.withColumn("percent_rank", F.percent_rank().over(time_line))
+    split = ordinary.withColumn("split_name", _split_name(_percent_rank() <= train_share))
     if heavy is None:
-        return ranked
-    return ranked.unionByName(salted_lookup(heavy, materialize(_instant_ranks(heavy)), ["user_id", "listened_at"]))
+        return split
+    cut = lookup(heavy, F.broadcast(_last_train_instants(heavy, train_share)), ["user_id"])
+    in_train = F.col("listened_at").isNull() | (F.col("listened_at") <= F.col("last_train_at"))
+    return split.unionByName(cut.withColumn("split_name", _split_name(in_train)).drop("last_train_at"))
+
+
+def split_with_ranks(listens: DataFrame, train_share: float = TRAIN_SHARE) -> DataFrame:
+    """``split_by_time`` with each listen's ``percent_rank``. Users too large for one task are ranked hour by hour."""
+    ordinary, heavy = separate_heavy(listens, ["user_id"])
+    ranked = ordinary.withColumn("percent_rank", _percent_rank())
+    if heavy is not None:
+        ranks = materialize(_instant_ranks(lookup(_instants(heavy), _hours(heavy), ["user_id", "hour"])))
+        ranked = ranked.unionByName(salted_lookup(heavy, ranks, ["user_id", "listened_at"]))
+    return ranked.withColumn("split_name", _split_name(F.col("percent_rank") <= train_share))
+
+
+def _percent_rank() -> Column:
+    return F.percent_rank().over(Window.partitionBy("user_id").orderBy("listened_at"))
+
+
+def _split_name(in_train: Column) -> Column:
+    return F.when(in_train, "train").otherwise("val")
 
 
-def _instant_ranks(listens: DataFrame) -> DataFrame:
-    """The percent rank of each distinct user and time. A window holds one user's hours, or one hour's instants."""
-    instants = listens.groupBy("user_id", "listened_at").count().withColumn("hour", hour_number(F.col("listened_at")))
+def _hour() -> Column:
+    return hour_number(F.col("listened_at")).alias("hour")
+
+
+def _hours(listens: DataFrame) -> DataFrame:
+    """For each user and hour: their listens ``before_hour``, and the ``others`` that a percent rank divides by."""
     user = Window.partitionBy("user_id")
-    hours = instants.groupBy("user_id", "hour").agg(F.sum("count").alias("count"))
-    hours = hours.select(
-        "user_id",
-        "hour",
-        (F.sum("count").over(user.orderBy("hour")) - F.col("count")).alias("before_hour"),
-        F.greatest(F.sum("count").over(user) - 1, F.lit(1)).alias("others"),
-    )
+    before_hour = F.sum("count").over(user.orderBy("hour")) - F.col("count")
+    others = F.greatest(F.sum("count").over(user) - 1, F.lit(1))
+    hours = listens.groupBy("user_id", _hour()).count()
+    return hours.select("user_id", "hour", before_hour.alias("before_hour"), others.alias("others"))
+
+
+def _instants(listens: DataFrame) -> DataFrame:
+    return listens.groupBy("user_id", "listened_at").count().select("*", _hour())
+
+
+def _instant_ranks(instants: DataFrame) -> DataFrame:
+    """The percent rank of counted instants that carry the figures of their hour. A window holds one hour."""
     hour = Window.partitionBy("user_id", "hour").orderBy("listened_at")
     earlier = F.col("before_hour") + F.sum("count").over(hour) - F.col("count")
-    placed = lookup(instants, hours, ["user_id", "hour"])
-    return placed.select("user_id", "listened_at", (earlier / F.col("others")).alias("percent_rank"))
+    return instants.select("user_id", "listened_at", (earlier / F.col("others")).alias("percent_rank"))
+
+
+def _last_train_instants(listens: DataFrame, train_share: float) -> DataFrame:
+    """One row per user: find the last hour that begins in train, and rank only that hour's instants."""
+    begun = _hours(listens).where(F.col("before_hour") / F.col("others") <= train_share)
+    last_hours = begun.groupBy("user_id").agg(*(F.max(name).alias(name) for name in ("hour", "before_hour", "others")))
+    in_last_hour = lookup(listens.select("*", _hour()), F.broadcast(last_hours), ["user_id", "hour"])
+    ranks = _instant_ranks(in_last_hour.groupBy(*last_hours.columns, "listened_at").count())
+    in_train = ranks.where(F.col("percent_rank") <= train_share)
+    return in_train.groupBy("user_id").agg(F.max("listened_at").alias("last_train_at"))
 
 
 def split_by_period(listens: DataFrame, periods: Periods = PERIODS) -> DataFrame:

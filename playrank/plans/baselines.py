@@ -11,11 +11,19 @@ from playrank.operators.evaluation import audience, common_hits, mean_scores, pe
 from playrank.operators.frames import in_order, stack, top_per_group
 from playrank.operators.popularity import DAMPING_GRID, DAMPING_SCHEMA, PINNED_DAMPING, Damping
 from playrank.operators.ratings import PAIR, implicit_ratings
-from playrank.operators.splitting import PERIODS, split_by_time
-from playrank.plans.inputs import all_item_listens, in_splits, item_listens, one_split, split_listens, split_names
+from playrank.operators.splitting import PERIODS
+from playrank.plans.inputs import (
+    all_item_listens,
+    derive_splits,
+    in_splits,
+    item_listens,
+    one_split,
+    split_listens,
+    split_names,
+)
 from playrank.runtime import report, timed
 from playrank.settings import LIST_LENGTH
-from playrank.sources.schemas import HELD_OUT, INTERACTIONS, SPLITS, TRACKS
+from playrank.sources.schemas import HELD_OUT, SPLITS, TRACKS
 from playrank.sources.scratch import materialize
 from playrank.sources.tables import Folder, literal_rows
 
@@ -86,7 +94,7 @@ def baseline_damped_tuned(
     Starts from raw or split tables. Test is scored only once the winners are chosen. Writes ``damped_baseline_scores``.
     """
     plays = _split_plays(Folder(spark, data_dir), SPLITS)
-    lists = materialize(_damped_lists(plays, sorted({*grid, PINNED_DAMPING})))
+    lists = materialize(_damped_lists(plays, sorted({*map(Damping._make, grid), PINNED_DAMPING})))
     tried = report("damping on validation", _score_dampings(lists, plays, grid, ["val"]))
     choices = [
         ("best_map", popularity.best_damping(tried, "mean_ap"), HELD_OUT),
@@ -102,11 +110,7 @@ def baseline_damped_tuned(
 
 def raw_vs_canonical_baseline(spark: SparkSession, data_dir: str) -> DataFrame:
     """Score the distinct-listener list with raw and with canonical ids, to see what linking recordings is worth."""
-    source = Folder(spark, data_dir)
-    history = source.read(INTERACTIONS["train"])
-    listens = with_items(split_by_time(history), source.read(TRACKS["train"]), counted=history).drop("percent_rank")
-    listens = listens.unionByName(item_listens(source, "test").withColumn("split_name", F.lit("test")))
-    both_ids = materialize(listens.drop("listened_at").distinct())
+    both_ids = materialize(derive_splits(Folder(spark, data_dir)).drop("listened_at").distinct())
     kinds = {
         "raw": both_ids.select("split_name", "user_id", F.col("recording_msid").alias("item_id")),
         "canonical": both_ids.select("split_name", *PAIR),

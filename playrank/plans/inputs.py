@@ -1,20 +1,20 @@
 """The views of an input folder that many jobs start from."""
 
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from playrank.operators.canonical import with_items
 from playrank.operators.frames import stack
-from playrank.operators.splitting import TRAIN_SHARE, split_by_time
+from playrank.operators.ratings import INSTANT, PAIR
+from playrank.operators.splitting import split_by_time
 from playrank.runtime import log
 from playrank.sources.schemas import DELIVERIES, INTERACTIONS, SPLIT_LISTENS, SPLITS, TRACKS
 from playrank.sources.scratch import materialize
 from playrank.sources.tables import Folder, literal_rows
 
 RAW_TABLES = (*INTERACTIONS.values(), *TRACKS.values())
-SPLIT_COLUMNS = (*SPLIT_LISTENS["train"].schema.names, "split_name")
 
 
 def item_listens(source: Folder, delivery: str) -> DataFrame:
@@ -29,7 +29,7 @@ def all_item_listens(source: Folder) -> DataFrame:
 
 def heard_in_test(source: Folder) -> DataFrame:
     """The distinct users and items of the test delivery, nulls included. Stored, as scoring reads them repeatedly."""
-    return materialize(item_listens(source, "test").select("user_id", "item_id").distinct())
+    return materialize(item_listens(source, "test").select(*PAIR).distinct())
 
 
 def raw_listens(source: Folder) -> dict[str, DataFrame]:
@@ -37,22 +37,26 @@ def raw_listens(source: Folder) -> dict[str, DataFrame]:
     return {INTERACTIONS[delivery].name: source.read(INTERACTIONS[delivery]) for delivery in DELIVERIES}
 
 
-def derive_splits(source: Folder, splits: Sequence[str] = SPLITS, train_share: float = TRAIN_SHARE) -> DataFrame:
-    """Canonical listens with their ``split_name``, from the raw tables. The test delivery is read only if asked for."""
+def derive_splits(
+    source: Folder, with_test: bool = True, split: Callable[[DataFrame], DataFrame] = split_by_time
+) -> DataFrame:
+    """The raw listens with ``item_id`` and ``split_name``. ``split`` divides the first delivery; the second is test."""
     history = source.read(INTERACTIONS["train"])
-    listens = with_items(split_by_time(history, train_share), source.read(TRACKS["train"]), counted=history)
-    if "test" in splits:
-        test = item_listens(source, "test").withColumn("split_name", F.lit("test"))
-        listens = listens.unionByName(test, allowMissingColumns=True)
-    return in_splits(listens, splits).select(*SPLIT_COLUMNS)
+    listens = with_items(split(history), source.read(TRACKS["train"]), counted=history)
+    if not with_test:
+        return listens
+    test = item_listens(source, "test").withColumn("split_name", F.lit("test"))
+    return listens.unionByName(test, allowMissingColumns=True)
 
 
 def split_listens(source: Folder, splits: Sequence[str] = SPLITS) -> DataFrame:
     """Canonical listens with their ``split_name``: the stored split tables if the folder has them, else derived."""
-    if not source.has(*SPLIT_LISTENS.values()):
-        return derive_splits(source, splits)
-    log.info("starting from the split tables in %s", source.path)
-    return stack({split: source.read(SPLIT_LISTENS[split]) for split in splits}, "split_name")
+    if source.has(*SPLIT_LISTENS.values()):
+        log.info("starting from the split tables in %s", source.path)
+        listens = stack({split: source.read(SPLIT_LISTENS[split]) for split in splits}, "split_name")
+    else:
+        listens = in_splits(derive_splits(source, with_test="test" in splits), splits)
+    return listens.select("split_name", *INSTANT)
 
 
 def in_splits(rows: DataFrame, splits: Sequence[str]) -> DataFrame:

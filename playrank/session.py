@@ -14,12 +14,15 @@ DEFAULTS = {
     # Beyond 2,000 partitions Spark keeps only average block sizes, which would hide skew from adaptive execution.
     "spark.shuffle.accurateBlockSkewedFactor": "5",
     "spark.cleaner.referenceTracking.cleanCheckpoints": "true",
+    # The jobs run many short queries, for which these three cut the fixed cost of planning and compiling.
     "spark.python.sql.dataFrameDebugging.enabled": "false",
+    "spark.sql.artifact.isolation.enabled": "false",
+    "spark.sql.codegen.cache.maxEntries": "2000",
 }
 
 
 def build_session(master: str | None = None, settings: Mapping[str, str] | None = None) -> SparkSession:
-    """Start a session. ``settings`` win over the defaults; without ``master``, ``spark-submit`` decides."""
+    """Start a session with ``DEFAULTS``, which ``settings`` override. Without ``master``, ``spark-submit`` decides."""
     conf = SparkConf().setAppName("playrank").setAll(list({**DEFAULTS, **(settings or {})}.items()))
     if master:
         conf.setMaster(master)

@@ -38,4 +38,5 @@ STREAM_POLL_SECONDS = Limit("spark.playrank.stream.pollSeconds", 0)
 
 def task_count(spark: SparkSession) -> int:
     """Partitions for a stage whose cost lies in computing, which adaptive execution would merge for its few bytes."""
-    return spark.sparkContext.defaultParallelism
+    configured = spark.conf.get("spark.sql.shuffle.partitions", None)
+    return max(spark.sparkContext.defaultParallelism, int(configured or 0))

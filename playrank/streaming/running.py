@@ -1,6 +1,7 @@
 """Opening the stream of listens, and running queries on it."""
 
 import posixpath
+import threading
 from collections.abc import Callable
 
 from pyspark.sql import DataFrame, SparkSession
@@ -22,6 +23,8 @@ STATE_SETTINGS = {
 }
 SECONDS_BETWEEN_CHECKS = 1
 
+_starting = threading.Lock()
+
 
 def arriving_listens(source: Folder) -> DataFrame:
     """The listens as a stream with the declared schema, which the files that are already there must have."""
@@ -66,11 +69,12 @@ def run(output: Folder, **sinks: DataStreamWriter) -> None:
 
 
 def _start(spark: SparkSession, sink: DataStreamWriter) -> StreamingQuery:
-    unset = [key for key in STATE_SETTINGS if spark.conf.get(key, None) is None]
-    try:
-        for key in unset:
-            spark.conf.set(key, STATE_SETTINGS[key])
-        return sink.start()
-    finally:
-        for key in unset:
-            spark.conf.unset(key)
+    with _starting:
+        unset = [key for key in STATE_SETTINGS if spark.conf.get(key, None) is None]
+        try:
+            for key in unset:
+                spark.conf.set(key, STATE_SETTINGS[key])
+            return sink.start()
+        finally:
+            for key in unset:
+                spark.conf.unset(key)

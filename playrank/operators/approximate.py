@@ -91,7 +91,7 @@ def approximate_top_items(users: DataFrame, items: DataFrame, k: int, recall: fl
     route = partial(_route, cells=cells, k=k, block_size=block_size)
     routed = materialize(users.mapInArrow(route, f"{users.schema.toDDL()}, blocks array<int>"))
     visits = routed.select(*users.columns, F.explode("blocks").alias("block"))
-    found = search_tiles(visits, _in_blocks(placed, cells, block_size), search, schema, block_size)
+    found = search_tiles(visits, _in_blocks(placed, cells, block_size), search, schema)
     return merge_lists(found, ["user_id"], k)
 
 

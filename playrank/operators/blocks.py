@@ -6,7 +6,6 @@ what it makes of them. Spark decides which queries meet which block.
 
 import math
 from collections.abc import Callable, Iterable, Iterator
-from typing import NamedTuple
 
 import pyarrow as pa
 from pyspark import Broadcast
@@ -19,13 +18,8 @@ from playrank.settings import BLOCK_VECTORS, task_count
 
 Search = Callable[[pa.Table, Iterable[pa.RecordBatch]], Iterator[pa.RecordBatch]]
 
-
-class Searched(NamedTuple):
-    """What a search yielded, and the numbers of items and blocks it went through."""
-
-    rows: DataFrame
-    items: int
-    blocks: int
+# Scoring this many queries takes about ten times as long as receiving a copy of the block.
+QUERIES_PER_LANE = 8_192
 
 
 def in_slices(batches: Iterable[pa.RecordBatch], rows: int) -> Iterator[pa.RecordBatch]:
@@ -50,12 +44,12 @@ def search_shared(queries: DataFrame, block: Broadcast, search: Search, schema:
     return spread.mapInArrow(run, schema)
 
 
-def search_tiles(visits: DataFrame, items: DataFrame, search: Search, schema: str, block_size: int) -> DataFrame:
+def search_tiles(visits: DataFrame, items: DataFrame, search: Search, schema: str) -> DataFrame:
     """Run ``search`` for each query in ``visits`` on the ``items`` with the same ``block``.
 
-    A much visited block is copied into several lanes, so no task gets many more queries than a block has items.
+    A much visited block is copied into several lanes, which share its queries among them.
     """
-    lanes = visits.groupBy("block").agg(F.ceil(F.count("*") / block_size).cast("int").alias("lanes"))
+    lanes = visits.groupBy("block").agg(F.ceil(F.count("*") / QUERIES_PER_LANE).cast("int").alias("lanes"))
     visitors = lookup(visits, lanes, ["block"]).withColumn("lane", bucket(F.col("lanes"), *visits.columns))
     copies = lookup(items, lanes, ["block"]).withColumn("lane", F.explode(F.sequence(F.lit(0), F.col("lanes") - 1)))
 
@@ -72,12 +66,10 @@ def search_tiles(visits: DataFrame, items: DataFrame, search: Search, schema: st
     return tiled(visitors).cogroup(tiled(copies)).applyInArrow(run, schema)
 
 
-def search_everything(queries: DataFrame, items: DataFrame, search: Search, schema: str, width: int = 1) -> Searched:
-    """Run ``search`` for all queries on every block of ``items``, whose rows hold ``width`` vectors each."""
-    block_size, item_count = math.ceil(BLOCK_VECTORS.of(items.sparkSession) / width), items.count()
-    blocks = math.ceil(item_count / block_size)
+def search_everything(queries: DataFrame, items: DataFrame, item_count: int, search: Search, schema: str) -> DataFrame:
+    """Run ``search`` for all queries on every block of ``items``."""
+    blocks = math.ceil(item_count / BLOCK_VECTORS.of(items.sparkSession))
     if blocks <= 1:
-        return Searched(search_shared(queries, share_block(items), search, schema), item_count, blocks)
+        return search_shared(queries, share_block(items), search, schema)
     visits = queries.withColumn("block", F.explode(F.sequence(F.lit(0), F.lit(blocks - 1))))
-    placed = items.withColumn("block", bucket(blocks, "item_id"))
-    return Searched(search_tiles(visits, placed, search, schema, block_size), item_count, blocks)
+    return search_tiles(visits, items.withColumn("block", bucket(blocks, "item_id")), search, schema)

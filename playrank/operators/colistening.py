@@ -1,7 +1,7 @@
 """Exact item neighbours by shared listeners, and recommendations from them.
 
-This is a sparse matrix product with only the top of each row kept. Pairs of items never become Spark rows: a task gets
-some items ("anchors") with the packed histories of their listeners, counts in arrays, and passes on the best.
+This is a sparse matrix product with only the top of each row kept. No user's history is expanded into pairs of rows: a
+task gets some items ("anchors") with the packed histories of their listeners, counts in arrays, and passes on the best.
 
 Two kinds of skew are handled apart. An item with so many listeners that their histories overflow a task is counted in
 slices, whose counts Spark adds up. And the users with the longest histories, who would tie everything to everything,
@@ -40,21 +40,21 @@ def item_neighbours(pairs: DataFrame, k: int = NEIGHBOURS, min_shared: int = MIN
 
     ``pairs`` are distinct (``user_id``, ``item_id``) rows, and are read several times.
     """
-    spark, budget = pairs.sparkSession, TASK_ENTRIES.of(pairs.sparkSession)
+    tasks, budget = task_count(pairs.sparkSession), TASK_ENTRIES.of(pairs.sparkSession)
     cells = lookup(pairs, materialize(_users(pairs, min_shared)), ["user_id"])
     items = cells.groupBy("item_id").agg(
         F.count("*").alias("listeners"), F.bit_or("bit").alias("mask"), F.sum("load").alias("load")
     )
     items = _with_masked_users(items.where(F.col("listeners") >= min_shared), k, min_shared)
     items = number_rows(items, ["item_id"], "item_no").rows
-    groups = max(task_count(spark), math.ceil((items.agg(F.sum("load")).first()[0] or 0) / budget))
+    groups = tasks * math.ceil((items.agg(F.sum("load")).first()[0] or 1) / budget / tasks)
     slices = F.greatest(F.ceil(F.col("load") / budget), F.lit(1))
     cells = lookup(cells.drop("load"), items.withColumn("slices", slices), ["item_id"])
 
     def count(rows: pa.Table) -> pa.Table:
         return pa.Table.from_batches(list(_count_overlaps(rows, k, min_shared)))
 
-    work = _anchors_with_histories(cells, groups).repartitionById(groups, "group")
+    work = _anchors_with_histories(cells, groups).repartitionById(tasks, "group")
     overlaps = work.groupBy("group").applyInArrow(count, OVERLAP_SCHEMA).groupBy("anchor", "neighbour", "listeners")
     shared = F.col("shared_listeners")
     overlaps = overlaps.agg((F.sum("counted") + F.max("masked")).alias("shared_listeners")).where(shared >= min_shared)
@@ -123,7 +123,9 @@ def _anchors_with_histories(cells: DataFrame, groups: int) -> DataFrame:
     anchors = cells.groupBy(group, "user_id", "chunks").agg(F.collect_list(anchor).alias("anchors"))
     anchors = anchors.withColumn("chunk", F.explode(F.sequence(F.lit(0), F.col("chunks") - 1)))
     packed = histories.select("user_id", "chunk", "history.item_no", "history.listeners", "history.masked")
-    joined = anchors.join(packed.repartition(groups, "user_id", "chunk").hint("merge"), ["user_id", "chunk"])
+    # The join multiplies bytes, so it is kept on all tasks however small its inputs are.
+    packed = packed.repartition(task_count(cells.sparkSession), "user_id", "chunk").hint("merge")
+    joined = anchors.join(packed, ["user_id", "chunk"])
     return joined.select("group", "anchors", "item_no", "listeners", "masked")
 
 

@@ -1,56 +1,92 @@
-"""The dense cores of the user-item matrix."""
+"""The dense cores of the user-item matrix.
+
+The k-core is the largest part in which every user has k items and every item k users. It is found by peeling, for all
+k at once. Each user and item is a node with a ``level``, the largest k whose core it may still be in, and for every k a
+count of its neighbours of level k or more. In a step, the nodes whose level fell tell their neighbours. So the pairs
+are written once, and a step shuffles only the edges of nodes that have just fallen.
+"""
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from playrank.operators.skew import lookup
+from playrank.operators.components import connected_components
+from playrank.operators.skew import lookup, measured_bytes
+from playrank.settings import BROADCAST_BYTES
 from playrank.sources.scratch import LoopState, materialize
-from playrank.sources.tables import literal_rows
 
-# Steps that run as one plan, and so share the shuffled pairs, before levels are stored and compared.
-STEPS_PER_CHECK = 2
+# Peeling that goes on for this many steps is probably walking along a chain, which is then cut short.
+STEPS_PER_SHORTCUT = 6
+USER, ITEM = "u", "i"
 
 
 def core_sizes(pairs: DataFrame, supports: Sequence[int]) -> DataFrame:
-    """Users, items and pairs of the k-core of distinct ``pairs``, for each k in ``supports``.
+    """Users, items and pairs of the k-core of distinct ``pairs``, for each k in ``supports``."""
+    user, item = F.concat(F.lit(USER), F.col("user_id").cast("string")), F.concat(F.lit(ITEM), "item_id")
+    links = materialize(pairs.select(user.alias("a"), item.alias("b")))
+    edges = links.union(links.select("b", "a")).toDF("node", "neighbour")
+
+    state, steps = LoopState(), 0
+    degrees = edges.groupBy("node").agg(*(F.count("*").alias(_support(k)) for k in supports))
+    nodes = state.advance(_relevel(degrees.withColumn("level", F.lit(max(supports))), supports))
+    while news_bytes := measured_bytes(fallen := _fallen(nodes)):
+        few = news_bytes <= BROADCAST_BYTES.of(pairs.sparkSession)
+        news = lookup(edges, F.broadcast(fallen) if few else fallen, ["node"])
+        nodes = state.advance(_relevel(_after_news(nodes, news, supports), supports))
+        steps += 1
+        if steps % STEPS_PER_SHORTCUT == 0:
+            nodes = state.advance(_topple_chains(nodes, links, supports))
+    return _sizes(nodes, supports)
+
+
+def _support(k: int) -> str:
+    return f"support_{k}"
+
+
+def _fallen(nodes: DataFrame) -> DataFrame:
+    """The nodes whose neighbours still count them at the higher level ``told``."""
+    return nodes.where("level < told").select("node", "level", "told")
+
+
+def _relevel(nodes: DataFrame, supports: Sequence[int]) -> DataFrame:
+    held = (F.when((F.col(_support(k)) >= k) & (F.col("level") >= k), k) for k in supports)
+    return nodes.withColumns({"told": F.col("level"), "level": F.greatest(F.lit(0), *held)})
 
-    The k-core is the largest part in which every user has k items and every item k users. All k are peeled at once:
-    a node's level is the largest k for which it has k neighbours of level k or more (Montresor and others, 2013).
-    Levels only fall, and the loop runs until none does. The pairs are written once; a step writes one row per item.
+
+def _after_news(nodes: DataFrame, news: DataFrame, supports: Sequence[int]) -> DataFrame:
+    lost = (F.count_if((F.col("level") < k) & (F.col("told") >= k)).alias(f"lost_{k}") for k in supports)
+    losses = news.groupBy(F.col("neighbour").alias("node")).agg(*lost)
+    remaining = {_support(k): F.col(_support(k)) - F.coalesce(f"lost_{k}", F.lit(0)) for k in supports}
+    return nodes.join(losses, "node", "left").withColumns(remaining).select(*nodes.columns)
+
+
+def _topple_chains(nodes: DataFrame, links: DataFrame, supports: Sequence[int]) -> DataFrame:
+    """Let whole chains fall at once.
+
+    A node with exactly the neighbours its level needs falls with any one of them. So a connected group of such nodes
+    of one level falls as soon as it touches a fallen one, however long the group is.
     """
-    pairs = materialize(pairs)
-    state = LoopState()
-    items = state.advance(_levels(pairs.withColumn("level", F.lit(max(supports))), "item_id", supports))
-    previous, total = None, _level_sum(items)
-    while total != previous:
-        for _ in range(STEPS_PER_CHECK):
-            users = _levels(lookup(pairs, items, ["item_id"]), "user_id", supports)
-            items = _levels(lookup(pairs, users, ["user_id"]), "item_id", supports)
-        items = state.advance(items)
-        previous, total = total, _level_sum(items)
-    return _sizes(pairs, items, supports)
-
-
-def _levels(neighbours: DataFrame, node: str, supports: Sequence[int]) -> DataFrame:
-    reached = (F.when(F.count_if(F.col("level") >= k) >= k, k) for k in sorted(supports, reverse=True))
-    return neighbours.groupBy(node).agg(F.coalesce(*reached, F.lit(0)).alias("level"))
-
-
-def _level_sum(items: DataFrame) -> int:
-    return items.agg(F.sum("level")).first()[0] or 0
-
-
-def _sizes(pairs: DataFrame, items: DataFrame, supports: Sequence[int]) -> DataFrame:
-    def in_cores(counts: DataFrame) -> DataFrame:
-        return counts.withColumn("min_support", F.explode(F.lit(list(supports)))).where("level >= min_support")
-
-    by_level = lookup(pairs, items, ["item_id"]).groupBy("user_id", "level").count()
-    degrees = in_cores(by_level).groupBy("min_support", "user_id").agg(F.sum("count").alias("degree"))
-    members = degrees.where("degree >= min_support")
-    by_user = members.groupBy("min_support").agg(F.count("*").alias("users"), F.sum("degree").alias("pairs"))
-    by_item = in_cores(items.groupBy("level").count()).groupBy("min_support").agg(F.sum("count").alias("item_count"))
-    asked = literal_rows(pairs.sparkSession, [(k,) for k in supports], "min_support int")
-    sizes = asked.join(by_user, "min_support", "left").join(by_item, "min_support", "left")
-    return sizes.fillna(0).select("min_support", "users", "item_count", "pairs")
+    support = F.coalesce(*(F.when(F.col("told") == k, F.col(_support(k))) for k in supports))
+    frail = nodes.where((F.col("told") > 1) & (support <= F.col("told"))).select("node", "told")
+    between = lookup(lookup(links, frail.toDF("a", "told"), ["a"]), frail.toDF("b", "told"), ["b", "told"])
+    chains = connected_components(between)
+    struck = chains.join(_fallen(nodes), "node").select("component").distinct()
+    doomed = nodes.join(lookup(chains, struck, ["component"]), "node", "left")
+    below = F.when(F.col("component").isNotNull(), F.col("told") - 1)
+    return doomed.withColumn("level", F.least("level", below)).drop("component")
+
+
+def _sizes(nodes: DataFrame, supports: Sequence[int]) -> DataFrame:
+    is_user = F.col("node").startswith(USER)
+
+    def core(k: int) -> Column:
+        inside = F.col("level") >= k
+        return F.struct(
+            F.lit(k).alias("min_support"),
+            F.count_if(inside & is_user).alias("users"),
+            F.count_if(inside & ~is_user).alias("item_count"),
+            F.coalesce(F.sum(F.when(inside & is_user, F.col(_support(k)))), F.lit(0)).alias("pairs"),
+        )
+
+    return nodes.agg(F.array(*map(core, supports)).alias("cores")).select(F.inline("cores"))

@@ -1,11 +1,11 @@
-"""Exact answers from a factor model: each user's best items, and where given items rank among all.
+"""Each user's exact best items under a factor model.
 
 Users are (``user_id``, ``features``) rows and items (``item_id``, ``features``) rows. A score is their dot product in
 double precision, and ties go to the smaller item id.
 """
 
 from collections.abc import Iterable, Iterator, Sequence
-from functools import partial
+from functools import partial, reduce
 
 import numpy as np
 import pyarrow as pa
@@ -14,19 +14,16 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from playrank.functions.best_scores import NO_FLOOR, BestScores
-from playrank.functions.vectors import contiguous, dot, norm, to_matrix, to_numpy
-from playrank.operators.blocks import in_slices, search_everything, search_shared, search_tiles, share_block
+from playrank.functions.vectors import SUMMATION_ERROR, contiguous, norm, to_matrix, to_numpy
+from playrank.operators.blocks import in_slices, search_shared, search_tiles, share_block
 from playrank.operators.frames import in_order, list_entries, top_per_group
 from playrank.operators.numbering import number_rows
-from playrank.operators.skew import lookup, with_pieces
+from playrank.operators.skew import lookup
 from playrank.settings import BLOCK_VECTORS, LIST_LENGTH
 from playrank.sources.scratch import materialize
 
 QUERIES_PER_PRODUCT = 256
 ITEMS_PER_PRODUCT = 2_048
-QUERIES_PER_FULL_RANKING = 32
-# Relative error that summing in another order can put on a dot product or a length.
-SUMMATION_ERROR = 1e-14
 NOTHING_HIDDEN = np.empty((2, 0), np.int64)
 
 
@@ -59,7 +56,7 @@ class ExactSearch:
         first = materialize(first)
         visits = self._hide(self._promising_blocks(users.join(first, "user_id")))
         blocks = self._items.select("block", "item_id", "features")
-        better = materialize(search_tiles(visits, blocks, search, schema, self._block_size).where("size(scores) > 0"))
+        better = materialize(search_tiles(visits, blocks, search, schema).where("size(scores) > 0"))
         improved = better.select("user_id").distinct()
         merged = merge_lists(first.join(improved, "user_id", "left_semi").unionByName(better), ["user_id"], self._k)
         return first.join(improved, "user_id", "left_anti").unionByName(merged)
@@ -97,33 +94,26 @@ def top_items(users: DataFrame, items: DataFrame, k: int = LIST_LENGTH, heard: D
     return ExactSearch(items, k, heard).lists(users)
 
 
-def top_items_per_variant(users: DataFrame, items: DataFrame, variants: int, k: int = LIST_LENGTH) -> DataFrame:
-    """Lists for several models at once, whose vectors lie end to end in ``features``. Adds ``variant``, from 0."""
-    schema = f"variant int, {list_schema(users, items)}"
-    found = search_everything(users, items, partial(_search_variants, variants=variants, k=k), schema, variants)
-    return found.rows if found.blocks <= 1 else merge_lists(found.rows, ["variant", "user_id"], k)
+def top_items_per_variant(
+    users: DataFrame, items: DataFrame, variants: int, width: int, k: int = LIST_LENGTH
+) -> DataFrame:
+    """Lists for several models whose vectors, each ``width`` long, lie end to end. Adds ``variant``, from 0.
 
+    As many models as fit into one block are searched together.
+    """
 
-def percentile_ranks(users: DataFrame, items: DataFrame, heard: DataFrame) -> DataFrame:
-    """Where each user's ``heard`` items fall in their ranking of all items: 0 is the top, and ties count half.
+    def part(rows: DataFrame, chosen: range) -> DataFrame:
+        return rows.withColumn("features", F.slice("features", chosen.start * width + 1, len(chosen) * width))
 
-    Every block reports how many of its items come before each heard one, so no ranking is ever assembled.
-    """
-    pairs = lookup(with_pieces(heard, "user_id", "item_id"), items.toDF("item_id", "item_features"), ["item_id"])
-    scored = lookup(pairs, users, ["user_id"]).withColumn("mark", dot("features", "item_features"))
-    queries = scored.groupBy("user_id", "piece").agg(F.collect_list("mark").alias("marks")).join(users, "user_id")
-    schema = "user_id long, piece int, heard_items long, places double, best_place double"
-    counted = search_everything(queries, items, _search_places, schema)
-    pieces = counted.rows.groupBy("user_id", "piece", "heard_items").agg(
-        F.sum("places").alias("places"), F.sum("best_place").alias("best_place")
-    )
-    # A heard item ties with itself, which added half a place.
-    own_tie, last_place = 0.5, max(counted.items - 1, 1)
-    return pieces.groupBy("user_id").agg(
-        F.sum("heard_items").alias("heard_items"),
-        ((F.sum("places") / F.sum("heard_items") - own_tie) / last_place).alias("mean_percentile"),
-        ((F.min("best_place") - own_tie) / last_place).alias("best_percentile"),
-    )
+    def lists(chosen: range) -> DataFrame:
+        if len(chosen) == 1:
+            return top_items(part(users, chosen), part(items, chosen), k).withColumn("variant", F.lit(chosen.start))
+        search, schema = partial(_search_variants, variants=chosen, k=k), f"variant int, {list_schema(users, items)}"
+        return search_shared(part(users, chosen), share_block(part(items, chosen)), search, schema)
+
+    together = max(BLOCK_VECTORS.of(items.sparkSession) // max(items.count(), 1), 1)
+    groups = (range(variants)[first : first + together] for first in range(0, variants, together))
+    return reduce(DataFrame.unionByName, map(lists, groups))
 
 
 def contenders(items: DataFrame, k: int) -> DataFrame:
@@ -194,33 +184,12 @@ def _hidden_cells(hidden: pa.ListArray, item_ids: pa.Array) -> np.ndarray:
 
 
 def _search_variants(
-    block: pa.Table, batches: Iterable[pa.RecordBatch], variants: int, k: int
+    block: pa.Table, batches: Iterable[pa.RecordBatch], variants: range, k: int
 ) -> Iterator[pa.RecordBatch]:
     item_ids = contiguous(block["item_id"])
-    models = [_LongestFirst(vectors) for vectors in np.hsplit(to_matrix(block["features"]), variants)]
+    models = [_LongestFirst(vectors) for vectors in np.hsplit(to_matrix(block["features"]), len(variants))]
     for users in in_slices(batches, QUERIES_PER_PRODUCT):
-        for variant, queries in enumerate(np.hsplit(to_matrix(users["features"]), variants)):
-            best = models[variant].scan(queries, BestScores(np.full(len(queries), NO_FLOOR), k), NOTHING_HIDDEN)
+        for variant, model, queries in zip(variants, models, np.hsplit(to_matrix(users["features"]), len(variants))):
+            best = model.scan(queries, BestScores(np.full(len(queries), NO_FLOOR), k), NOTHING_HIDDEN)
             labels = {"variant": np.full(len(queries), variant, np.int32), "user_id": users["user_id"]}
             yield pa.record_batch({**labels, **best.as_lists(item_ids)})
-
-
-def _search_places(block: pa.Table, batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """For each mark, count the block's items that score above it, and half of those that equal it."""
-    vectors = to_matrix(block["features"])
-    longest = np.linalg.norm(vectors, axis=1).max()
-    for users in in_slices(batches, QUERIES_PER_FULL_RANKING):
-        queries, counts = to_matrix(users["features"]), []
-        slack = np.linalg.norm(queries, axis=1) * longest * SUMMATION_ERROR
-        for scores, marks, error in zip(np.sort(queries @ vectors.T), to_numpy(users["marks"]), slack):
-            below, not_above = np.searchsorted(scores, marks - error), np.searchsorted(scores, marks + error, "right")
-            counts.append(len(scores) - (below + not_above) / 2)
-        yield pa.record_batch(
-            {
-                "user_id": users["user_id"],
-                "piece": users["piece"],
-                "heard_items": [len(ahead) for ahead in counts],
-                "places": [ahead.sum() for ahead in counts],
-                "best_place": [ahead.min() for ahead in counts],
-            }
-        )

@@ -11,8 +11,6 @@ from playrank.sources.tables import literal_rows
 
 # A key that is not among this many heaviest holds under 0.002% of the rows, which one task can take.
 MAX_HEAVY_KEYS = 50_000
-# A stream cannot be counted ahead, so all its keys are spread this many ways.
-STREAM_PIECES = 16
 # How much larger than its Parquet files a table is assumed to get in memory, and what a hash table adds per row.
 DECODING_GROWTH = 64
 ROW_OVERHEAD_BYTES = 32
@@ -37,21 +35,17 @@ def salted_lookup(
 
     A table that fits is broadcast. Otherwise each heavy key is cut into pieces by the partition its rows lie in, which
     separates even identical rows, and its table row is repeated for every piece. Heavy keys are found in ``counted``,
-    if a frame with the keys of ``rows`` is cheaper to read than ``rows`` itself.
+    if given: rows with the same keys that are cheaper to read or, for a stream, the rows that have arrived so far.
     """
     if fits_broadcast(table):
         return lookup(rows, F.broadcast(table), keys, how)
-    if rows.isStreaming:
-        pieces = F.lit(STREAM_PIECES)
-    else:
-        heavy = heavy_keys(rows if counted is None else counted, keys)
-        if heavy is None:
-            return lookup(rows, table, keys, how)
-        rows, table = lookup(rows, heavy, keys, "left"), lookup(table, heavy, keys, "left")
-        pieces = F.coalesce("pieces", F.lit(1))
-    rows = rows.withColumn("piece", F.spark_partition_id() % pieces).drop("pieces")
-    table = table.withColumn("piece", F.explode(F.sequence(F.lit(0), pieces - 1))).drop("pieces")
-    return lookup(rows, table, [*keys, "piece"], how).drop("piece")
+    heavy = heavy_keys(rows if counted is None else counted, keys)
+    if heavy is None:
+        return lookup(rows, table, keys, how)
+    pieces = F.coalesce("pieces", F.lit(1))
+    rows = lookup(rows, heavy, keys, "left").withColumn("piece", F.spark_partition_id() % pieces)
+    table = lookup(table, heavy, keys, "left").withColumn("piece", F.explode(F.sequence(F.lit(0), pieces - 1)))
+    return lookup(rows.drop("pieces"), table.drop("pieces"), [*keys, "piece"], how).drop("piece")
 
 
 def heavy_keys(rows: DataFrame, keys: Sequence[str], limit: Limit = HEAVY_KEY_ROWS) -> DataFrame | None:
@@ -86,9 +80,10 @@ def fits_broadcast(table: DataFrame) -> bool:
     """Whether ``table`` is within the broadcast limit. Its rows are measured unless its file sizes settle that."""
     limit = BROADCAST_BYTES.of(table.sparkSession)
     stored = int(table._jdf.queryExecution().optimizedPlan().stats().sizeInBytes())
-    if stored > limit:
-        return False
-    if stored * DECODING_GROWTH <= limit:
-        return True
+    return stored <= limit and (stored * DECODING_GROWTH <= limit or measured_bytes(table) <= limit)
+
+
+def measured_bytes(table: DataFrame) -> int:
+    """About how much memory the rows of ``table`` take in a hash table; 0 only if there are none."""
     row_bytes = F.octet_length(F.to_json(F.struct(*table.columns))) + ROW_OVERHEAD_BYTES
-    return (table.agg(F.sum(row_bytes)).first()[0] or 0) <= limit
+    return table.agg(F.sum(row_bytes)).first()[0] or 0

@@ -10,7 +10,7 @@ from playrank.operators.frames import stack
 from playrank.operators.ratings import INSTANT, PAIR
 from playrank.operators.splitting import split_by_time
 from playrank.runtime import log
-from playrank.sources.schemas import DELIVERIES, INTERACTIONS, SPLIT_LISTENS, SPLITS, TRACKS
+from playrank.sources.schemas import DELIVERIES, INTERACTIONS, SPLIT_GROUP, SPLIT_LISTENS, SPLITS, TRACKS
 from playrank.sources.scratch import materialize
 from playrank.sources.tables import Folder, literal_rows
 
@@ -52,6 +52,7 @@ def derive_splits(
 def split_listens(source: Folder, splits: Sequence[str] = SPLITS) -> DataFrame:
     """Canonical listens with their ``split_name``: the stored split tables if the folder has them, else derived."""
     if source.has(*SPLIT_LISTENS.values()):
+        source.require_finished(SPLIT_GROUP)
         log.info("starting from the split tables in %s", source.path)
         listens = stack({split: source.read(SPLIT_LISTENS[split]) for split in splits}, "split_name")
     else:

@@ -6,12 +6,10 @@ from typing import NamedTuple
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from playrank.sources import files
-from playrank.sources.schemas import ITEM_FACTORS, USER_FACTORS, VECTOR, Table
+from playrank.runtime import side_by_side
+from playrank.sources.schemas import ITEM_FACTORS, MODEL_GROUP, USER_FACTORS, VECTOR, Table
 from playrank.sources.tables import Folder
 
-STATE_NOTE, SAVING, SAVED = "_model_state", "saving", "saved"
-
 
 class BrokenModel(ValueError):
     """Stored vectors do not belong together."""
@@ -35,11 +33,10 @@ class FactorModel(NamedTuple):
 
 
 def save_model(model: FactorModel, folder: Folder) -> None:
-    """Store a model, replacing the previous one. A note marks the folder unusable until both tables are written."""
-    files.write_note(folder.spark, folder.child(STATE_NOTE), SAVING)
-    folder.write(USER_FACTORS.name, model.users)
-    folder.write(ITEM_FACTORS.name, model.items)
-    files.write_note(folder.spark, folder.child(STATE_NOTE), SAVED)
+    """Store a model, replacing the previous one."""
+    sides = {USER_FACTORS.name: model.users, ITEM_FACTORS.name: model.items}
+    with folder.writing(MODEL_GROUP):
+        side_by_side(folder.spark, lambda name: folder.write(name, sides[name]), sides)
 
 
 def load_model(folder: Folder) -> FactorModel:
@@ -49,8 +46,7 @@ def load_model(folder: Folder) -> FactorModel:
 
 def load_vectors(folder: Folder, *tables: Table) -> list[DataFrame]:
     """Load some of a model's tables, and stop unless it was saved to the end and all vectors have one length."""
-    if files.read_note(folder.spark, folder.child(STATE_NOTE)) not in (None, SAVED):
-        raise BrokenModel(f"The model in {folder.path} was not saved to the end.")
+    folder.require_finished(MODEL_GROUP)
     sides = [folder.read(table) for table in tables]
     lengths = reduce(DataFrame.union, (side.select(F.array_size("features").alias("length")) for side in sides))
     shortest, longest = lengths.fillna(0).agg(F.min("length"), F.max("length")).first()

@@ -49,6 +49,9 @@ EXTERNAL_LISTS = table("external_recs", user_id=LONG, model_name=TEXT, recommend
 USER_FACTORS = table("user_factors", user_id=LONG, features=VECTOR)
 ITEM_FACTORS = table("item_factors", item_id=TEXT, features=VECTOR)
 
+# Tables that are only valid together are written as a group.
+MODEL_GROUP, SPLIT_GROUP, RATING_GROUP = "model", "split", "rating"
+
 # Hand-offs between jobs.
 SPLITS = ("train", "val", "test")
 HELD_OUT = ("val", "test")

@@ -9,6 +9,9 @@ import shutil
 import tempfile
 import threading
 import uuid
+from collections.abc import Iterator
+from contextlib import contextmanager
+from contextvars import ContextVar
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -18,6 +21,7 @@ CHECKPOINT_SETTING = "spark.checkpoint.dir"
 
 _lock = threading.Lock()
 _own_folders: set[str] = set()
+_temporary_folders: ContextVar[set[str]] = ContextVar("temporary_folders")
 
 
 def shared_folder(spark: SparkSession) -> str:
@@ -42,6 +46,7 @@ def new_folder(spark: SparkSession) -> str:
     """A path in the shared folder that nothing else uses."""
     folder = posixpath.join(shared_folder(spark), f"playrank-{uuid.uuid4().hex}")
     _own_folders.add(folder)
+    _temporary_folders.get(set()).add(folder)
     return folder
 
 
@@ -56,6 +61,19 @@ def release_all(spark: SparkSession) -> None:
         _release(spark, folder)
 
 
+@contextmanager
+def temporary(spark: SparkSession) -> Iterator[None]:
+    """Remove the scratch folders that this thread makes within a ``with`` block when the block ends."""
+    made: set[str] = set()
+    token = _temporary_folders.set(made)
+    try:
+        yield
+    finally:
+        _temporary_folders.reset(token)
+        for folder in made & _own_folders:
+            _release(spark, folder)
+
+
 class LoopState:
     """The table that a loop rewrites in every iteration. Only its newest copy is kept."""
 

@@ -23,6 +23,10 @@ class RowCountMismatch(RuntimeError):
     """A job wrote another number of rows than it should have."""
 
 
+class UnfinishedTables(RuntimeError):
+    """Tables that belong together may stem from different runs."""
+
+
 @dataclass(frozen=True)
 class Folder:
     """A folder of Parquet tables on any store that Spark can reach."""
@@ -56,6 +60,18 @@ class Folder:
         """Whether all of ``tables`` were written here to the end."""
         return all(files.is_committed(self.spark, self.path_of(table.name)) for table in tables)
 
+    @contextmanager
+    def writing(self, group: str) -> Iterator[None]:
+        """Mark tables that belong together as unfinished until a ``with`` block has written them all."""
+        files.write_note(self.spark, self.child("_groups", group), "unfinished")
+        yield
+        files.write_note(self.spark, self.child("_groups", group), "finished")
+
+    def require_finished(self, group: str) -> None:
+        """Stop if the last job that was ``writing`` a group did not get to the end, so that it mixes old and new."""
+        if files.read_note(self.spark, self.child("_groups", group)) not in (None, "finished"):
+            raise UnfinishedTables(f"The {group} tables in {self.path} were not written to the end.")
+
     def read(self, table: Table) -> DataFrame:
         """The declared columns of ``table``.
 
@@ -74,7 +90,7 @@ class Folder:
 
     def write(self, name: str, rows: DataFrame, partition_by: str | None = None) -> DataFrame:
         """Write ``rows`` as the table ``name``, replacing an older one, and return them as read back."""
-        rows.write.parquet(self.path_of(name), mode="overwrite", partitionBy=partition_by)
+        write_committed(rows, self.path_of(name), partition_by)
         return self.spark.read.schema(rows.schema).parquet(self.path_of(name))
 
     def write_parts(
@@ -95,11 +111,18 @@ class Folder:
             return dict(zip(names, side_by_side(self.spark, write_part, names)))
 
 
+def write_committed(rows: DataFrame, path: str, partition_by: str | None = None) -> None:
+    """Write Parquet in place of an older table, with the commit marker even where a cluster has switched it off."""
+    writer = rows.write.option("mapreduce.fileoutputcommitter.marksuccessfuljobs", "true")
+    writer.parquet(path, mode="overwrite", partitionBy=partition_by)
+
+
 @contextmanager
 def cached(rows: DataFrame) -> Iterator[DataFrame]:
-    """Keep ``rows`` on the executors for the length of a ``with`` block. Lost blocks are computed again."""
+    """Compute ``rows`` and keep them on the executors for a ``with`` block. Lost blocks are computed again."""
     try:
-        yield rows.persist()
+        rows.persist().count()
+        yield rows
     finally:
         rows.unpersist()
 

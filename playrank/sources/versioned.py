@@ -12,7 +12,7 @@ from playrank.operators.frames import stack
 from playrank.operators.skew import lookup
 from playrank.sources import files
 from playrank.sources.schemas import Table
-from playrank.sources.tables import Folder, literal_rows
+from playrank.sources.tables import Folder, literal_rows, write_committed
 
 FULL, CHANGES = "full", "changes"
 CHANGES_PER_FULL_COPY = 16
@@ -54,7 +54,7 @@ class VersionedTable:
     def replace(self, rows: DataFrame, version: int | None = None) -> DataFrame:
         """Make ``rows`` the whole table, and return them as read back."""
         written = Version(self.next_version() if version is None else version, FULL)
-        rows.select(*self._schema.names).write.parquet(self._folder(written), mode="overwrite")
+        write_committed(rows.select(*self._schema.names), self._folder(written))
         return self._load(written)
 
     def update(self, rows: DataFrame, version: int | None = None, delete_if: Column | None = None) -> None:
@@ -64,11 +64,11 @@ class VersionedTable:
         earlier = self._live_versions(before=number)
         if not earlier:
             self.replace(changes.where(~F.col("deleted")), number)
-        elif len(earlier) > CHANGES_PER_FULL_COPY:
+        elif len(earlier) > CHANGES_PER_FULL_COPY or Version(number, FULL) in self._versions():
             pending = {version.number: self._load(version) for version in earlier[1:]}
             self.replace(self._merge(earlier[0], {**pending, number: changes}), number)
         else:
-            changes.write.parquet(self._folder(Version(number, CHANGES)), mode="overwrite")
+            write_committed(changes, self._folder(Version(number, CHANGES)))
 
     def superseded_folders(self) -> list[str]:
         """Folders that neither the current nor the previous version needs, for a retention job to clear."""

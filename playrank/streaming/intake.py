@@ -28,7 +28,8 @@ DAILY_HEALTH = table(
 
 def arriving_items(source: Folder) -> DataFrame:
     """The stream of listens with their ``item_id``."""
-    return with_items(arriving_listens(source), source.read(TRACKS["test"]))
+    listens, so_far = arriving_listens(source)
+    return with_items(listens, source.read(TRACKS["test"]), so_far)
 
 
 def running_ratings(listens: DataFrame) -> DataFrame:
@@ -44,10 +45,10 @@ def stream_canonical_ingest(spark: SparkSession, data_dir: str, output_dir: str
     Appends to ``clean_listens``, and to ``incomplete_listens`` with the names of the ``null_columns``.
     """
     source, output = Folder(spark, data_dir), Folder.for_output(spark, output_dir)
-    listens = arriving_listens(source)
+    listens, so_far = arriving_listens(source)
     null_columns = F.array_compact(F.array(*(F.when(F.col(name).isNull(), name) for name in listens.columns)))
     tables = {
-        CLEAN_LISTENS.name: with_items(listens.dropna().dropDuplicates(), source.read(TRACKS["test"])),
+        CLEAN_LISTENS.name: with_items(listens.dropna().dropDuplicates(), source.read(TRACKS["test"]), so_far),
         "incomplete_listens": listens.withColumn("null_columns", null_columns).where(F.size("null_columns") > 0),
     }
     sinks = {
@@ -70,11 +71,11 @@ def stream_ratings(spark: SparkSession, data_dir: str, output_dir: str | None =
 def stream_input_health(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Watch listens day by day for nulls, resent rows and unknown recordings. Upserts into ``daily_health``."""
     source, output = Folder(spark, data_dir), Folder.for_output(spark, output_dir)
-    listens = arriving_listens(source)
+    listens, so_far = arriving_listens(source)
     recordings = source.read(TRACKS["test"]).select("recording_msid", F.lit(True).alias("matched")).distinct()
     # A stream cannot count distinct rows, so every row is counted as it arrives and once more if it is new.
     events = {
-        "arrival": salted_lookup(listens, recordings, ["recording_msid"], "left"),
+        "arrival": salted_lookup(listens, recordings, ["recording_msid"], "left", so_far),
         "novelty": listens.dropDuplicates().withColumn("matched", F.lit(True)),
     }
     arrival, listen_day = F.col("event") == "arrival", F.col("listened_at").cast(DATE).alias("listen_day")

@@ -13,11 +13,11 @@ from playrank.operators.skew import lookup, salted_lookup
 from playrank.runtime import timed
 from playrank.sources.models import load_vectors
 from playrank.sources.schemas import DOUBLE, EXTERNAL_LISTS, INT, ITEM_FACTORS, LONG, TEXT, table
-from playrank.sources.scratch import LoopState
+from playrank.sources.scratch import materialize
 from playrank.sources.tables import Folder
 from playrank.sources.versioned import VersionedTable
 from playrank.streaming.intake import arriving_items, running_ratings
-from playrank.streaming.running import on_changes, run
+from playrank.streaming.running import ARRIVALS, on_changes, run
 
 # Every user has a row, with a null model if they have no hit yet.
 LIVE_HITS = table("live_hits", user_id=LONG, model_name=TEXT, pos=INT)
@@ -54,7 +54,7 @@ def stream_list_scores(spark: SparkSession, data_dir: str, output_dir: str | Non
         return F.when(pos > 0, F.struct(served["model_name"].alias("model_name"), pos.alias("pos")))
 
     by_user = lists.groupBy("user_id").agg(F.collect_list(F.struct("model_name", "recommendations")).alias("served"))
-    listens = salted_lookup(arriving_items(source).select(*PAIR), by_user, ["user_id"], "left")
+    listens = salted_lookup(arriving_items(source).select(*PAIR), by_user, ["user_id"], "left", source.read(ARRIVALS))
     places = listens.select("user_id", F.explode_outer(F.array_compact(F.transform("served", place))).alias("place"))
     run(output, list_scores=on_changes(places.groupBy("user_id").agg(F.collect_set("place").alias("places")), record))
     return current_scores()
@@ -76,11 +76,11 @@ def stream_refresh_recommendations(
     output = Folder.for_output(spark, output_dir)
     ratings, lists = VersionedTable(output, REFRESH_RATINGS, PAIR), VersionedTable(output, LIVE_LISTS, ["user_id"])
     (items,) = load_vectors(Folder(spark, model_dir or data_dir), ITEM_FACTORS)
-    item_gramian, search, active = gramian(items), ExactSearch(items), LoopState()
+    item_gramian, search = gramian(items), ExactSearch(items)
 
     def refresh(changed: DataFrame, batch_no: int) -> None:
         ratings.update(changed, batch_no)
-        theirs = active.advance(lookup(ratings.read(), changed.select("user_id").distinct(), ["user_id"], "left_semi"))
+        theirs = materialize(lookup(ratings.read(), changed.select("user_id").distinct(), ["user_id"], "left_semi"))
         users = SideSolver(theirs, "user_id", "item_id").solve(items, alpha, reg, item_gramian)
         lists.update(list_entries(search.lists(users.select("user_id", "features"))), batch_no)
 

@@ -3,13 +3,14 @@
 import posixpath
 import threading
 from collections.abc import Callable
+from typing import NamedTuple
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
-from playrank.runtime import log
-from playrank.settings import STREAM_FILES_PER_BATCH, STREAM_POLL_SECONDS
-from playrank.sources import files
+from playrank.runtime import timed
+from playrank.settings import STREAM_FILES_PER_BATCH, STREAM_POLL_SECONDS, task_count
+from playrank.sources import files, scratch
 from playrank.sources.schemas import INTERACTIONS
 from playrank.sources.tables import Folder, cached
 
@@ -26,15 +27,21 @@ SECONDS_BETWEEN_CHECKS = 1
 _starting = threading.Lock()
 
 
-def arriving_listens(source: Folder) -> DataFrame:
-    """The listens as a stream with the declared schema, which the files that are already there must have."""
-    spark, path = source.spark, source.path_of(ARRIVALS.name)
-    source.read(ARRIVALS)
+class Arrivals(NamedTuple):
+    """The listens as a ``stream``, and as a table of the files that are there ``so_far``, to find heavy keys in."""
+
+    stream: DataFrame
+    so_far: DataFrame
+
+
+def arriving_listens(source: Folder) -> Arrivals:
+    """Open the listens with the declared schema, which the files that are already there must have."""
+    spark, path, so_far = source.spark, source.path_of(ARRIVALS.name), source.read(ARRIVALS)
     if files.is_file(spark, path):
         # A file stream takes folders or patterns, so a lone file is named by a pattern that only it matches.
         path = source.child("{" + posixpath.basename(path) + "}")
     reader = spark.readStream.schema(ARRIVALS.schema).option("maxFilesPerTrigger", STREAM_FILES_PER_BATCH.of(spark))
-    return reader.parquet(path)
+    return Arrivals(reader.parquet(path), so_far)
 
 
 def on_changes(changes: DataFrame, apply: Callable[[DataFrame, int], None]) -> DataStreamWriter:
@@ -44,8 +51,7 @@ def on_changes(changes: DataFrame, apply: Callable[[DataFrame, int], None]) -> D
     """
 
     def handle(batch: DataFrame, batch_no: int) -> None:
-        with cached(batch) as rows:
-            log.info("batch %d changes %d rows", batch_no, rows.count())
+        with timed(f"batch {batch_no}"), cached(batch) as rows, scratch.temporary(changes.sparkSession):
             apply(rows, batch_no)
 
     return changes.writeStream.outputMode("update").foreachBatch(handle)
@@ -69,11 +75,12 @@ def run(output: Folder, **sinks: DataStreamWriter) -> None:
 
 
 def _start(spark: SparkSession, sink: DataStreamWriter) -> StreamingQuery:
+    defaults = {**STATE_SETTINGS, "spark.sql.shuffle.partitions": str(task_count(spark))}
     with _starting:
-        unset = [key for key in STATE_SETTINGS if spark.conf.get(key, None) is None]
+        unset = [key for key in defaults if spark.conf.get(key, None) is None]
         try:
             for key in unset:
-                spark.conf.set(key, STATE_SETTINGS[key])
+                spark.conf.set(key, defaults[key])
             return sink.start()
         finally:
             for key in unset:

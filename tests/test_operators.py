@@ -14,6 +14,7 @@ from playrank.operators import colistening, popularity, retrieval
 from playrank.operators.components import connected_components
 from playrank.operators.cores import core_sizes
 from playrank.operators.numbering import LARGEST_INT, dense_ids, int_ids
+from playrank.operators.percentiles import percentile_ranks
 from playrank.operators.splitting import split_by_time, split_with_ranks
 from playrank.plans import audits
 from playrank.sources.schemas import INTERACTIONS, ITEM_FACTORS, USER_FACTORS
@@ -96,7 +97,7 @@ def test_percentiles_hold_for_vectors_whose_sums_are_not_exact(cramped):
     users, items = (chance.normal(size=(count, 25)).astype(np.float32) for count in (3, 300))
     items[1] = items[0]
     heard = {0: [0], 1: range(300), 2: range(0, 300, 7)}
-    found = retrieval.percentile_ranks(
+    found = percentile_ranks(
         literal_rows(cramped, enumerate(users.tolist()), USER_FACTORS.schema),
         literal_rows(cramped, zip(map(str, range(300)), items.tolist()), ITEM_FACTORS.schema),
         literal_rows(cramped, [(user, str(item)) for user in heard for item in heard[user]], PAIRS),
@@ -157,8 +158,12 @@ def test_core_sizes_match_plain_peeling(request, spark, folder):
     assert_same_rows(audits.matrix_core_sizes(spark, data_dir), [peeled(pairs, k) for k in (1, 2, 5, 10, 20)])
 
 
-def test_a_long_tail_unravels_all_the_way_to_the_core(cramped):
+@pytest.mark.parametrize(("session", "length"), [("cramped", 30), ("spark", 600)])
+def test_long_chains_unravel_all_the_way_while_rings_stay(request, session, length):
     block = [(-user, f"core{item}") for user in range(1, 7) for item in range(6)]
-    tail = [(-1, "link0")] + [(user, f"link{user + step}") for user in range(30) for step in (0, 1)]
-    found = core_sizes(literal_rows(cramped, block + tail, PAIRS), (1, 2, 5, 7))
-    assert_same_rows(found, [peeled(block + tail, k) for k in (1, 2, 5, 7)])
+    tail = [(-1, "link0")] + [(user, f"link{user + step}") for user in range(length) for step in (0, 1)]
+    band = [(1_000 + user, f"band{user + step}") for user in range(length) for step in range(5)]
+    ring = [(2_000 + user, f"ring{(user + step) % 12}") for user in range(12) for step in range(5)]
+    pairs, supports = block + tail + band + ring, (1, 2, 5, 7)
+    found = core_sizes(literal_rows(request.getfixturevalue(session), pairs, PAIRS), supports)
+    assert_same_rows(found, [peeled(pairs, k) for k in supports])

@@ -13,7 +13,7 @@ from playrank.sources import scratch, versioned
 from playrank.sources.models import BrokenModel, FactorModel, load_model, save_model
 from playrank.sources.schemas import INT, TEXT, table
 from playrank.sources.stages import Stages
-from playrank.sources.tables import Folder, SchemaMismatch, literal_rows
+from playrank.sources.tables import Folder, SchemaMismatch, UnfinishedTables, literal_rows
 from playrank.sources.versioned import VersionedTable
 from tests.support import Stopped, assert_same_rows, rows_of, write_tables
 
@@ -136,7 +136,7 @@ def test_a_model_comes_back_as_saved_unless_saving_was_stopped(spark, awkward_di
         assert_same_rows(loaded, saved)
     with pytest.raises(PySparkException):
         save_model(FactorModel(model.users, model.items.select("*", "features")), folder)
-    with pytest.raises(BrokenModel, match="not saved to the end"):
+    with pytest.raises(UnfinishedTables):
         load_model(folder)
 
 

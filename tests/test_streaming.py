@@ -93,7 +93,7 @@ def test_a_failing_batch_ends_the_job_and_leaves_the_session_as_it_was(spark, aw
         raise Stopped
 
     session = session_with(spark, {settings.STREAM_POLL_SECONDS.key: 1})
-    counts = running.arriving_listens(Folder(session, awkward_dir)).groupBy().count()
+    counts = running.arriving_listens(Folder(session, awkward_dir)).stream.groupBy().count()
     with pytest.raises(StreamingQueryException, match="Stopped"):
         running.run(Folder(session, str(tmp_path)), counts=running.on_changes(counts, fail))
     assert not session.streams.active

@@ -45,8 +45,7 @@ def parse_arguments(argv: Sequence[str] | None = None) -> argparse.Namespace:
     commands = parser.add_subparsers(dest="job", required=True, metavar="JOB")
     for name, job in JOBS.items():
         description = inspect.getdoc(job)
-        command = commands.add_parser(name, help=description.splitlines()[0].replace("%", "%%"), description=description)
-        _add_flags(command, job)
+        _add_flags(commands.add_parser(name, help=description.splitlines()[0], description=description), job)
     arguments = parser.parse_args(argv)
     try:
         arguments.options = _options(JOBS[arguments.job], arguments.set)
@@ -59,12 +58,12 @@ def parse_arguments(argv: Sequence[str] | None = None) -> argparse.Namespace:
 
 def _add_flags(command: argparse.ArgumentParser, job: Job) -> None:
     pairs = {"action": "append", "default": [], "type": _pair, "metavar": "NAME=VALUE"}
-    defaults = ", ".join(f"{name}={value}" for name, value in _defaults(job).items())
+    defaults = ", ".join(f"{name}={value}" for name, value in _defaults(job).items()) or "none"
     command.add_argument("--input", required=True, metavar="FOLDER", help="the folder with the input tables")
     if "output_dir" in inspect.signature(job).parameters:
         command.add_argument("--output", required=True, metavar="FOLDER", help="the folder for the job's tables")
     command.add_argument("--result", metavar="FOLDER", help="also store the returned rows there, as JOB_result")
-    command.add_argument("--set", help=f"change a parameter, or a field as in a.b=1; now: {defaults or 'none'}", **pairs)
+    command.add_argument("--set", help=f"change a parameter, or a field as in a.b=1; now: {defaults}", **pairs)
     command.add_argument("--conf", help="a Spark setting", **pairs)
     command.add_argument("--master", help="the Spark master, unless spark-submit gives it")
     command.add_argument("--rows", type=int, default=20, help="how many of the returned rows to show")

@@ -2,8 +2,8 @@
 
 The k-core is the largest part in which every user has k items and every item k users. It is found by peeling, for all
 k at once. Each user and item is a node with a ``level``, the largest k whose core it may still be in, and for every k a
-count of its neighbours of level k or more. In a step, the nodes whose level fell tell their neighbours. So the pairs
-are written once, and a step shuffles only the edges of nodes that have just fallen.
+``support_<k>``, its neighbours of level k or more. A node has fallen if its level is below the one it last ``told``
+them. In a step all fallen nodes tell their neighbours, so of the pairs only theirs are shuffled.
 """
 
 from collections.abc import Sequence
@@ -17,7 +17,7 @@ from playrank.settings import BROADCAST_BYTES
 from playrank.sources.scratch import LoopState, materialize
 
 # Peeling that goes on for this many steps is probably walking along a chain, which is then cut short.
-STEPS_PER_SHORTCUT = 6
+STEPS_PER_SHORTCUT = 8
 USER, ITEM = "u", "i"
 
 
@@ -28,46 +28,39 @@ def core_sizes(pairs: DataFrame, supports: Sequence[int]) -> DataFrame:
     edges = links.union(links.select("b", "a")).toDF("node", "neighbour")
 
     state, steps = LoopState(), 0
-    degrees = edges.groupBy("node").agg(*(F.count("*").alias(_support(k)) for k in supports))
-    nodes = state.advance(_relevel(degrees.withColumn("level", F.lit(max(supports))), supports))
-    while news_bytes := measured_bytes(fallen := _fallen(nodes)):
-        few = news_bytes <= BROADCAST_BYTES.of(pairs.sparkSession)
-        news = lookup(edges, F.broadcast(fallen) if few else fallen, ["node"])
-        nodes = state.advance(_relevel(_after_news(nodes, news, supports), supports))
+    nodes = state.advance(_tally(edges.selectExpr("node", str(max(supports)), *["1L"] * len(supports)), supports))
+    while fallen_bytes := measured_bytes(fallen := _fallen(nodes)):
         steps += 1
-        if steps % STEPS_PER_SHORTCUT == 0:
+        if steps % (STEPS_PER_SHORTCUT + 1) == 0:
             nodes = state.advance(_topple_chains(nodes, links, supports))
+            continue
+        few = fallen_bytes <= BROADCAST_BYTES.of(pairs.sparkSession)
+        news = lookup(edges, F.broadcast(fallen) if few else fallen, ["node"])
+        losses = news.selectExpr("neighbour", "NULL", *(f"if(level < {k} AND {k} <= told, -1, 0)" for k in supports))
+        nodes = state.advance(_tally(nodes.drop("told").union(losses), supports))
     return _sizes(nodes, supports)
 
 
-def _support(k: int) -> str:
-    return f"support_{k}"
+def _tally(entries: DataFrame, supports: Sequence[int]) -> DataFrame:
+    """Add up entries of (node, level told or null, one change per support), and give each node the level it holds."""
+    names = [f"support_{k}" for k in supports]
+    by_node = entries.toDF("node", "told", *names).groupBy("node")
+    sums = by_node.agg(F.max("told").alias("told"), *(F.expr(f"sum({name}) AS {name}") for name in names))
+    held = ", ".join(f"if(told >= {k} AND support_{k} >= {k}, {k}, 0)" for k in supports)
+    return sums.selectExpr("node", f"greatest(0, {held}) AS level", *names, "told")
 
 
 def _fallen(nodes: DataFrame) -> DataFrame:
-    """The nodes whose neighbours still count them at the higher level ``told``."""
     return nodes.where("level < told").select("node", "level", "told")
 
 
-def _relevel(nodes: DataFrame, supports: Sequence[int]) -> DataFrame:
-    held = (F.when((F.col(_support(k)) >= k) & (F.col("level") >= k), k) for k in supports)
-    return nodes.withColumns({"told": F.col("level"), "level": F.greatest(F.lit(0), *held)})
-
-
-def _after_news(nodes: DataFrame, news: DataFrame, supports: Sequence[int]) -> DataFrame:
-    lost = (F.count_if((F.col("level") < k) & (F.col("told") >= k)).alias(f"lost_{k}") for k in supports)
-    losses = news.groupBy(F.col("neighbour").alias("node")).agg(*lost)
-    remaining = {_support(k): F.col(_support(k)) - F.coalesce(f"lost_{k}", F.lit(0)) for k in supports}
-    return nodes.join(losses, "node", "left").withColumns(remaining).select(*nodes.columns)
-
-
 def _topple_chains(nodes: DataFrame, links: DataFrame, supports: Sequence[int]) -> DataFrame:
     """Let whole chains fall at once.
 
     A node with exactly the neighbours its level needs falls with any one of them. So a connected group of such nodes
     of one level falls as soon as it touches a fallen one, however long the group is.
     """
-    support = F.coalesce(*(F.when(F.col("told") == k, F.col(_support(k))) for k in supports))
+    support = F.coalesce(*(F.when(F.col("told") == k, F.col(f"support_{k}")) for k in supports))
     frail = nodes.where((F.col("told") > 1) & (support <= F.col("told"))).select("node", "told")
     between = lookup(lookup(links, frail.toDF("a", "told"), ["a"]), frail.toDF("b", "told"), ["b", "told"])
     chains = connected_components(between)
@@ -86,7 +79,7 @@ def _sizes(nodes: DataFrame, supports: Sequence[int]) -> DataFrame:
             F.lit(k).alias("min_support"),
             F.count_if(inside & is_user).alias("users"),
             F.count_if(inside & ~is_user).alias("item_count"),
-            F.coalesce(F.sum(F.when(inside & is_user, F.col(_support(k)))), F.lit(0)).alias("pairs"),
+            F.coalesce(F.sum(F.when(inside & is_user, F.col(f"support_{k}"))), F.lit(0)).alias("pairs"),
         )
 
     return nodes.agg(F.array(*map(core, supports)).alias("cores")).select(F.inline("cores"))

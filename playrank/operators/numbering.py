@@ -41,9 +41,9 @@ def dense_ids(rows: DataFrame, key: str, name: str, first: int = 1) -> Numbered:
     return number_rows(rows.select(key).dropna().distinct(), [key], name, first)
 
 
-def int_ids(rows: DataFrame, key: str, name: str, first: int = 1) -> DataFrame:
+def int_ids(rows: DataFrame, key: str, name: str, first: int = 1) -> Numbered:
     """``dense_ids`` in 32 bits, as matrix libraries want them."""
     ids, size = dense_ids(rows, key, name, first)
     if first + size - 1 > LARGEST_INT:
         raise OverflowError(f"{first + size - 1} values of {key} do not fit 32-bit ids.")
-    return ids.withColumn(name, F.col(name).cast("int"))
+    return Numbered(ids.withColumn(name, F.col(name).cast("int")), size)

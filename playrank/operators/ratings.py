@@ -5,7 +5,7 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from playrank.operators.numbering import int_ids
+from playrank.operators.numbering import Numbered, int_ids
 from playrank.operators.skew import salted_lookup
 
 PAIR = ("user_id", "item_id")
@@ -27,7 +27,7 @@ def positive_ratings(listens: DataFrame) -> DataFrame:
     return implicit_ratings(listens.select(*INSTANT).dropna())
 
 
-def item_numbers(listens: DataFrame, first: int = 1) -> DataFrame:
+def item_numbers(listens: DataFrame, first: int = 1) -> Numbered:
     """The item id map: ``rmsid_int`` counts the distinct items of ``listens`` in byte order."""
     return int_ids(listens, "item_id", "rmsid_int", first)
 

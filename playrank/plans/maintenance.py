@@ -80,7 +80,7 @@ def extend_item_map(output: Folder, items: DataFrame, batch_name: str) -> DataFr
     item_map = VersionedTable(output, GROWING_ITEM_MAP)
     known = item_map.read()
     new = lookup(items.select("item_id").distinct(), known, ["item_id"], "left_anti")
-    item_map.update(ratings.item_numbers(new, first=known.count() + 1).withColumn("added_in", F.lit(batch_name)))
+    item_map.update(ratings.item_numbers(new, first=known.count() + 1).rows.withColumn("added_in", F.lit(batch_name)))
     return item_map.read()
 
 

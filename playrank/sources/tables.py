@@ -3,7 +3,7 @@
 import posixpath
 from collections.abc import Iterable, Iterator, Mapping, Sequence
 from contextlib import contextmanager
-from dataclasses import dataclass
+from dataclasses import dataclass, field
 
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
@@ -33,6 +33,7 @@ class Folder:
 
     spark: SparkSession
     path: str
+    _written: dict[str, DataFrame] = field(default_factory=dict, repr=False, compare=False)
 
     @classmethod
     def for_output(cls, spark: SparkSession, path: str | None) -> "Folder":
@@ -77,21 +78,23 @@ class Folder:
 
         Spark would fill a missing column with nulls, so the stored schema is compared first.
         """
-        stored = self.spark.read.parquet(self.path_of(table.name))
-        found = dict(stored.dtypes)
+        path = self.path_of(table.name)
+        stored = self._written[table.name] if table.name in self._written else self.spark.read.parquet(path)
+        found, declared = dict(stored.dtypes), {column.name: column.dataType.simpleString() for column in table.schema}
         faults = [
-            f"{field.name} should be {field.dataType.simpleString()} but is {found.get(field.name, 'missing')}"
-            for field in table.schema
-            if found.get(field.name) != field.dataType.simpleString()
+            f"{name} should be {kind} but is {found.get(name, 'missing')}"
+            for name, kind in declared.items()
+            if found.get(name) != kind
         ]
         if faults:
-            raise SchemaMismatch(f"{self.path_of(table.name)}: {'; '.join(faults)}")
+            raise SchemaMismatch(f"{path}: {'; '.join(faults)}")
         return stored.select(*table.schema.names)
 
     def write(self, name: str, rows: DataFrame, partition_by: str | None = None) -> DataFrame:
         """Write ``rows`` as the table ``name``, replacing an older one, and return them as read back."""
         write_committed(rows, self.path_of(name), partition_by)
-        return self.spark.read.schema(rows.schema).parquet(self.path_of(name))
+        self._written[name] = self.spark.read.schema(rows.schema).parquet(self.path_of(name))
+        return self._written[name]
 
     def write_parts(
         self, rows: DataFrame, label: str, names: Mapping[str, str], partition_by: str | None = None

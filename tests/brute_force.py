@@ -20,7 +20,8 @@ class Ratings(NamedTuple):
 def ratings(folder: str, listens: str, items: Sequence[str] | None = None) -> Ratings:
     """The dense ratings of the complete rows of the SQL term ``listens``, over ``items`` if given."""
     complete = "user_id IS NOT NULL AND item_id IS NOT NULL AND listened_at IS NOT NULL"
-    cells = select(folder, f"SELECT user_id, item_id, count(DISTINCT listened_at) FROM {listens} WHERE {complete} GROUP BY ALL")
+    counted = f"SELECT user_id, item_id, count(DISTINCT listened_at) FROM {listens} WHERE {complete} GROUP BY ALL"
+    cells = select(folder, counted)
     items = sorted({item for _, item, _ in cells}) if items is None else list(items)
     columns = {item: column for column, item in enumerate(items)}
     users = sorted({user for user, item, _ in cells if item in columns})
@@ -88,7 +89,9 @@ def recalls(entries: pa.Table, queries: dict, items: dict, k: int, skip_self: bo
     lists, matrix, shares = lists_by_owner(entries), np.array(list(items.values())), []
     assert lists.keys() == queries.keys()
     for owner, listed in lists.items():
-        scores = {item: score for item, score in zip(items, matrix @ queries[owner]) if not (skip_self and item == owner)}
+        scores = dict(zip(items, matrix @ queries[owner]))
+        if skip_self:
+            del scores[owner]
         assert len(listed) == min(k, len(scores))
         assert all(abs(scores[item] - score) < 1e-6 for item, score in listed)
         cut = sorted(scores.values())[-len(listed)]

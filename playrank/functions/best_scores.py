@@ -20,6 +20,7 @@ class BestScores:
     def __init__(self, floor: np.ndarray, k: int) -> None:
         self.floor = floor.copy()
         self.k = k
+        self._column_at_floor = np.full(len(floor), np.iinfo(np.int64).max)
         self._found = [(np.empty(0, np.int64), np.empty(0, np.int64), np.empty(0))]
         self._backlog = 0
 
@@ -29,8 +30,10 @@ class BestScores:
         if len(columns) > self.k and fresh.any():
             self.floor[rows[fresh]] = np.maximum(np.partition(scores[fresh], -self.k)[:, -self.k], NO_FLOOR)
         row, column = np.divmod(np.flatnonzero(scores >= self.floor[rows, None]), len(columns))
-        self._found.append((rows[row], columns[column], scores[row, column]))
-        self._backlog += len(row)
+        rows, columns, scores = rows[row], columns[column], scores[row, column]
+        wins = (scores > self.floor[rows]) | (columns < self._column_at_floor[rows])
+        self._found.append((rows[wins], columns[wins], scores[wins]))
+        self._backlog += np.count_nonzero(wins)
         if self._backlog > BACKLOG_FACTOR * self.k * len(self.floor):
             self.settle()
 
@@ -41,7 +44,8 @@ class BestScores:
         self._found, self._backlog = [(rows[best], columns[best], scores[best])], len(best)
         lengths = np.bincount(rows[best], minlength=len(self.floor))
         full = lengths == self.k
-        self.floor[full] = scores[best[np.cumsum(lengths)[full] - 1]]
+        last = best[np.cumsum(lengths)[full] - 1]
+        self.floor[full], self._column_at_floor[full] = scores[last], columns[last]
         return lengths
 
     def as_lists(self, item_ids: pa.Array) -> dict[str, pa.ListArray]:

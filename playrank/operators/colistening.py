@@ -22,7 +22,7 @@ from playrank.functions.hashing import bucket
 from playrank.functions.vectors import best_per_row, contiguous, places_in_runs, run_starts, to_numpy
 from playrank.operators.frames import top, top_per_group
 from playrank.operators.numbering import number_rows
-from playrank.operators.skew import lookup
+from playrank.operators.skew import lookup, separate_heavy
 from playrank.settings import LIST_LENGTH, TASK_ENTRIES, task_count
 from playrank.sources.scratch import materialize
 
@@ -31,7 +31,7 @@ MIN_SHARED = 3
 MASK_BITS = 63
 ITEMS_PER_CHUNK = 4_096
 PRODUCTS_PER_STEP = 1_000_000
-VOTE_TYPE = "decimal(8,6)"
+SCORE_TYPE, VOTES_PER_POINT = "decimal(18,6)", 1_000_000
 OVERLAP_SCHEMA = "anchor long, neighbour long, listeners long, counted long, masked long"
 
 
@@ -40,49 +40,62 @@ def item_neighbours(pairs: DataFrame, k: int = NEIGHBOURS, min_shared: int = MIN
 
     ``pairs`` are distinct (``user_id``, ``item_id``) rows, and are read several times.
     """
+    neighbours, ids = _numbered_neighbours(pairs, k, min_shared)
+    return lookup(neighbours, ids, ["neighbour"]).select("item_id", "pos", "neighbour_id", "shared_listeners", "cosine")
+
+
+def neighbour_votes(pairs: DataFrame, k: int = LIST_LENGTH) -> DataFrame:
+    """Each user's ``k`` unheard items with the most votes; a heard item votes for its neighbours with their cosine.
+
+    Votes are whole millionths, so their sum does not depend on the order of adding. An ordinary user's ballots are
+    brought together still packed and counted on the spot. Only a heavy user's are counted all over the cluster.
+    """
+    neighbours, ids = _numbered_neighbours(pairs, NEIGHBOURS, MIN_SHARED)
+    vote = (F.col("cosine").cast(SCORE_TYPE) * VOTES_PER_POINT).cast("int").alias("vote")
+    ballots = neighbours.groupBy("item_id", "anchor").agg(F.collect_list(F.struct("neighbour", vote)).alias("ballot"))
+    # The heard item itself ends the ballot, without a vote. That marks it as heard and saves a join to remove it.
+    named = F.array_append("ballot.neighbour", F.col("anchor")).alias("neighbour")
+    ballots = materialize(ballots.select("item_id", named, "ballot.vote"))
+
+    def elect(cast: DataFrame) -> DataFrame:
+        votes = cast.select("user_id", F.inline(F.arrays_zip("neighbour", "vote"))).groupBy("user_id", "neighbour")
+        tally = votes.agg(F.sum("vote").alias("votes"), F.bool_or(F.col("vote").isNull()).alias("heard"))
+        return top_per_group(tally.where("NOT heard"), ["user_id"], [F.desc("votes"), "neighbour"], k)
+
+    ordinary, heavy = separate_heavy(pairs, ["user_id"])
+    best = elect(lookup(ordinary, ballots, ["item_id"]).repartition(task_count(pairs.sparkSession), "user_id"))
+    if heavy is not None:
+        best = best.unionByName(elect(lookup(heavy, ballots, ["item_id"])))
+    score = (F.col("votes").cast("decimal(18,0)") / VOTES_PER_POINT).cast(SCORE_TYPE).alias("score")
+    return lookup(best, ids, ["neighbour"]).select("user_id", "pos", F.col("neighbour_id").alias("item_id"), score)
+
+
+def _numbered_neighbours(pairs: DataFrame, k: int, min_shared: int) -> tuple[DataFrame, DataFrame]:
+    """Each item's best ``neighbour`` numbers, and the ``neighbour_id`` of each number. Numbers follow id order."""
     tasks, budget = task_count(pairs.sparkSession), TASK_ENTRIES.of(pairs.sparkSession)
     cells = lookup(pairs, materialize(_users(pairs, min_shared)), ["user_id"])
     items = cells.groupBy("item_id").agg(
         F.count("*").alias("listeners"), F.bit_or("bit").alias("mask"), F.sum("load").alias("load")
     )
-    items = _with_masked_users(items.where(F.col("listeners") >= min_shared), k, min_shared)
-    items = number_rows(items, ["item_id"], "item_no").rows
+    items = materialize(items.where(F.col("listeners") >= min_shared))
     groups = tasks * math.ceil((items.agg(F.sum("load")).first()[0] or 1) / budget / tasks)
-    slices = F.greatest(F.ceil(F.col("load") / budget), F.lit(1))
-    cells = lookup(cells.drop("load"), items.withColumn("slices", slices), ["item_id"])
+    items = items.withColumn("slices", F.greatest(F.ceil(F.col("load") / budget), F.lit(1))).drop("load")
+    items = number_rows(_with_masked_users(items, k, min_shared), ["item_id"], "item_no").rows
 
     def count(rows: pa.Table) -> pa.Table:
         return pa.Table.from_batches(list(_count_overlaps(rows, k, min_shared)))
 
-    work = _anchors_with_histories(cells, groups).repartitionById(tasks, "group")
+    work = _anchors_with_histories(lookup(cells, items, ["item_id"]), groups).repartitionById(tasks, "group")
     overlaps = work.groupBy("group").applyInArrow(count, OVERLAP_SCHEMA).groupBy("anchor", "neighbour", "listeners")
     shared = F.col("shared_listeners")
     overlaps = overlaps.agg((F.sum("counted") + F.max("masked")).alias("shared_listeners")).where(shared >= min_shared)
     # One division of whole numbers, so that equal cosines compare equal and the id decides.
-    best = top_per_group(overlaps, ["anchor"], [F.desc(shared * shared / F.col("listeners")), "neighbour"], k)
+    closeness = shared.cast("double") * shared / F.col("listeners")
+    best = top_per_group(overlaps, ["anchor"], [F.desc(closeness), "neighbour"], k)
     anchors = items.select(F.col("item_no").alias("anchor"), "item_id", F.col("listeners").alias("own_listeners"))
-    neighbours = items.select(F.col("item_no").alias("neighbour"), F.col("item_id").alias("neighbour_id"))
     cosine = shared / F.sqrt(F.col("own_listeners").cast("double") * F.col("listeners"))
-    named = lookup(best.join(anchors, "anchor"), neighbours, ["neighbour"])
-    return named.select("item_id", "pos", "neighbour_id", shared, cosine.alias("cosine"))
-
-
-def neighbour_votes(pairs: DataFrame, neighbours: DataFrame, k: int = LIST_LENGTH) -> DataFrame:
-    """Each user's ``k`` unheard items with the most votes; a heard item votes for its neighbours with their cosine.
-
-    Votes are decimals, so their sum does not depend on the order of adding.
-    """
-    vote = F.struct(F.col("neighbour_id").alias("item_id"), F.col("cosine").cast(VOTE_TYPE).alias("vote"))
-    ballots = neighbours.groupBy("item_id").agg(F.collect_list(vote).alias("ballot"))
-    # A null vote for the heard item itself marks it as heard, which saves a second shuffle to remove it.
-    veto = F.array(F.struct("item_id", F.lit(None).cast(VOTE_TYPE).alias("vote")))
-    cast = F.coalesce(F.concat("ballot", veto), veto)
-    votes = lookup(pairs, ballots, ["item_id"], "left").select("user_id", F.inline(cast))
-    tally = votes.groupBy("user_id", "item_id").agg(
-        F.sum("vote").alias("score"), F.bool_or(F.col("vote").isNull()).alias("heard")
-    )
-    best = top_per_group(tally.where("NOT heard"), ["user_id"], [F.desc("score"), "item_id"], k)
-    return best.select("user_id", "pos", "item_id", "score")
+    ids = items.select(F.col("item_no").alias("neighbour"), F.col("item_id").alias("neighbour_id"))
+    return best.join(anchors, "anchor").withColumn("cosine", cosine), ids
 
 
 def _users(pairs: DataFrame, min_shared: int) -> DataFrame:

@@ -24,10 +24,11 @@ SETTLED_DIGITS = 12
 def personal_hits(lists: DataFrame, heard: DataFrame) -> DataFrame:
     """Hits of per-user lists (``user_id``, ``recommendations``) in distinct (``user_id``, ``item_id``) rows.
 
-    Lists stay arrays: most users hear far fewer items than a list holds, so probing beats a row per entry.
+    Lists stay arrays: most users hear far fewer items than a list holds, so probing beats a row per entry. They are
+    never broadcast, because they take many times more memory than Spark estimates from their files or their vectors.
     """
     pos = F.array_position("recommendations", F.col("item_id")).cast("int")
-    probed = lookup(heard, lists.drop("scores"), ["user_id"]).withColumn("pos", pos)
+    probed = lookup(heard, lists.drop("scores").hint("merge"), ["user_id"]).withColumn("pos", pos)
     return _gather(probed.where(F.col("pos") > 0).drop("recommendations"))
 
 

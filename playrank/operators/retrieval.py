@@ -142,7 +142,7 @@ class _LongestFirst:
 
     def __init__(self, vectors: np.ndarray) -> None:
         lengths = np.linalg.norm(vectors, axis=1) * (1 + SUMMATION_ERROR)
-        self._columns = np.argsort(-lengths)
+        self._columns = np.argsort(-lengths, kind="stable")
         self._places = np.argsort(self._columns)
         self._vectors, self._lengths = vectors[self._columns], lengths[self._columns]
 

@@ -12,7 +12,7 @@ from playrank.sources.tables import literal_rows
 # A key that is not among this many heaviest holds under 0.002% of the rows, which one task can take.
 MAX_HEAVY_KEYS = 50_000
 # How much larger than its Parquet files a table is assumed to get in memory, and what a hash table adds per row.
-DECODING_GROWTH = 64
+DECODING_GROWTH = 32
 ROW_OVERHEAD_BYTES = 32
 
 

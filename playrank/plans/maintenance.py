@@ -105,7 +105,10 @@ def merge_listens(output: Folder, listens: DataFrame) -> DataFrame:
     """
     stored, counted = VersionedTable(output, MERGED_RATINGS, PAIR), VersionedTable(output, COUNTED_INSTANTS)
     version = stored.next_version()
-    new = materialize(_instants(listens).join(counted.read(before=version), list(INSTANT), "left_anti"))
+    # Only the days that the delivery touches are shuffled. The calendar bounds their number.
+    day = F.col("listened_at").cast("date").alias("day")
+    known = counted.read(before=version).select("*", day).join(F.broadcast(listens.select(day).distinct()), "day")
+    new = materialize(_instants(listens).join(known, list(INSTANT), "left_anti"))
     added = new.groupBy(*PAIR).agg(F.count("*").alias("added"))
     raised = added.join(stored.read(), list(PAIR), "left").fillna({"ratings": 0})
     counted.update(new, version)

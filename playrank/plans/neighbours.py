@@ -20,8 +20,7 @@ def colisten_neighbours(
 
 def neighbour_recommendations(spark: SparkSession, data_dir: str, k: int = LIST_LENGTH) -> DataFrame:
     """Recommend unheard items from the neighbours of what each user heard, as a rival to the factor models."""
-    pairs = _history(spark, data_dir)
-    return neighbour_votes(pairs, item_neighbours(pairs), k)
+    return neighbour_votes(_history(spark, data_dir), k)
 
 
 def approx_similar_users(

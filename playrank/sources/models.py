@@ -3,6 +3,7 @@
 from functools import reduce
 from typing import NamedTuple
 
+from pyspark.ml.recommendation import ALSModel
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -44,6 +45,13 @@ def load_model(folder: Folder) -> FactorModel:
     return FactorModel(*load_vectors(folder, USER_FACTORS, ITEM_FACTORS))
 
 
+def load_spark_ml_model(path: str, item_map: DataFrame) -> FactorModel:
+    """Take over a model that Spark ML saved, fitted on user ids and on the item numbers of ``item_map``."""
+    fitted = ALSModel.load(path)
+    users = fitted.userFactors.select(F.col("id").cast("long").alias("user_id"), "features")
+    return FactorModel(users, fitted.itemFactors.withColumnRenamed("id", "item_id")).with_item_ids(item_map)
+
+
 def load_vectors(folder: Folder, *tables: Table) -> list[DataFrame]:
     """Load some of a model's tables, and stop unless it was saved to the end and all vectors have one length."""
     folder.require_finished(MODEL_GROUP)

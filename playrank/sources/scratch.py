@@ -70,7 +70,7 @@ def temporary(spark: SparkSession) -> Iterator[None]:
         yield
     finally:
         _temporary_folders.reset(token)
-        for folder in made & _own_folders:
+        for folder in made:
             _release(spark, folder)
 
 
@@ -96,6 +96,7 @@ def _write(rows: DataFrame, folder: str) -> DataFrame:
 
 
 def _release(spark: SparkSession, folder: str) -> None:
-    _own_folders.remove(folder)
-    store, located = files.locate(spark, folder)
-    store.delete(located, True)
+    if folder in _own_folders:
+        _own_folders.discard(folder)
+        store, located = files.locate(spark, folder)
+        store.delete(located, True)

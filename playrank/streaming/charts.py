@@ -13,7 +13,7 @@ from playrank.sources.schemas import DATE, DOUBLE, INT, LONG, TEXT, table
 from playrank.sources.tables import Folder
 from playrank.sources.versioned import VersionedTable
 from playrank.streaming.intake import arriving_items
-from playrank.streaming.running import on_changes, run
+from playrank.streaming.running import first_seen, on_changes, run
 
 LIVE_ITEM_STATS = table("live_item_stats", item_id=TEXT, listens=LONG, num_users=LONG)
 TOP_ITEMS = table("top_items", list_name=TEXT, pos=INT, item_id=TEXT, listens=LONG, num_users=LONG, score=DOUBLE)
@@ -37,7 +37,7 @@ def stream_top_items(spark: SparkSession, data_dir: str, output_dir: str | None
         lists.replace(stack(best, "list_name"), batch_no)
 
     plays = arriving_items(Folder(spark, data_dir)).select(*PAIR).dropna()
-    events = stack({"listens": plays, "num_users": plays.dropDuplicates()}, "adds_to")
+    events = stack({"listens": plays, "num_users": first_seen(plays)}, "adds_to")
     counts = (F.count_if(F.col("adds_to") == name).alias(name) for name in ("listens", "num_users"))
     run(output, top_items=on_changes(events.groupBy("item_id").agg(*counts), publish))
     return lists.read()
@@ -59,7 +59,7 @@ def stream_weekly_charts(spark: SparkSession, data_dir: str, output_dir: str | N
         charts.update(top_per_group(entries, ["week_start"], [F.desc("num_users"), "item_id"], LIST_LENGTH), batch_no)
 
     listens = arriving_items(Folder(spark, data_dir))
-    listeners = listens.select(week_start(F.col("listened_at")).alias("week_start"), *PAIR).dropna().dropDuplicates()
+    listeners = first_seen(listens.select(week_start(F.col("listened_at")).alias("week_start"), *PAIR).dropna())
     counts = listeners.groupBy("week_start", "item_id").agg(F.count("*").alias("num_users"))
     run(output, weekly_charts=on_changes(counts, publish))
     return charts.read()

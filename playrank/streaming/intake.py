@@ -11,7 +11,7 @@ from playrank.runtime import timed
 from playrank.sources.schemas import DATE, LONG, TEXT, TIME, TRACKS, table
 from playrank.sources.tables import Folder
 from playrank.sources.versioned import VersionedTable
-from playrank.streaming.running import arriving_listens, on_changes, run
+from playrank.streaming.running import arriving_listens, first_seen, on_changes, run
 
 CLEAN_LISTENS = table("clean_listens", user_id=LONG, recording_msid=TEXT, listened_at=TIME, item_id=TEXT)
 LIVE_RATINGS = table("live_ratings", user_id=LONG, item_id=TEXT, ratings=LONG, last_at=TIME)
@@ -34,7 +34,7 @@ def arriving_items(source: Folder) -> DataFrame:
 
 def running_ratings(listens: DataFrame) -> DataFrame:
     """``ratings`` and ``last_at`` per user and item. State is one small row per instant, so no key grows large."""
-    instants = listens.select(*INSTANT).dropna(subset=PAIR).dropDuplicates()
+    instants = first_seen(listens.select(*INSTANT).dropna(subset=PAIR))
     return instants.groupBy(*PAIR).agg(F.count("listened_at").alias("ratings"), F.max("listened_at").alias("last_at"))
 
 
@@ -48,7 +48,7 @@ def stream_canonical_ingest(spark: SparkSession, data_dir: str, output_dir: str
     listens, so_far = arriving_listens(source)
     null_columns = F.array_compact(F.array(*(F.when(F.col(name).isNull(), name) for name in listens.columns)))
     tables = {
-        CLEAN_LISTENS.name: with_items(listens.dropna().dropDuplicates(), source.read(TRACKS["test"]), so_far),
+        CLEAN_LISTENS.name: with_items(first_seen(listens.dropna()), source.read(TRACKS["test"]), so_far),
         "incomplete_listens": listens.withColumn("null_columns", null_columns).where(F.size("null_columns") > 0),
     }
     sinks = {
@@ -76,7 +76,7 @@ def stream_input_health(spark: SparkSession, data_dir: str, output_dir: str | No
     # A stream cannot count distinct rows, so every row is counted as it arrives and once more if it is new.
     events = {
         "arrival": salted_lookup(listens, recordings, ["recording_msid"], "left", so_far),
-        "novelty": listens.dropDuplicates().withColumn("matched", F.lit(True)),
+        "novelty": first_seen(listens).withColumn("matched", F.lit(True)),
     }
     arrival, listen_day = F.col("event") == "arrival", F.col("listened_at").cast(DATE).alias("listen_day")
     by_day = stack(events, "event").groupBy(listen_day)

@@ -17,7 +17,7 @@ from playrank.sources.scratch import materialize
 from playrank.sources.tables import Folder
 from playrank.sources.versioned import VersionedTable
 from playrank.streaming.intake import arriving_items, running_ratings
-from playrank.streaming.running import ARRIVALS, on_changes, run
+from playrank.streaming.running import arrived_so_far, on_changes, run
 
 # Every user has a row, with a null model if they have no hit yet.
 LIVE_HITS = table("live_hits", user_id=LONG, model_name=TEXT, pos=INT)
@@ -54,7 +54,7 @@ def stream_list_scores(spark: SparkSession, data_dir: str, output_dir: str | Non
         return F.when(pos > 0, F.struct(served["model_name"].alias("model_name"), pos.alias("pos")))
 
     by_user = lists.groupBy("user_id").agg(F.collect_list(F.struct("model_name", "recommendations")).alias("served"))
-    listens = salted_lookup(arriving_items(source).select(*PAIR), by_user, ["user_id"], "left", source.read(ARRIVALS))
+    listens = salted_lookup(arriving_items(source).select(*PAIR), by_user, ["user_id"], "left", arrived_so_far(source))
     places = listens.select("user_id", F.explode_outer(F.array_compact(F.transform("served", place))).alias("place"))
     run(output, list_scores=on_changes(places.groupBy("user_id").agg(F.collect_set("place").alias("places")), record))
     return current_scores()

@@ -2,9 +2,11 @@
 
 import posixpath
 import threading
-from collections.abc import Callable
+from collections.abc import Callable, Iterator
 from typing import NamedTuple
 
+import pyarrow as pa
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
@@ -12,7 +14,7 @@ from playrank.runtime import timed
 from playrank.settings import STREAM_FILES_PER_BATCH, STREAM_POLL_SECONDS, task_count
 from playrank.sources import files, scratch
 from playrank.sources.schemas import INTERACTIONS
-from playrank.sources.tables import Folder, cached
+from playrank.sources.tables import Folder, cached, literal_rows
 
 ARRIVALS = INTERACTIONS["test"]
 # Used unless the session sets them. A query takes its settings when it starts, so the session gets its own back.
@@ -22,6 +24,8 @@ STATE_SETTINGS = {
     ),
     "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
 }
+# By default Spark skips a new file whose change time is a week behind the newest it has seen.
+ANY_FILE_AGE = "36500d"
 SECONDS_BETWEEN_CHECKS = 1
 
 _starting = threading.Lock()
@@ -36,12 +40,35 @@ class Arrivals(NamedTuple):
 
 def arriving_listens(source: Folder) -> Arrivals:
     """Open the listens with the declared schema, which the files that are already there must have."""
-    spark, path, so_far = source.spark, source.path_of(ARRIVALS.name), source.read(ARRIVALS)
+    spark, path, so_far = source.spark, source.path_of(ARRIVALS.name), arrived_so_far(source)
     if files.is_file(spark, path):
         # A file stream takes folders or patterns, so a lone file is named by a pattern that only it matches.
         path = source.child("{" + posixpath.basename(path) + "}")
-    reader = spark.readStream.schema(ARRIVALS.schema).option("maxFilesPerTrigger", STREAM_FILES_PER_BATCH.of(spark))
-    return Arrivals(reader.parquet(path), so_far)
+    reader = spark.readStream.options(maxFilesPerTrigger=STREAM_FILES_PER_BATCH.of(spark), maxFileAge=ANY_FILE_AGE)
+    return Arrivals(reader.schema(ARRIVALS.schema).parquet(path), so_far)
+
+
+def arrived_so_far(source: Folder) -> DataFrame:
+    """The listens that are there now. A stream may be started on a folder that is still empty."""
+    try:
+        return source.read(ARRIVALS)
+    except AnalysisException as fault:
+        if fault.getCondition() != "UNABLE_TO_INFER_SCHEMA":
+            raise
+        return literal_rows(source.spark, [], ARRIVALS.schema)
+
+
+def first_seen(stream: DataFrame) -> DataFrame:
+    """Each distinct row of a stream once, when it first arrives.
+
+    Spark sends all copies of a row to the task that holds its state, so copies are first thinned out where they lie.
+    """
+
+    def thin_out(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            yield from pa.table(batch).group_by(batch.column_names, use_threads=False).aggregate([]).to_batches()
+
+    return stream.mapInArrow(thin_out, stream.schema).dropDuplicates()
 
 
 def on_changes(changes: DataFrame, apply: Callable[[DataFrame, int], None]) -> DataStreamWriter:

@@ -7,10 +7,12 @@ import pyarrow as pa
 import pyarrow.parquet as pq
 import pytest
 from pyspark.errors import PySparkException
+from pyspark.ml.recommendation import ALS
 from pyspark.sql import functions as F
 
+from playrank.operators.retrieval import top_items
 from playrank.sources import scratch, versioned
-from playrank.sources.models import BrokenModel, FactorModel, load_model, save_model
+from playrank.sources.models import BrokenModel, FactorModel, load_model, load_spark_ml_model, save_model
 from playrank.sources.schemas import INT, TEXT, table
 from playrank.sources.stages import Stages
 from playrank.sources.tables import Folder, SchemaMismatch, UnfinishedTables, literal_rows
@@ -41,7 +43,8 @@ def test_a_table_with_other_columns_is_refused(folder, columns, fault):
 
 
 def test_extra_columns_and_their_order_do_not_matter(folder):
-    pq.write_table(pa.table({"note": ["x"], "value": pa.array([1], pa.int32()), "key": ["a"]}), folder.path_of("scores"))
+    columns = {"note": ["x"], "value": pa.array([1], pa.int32()), "key": ["a"]}
+    pq.write_table(pa.table(columns), folder.path_of("scores"))
     assert rows_of(folder.read(SCORES)) == [("a", 1)]
 
 
@@ -65,6 +68,14 @@ def test_a_loop_keeps_only_its_newest_state(spark):
     assert not Path(file.removeprefix("file://")).exists()
 
 
+def test_only_scratch_tables_made_within_a_temporary_block_go_with_it(spark):
+    outer = scratch.materialize(spark.range(2))
+    with scratch.temporary(spark):
+        (file,) = scratch.materialize(outer.coalesce(1)).inputFiles()
+    assert not Path(file.removeprefix("file://")).exists()
+    assert outer.count() == 2
+
+
 def test_updates_replace_and_delete_by_key_across_full_copies(folder, scores, monkeypatch):
     monkeypatch.setattr(versioned, "CHANGES_PER_FULL_COPY", 2)
     stored = VersionedTable(folder, SCORES, ["key"])
@@ -91,6 +102,14 @@ def test_writing_a_version_twice_appends_its_rows_once(folder, scores):
     assert rows_of(stored.read()) == [("a", 0), ("a", 1)]
 
 
+def test_an_update_takes_the_place_of_a_full_copy_with_its_number(folder, scores):
+    stored = VersionedTable(folder, SCORES)
+    stored.replace(scores(("a", 0)))
+    stored.replace(scores(("abandoned", 1)), 1)
+    stored.update(scores(("b", 1)), 1)
+    assert rows_of(stored.read()) == [("a", 0), ("b", 1)]
+
+
 def test_a_half_written_version_is_never_read(folder, scores, tmp_path):
     stored = VersionedTable(folder, SCORES, ["key"])
     stored.replace(scores(("a", 1)))
@@ -140,6 +159,15 @@ def test_a_model_comes_back_as_saved_unless_saving_was_stopped(spark, awkward_di
         load_model(folder)
 
 
+def test_a_spark_ml_model_gives_the_lists_it_gave_there(spark, folder):
+    ratings = literal_rows(spark, [(1, 1, 5), (1, 2, 1), (2, 2, 1), (2, 3, 9)], "user int, item int, rating int")
+    fitted = ALS(rank=2, maxIter=2, implicitPrefs=True, numUserBlocks=1, numItemBlocks=1, seed=1).fit(ratings)
+    fitted.save(folder.child("model"))
+    item_map = literal_rows(spark, [(str(number), number) for number in (1, 2, 3)], "item_id string, rmsid_int int")
+    expected = fitted.recommendForAllUsers(3).select("user", F.col("recommendations.item").cast("array<string>"))
+    assert_same_rows(top_items(*load_spark_ml_model(folder.child("model"), item_map)).drop("scores"), expected)
+
+
 @pytest.mark.parametrize("features", [[1.0], [], None])
 def test_vectors_of_different_lengths_are_refused(folder, tmp_path, features):
     write_tables(tmp_path, user_factors=[(1, [1.0, 2.0])], item_factors=[("a", [1.0, 2.0]), ("b", features)])

@@ -1,5 +1,6 @@
 """Streams give the result of reading everything at once, whatever the batches and wherever they were stopped."""
 
+import os
 import shutil
 from functools import partial
 from pathlib import Path
@@ -24,7 +25,7 @@ FILES = 3
 
 
 def run_in_instalments(job: str, spark, tables: str, folder: Path):
-    """Take in two files, stop just before Spark records the second batch as done, and resume with a third."""
+    """Take in two files, stop just before Spark records the second batch as done, and resume with a very old third."""
     data, output = folder / "data", folder / "output"
     shutil.copytree(tables, data, ignore=shutil.ignore_patterns("interactions_test.parquet"))
     (data / "interactions_test.parquet").mkdir()
@@ -40,6 +41,7 @@ def run_in_instalments(job: str, spark, tables: str, folder: Path):
     for record in [*output.glob("_checkpoints/*/commits/1"), *output.glob("_checkpoints/*/commits/.1.crc")]:
         record.unlink()
     deliver(2)
+    os.utime(data / "interactions_test.parquet" / "2.parquet", (1, 1))
     return JOBS[job](spark, str(data), str(output))
 
 
@@ -104,3 +106,9 @@ def test_a_stream_of_other_columns_is_refused(spark, awkward_dir, tmp_path):
     shutil.copy(f"{awkward_dir}/tracks_test.parquet", tmp_path / "interactions_test.parquet")
     with pytest.raises(SchemaMismatch, match="user_id"):
         intake.stream_ratings(spark, str(tmp_path))
+
+
+def test_a_stream_can_start_before_any_listen_has_arrived(spark, awkward_dir, tmp_path):
+    shutil.copy(f"{awkward_dir}/tracks_test.parquet", tmp_path)
+    (tmp_path / "interactions_test.parquet").mkdir()
+    assert rows_of(intake.stream_ratings(spark, str(tmp_path))) == []

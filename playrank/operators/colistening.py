@@ -25,6 +25,7 @@ from playrank.operators.numbering import number_rows
 from playrank.operators.skew import lookup, separate_heavy
 from playrank.settings import LIST_LENGTH, TASK_ENTRIES, task_count
 from playrank.sources.scratch import materialize
+from playrank.sources.tables import literal_rows
 
 NEIGHBOURS = 20
 MIN_SHARED = 3
@@ -72,20 +73,18 @@ def neighbour_votes(pairs: DataFrame, k: int = LIST_LENGTH) -> DataFrame:
 
 def _numbered_neighbours(pairs: DataFrame, k: int, min_shared: int) -> tuple[DataFrame, DataFrame]:
     """Each item's best ``neighbour`` numbers, and the ``neighbour_id`` of each number. Numbers follow id order."""
-    tasks, budget = task_count(pairs.sparkSession), TASK_ENTRIES.of(pairs.sparkSession)
-    cells = lookup(pairs, materialize(_users(pairs, min_shared)), ["user_id"])
-    items = cells.groupBy("item_id").agg(
-        F.count("*").alias("listeners"), F.bit_or("bit").alias("mask"), F.sum("load").alias("load")
-    )
-    items = materialize(items.where(F.col("listeners") >= min_shared))
-    groups = tasks * math.ceil((items.agg(F.sum("load")).first()[0] or 1) / budget / tasks)
-    items = items.withColumn("slices", F.greatest(F.ceil(F.col("load") / budget), F.lit(1))).drop("load")
-    items = number_rows(_with_masked_users(items, k, min_shared), ["item_id"], "item_no").rows
+    most_active = top(pairs.groupBy("user_id").count(), [F.desc("count"), "user_id"], MASK_BITS).collect()
+    bits = [(user.user_id, 1 << (user.pos - 1)) for user in most_active]
+    bits = F.broadcast(literal_rows(pairs.sparkSession, bits, "user_id long, bit long"))
+    marked = pairs.join(bits, "user_id", "left").fillna({"bit": 0})
+    items = marked.groupBy("item_id").agg(F.count("*").alias("listeners"), F.bit_or("bit").alias("mask"))
+    items = _with_masked_users(items.where(F.col("listeners") >= min_shared), k, min_shared)
+    items = number_rows(items, ["item_id"], "item_no").rows
 
     def count(rows: pa.Table) -> pa.Table:
         return pa.Table.from_batches(list(_count_overlaps(rows, k, min_shared)))
 
-    work = _anchors_with_histories(lookup(cells, items, ["item_id"]), groups).repartitionById(tasks, "group")
+    work = _anchors_with_histories(materialize(lookup(marked, items, ["item_id"]).drop("item_id")))
     overlaps = work.groupBy("group").applyInArrow(count, OVERLAP_SCHEMA).groupBy("anchor", "neighbour", "listeners")
     shared = F.col("shared_listeners")
     overlaps = overlaps.agg((F.sum("counted") + F.max("masked")).alias("shared_listeners")).where(shared >= min_shared)
@@ -98,18 +97,6 @@ def _numbered_neighbours(pairs: DataFrame, k: int, min_shared: int) -> tuple[Dat
     return best.join(anchors, "anchor").withColumn("cosine", cosine), ids
 
 
-def _users(pairs: DataFrame, min_shared: int) -> DataFrame:
-    """Each user's mask ``bit`` or 0, the ``chunks`` of their history, and the ``load`` it puts on an anchor's task."""
-    sizes = pairs.groupBy("user_id").count()
-    longest = top(sizes, [F.desc("count"), "user_id"], MASK_BITS).drop("count")
-    return sizes.join(F.broadcast(longest), "user_id", "left").select(
-        "user_id",
-        F.coalesce(F.expr("shiftleft(1L, pos - 1)"), F.lit(0)).alias("bit"),
-        F.ceil(F.col("count") / ITEMS_PER_CHUNK).cast("int").alias("chunks"),
-        F.when(F.col("pos") < min_shared, 0.0).otherwise(F.col("count")).alias("load"),
-    )
-
-
 def _with_masked_users(items: DataFrame, k: int, min_shared: int) -> DataFrame:
     """Add ``masked``: the bits of the users in whose packed history the item can be left out.
 
@@ -125,21 +112,34 @@ def _with_masked_users(items: DataFrame, k: int, min_shared: int) -> DataFrame:
     return marked.withColumn("masked", F.col("mask") - F.coalesce("shown", F.lit(0))).drop("shown")
 
 
-def _anchors_with_histories(cells: DataFrame, groups: int) -> DataFrame:
-    """For each group and chunk of a user's history: that chunk, and the group's anchors that the user heard."""
-    listed = cells.where(F.col("masked").bitwiseAND(F.col("bit")) == 0)
-    histories = listed.groupBy("user_id", bucket(F.col("chunks"), "item_no").alias("chunk")).agg(
-        F.collect_list(F.struct("item_no", "listeners", "masked")).alias("history")
-    )
-    group = bucket(groups, "item_no", bucket(F.col("slices"), "user_id")).alias("group")
-    anchor = F.struct("item_no", "mask", (F.col("slices") > 1).alias("sliced"))
-    anchors = cells.groupBy(group, "user_id", "chunks").agg(F.collect_list(anchor).alias("anchors"))
+def _anchors_with_histories(cells: DataFrame) -> DataFrame:
+    """For each ``group`` of anchors and chunk of a user's history: that chunk, and the anchors that the user heard.
+
+    An anchor's load is the length of its listeners' histories. Groups and slices are sized so that a task can hold it.
+    """
+    tasks, budget = task_count(cells.sparkSession), TASK_ENTRIES.of(cells.sparkSession)
+    in_history = F.col("masked").bitwiseAND(F.col("bit")) == 0
+    users = cells.groupBy("user_id").agg(F.count("*").alias("heard"), F.count_if(in_history).alias("length"))
+    users = materialize(users.where("length > 0"))
+    total_load = users.agg(F.sum(F.col("heard").cast("double") * F.col("length"))).first()[0] or 1
+    groups = tasks * math.ceil(total_load / budget / tasks)
+    chunks = F.ceil(F.col("length") / ITEMS_PER_CHUNK).cast("int")
+    cells = lookup(cells, users, ["user_id"]).withColumn("chunks", chunks)
+
+    by_chunk = cells.where(in_history).groupBy("user_id", bucket(F.col("chunks"), "item_no").alias("chunk"))
+    histories = by_chunk.agg(F.collect_list(F.struct("item_no", "listeners", "masked")).alias("history"))
+    histories = histories.select("user_id", "chunk", "history.item_no", "history.listeners", "history.masked")
+
+    crowded = cells.groupBy("item_no").agg(F.ceil(F.sum("length") / budget).alias("slices")).where("slices > 1")
+    group = bucket(groups, "item_no", bucket(F.coalesce("slices", F.lit(1)), "user_id")).alias("group")
+    by_group = lookup(cells, crowded, ["item_no"], "left").groupBy(group, "user_id", "chunks")
+    anchor = F.struct("item_no", "mask", F.col("slices").isNotNull().alias("sliced"))
+    anchors = by_group.agg(F.collect_list(anchor).alias("anchors"))
     anchors = anchors.withColumn("chunk", F.explode(F.sequence(F.lit(0), F.col("chunks") - 1)))
-    packed = histories.select("user_id", "chunk", "history.item_no", "history.listeners", "history.masked")
+
     # The join multiplies bytes, so it is kept on all tasks however small its inputs are.
-    packed = packed.repartition(task_count(cells.sparkSession), "user_id", "chunk").hint("merge")
-    joined = anchors.join(packed, ["user_id", "chunk"])
-    return joined.select("group", "anchors", "item_no", "listeners", "masked")
+    joined = anchors.join(histories.repartition(tasks, "user_id", "chunk").hint("merge"), ["user_id", "chunk"])
+    return joined.select("group", "anchors", "item_no", "listeners", "masked").repartitionById(tasks, "group")
 
 
 def _count_overlaps(rows: pa.Table, k: int, min_shared: int) -> Iterator[pa.RecordBatch]:

@@ -65,8 +65,12 @@ def highest_damped(statistics: DataFrame, damping: Damping = PINNED_DAMPING, k:
 
 
 def damped_lists(statistics: DataFrame, grid: DataFrame, k: int = LIST_LENGTH) -> DataFrame:
-    """The list of every setting in ``grid``, all from one pass over the statistics."""
-    scored = for_each(statistics, grid).withColumn("score", damped_score(F.col("beta_g"), F.col("beta_i")))
+    """The list of every setting in ``grid``, all from one pass over the statistics.
+
+    Items with the same counts tie under every setting, so only the first ``k`` of them are scored at all.
+    """
+    contenders = top_per_group(statistics, ["listens", "num_users"], ["item_id"], k).drop("pos")
+    scored = for_each(contenders, grid).withColumn("score", damped_score(F.col("beta_g"), F.col("beta_i")))
     best = top_per_group(scored, Damping._fields, [F.desc("score"), "item_id"], k)
     return best.select(*Damping._fields, "pos", "item_id")
 

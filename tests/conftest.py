@@ -10,7 +10,8 @@ from playrank.session import build_session
 from tests import awkward_data
 from tests.support import session_with, write_tables
 
-JVM_OPTIONS = "-XX:+UseParallelGC -XX:+UseTransparentHugePages -XX:MetaspaceSize=512m -XX:ReservedCodeCacheSize=512m"
+# The tables are tiny, so the JVM's optimising compiler would cost more than it saves.
+JVM_OPTIONS = "-XX:TieredStopAtLevel=1 -XX:+UseParallelGC -XX:MetaspaceSize=512m -XX:ReservedCodeCacheSize=512m"
 
 
 @pytest.fixture(scope="session")

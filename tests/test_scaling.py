@@ -8,11 +8,12 @@ from pyspark.sql import functions as F
 
 from playrank import settings
 from playrank.operators.canonical import with_items
+from playrank.operators.colistening import item_neighbours
 from playrank.operators.skew import fits_broadcast, lookup
 from playrank.operators.splitting import split_by_time, split_with_ranks
 from playrank.plans import audits, baselines, list_reports, serving
 from playrank.sources.scratch import materialize
-from tests.support import final_plan, session_with
+from tests.support import final_plan, rows_of, session_with
 
 ROWS = 48_000
 
@@ -59,6 +60,14 @@ def test_no_task_gets_a_heavy_recording(wide, listens):
     assert largest_share(with_items(listens, tracks.toDF("recording_msid", "recording_mbid"))) < 0.1
 
 
+def test_stations_that_play_everything_cost_linear_work(spark):
+    """Four users hear all of 100,000 items, which makes 10^10 pairs of equally near items."""
+    item_id = F.format_string("%06d", F.floor(F.col("id") / 4)).alias("item_id")
+    neighbours = item_neighbours(spark.range(400_000).select((F.col("id") % 4).alias("user_id"), item_id), k=2)
+    chosen = neighbours.groupBy("neighbour_id", "shared_listeners", "cosine").count()
+    assert rows_of(chosen) == [("000000", 4, 1.0, 99_999), ("000001", 4, 1.0, 99_999), ("000002", 4, 1.0, 2)]
+
+
 def test_adaptive_execution_can_split_a_lookup_between_two_aggregates(spark):
     session = session_with(
         spark,

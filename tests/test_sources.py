@@ -143,6 +143,8 @@ def test_stages_run_again_only_when_they_must(folder, scores, tmp_path):
     assert run() == []
     (tmp_path / "first.parquet" / "_SUCCESS").unlink()
     assert run() == ["first", "second"]
+    folder.write("second", scores(("from another job", 2)))
+    assert run() == ["second"]
     source.write_text("22")
     assert run() == ["first", "second"]
     assert run(settings=1) == ["first", "second"]

@@ -45,7 +45,7 @@ SERVED_SHARE, SERVED_RECALL = 0.99, 0.6
 # A cell promises the score of its centre plus this many standard deviations of its members' scores.
 OPTIMISM = 2.0
 SCORES_PER_PRODUCT = 2**22
-MAX_QUERIES_PER_PRODUCT = 2_048
+QUERIES_PER_PRODUCT = 2_048
 SEED = 42
 
 
@@ -57,10 +57,6 @@ class _Cells(NamedTuple):
     sizes: np.ndarray
     probes: int = 1
 
-    @property
-    def queries_per_product(self) -> int:
-        return min(SCORES_PER_PRODUCT // len(self.centres), MAX_QUERIES_PER_PRODUCT)
-
     def ranked(self, queries: np.ndarray, count: int) -> np.ndarray:
         """Each query's ``count`` most promising cells, best first."""
         promise = queries @ self.centres.T + OPTIMISM * np.outer(np.linalg.norm(queries, axis=1), self.spreads)
@@ -68,12 +64,13 @@ class _Cells(NamedTuple):
         chosen = np.argpartition(-promise, min(count, len(self.sizes)) - 1)[:, :count]
         return np.take_along_axis(chosen, np.argsort(-np.take_along_axis(promise, chosen, 1)), 1)
 
-    def probed(self, queries: np.ndarray, k: int) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-        """The (query, cell) visits, and which of them are needed just to fill a list of ``k``."""
-        ranked = self.ranked(queries, max(self.probes, k))
-        filling = np.cumsum(self.sizes[ranked], axis=1) - self.sizes[ranked] < k
-        wanted = (filling | (np.arange(ranked.shape[1]) < self.probes)) & (self.sizes[ranked] > 0)
-        return np.nonzero(wanted)[0], ranked[wanted], filling[wanted]
+    def with_probes(self, batches: Iterable[pa.RecordBatch], k: int) -> Iterator[pa.RecordBatch]:
+        """Add to each query the ``cells`` it probes, best first: more than usual if that is needed to fill a list."""
+        for users in in_slices(batches, min(SCORES_PER_PRODUCT // len(self.centres), QUERIES_PER_PRODUCT)):
+            ranked = self.ranked(to_matrix(users["features"]), max(self.probes, k))
+            filling = np.cumsum(self.sizes[ranked], axis=1) - self.sizes[ranked] < k
+            wanted = (filling | (np.arange(ranked.shape[1]) < self.probes)) & (self.sizes[ranked] > 0)
+            yield users.append_column("cells", to_lists(ranked[wanted], wanted.sum(axis=1)))
 
 
 def approximate_top_items(users: DataFrame, items: DataFrame, k: int, recall: float = DEFAULT_RECALL) -> DataFrame:
@@ -84,15 +81,15 @@ def approximate_top_items(users: DataFrame, items: DataFrame, k: int, recall: fl
     placed, cells = _build_cells(items, item_count, k)
     cells = cells._replace(probes=_needed_probes(users, placed, cells, k, recall))
     log.info("each query probes %d of %d cells", cells.probes, len(cells.sizes))
-    schema, search = list_schema(users, items), partial(_search_cells, cells=cells, k=k)
+    schema, search = list_schema(users, items), partial(_search_cells, k=k)
     if cells.sizes.sum() <= block_size:
-        return search_shared(users, share_block(placed), search, schema)
+        shared = share_block(placed)
+        return search_shared(users, shared, lambda block, queries: search(block, cells.with_probes(queries, k)), schema)
 
     route = partial(_route, cells=cells, k=k, block_size=block_size)
-    routed = materialize(users.mapInArrow(route, f"{users.schema.toDDL()}, blocks array<int>"))
-    visits = routed.select(*users.columns, F.explode("blocks").alias("block"))
-    found = search_tiles(visits, _in_blocks(placed, cells, block_size), search, schema)
-    return merge_lists(found, ["user_id"], k)
+    visits = materialize(users.mapInArrow(route, f"{users.schema.toDDL()}, cells array<long>, block int"))
+    # A visit scores only a few cells, so it takes as many visits as a block has items to be worth a copy of it.
+    return merge_lists(search_tiles(visits, _in_blocks(placed, cells, block_size), search, schema, block_size), k)
 
 
 def similar_items(items: DataFrame, k: int, recall: float = DEFAULT_RECALL) -> DataFrame:
@@ -172,28 +169,30 @@ def _in_blocks(placed: DataFrame, cells: _Cells, block_size: int) -> DataFrame:
 
 
 def _route(batches: Iterator[pa.RecordBatch], cells: _Cells, k: int, block_size: int) -> Iterator[pa.RecordBatch]:
-    """Add to each query the ``blocks`` that hold part of a cell it probes."""
+    """Repeat each query for every ``block`` that holds part of a cell it probes, with the ``cells`` to probe there."""
     ends = np.cumsum(cells.sizes)
     first, last = (ends - cells.sizes) // block_size, (ends - 1) // block_size
     block_count = last[-1] + 1
-    for users in in_slices(batches, cells.queries_per_product):
-        rows, cell, _ = cells.probed(to_matrix(users["features"]), k)
+    for users in cells.with_probes(batches, k):
+        rows, cell = _probes(users)
         spans = last[cell] - first[cell] + 1
         visits = np.repeat(rows * block_count + first[cell], spans) + places_in_runs(spans)
-        rows, blocks = np.divmod(np.unique(visits), block_count)
-        yield users.append_column("blocks", to_lists(blocks.astype(np.int32), np.bincount(rows)))
-
-
-def _search_cells(
-    block: pa.Table, batches: Iterable[pa.RecordBatch], cells: _Cells, k: int
-) -> Iterator[pa.RecordBatch]:
-    """Score the probed cells of this block: first those that fill a list, then the rest against that floor."""
-    item_ids, vectors = contiguous(block["item_id"]), to_matrix(block["features"])
-    members = dict(_by_cell(to_numpy(block["cell"]), np.arange(block.num_rows)))
-    for users in in_slices(batches, cells.queries_per_product):
-        queries = to_matrix(users["features"])
-        rows, cell, filling = cells.probed(queries, k)
-        here, best = np.isin(cell, list(members)), BestScores(np.full(len(queries), NO_FLOOR), k)
+        cell = np.repeat(cell, spans)[np.argsort(visits, kind="stable")]
+        visits, lengths = np.unique(visits, return_counts=True)
+        rows, blocks = np.divmod(visits, block_count)
+        visitors = users.drop_columns("cells").take(rows).append_column("cells", to_lists(cell, lengths))
+        yield visitors.append_column("block", pa.array(blocks, pa.int32()))
+
+
+def _search_cells(block: pa.Table, batches: Iterable[pa.RecordBatch], k: int) -> Iterator[pa.RecordBatch]:
+    """Score each query's ``cells``: first those that fill a list, then the rest against that floor."""
+    item_ids, vectors, homes = contiguous(block["item_id"]), to_matrix(block["features"]), to_numpy(block["cell"])
+    members, sizes = dict(_by_cell(homes, np.arange(len(homes)))), np.bincount(homes, minlength=MAX_CELLS)
+    for users in in_slices(batches, QUERIES_PER_PRODUCT):
+        queries, (rows, cell) = to_matrix(users["features"]), _probes(users)
+        passed = np.cumsum(sizes[cell]) - sizes[cell]
+        filling = passed - passed[run_starts(rows)][rows] < k
+        here, best = sizes[cell] > 0, BestScores(np.full(len(queries), NO_FLOOR), k)
         for wave in (here & filling, here & ~filling):
             for visited, visitors in _by_cell(cell[wave], rows[wave]):
                 step = SCORES_PER_PRODUCT // len(visitors)
@@ -204,6 +203,12 @@ def _search_cells(
         yield pa.record_batch({"user_id": users["user_id"], **best.as_lists(item_ids)})
 
 
+def _probes(users: pa.RecordBatch) -> tuple[np.ndarray, np.ndarray]:
+    """The row and the cell of every probe."""
+    rows = np.repeat(np.arange(users.num_rows), to_numpy(users["cells"].value_lengths()))
+    return rows, to_numpy(users["cells"].flatten())
+
+
 def _by_cell(cell: np.ndarray, values: np.ndarray) -> Iterable[tuple[int, np.ndarray]]:
     if not len(cell):
         return ()

@@ -9,16 +9,17 @@ from collections.abc import Callable, Iterable, Iterator
 
 import pyarrow as pa
 from pyspark import Broadcast
-from pyspark.sql import DataFrame, GroupedData
+from pyspark.sql import Column, DataFrame, GroupedData, Window
 from pyspark.sql import functions as F
 
 from playrank.functions.hashing import bucket
 from playrank.operators.skew import lookup
 from playrank.settings import BLOCK_VECTORS, task_count
+from playrank.sources.scratch import materialize
 
 Search = Callable[[pa.Table, Iterable[pa.RecordBatch]], Iterator[pa.RecordBatch]]
 
-# Scoring this many queries takes about ten times as long as receiving a copy of the block.
+# Scoring a whole block for this many queries takes several times as long as receiving a copy of it.
 QUERIES_PER_LANE = 8_192
 
 
@@ -44,26 +45,33 @@ def search_shared(queries: DataFrame, block: Broadcast, search: Search, schema:
     return spread.mapInArrow(run, schema)
 
 
-def search_tiles(visits: DataFrame, items: DataFrame, search: Search, schema: str) -> DataFrame:
+def search_tiles(
+    visits: DataFrame, items: DataFrame, search: Search, schema: str, queries_per_lane: int = QUERIES_PER_LANE
+) -> DataFrame:
     """Run ``search`` for each query in ``visits`` on the ``items`` with the same ``block``.
 
-    A much visited block is copied into several lanes, which share its queries among them.
+    A much visited block is copied into several lanes, which share its queries. These tiles are dealt out to the
+    tasks in turn.
     """
-    lanes = visits.groupBy("block").agg(F.ceil(F.count("*") / QUERIES_PER_LANE).cast("int").alias("lanes"))
-    visitors = lookup(visits, lanes, ["block"]).withColumn("lane", bucket(F.col("lanes"), *visits.columns))
-    copies = lookup(items, lanes, ["block"]).withColumn("lane", F.explode(F.sequence(F.lit(0), F.col("lanes") - 1)))
+    lanes = F.col("lanes")
+    layout = visits.groupBy("block").agg(F.ceil(F.count("*") / queries_per_lane).cast("int").alias("lanes"))
+    # One row per block. It is stored so that Spark knows how small it is before shuffling vectors to meet it.
+    layout = materialize(layout.withColumn("last_tile", F.sum(lanes).over(Window.orderBy("block")).cast("int")))
 
-    def tiled(rows: DataFrame) -> GroupedData:
+    def tiled(rows: DataFrame, lane: Column) -> GroupedData:
         # Fresh aliases keep the two sides apart when users and items come from one table.
-        own = rows.select(*(F.col(name).alias(name) for name in rows.columns if name != "lanes"))
-        return own.repartition(task_count(rows.sparkSession), "block", "lane").groupBy("block", "lane")
+        own = (F.col(name).alias(name) for name in rows.columns)
+        placed = lookup(rows, layout, ["block"]).withColumn("lane", lane)
+        tiles = placed.select(*own, (F.col("last_tile") - F.col("lane")).alias("tile"))
+        return tiles.repartitionById(task_count(rows.sparkSession), "tile").groupBy("tile")
 
     def run(queries: pa.Table, block: pa.Table) -> pa.Table:
         if not (queries.num_rows and block.num_rows):
             return pa.table({})
         return pa.Table.from_batches(list(search(block.sort_by("item_id").combine_chunks(), queries.to_batches())))
 
-    return tiled(visitors).cogroup(tiled(copies)).applyInArrow(run, schema)
+    own_lane, every_lane = bucket(lanes, *visits.columns), F.explode(F.sequence(F.lit(0), lanes - 1))
+    return tiled(visits, own_lane).cogroup(tiled(items, every_lane)).applyInArrow(run, schema)
 
 
 def search_everything(queries: DataFrame, items: DataFrame, item_count: int, search: Search, schema: str) -> DataFrame:

@@ -4,7 +4,7 @@ Users are (``user_id``, ``features``) rows and items (``item_id``, ``features``)
 double precision, and ties go to the smaller item id.
 """
 
-from collections.abc import Iterable, Iterator, Sequence
+from collections.abc import Iterable, Iterator
 from functools import partial, reduce
 
 import numpy as np
@@ -14,12 +14,22 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from playrank.functions.best_scores import NO_FLOOR, BestScores
-from playrank.functions.vectors import SUMMATION_ERROR, contiguous, norm, to_matrix, to_numpy
+from playrank.functions.vectors import (
+    SUMMATION_ERROR,
+    contiguous,
+    norm,
+    places_in_runs,
+    run_starts,
+    to_lists,
+    to_matrix,
+    to_numpy,
+    whole_runs,
+)
 from playrank.operators.blocks import in_slices, search_shared, search_tiles, share_block
-from playrank.operators.frames import in_order, list_entries, top_per_group
+from playrank.operators.frames import top_per_group
 from playrank.operators.numbering import number_rows
 from playrank.operators.skew import lookup
-from playrank.settings import BLOCK_VECTORS, LIST_LENGTH
+from playrank.settings import BLOCK_VECTORS, LIST_LENGTH, task_count
 from playrank.sources.scratch import materialize
 
 QUERIES_PER_PRODUCT = 256
@@ -58,7 +68,7 @@ class ExactSearch:
         blocks = self._items.select("block", "item_id", "features")
         better = materialize(search_tiles(visits, blocks, search, schema).where("size(scores) > 0"))
         improved = better.select("user_id").distinct()
-        merged = merge_lists(first.join(improved, "user_id", "left_semi").unionByName(better), ["user_id"], self._k)
+        merged = merge_lists(first.join(improved, "user_id", "left_semi").unionByName(better), self._k)
         return first.join(improved, "user_id", "left_anti").unionByName(merged)
 
     def _cut(self, items: DataFrame, all_listable: bool) -> DataFrame:
@@ -123,12 +133,22 @@ def contenders(items: DataFrame, k: int) -> DataFrame:
     return top_per_group(hashed, ["hash", "features"], ["item_id"], k).select(*items.columns)
 
 
-def merge_lists(lists: DataFrame, keys: Sequence[str], k: int) -> DataFrame:
-    """Merge the lists that different blocks gave each key into its overall best ``k``."""
-    best = top_per_group(list_entries(lists), keys, [F.desc("score"), "item_id"], k)
-    return best.groupBy(*keys).agg(
-        in_order("item_id", "pos").alias("recommendations"), in_order("score", "pos").alias("scores")
-    )
+def merge_lists(lists: DataFrame, k: int) -> DataFrame:
+    """Merge the lists that a user got, at most one from each block, into their overall best ``k``."""
+
+    def merge(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for rows in whole_runs(batches, "user_id"):
+            starts = run_starts(rows["user_id"])
+            lengths = np.add.reduceat(to_numpy(pc.list_value_length(rows["scores"])), starts)
+            flat = {name: pc.list_flatten(rows[name]) for name in ("recommendations", "scores")}
+            entries = pa.table({"owner": np.repeat(np.arange(len(starts)), lengths), **flat})
+            order = [("owner", "ascending"), ("scores", "descending"), ("recommendations", "ascending")]
+            best = entries.sort_by(order).filter(pa.array(places_in_runs(lengths) < k))
+            merged = {name: to_lists(contiguous(best[name]), np.minimum(lengths, k)) for name in flat}
+            yield pa.record_batch({"user_id": contiguous(rows["user_id"]).take(starts), **merged})
+
+    by_user = lists.repartition(task_count(lists.sparkSession), "user_id").sortWithinPartitions("user_id")
+    return by_user.mapInArrow(merge, lists.schema)
 
 
 def list_schema(users: DataFrame, items: DataFrame) -> str:

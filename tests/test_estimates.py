@@ -58,6 +58,11 @@ def test_similar_items_are_nearly_the_nearest(results, folder):
     assert brute_force.recalls(found, units, units, 10, skip_self=True).mean() >= 0.95
 
 
+def test_an_index_cut_into_many_blocks_finds_what_one_block_finds(results, cramped, medium_dir):
+    found = serving.approx_similar_items(cramped, medium_dir).select("item_id", "pos", "cosine")
+    assert_same_rows(found, results[serving.approx_similar_items, medium_dir].result().select(found.columns))
+
+
 def test_similar_users_are_the_true_pairs(results, folder):
     expected = select(folder, SIMILAR_USERS)
     assert expected

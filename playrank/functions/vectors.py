@@ -61,17 +61,19 @@ def from_matrix(matrix: np.ndarray) -> pa.ListArray:
 
 
 def to_bytes(values: np.ndarray) -> pa.Array:
-    """Single-precision rows as a binary column, which Spark copies whole instead of number by number."""
-    offsets = (np.arange(len(values) + 1) * values[0].nbytes).astype(np.int32)
-    buffers = [None, pa.py_buffer(offsets), pa.py_buffer(np.ascontiguousarray(values).ravel())]
-    return pa.Array.from_buffers(pa.binary(), len(values), buffers)
+    """Rows in half precision as a binary column: half the bytes, which Spark copies whole and not number by number."""
+    largest = np.finfo(np.float16).max
+    halves = np.ascontiguousarray(values.clip(-largest, largest), np.float16)
+    offsets = (np.arange(len(halves) + 1) * halves[0].nbytes).astype(np.int32)
+    return pa.Array.from_buffers(pa.binary(), len(halves), [None, pa.py_buffer(offsets), pa.py_buffer(halves.ravel())])
 
 
 def from_bytes(column: ArrowColumn) -> np.ndarray:
-    """A column made by ``to_bytes`` as a read-only matrix."""
+    """A column made by ``to_bytes`` as a single-precision matrix."""
     packed = contiguous(column).cast(pa.large_binary())
     offsets = np.frombuffer(packed.buffers()[1], np.int64)[packed.offset :]
-    return np.frombuffer(packed.buffers()[2][offsets[0] : offsets[len(packed)]], np.float32).reshape(len(packed), -1)
+    halves = np.frombuffer(packed.buffers()[2][offsets[0] : offsets[len(packed)]], np.float16)
+    return halves.astype(np.float32).reshape(len(packed), -1)
 
 
 def run_starts(keys: ArrowColumn | np.ndarray) -> np.ndarray:

@@ -73,7 +73,7 @@ def _history(chance: random.Random) -> list[tuple]:
     rows += [(STATION, recording(step % 9), noon + timedelta(microseconds=step)) for step in range(100)]
     rows += [(200, recording(5), noon), (201, "heard at no time", None), (201, recording(5), None)]
     rows += [(202, recording(number), noon) for number in range(40)] + [(203, None, noon)]
-    rows += [(None, "heard by nobody", start), (None, None, None), (None, None, None)]
+    rows += [(None, "heard by nobody", start)] + [(None, None, None), (STATION, recording(4), None)] * 2
     # Two accounts with the very same history as user 100, and one with most of it.
     copied = [row for row in rows if row[0] == 100]
     rows += [(user, *row[1:]) for user in (210, 211) for row in copied] + [(212, *row[1:]) for row in copied[4:]]

@@ -1,52 +1,47 @@
 """Connected components by randomised contraction (Bögeholz, Brand and Todor, 2020)."""
 
-from collections.abc import Iterator
+from functools import reduce
 
-import numpy as np
-import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from playrank.functions.vectors import contiguous, to_numpy
 from playrank.operators.skew import lookup
-from playrank.settings import HEAVY_KEY_ROWS
-from playrank.sources.scratch import materialize
+from playrank.sources.scratch import LoopState, materialize
 
 
-def connected_components(edges: DataFrame, seed: int = 0) -> DataFrame:
+def connected_components(edges: DataFrame) -> DataFrame:
     """The ``component``, named after one of its members, of every ``node`` that an edge (``a``, ``b``) ties to another.
 
-    Each node merges into whichever of itself and its neighbours has the lowest hash. That shrinks any graph by a
-    constant factor, so even a chain needs only logarithmically many steps, and a hub is handled by a partial
-    aggregate. The last few edges are finished in one task.
+    Every round merges nearby nodes and keeps the edges between the merged ones, until none is left. That shrinks any
+    graph by a constant factor, so a chain needs logarithmically many rounds and a star of any size needs one.
     """
+    remaining, rounds = LoopState(), []
+    edges = remaining.advance(_without_loops(edges))
+    while not edges.isEmpty():
+        merges = materialize(_merges(edges, seed=len(rounds)))
+        rounds.append(merges)
+        for end in ("a", "b"):
+            edges = lookup(edges, merges.toDF(end, "merged"), [end]).drop(end).withColumnRenamed("merged", end)
+        edges = remaining.advance(_without_loops(edges))
+    if not rounds:
+        return edges.toDF("node", "component")
+    return rounds[0] if len(rounds) == 1 else materialize(reduce(_follow, reversed(rounds)))
+
+
+def _without_loops(edges: DataFrame) -> DataFrame:
     proper = edges.where(F.col("a") != F.col("b"))
-    edges = materialize(proper.select(F.least("a", "b").alias("a"), F.greatest("a", "b").alias("b")).distinct())
-    if edges.count() <= HEAVY_KEY_ROWS.of(edges.sparkSession):
-        return materialize(edges.coalesce(1).mapInArrow(_finish, edges.toDF("node", "component").schema))
-
-    ends = F.array("a", "b")
-    nearby = edges.withColumn("node", F.explode(ends)).select("node", F.explode(ends).alias("other"))
-    lowest = F.min(F.struct(F.xxhash64(F.lit(seed), "other"), "other"))["other"]
-    merges = materialize(nearby.groupBy("node").agg(lowest.alias("merged")))
-    for end in ("a", "b"):
-        edges = lookup(edges, merges.toDF(end, "merged"), [end]).drop(end).withColumnRenamed("merged", end)
-    rest = connected_components(edges, seed + 1).toDF("merged", "component")
-    placed = lookup(merges, rest, ["merged"], "left")
-    return materialize(placed.select("node", F.coalesce("component", "merged").alias("component")))
-
-
-def _finish(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """Components of a few edges: hook larger roots onto smaller ones and shorten the paths, until no edge is left."""
-    filled = [batch for batch in batches if batch.num_rows]
-    if not filled:
-        return
-    edges = pa.Table.from_batches(filled)
-    nodes = pa.concat_arrays([contiguous(edges["a"]), contiguous(edges["b"])]).dictionary_encode()
-    a, b = to_numpy(nodes.indices).reshape(2, -1)
-    root = np.arange(len(nodes.dictionary))
-    while (root[a] != root[b]).any():
-        np.minimum.at(root, np.maximum(root[a], root[b]), np.minimum(root[a], root[b]))
-        while (root != root[root]).any():
-            root = root[root]
-    yield pa.record_batch({"node": nodes.dictionary, "component": nodes.dictionary.take(root)})
+    return proper.select(F.least("a", "b").alias("a"), F.greatest("a", "b").alias("b")).distinct()
+
+
+def _merges(edges: DataFrame, seed: int) -> DataFrame:
+    """Each node steps to its neighbour with the lowest hash, and once more if that leads lower still."""
+    both_ways = edges.toDF("node", "other").unionByName(edges.toDF("other", "node"))
+    steps = both_ways.groupBy("node").agg(F.min(F.struct(F.xxhash64(F.lit(seed), "other"), "other")).alias("first"))
+    walks = lookup(steps.withColumn("via", F.col("first.other")), steps.toDF("via", "second"), ["via"])
+    return walks.select("node", F.least("first", "second")["other"].alias("component"))
+
+
+def _follow(later: DataFrame, earlier: DataFrame) -> DataFrame:
+    """Where the nodes of an earlier round end up after the later ones."""
+    placed = lookup(earlier.toDF("node", "merged"), later.toDF("merged", "component"), ["merged"], "left")
+    return placed.select("node", F.coalesce("component", "merged").alias("component"))

@@ -9,7 +9,7 @@ import shutil
 import tempfile
 import threading
 import uuid
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 from contextlib import contextmanager
 from contextvars import ContextVar
 
@@ -55,6 +55,11 @@ def materialize(rows: DataFrame) -> DataFrame:
     return _write(rows, new_folder(rows.sparkSession))
 
 
+def result_of(spark: SparkSession, step: Callable[[], DataFrame]) -> DataFrame:
+    """``materialize`` the result of ``step``, and drop the scratch tables that the step made on its way."""
+    return LoopState().advance_by(spark, step)
+
+
 def release_all(spark: SparkSession) -> None:
     """Remove the scratch folders that this process made. Frames that read from them become unusable."""
     for folder in list(_own_folders):
@@ -82,9 +87,13 @@ class LoopState:
 
     def advance(self, rows: DataFrame) -> DataFrame:
         """Store ``rows``, which may be derived from the previous state, and drop that state."""
-        spark = rows.sparkSession
+        return self.advance_by(rows.sparkSession, lambda: rows)
+
+    def advance_by(self, spark: SparkSession, step: Callable[[], DataFrame]) -> DataFrame:
+        """``advance`` to the result of ``step``, and drop the scratch tables that the step made on its way."""
         previous, self._folder = self._folder, new_folder(spark)
-        stored = _write(rows, self._folder)
+        with temporary(spark):
+            stored = _write(step(), self._folder)
         if previous:
             _release(spark, previous)
         return stored

@@ -81,7 +81,7 @@ def words_of(text: Column | str) -> Column:
 
 def field_of(rows: DataFrame, column: str, name: str | None = None) -> str:
     """A column's declaration, for the schema of a task that passes it on, perhaps under another name."""
-    return StructType([StructField(name or column, rows.schema[column].dataType)]).toNullable().toDDL()
+    return StructType([StructField(name or column, rows.schema[column].dataType)]).toDDL()
 
 
 def let(value: Column, body: Callable[[Column], Column]) -> Column:

@@ -34,7 +34,7 @@ LONGEST_TERM = 40
 # A word in more training documents than this is judged by its own record, not as a possible misspelling.
 RARE_WORD_DOCUMENTS = 2
 # The regression starts from, and is drawn towards, this intercept and these weights of the context features.
-PRIOR_COEFFICIENTS, PRIOR_STRENGTH = (-4.0, 2.0, 1.0, 2.0, 0.0), 0.5
+PRIOR_COEFFICIENTS, PRIOR_STRENGTH = (-4.0, 3.0, 1.0, 2.0, 0.0), 0.5
 NEWTON_STEPS = 50
 HITS = "array<struct<position: long, word: string, term: string, edits: long, quoted: boolean>>"
 

@@ -5,7 +5,7 @@ import dataclasses
 import inspect
 import json
 import logging
-from collections.abc import Sequence
+from collections.abc import Mapping, Sequence
 from datetime import datetime
 
 from pyspark.sql import SparkSession
@@ -17,9 +17,9 @@ from playrank.sources import scratch
 from playrank.sources.tables import Folder
 
 
-def main(argv: Sequence[str] | None = None) -> None:
+def main(argv: Sequence[str] | None = None, jobs: Mapping[str, Job] = JOBS) -> None:
     """Run one job in a session of its own, and clear the scratch tables it made."""
-    arguments = parse_arguments(argv)
+    arguments = parse_arguments(argv, jobs)
     logging.basicConfig(format="%(asctime)s %(message)s")
     log.setLevel(logging.INFO)
     spark = build_session(arguments.master, dict(arguments.conf))
@@ -33,22 +33,22 @@ def main(argv: Sequence[str] | None = None) -> None:
 def run_job(spark: SparkSession, arguments: argparse.Namespace) -> None:
     """Run the chosen job, store what it returns if asked to, and show the first rows."""
     with timed("the whole run"):
-        result = JOBS[arguments.job](spark, arguments.input, **arguments.options)
+        result = arguments.run(spark, arguments.input, **arguments.options)
         if arguments.result:
             result = Folder(spark, arguments.result).write(f"{arguments.job}_result", result)
         result.show(arguments.rows, truncate=60)
 
 
-def parse_arguments(argv: Sequence[str] | None = None) -> argparse.Namespace:
-    """Read the command line. ``options`` holds the keyword arguments for the job."""
+def parse_arguments(argv: Sequence[str] | None = None, jobs: Mapping[str, Job] = JOBS) -> argparse.Namespace:
+    """Read the command line. ``run`` is the job, and ``options`` holds its keyword arguments."""
     parser = argparse.ArgumentParser(prog="playrank", description="Build, tune and judge music recommenders on Spark.")
     commands = parser.add_subparsers(dest="job", required=True, metavar="JOB")
-    for name, job in JOBS.items():
+    for name, job in jobs.items():
         description = inspect.getdoc(job)
         _add_flags(commands.add_parser(name, help=description.splitlines()[0], description=description), job)
     arguments = parser.parse_args(argv)
     try:
-        arguments.options = _options(JOBS[arguments.job], arguments.set)
+        arguments.options = _options(arguments.run, arguments.set)
     except ValueError as fault:
         parser.error(str(fault))
     if arguments.output:
@@ -67,7 +67,7 @@ def _add_flags(command: argparse.ArgumentParser, job: Job) -> None:
     command.add_argument("--conf", help="a Spark setting", **pairs)
     command.add_argument("--master", help="the Spark master, unless spark-submit gives it")
     command.add_argument("--rows", type=int, default=20, help="how many of the returned rows to show")
-    command.set_defaults(output=None)
+    command.set_defaults(output=None, run=job)
 
 
 def _pair(text: str) -> tuple[str, str]:

@@ -50,7 +50,7 @@ def repeated_passages(spark: SparkSession, data_dir: str, settings: RepeatSettin
     """Cut the passages that occurred earlier in the corpus and report how much of each document goes."""
     cut = remove_repeats(_documents(spark, data_dir), settings)
     kept = _digest(words_of(text_or_empty()), " ").alias("kept_sha256")
-    return cut.select("doc_id", "n_words", "n_removed", kept, F.size("repeats").alias("n_repeats"))
+    return cut.select("doc_id", "n_words", "n_removed", kept)
 
 
 def near_duplicates(
@@ -109,3 +109,19 @@ def _documents(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def _digest(parts: Column, separator: str) -> Column:
     return F.sha2(F.array_join(parts, separator), 256)
+
+
+JOBS = {
+    job.__name__: job
+    for job in (
+        language_model_scores,
+        toxicity_scores,
+        repeated_passages,
+        near_duplicates,
+        sentence_token_counts,
+        benchmark_contamination,
+        archive_pages,
+        piece_round_trip,
+        quality_verdicts,
+    )
+}

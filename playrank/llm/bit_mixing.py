@@ -9,17 +9,15 @@ its eight bits is predicted in four steps:
 3. An adaptive probability map corrects the sum, along a curve of its own for every partial byte.
 4. A last mixer weighs the result against the shortest context. It keeps learning from the text that is being read.
 
-The first three depend on the event alone, so they are computed once for each distinct event of a block.
+The first three depend on the event alone, so a reader computes them once for an event that recurs.
 """
 
 from collections.abc import Iterator
 from typing import NamedTuple
 
 import numpy as np
-import pandas as pd
 import pyarrow as pa
 
-from playrank.functions.hashing import scramble
 from playrank.functions.vectors import places_in_runs, run_starts
 from playrank.llm.words import GRAM_MULTIPLIER
 
@@ -42,11 +40,14 @@ KNOTS = 2 * MAP_REACH + 2
 
 EVENTS_PER_STEP, TRAINING_RATE = 512, 0.05
 SEGMENT_BYTES, READING_RATE = 128, 0.0003
-SEGMENTS_PER_WAVE, EVENTS_PER_PIECE = 44_000, 2_048
-LARGEST_LOG_ODDS = 20
+MOST_BITS_PER_BIT = 30
+
+# How much is worked on at a time, and how much a reader remembers. None of this changes a result.
+SEGMENTS_PER_COUNT, SEGMENTS_PER_WAVE, SEGMENTS_PER_STEP, EVENTS_PER_PIECE = 40_000, 512, 32, 1_024
+REMEMBERED_EVENTS, MEMORY_HASH_BITS = 2**20, 22
 
 _BITS = np.unpackbits(np.arange(256, dtype=np.uint8)[:, None], axis=1).astype(np.int64)
-_SIGNS = (2 * _BITS - 1).astype(np.float32)
+_SIGNS = np.float32((2 * _BITS - 1) * (np.arange(256) != PADDING)[:, None])
 # The bits before each bit of a byte, behind a leading 1: in the whole byte, and in the bit's own half.
 _PARTIAL_BYTES = (np.arange(256, 512)[:, None]) >> np.arange(8, 0, -1)
 _PARTIAL_HALVES = np.hstack([_PARTIAL_BYTES[:, :4], _PARTIAL_BYTES[np.arange(256) % 16 * 16, :4]])
@@ -71,15 +72,15 @@ class Mixer(NamedTuple):
         """The corrected log-odds, with the knot below each and the share of the knot above."""
         place = mixed.clip(-MAP_REACH, MAP_REACH) + MAP_REACH
         below = np.floor(place)
-        knots, share = _PARTIAL_BYTES[values] * KNOTS + below.astype(np.int64), place - below
-        return mixed + (1 - share) * self.corrections[knots] + share * self.corrections[knots + 1], knots, share
+        knots, share = _PARTIAL_BYTES.take(values, axis=0) * KNOTS + below.astype(np.int64), place - below
+        return mixed + (1 - share) * self.corrections.take(knots) + share * self.corrections.take(knots + 1), knots, share
 
 
 class Predictors:
     """The hashed contexts, over a table of count levels with a column for zeros and one for ones."""
 
     def __init__(self, levels: np.ndarray) -> None:
-        self._states = levels.view("<u2").ravel()
+        self._states = levels.view("<u2").flatten()
         ones, zeros = np.round(np.exp2(np.indices((256, 256)).reshape(2, -1) / LEVELS_PER_DOUBLING) - 1)
         # Three views of every state: with one zero taken out, with one one taken out, and as it is.
         zeros, ones = np.concatenate([zeros - 1, zeros, zeros]).clip(0), np.concatenate([ones, ones - 1, ones]).clip(0)
@@ -92,10 +93,10 @@ class Predictors:
         ``counted`` events are part of the table. Each is taken out of its own counts, or training would learn to trust
         a context that was seen just once.
         """
-        views = _BITS[byte_of(events)] if counted else np.int64(2)
-        states = self._states.take(slots_of(events, len(self._states))) + (views << 16)
-        history = np.count_nonzero(events.view(np.uint8).reshape(-1, 8)[:, :LONGEST_HISTORY], axis=1)
-        gates = (history[:, None] * 8 + np.arange(8)) * (len(EVIDENCE_STEPS) + 1) + self._evidence[states[-1]]
+        states = self._states.take(slots_of(events, len(self._states))).astype(np.int64)
+        states += _BITS.take(byte_of(events), axis=0) << 16 if counted else 2 << 16
+        history = np.bitwise_count(((events << 8).view(np.uint8) > 0).view(np.uint64)).astype(np.int64)
+        gates = (history[:, None] * 8 + np.arange(8)) * (len(EVIDENCE_STEPS) + 1) + self._evidence.take(states[-1])
         return self._log_ratios.take(states), gates
 
 
@@ -116,12 +117,13 @@ def byte_of(events: np.ndarray) -> np.ndarray:
 
 def slots_of(events: np.ndarray, slots: int) -> np.ndarray:
     """The slot by order, event and bit. The four bits of half a byte lie side by side, to share a cache line."""
-    values = byte_of(events)
-    sizes = (TABLE_SHARES * (slots // TABLE_SHARES.sum()))[:, None, None]
-    contexts = (events << 8) >> (64 - 8 * ORDERS).astype(np.uint64)[:, None]
-    halves = np.column_stack([np.zeros_like(events), (events >> 60) + 1])
-    hashed = scramble(contexts[:, :, None] << 8 | halves).view(np.int64)
-    return np.repeat((hashed & (sizes - 1)) + (sizes.cumsum(axis=0) - sizes), 4, axis=2) ^ _PARTIAL_HALVES[values]
+    sizes = (TABLE_SHARES * (slots // TABLE_SHARES.sum()))[:, None]
+    contexts = np.repeat(events << 8, 2) >> (64 - 8 * ORDERS).astype(np.uint64)[:, None]
+    keyed = contexts << 8 | np.column_stack([np.zeros_like(events), (events >> 60) + 1]).ravel()
+    hashed = (keyed * GRAM_MULTIPLIER >> (64 - np.log2(sizes)).astype(np.uint64)).view(np.int64)
+    places = np.repeat(hashed + (sizes.cumsum(axis=0) - sizes), 4).reshape(len(ORDERS), -1, 8)
+    places ^= _PARTIAL_HALVES.take(byte_of(events), axis=0)
+    return places
 
 
 def add_counts(table: np.ndarray, events: np.ndarray, counts: np.ndarray) -> None:
@@ -133,11 +135,11 @@ def add_counts(table: np.ndarray, events: np.ndarray, counts: np.ndarray) -> Non
 
 def event_counts(texts: pa.Array) -> Iterator[pa.Table]:
     """Partial counts of the events in ``texts``."""
-    segments, _ = _segments(texts)
-    for wave in _pieces(len(segments), SEGMENTS_PER_WAVE):
-        codes, events = _distinct_events(segments[wave])
+    segments, _, _ = _segments(texts)
+    for piece in _pieces(len(segments), SEGMENTS_PER_COUNT):
+        events, counts = np.unique(_events(segments[piece]), return_counts=True)
         real = byte_of(events) != PADDING
-        yield pa.table({"term": events[real].view(np.int64), "count": np.bincount(codes.ravel())[real]})
+        yield pa.table({"term": events[real].view(np.int64), "count": counts[real]})
 
 
 def train_mixer(predictors: Predictors, events: np.ndarray, counts: np.ndarray) -> Mixer:
@@ -153,7 +155,8 @@ def train_mixer(predictors: Predictors, events: np.ndarray, counts: np.ndarray)
         values, (inputs, gates) = byte_of(events[step]), predictors.predict(events[step], counted=True)
         mixed = mixer.mix(inputs, gates)
         refined, knots, share = mixer.refine(mixed, values)
-        mixing_error, map_error = ((_BITS[values] - _squash(odds)) * importance[step, None] for odds in (mixed, refined))
+        signs, halves = _SIGNS.take(values, axis=0), importance[step, None] / 2
+        mixing_error, map_error = ((signs - np.tanh(odds / 2)) * halves for odds in (mixed, refined))
         gradients = (
             np.column_stack([np.bincount(gates.ravel(), (mixing_error * each).ravel(), GATES) for each in inputs]),
             np.bincount(np.append(knots, knots + 1), np.append(map_error * (1 - share), map_error * share), 256 * KNOTS),
@@ -165,77 +168,98 @@ def train_mixer(predictors: Predictors, events: np.ndarray, counts: np.ndarray)
     return mixer
 
 
-def code_lengths(predictors: Predictors, mixer: Mixer, texts: pa.Array) -> np.ndarray:
-    """The bits that each text costs, with its end.
-
-    All texts are read side by side, a segment at a time. A segment is charged first and learnt from afterwards, and
-    every text has weight adjustments of its own, so the result is a true code length and independent of the block.
-    """
-    segments, lengths = _segments(texts)
-    owners, steps = np.repeat(np.arange(len(texts)), lengths), places_in_runs(lengths)
-    reading_order = np.argsort(steps, kind="stable")
-    weights, bits = np.zeros((2, len(texts)), np.float32), np.zeros(len(texts))
-    weights[0] = 1
-    for piece in _pieces(len(segments), SEGMENTS_PER_WAVE):
-        wave = reading_order[piece]
-        codes, events = _distinct_events(segments[wave])
-        opinions, turns = _opinions(predictors, mixer, events), run_starts(steps[wave])[1:]
-        for readers, read in zip(np.split(owners[wave], turns), np.split(codes, turns)):
-            for few in _pieces(len(readers), EVENTS_PER_PIECE // SEGMENT_BYTES):
-                own = opinions.take(read[few], axis=1).reshape(2, -1, 8 * SEGMENT_BYTES)
-                _read_segments(own, readers[few], weights, bits)
-    return bits
-
-
-def _read_segments(opinions: np.ndarray, readers: np.ndarray, weights: np.ndarray, bits: np.ndarray) -> None:
-    """Charge one segment to each reader, then take a gradient step on that reader's weights."""
-    log_odds = np.einsum("orb,or->rb", opinions, weights[:, readers])
-    surprise = 1 + np.exp(-log_odds.clip(-LARGEST_LOG_ODDS, LARGEST_LOG_ODDS))
-    # Only padding has an opinion of exactly zero. The one bit that each of those costs is given back.
-    padding = np.count_nonzero(opinions[0, :, ::8] == 0, axis=1) * 8
-    products = surprise.reshape(len(readers), 32, -1).prod(axis=1, dtype=np.float64)
-    bits[readers] += np.log2(products).sum(axis=1) - padding
-    weights[:, readers] += READING_RATE * np.vecdot(opinions, 1 - 1 / surprise)
-
-
-def _opinions(predictors: Predictors, mixer: Mixer, events: np.ndarray) -> np.ndarray:
-    """The log-odds of the bits that really came, by event: first the trained mixer's, then the shortest context's."""
-    opinions = np.empty((2, len(events), 8), np.float32)
-    for piece in _pieces(len(events), EVENTS_PER_PIECE):
-        values, (inputs, gates) = byte_of(events[piece]), predictors.predict(events[piece], counted=False)
-        refined, _, _ = mixer.refine(mixer.mix(inputs, gates), values)
-        opinions[:, piece] = np.stack([refined, inputs[0]]) * _SIGNS[values]
-    opinions[0] += np.finfo(np.float32).tiny
-    opinions[:, byte_of(events) == PADDING] = 0
-    return opinions
-
-
-def _segments(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
-    """The ended and padded texts as rows of one segment behind its history, and the number of rows of each text."""
-    end, padding = bytes([END] + [PADDING] * SHORTEST_HISTORY), bytes([PADDING])
-    ended = [(text or b"") + end for text in texts.cast(pa.large_binary()).to_pylist()]
-    padded = [text + padding * (-len(text) % SEGMENT_BYTES) for text in ended]
-    data = np.frombuffer(b"".join([padding * LONGEST_HISTORY, *padded]), np.uint8)
+class Reader:
+    """Reads texts with a trained model. It remembers its opinions on recent events, as most events recur."""
+
+    def __init__(self, predictors: Predictors, mixer: Mixer) -> None:
+        self._predictors, self._mixer = predictors, mixer
+        self._rows_by_hash, self._filled = np.zeros(2**MEMORY_HASH_BITS, np.int32), 1
+        self._events = np.full(REMEMBERED_EVENTS, PADDING << 56, np.uint64)
+        self._opinions = np.zeros((2, REMEMBERED_EVENTS, 8), np.float32)
+
+    def code_lengths(self, texts: pa.Array) -> np.ndarray:
+        """The bits that each text costs, with its end.
+
+        All texts are read side by side, a segment at a time. A segment is charged first and learnt from afterwards,
+        and every text has weights of its own, so the result is a true code length and independent of the other texts.
+        """
+        segments, lengths, padding = _segments(texts)
+        owners, steps = np.repeat(np.arange(len(texts)), lengths), places_in_runs(lengths)
+        reading_order = np.argsort(steps, kind="stable")
+        # There is no opinion on padding, so each of its bits will be charged exactly one.
+        weights, bits = np.tile(np.float32([[1], [0]]), len(texts)), -8.0 * padding
+        for piece in _pieces(len(segments), SEGMENTS_PER_WAVE):
+            wave = reading_order[piece]
+            rows = self._rows_of(_events(segments[wave]).ravel()).reshape(len(wave), -1)
+            turns = run_starts(steps[wave])[1:]
+            for readers, read in zip(np.split(owners[wave], turns), np.split(rows, turns)):
+                for few in _pieces(len(readers), SEGMENTS_PER_STEP):
+                    opinions = self._opinions.take(read[few], axis=1).reshape(2, -1, 8 * SEGMENT_BYTES)
+                    charged, gradients = _read_segments(opinions, weights[:, readers[few], None])
+                    bits[readers[few]] += charged
+                    weights[:, readers[few]] += READING_RATE * gradients
+        return bits
+
+    def _rows_of(self, events: np.ndarray) -> np.ndarray:
+        if self._filled + len(events) > REMEMBERED_EVENTS:
+            # The events that came first are mostly the frequent ones, so those stay.
+            self._filled = REMEMBERED_EVENTS // 2
+            kept = np.arange(self._filled)[::-1]
+            self._rows_by_hash[:] = 0
+            self._rows_by_hash[_top_bits(self._events[kept], MEMORY_HASH_BITS)] = kept
+        rows = self._rows_by_hash.take(_top_bits(events, MEMORY_HASH_BITS)).astype(np.int64)
+        unknown = np.flatnonzero(self._events.take(rows) != events)
+        fresh, places = np.unique(events[unknown], return_inverse=True)
+        rows[unknown] = self._filled + places
+        for piece in _pieces(len(fresh), EVENTS_PER_PIECE):
+            self._remember(fresh[piece])
+        return rows
+
+    def _remember(self, events: np.ndarray) -> None:
+        """Opinions are the log-odds of the bits that really came: the trained mixer's, then the shortest context's."""
+        values, (inputs, gates) = byte_of(events), self._predictors.predict(events, counted=False)
+        refined, _, _ = self._mixer.refine(self._mixer.mix(inputs, gates), values)
+        rows, signs = slice(self._filled, self._filled + len(events)), _SIGNS.take(values, axis=0)
+        self._events[rows], self._opinions[0, rows], self._opinions[1, rows] = events, refined * signs, inputs[0] * signs
+        self._rows_by_hash[_top_bits(events, MEMORY_HASH_BITS)] = np.arange(rows.start, rows.stop)
+        self._filled = rows.stop
+
+
+def _read_segments(opinions: np.ndarray, weights: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """The bits that each segment costs, and the gradient for its reader's weights."""
+    against = weights / -np.log(np.float32(2))
+    surprise = opinions[0] * against[0]
+    surprise += opinions[1] * against[1]
+    np.exp2(np.minimum(surprise, MOST_BITS_PER_BIT, out=surprise), out=surprise)
+    surprise += 1
+    # Multiplying first, as far as the number range allows, spares most of the logarithms.
+    products = surprise.reshape(len(surprise), 4, 8, -1).prod(axis=1).astype(np.float64).prod(axis=1)
+    errors = np.subtract(1, np.divide(1, surprise, out=surprise), out=surprise)
+    return np.log2(products).sum(axis=1), np.vecdot(opinions, errors)
+
+
+def _segments(texts: pa.Array) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """The ended and padded texts as rows of one segment behind its history, and each text's rows and padding."""
+    ended = [(text or b"") + bytes([END]) for text in texts.cast(pa.large_binary()).to_pylist()]
+    sizes, filler = np.array(list(map(len, ended))), bytes([PADDING])
+    padding = SHORTEST_HISTORY + -(sizes + SHORTEST_HISTORY) % SEGMENT_BYTES
+    parts = (part for text, count in zip(ended, padding.tolist()) for part in (text, filler * count))
+    data = np.frombuffer(b"".join([filler * LONGEST_HISTORY, *parts]), np.uint8)
     rows = np.lib.stride_tricks.sliding_window_view(data, LONGEST_HISTORY + SEGMENT_BYTES)[::SEGMENT_BYTES]
-    return rows, np.array([len(text) // SEGMENT_BYTES for text in padded])
+    return rows, (sizes + padding) // SEGMENT_BYTES, padding
 
 
-def _distinct_events(segments: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-    """For every byte of the segments its place among the distinct events, and those events."""
+def _events(segments: np.ndarray) -> np.ndarray:
     rows, columns = np.ascontiguousarray(segments), np.arange(segments.shape[1], dtype=np.uint8)
     last_separator = np.maximum.accumulate(((rows <= ord(" ")) | (rows >= PADDING)) * columns, axis=1)
     history = columns[LONGEST_HISTORY:] - last_separator[:, LONGEST_HISTORY - 1 : -1]
-    unseen_bits = 8 * (LONGEST_HISTORY - history.clip(SHORTEST_HISTORY, LONGEST_HISTORY))
-    events = ~np.uint64(0) << unseen_bits
+    events = ~np.uint64(0) << 8 * (LONGEST_HISTORY - history.clip(SHORTEST_HISTORY, LONGEST_HISTORY))
     events &= np.ndarray(events.shape, "<u8", rows, strides=(rows.shape[1], 1))
-    # Multiplying by an odd number can be undone, and spreads the events evenly over the hash table.
-    events *= GRAM_MULTIPLIER
-    codes, distinct = pd.factorize(events.ravel(), size_hint=events.size // 8)
-    return codes.reshape(events.shape), distinct * np.uint64(pow(int(GRAM_MULTIPLIER), -1, 2**64))
+    return events
 
 
-def _squash(log_odds: np.ndarray) -> np.ndarray:
-    return (1 + np.tanh(log_odds / 2)) / 2
+def _top_bits(events: np.ndarray, count: int) -> np.ndarray:
+    return ((events ^ events >> 32) * GRAM_MULTIPLIER >> 64 - count).view(np.int64)
 
 
 def _pieces(length: int, size: int) -> Iterator[slice]:

@@ -19,7 +19,7 @@ from playrank.functions.hashing import bucket
 from playrank.functions.vectors import from_matrix, to_numpy
 from playrank.llm import bit_mixing
 from playrank.llm.arrays import MEBIBYTE, blocks, from_binary
-from playrank.llm.bit_mixing import Mixer, Predictors
+from playrank.llm.bit_mixing import Mixer, Predictors, Reader
 from playrank.llm.corpus import Corpus, field_of
 from playrank.llm.unigram import unigram_scores
 from playrank.llm.vocabulary import add_up_counts
@@ -68,14 +68,16 @@ def fit_context_model(training: DataFrame, table_bits: int = 23) -> ContextModel
 
 def apply_context_model(texts: DataFrame, model: ContextModel) -> DataFrame:
     """Replace the column ``text`` by its ``score`` and ``bits_per_byte``, without a shuffle."""
-    levels, mixer = texts.sparkSession.sparkContext.broadcast(model.levels), model.mixer
+    shared, mixer = texts.sparkSession.sparkContext.broadcast({"levels": model.levels}), model.mixer
     texts = texts.drop("score", "bits_per_byte")
     rows = texts.select("text", F.struct("*").withField("text", F.octet_length("text")).alias("row"))
 
     def score(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        predictors = Predictors(levels.value)
-        for block in blocks(batches, 15 * MEBIBYTE):
-            bits = bit_mixing.code_lengths(predictors, mixer, pc.ascii_lower(block["text"]))
+        # A worker keeps a broadcast value between its tasks, and with it what the reader remembers.
+        if "reader" not in shared.value:
+            shared.value["reader"] = Reader(Predictors(shared.value["levels"]), mixer)
+        for block in blocks(batches, 12 * MEBIBYTE):
+            bits = shared.value["reader"].code_lengths(pc.ascii_lower(block["text"]))
             yield pa.record_batch({"row": block["row"], "bits": bits})
 
     return (

@@ -9,10 +9,10 @@ import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from playrank.functions.vectors import to_lists, to_numpy
+from playrank.functions.vectors import contiguous, to_lists, to_numpy
 from playrank.llm.arrays import MEBIBYTE, blocks, sums_between
 from playrank.llm.corpus import field_of, stored
-from playrank.llm.vocabulary import count_terms, frequency_cut
+from playrank.llm.vocabulary import TermIndex, count_terms, frequency_cut
 from playrank.llm.words import Words
 from playrank.operators.skew import lookup
 
@@ -33,15 +33,16 @@ def unigram_scores(
     ends = training.count()
     tokens, distinct = training_words + ends, distinct_words + (ends > 0)
     is_frequent = F.col("count") > frequency_cut(counts, frequent_words)
-    frequent = texts.sparkSession.sparkContext.broadcast(counts.where(is_frequent).toArrow().combine_chunks())
+    terms, frequencies = map(contiguous, counts.where(is_frequent).toArrow().sort_by("count").columns)
+    frequent = texts.sparkSession.sparkContext.broadcast((tuple(TermIndex.of(terms)), to_numpy(frequencies)))
 
     def look_up_frequent(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         """A word's ``gain`` is how much likelier it is than an unseen word, in log10."""
-        gains = np.append(np.log10(1 + to_numpy(frequent.value["count"]) / smoothing), 0)
-        for block in blocks(batches, 8 * MEBIBYTE):
+        index, gains = TermIndex(*frequent.value[0]), np.append(np.log10(1 + frequent.value[1] / smoothing), 0)
+        for block in blocks(batches, MEBIBYTE):
             words = Words.of(pc.ascii_lower(block["text"]))
             strings = words.strings()
-            found = to_numpy(pc.index_in(strings, frequent.value["term"]).fill_null(-1))
+            found = index.find(strings)
             rare = to_lists(strings.filter(found < 0), sums_between(found < 0, words.bounds))
             gain = sums_between(gains[found], words.bounds)
             yield pa.record_batch({"doc": block["doc"], "n_words": words.counts, "gain": gain, "rare": rare})

@@ -5,18 +5,63 @@ and join only the others, none of which can be a hot key.
 """
 
 from collections.abc import Callable, Iterable, Iterator
+from typing import NamedTuple
 
+import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from playrank.llm.arrays import MEBIBYTE, blocks
+from playrank.functions.vectors import contiguous, run_starts, to_numpy
+from playrank.llm.arrays import MEBIBYTE, blocks, from_binary
 from playrank.llm.corpus import stored
+from playrank.llm.words import span_hashes
 
 # Partial counts that a task gathers before it adds them up and sends them on.
 WAITING_COUNTS = 1_500_000
 LEVELS_PER_DOUBLING = 16
+DIRECTORY_BITS = 21
+
+
+class TermIndex(NamedTuple):
+    """Distinct, non-empty ``terms``, with their sorted ``hashes`` and the ``rows`` that those belong to.
+
+    Unlike Arrow's own lookup it is built once and then only read. ``directory`` says where the hashes with the same
+    leading bits begin.
+    """
+
+    terms: pa.Array
+    hashes: np.ndarray
+    rows: np.ndarray
+    directory: np.ndarray
+
+    @classmethod
+    def of(cls, terms: pa.Array) -> "TermIndex":
+        """Index the terms. A last hash that no other exceeds ends every search."""
+        hashes = _hashes(terms)
+        rows = np.argsort(hashes).astype(np.int32)
+        directory = np.searchsorted(hashes[rows] >> 32 - DIRECTORY_BITS, np.arange(2**DIRECTORY_BITS)).astype(np.int32)
+        return cls(terms, np.append(hashes[rows], ~np.uint32(0)), np.append(rows, np.int32(0)), directory)
+
+    def find(self, strings: pa.Array) -> np.ndarray:
+        """The row of each string among the terms, or -1. Every match is confirmed by comparing the strings."""
+        hashes, found = _hashes(strings), np.full(len(strings), -1, np.int32)
+        waiting, places = np.arange(len(strings)), self.directory.take(hashes >> 32 - DIRECTORY_BITS).astype(np.int64)
+        while len(waiting) and len(self.terms):
+            met = self.hashes.take(places)
+            alike = np.flatnonzero(met == hashes)
+            rows = self.rows.take(places[alike])
+            equal = to_numpy(pc.equal(self.terms.take(rows), strings.take(waiting[alike])))
+            found[waiting[alike]] = np.where(equal, rows, -1)
+            going_on = np.flatnonzero((met <= hashes) & (places < len(self.terms)) & (found[waiting] < 0))
+            waiting, hashes, places = waiting[going_on], hashes[going_on], places[going_on] + 1
+        return found
+
+
+def _hashes(strings: pa.Array) -> np.ndarray:
+    data, offsets = from_binary(strings)
+    return span_hashes(data, offsets[:-1], offsets[1:]).astype(np.uint32)
 
 
 def count_terms(texts: DataFrame, terms_of: Callable[[pa.Array], pa.Array]) -> DataFrame:
@@ -31,23 +76,31 @@ def count_terms(texts: DataFrame, terms_of: Callable[[pa.Array], pa.Array]) -> D
 def add_up_counts(texts: DataFrame, counts_of: Callable[[pa.Array], Iterable[pa.Table]], term_type: str) -> DataFrame:
     """The stored totals of the (``term``, ``count``) tables that ``counts_of`` makes from blocks of ``text``."""
 
-    def totals(parts: list[pa.Table]) -> list[pa.RecordBatch]:
-        sums = pa.concat_tables(parts).group_by("term", use_threads=False).aggregate([("count", "sum")])
-        return pa.table({"term": sums["term"], "count": sums["count_sum"]}).to_batches()
-
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         waiting: list[pa.Table] = []
         for block in blocks(batches, 4 * MEBIBYTE):
             for part in counts_of(block["text"]):
                 waiting.append(part)
                 if sum(map(len, waiting)) >= WAITING_COUNTS:
-                    yield from totals(waiting)
+                    yield _totals(waiting)
                     waiting = []
         if waiting:
-            yield from totals(waiting)
+            yield _totals(waiting)
 
     partial_counts = texts.select("text").mapInArrow(count, f"term {term_type}, count long")
-    return stored(partial_counts.groupBy("term").agg(F.sum("count").alias("count")))
+    # The tasks have added up their own counts already. Shuffling first keeps Spark from trying that again.
+    return stored(partial_counts.repartition("term").groupBy("term").agg(F.sum("count").alias("count")))
+
+
+def _totals(parts: list[pa.Table]) -> pa.RecordBatch:
+    """Numbers come in sorted runs, which merge faster than they hash."""
+    terms, counts = map(contiguous, pa.concat_tables(parts).columns)
+    if pa.types.is_integer(terms.type):
+        order = np.argsort(to_numpy(terms), kind="stable")
+        starts = run_starts(to_numpy(terms)[order])
+        return pa.record_batch({"term": terms.take(order[starts]), "count": np.add.reduceat(to_numpy(counts)[order], starts)})
+    coded = terms.dictionary_encode()
+    return pa.record_batch({"term": coded.dictionary, "count": np.bincount(coded.indices, counts).astype(np.int64)})
 
 
 def frequency_cut(counts: DataFrame, most: int) -> int:

@@ -80,13 +80,18 @@ class Words:
         return to_binary(self.data, edges).take(np.arange(0, 2 * len(self), 2)).view(pa.string())
 
     def hashes(self) -> np.ndarray:
-        """A 64-bit hash of each word, taken eight bytes at a time."""
-        eights = np.ndarray(len(self.data), "<u8", np.append(self.data, np.zeros(8, np.uint8)), strides=(1,))
-        parts = (self.ends - self.starts + 7) >> 3
-        at = np.repeat(self.starts, parts) + 8 * places_in_runs(parts)
-        left = (np.repeat(self.ends, parts) - at).view(np.uint64)
-        own_bytes = eights[at] << (64 - 8 * np.minimum(left, 8))
-        return np.add.reduceat(scramble(own_bytes + left * GRAM_MULTIPLIER), offsets_of(parts)[:-1])
+        """A 64-bit hash of each word."""
+        return span_hashes(self.data, self.starts, self.ends)
+
+
+def span_hashes(data: np.ndarray, starts: np.ndarray, ends: np.ndarray) -> np.ndarray:
+    """A 64-bit hash of each non-empty span of bytes, taken eight bytes at a time."""
+    eights = np.ndarray(len(data), "<u8", np.append(data, np.zeros(8, np.uint8)), strides=(1,))
+    parts = (ends - starts + 7) >> 3
+    at = np.repeat(starts, parts) + 8 * places_in_runs(parts)
+    left = (np.repeat(ends, parts) - at).view(np.uint64)
+    own_bytes = eights[at] << (64 - 8 * np.minimum(left, 8))
+    return np.add.reduceat(scramble(own_bytes + left * GRAM_MULTIPLIER), offsets_of(parts)[:-1])
 
 
 def gram_hashes(hashes: np.ndarray, size: int) -> np.ndarray:

@@ -11,7 +11,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from playrank.llm import bit_mixing, jobs, language_model
-from playrank.llm.bit_mixing import Mixer, Predictors
+from playrank.llm.bit_mixing import Mixer, Predictors, Reader
 from playrank.llm.language_model import fit_context_model, score_documents
 from playrank.llm.unigram import unigram_scores
 from tests.llm import brute_force
@@ -32,7 +32,7 @@ def model(spark, texts):
 
 
 def cost(model, texts, mixer=None) -> np.ndarray:
-    return bit_mixing.code_lengths(Predictors(model.levels), mixer or model.mixer, pa.array(texts))
+    return Reader(Predictors(model.levels), mixer or model.mixer).code_lengths(pa.array(texts))
 
 
 def test_the_yardstick_matches_its_statement_and_held_out_text_beats_a_compressor(spark, small_dir):
@@ -76,6 +76,13 @@ def test_training_the_mixer_and_learning_while_reading_both_pay(model, texts, mo
     assert trained < cost(model, texts[:100]).sum()
 
 
+def test_a_reader_that_keeps_forgetting_gives_the_same_lengths(model, texts, monkeypatch):
+    remembering = cost(model, texts[:50])
+    for name, size in {"REMEMBERED_EVENTS": 4_096, "MEMORY_HASH_BITS": 8, "SEGMENTS_PER_WAVE": 16}.items():
+        monkeypatch.setattr(bit_mixing, name, size)
+    assert cost(model, texts[:50]) == pytest.approx(remembering)
+
+
 def test_garbled_text_costs_far_more(model, texts):
     # Made up for the test: the letters of real rows in random order.
     garbled = ["".join(random.Random(0).sample(text, len(text))) for text in texts[:20]]

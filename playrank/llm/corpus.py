@@ -14,6 +14,7 @@ from playrank.sources import scratch
 # A word is a run of anything but ASCII white space.
 WORD = r"[^\x20\x09-\x0D]+"
 
+ARROW_BATCH_BYTES = "spark.sql.execution.arrow.maxBytesPerBatch", "8m"
 _SPARING_DISK = {
     "spark.sql.classic.shuffleDependency.fileCleanup.enabled": "true",
     "spark.sql.parquet.compression.codec": "zstd",
@@ -34,6 +35,7 @@ class Corpus:
     @classmethod
     def of(cls, docs: DataFrame) -> "Corpus":
         """Choose the key, at the cost of one pre-aggregated pass over the ids."""
+        limit_arrow_batches(docs.sparkSession)
         return cls(docs, docs.select("doc_id").groupBy("doc_id").count().where("count > 1 OR doc_id IS NULL").isEmpty())
 
     @property
@@ -89,6 +91,15 @@ def let(value: Column, body: Callable[[Column], Column]) -> Column:
     return F.transform(F.array(value), body)[0]
 
 
+def limit_arrow_batches(spark: SparkSession) -> None:
+    """Hand texts to Python in smaller batches than Spark's default, unless the session has chosen a size.
+
+    Every Python step of a task holds a few batches outside the heap, both in the executor and in its worker.
+    """
+    if spark.conf.get(ARROW_BATCH_BYTES[0], None) is None:
+        spark.conf.set(*ARROW_BATCH_BYTES)
+
+
 @contextmanager
 def sparing_disk(spark: SparkSession) -> Iterator[None]:
     """Make the writes in a ``with`` block compress well and free their shuffle files as soon as they finish.

@@ -10,7 +10,8 @@ shuffled. The others are brought together by chunk, segmented, and joined back b
 
 import os
 import re
-from collections.abc import Iterator
+from collections.abc import Iterable, Iterator
+from functools import partial
 from pathlib import Path
 
 import numpy as np
@@ -22,11 +23,12 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from sentencepiece import SentencePieceProcessor
 
-from playrank.functions.vectors import contiguous, to_lists, to_numpy, whole_runs
+from playrank.functions.vectors import contiguous, places_in_runs, to_numpy, whole_runs
 from playrank.llm.arrays import MEBIBYTE, blocks, from_binary, offsets_of, sums_between, to_binary
-from playrank.llm.corpus import Corpus, field_of
-from playrank.llm.vocabulary import count_terms, frequency_cut
+from playrank.llm.corpus import Corpus, field_of, limit_arrow_batches, stored
+from playrank.llm.vocabulary import TermIndex, count_terms, frequency_cut
 from playrank.settings import task_count
+from playrank.sources import scratch
 
 MARKER = "▁"
 DEFAULT_MODEL = "piece_bpe_32k.model"
@@ -42,46 +44,18 @@ def encode_pieces(docs: DataFrame, model_file: str | None = None, frequent_chunk
     also if its id is null or repeated. No documents give no rows. Other columns are ignored.
     """
     model, corpus = _load(docs.sparkSession, model_file), Corpus.of(docs)
-    _Segmenter(model.value).require_separable_chunks()
-    texts, doc = corpus.texts, field_of(corpus.texts, "doc")
-    frequent = docs.sparkSession.sparkContext.broadcast(_frequent_table(texts, model, frequent_chunks))
-
-    def looked_up(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple[pa.Array, pa.Array, np.ndarray, np.ndarray]]:
-        """Per block: its documents, their chunks with bounds, and each chunk's row among the frequent ones or -1."""
-        segmenter = _Segmenter(model.value)
-        for block in blocks(batches, 6 * MEBIBYTE):
-            chunks, bounds = segmenter.chunks(block["text"])
-            yield block["doc"], chunks, bounds, to_numpy(pc.index_in(chunks, frequent.value["chunk"]).fill_null(-1))
-
-    def rare_chunks(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for keys, chunks, bounds, rows in looked_up(batches):
-            places = np.flatnonzero(rows < 0)
-            owners = np.searchsorted(bounds, places, "right") - 1
-            positions = (places - bounds[owners]).astype(np.int32)
-            yield pa.record_batch({"doc": keys.take(owners), "position": positions, "chunk": chunks.take(places)})
-
-    def outlines(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        """Each text as its rows in the frequent table, which takes a third of the space in the shuffle."""
-        pack = zstandard.ZstdCompressor(level=1).compress
-        for keys, _, bounds, rows in looked_up(batches):
-            planes = (own.view(np.uint8).reshape(-1, 4).T.tobytes() for own in np.split(rows + 1, bounds[1:-1]))
-            yield pa.record_batch({"doc": keys, "outline": pa.array(map(pack, planes), pa.binary())})
-
-    def assemble(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        unpack, known = zstandard.ZstdDecompressor().decompress, contiguous(frequent.value["ids"])
-        for block in blocks(batches, MEBIBYTE, "outline"):
-            planes = [np.frombuffer(unpack(outline), np.uint8).reshape(4, -1) for outline in block["outline"].to_pylist()]
-            rows = np.hstack(planes).T.ravel().view(np.int32) - 1
-            rare_ids = block["rare"].flatten().cast(known.type)
-            rows[rows < 0] = len(known) + np.arange(len(rare_ids))
-            ids = pa.concat_arrays([known, rare_ids]).take(rows)
-            counts = sums_between(to_numpy(pc.list_value_length(ids)), offsets_of([each.shape[1] for each in planes]))
-            yield pa.record_batch({"doc": block["doc"], "ids": to_lists(ids.flatten(), counts)})
-
-    rare = _with_ids(texts.mapInArrow(rare_chunks, f"{doc}, position int, chunk string"), model).drop("chunk")
-    in_order = F.sort_array(F.collect_list(F.struct("position", "ids")))["ids"].alias("rare")
-    joined = texts.mapInArrow(outlines, f"{doc}, outline binary").join(rare.groupBy("doc").agg(in_order), "doc", "left")
-    return corpus.per_row(joined.mapInArrow(assemble, f"{doc}, ids array<int>"))
+    _segmenter(model).require_separable_chunks()
+    spark, doc = docs.sparkSession, field_of(corpus.texts, "doc")
+    chunks, ids = map(contiguous, _frequent_table(corpus.texts, model, frequent_chunks).columns)
+    index, frequent_ids = spark.sparkContext.broadcast(tuple(TermIndex.of(chunks))), spark.sparkContext.broadcast(ids)
+
+    # Both uses of the outlines read the same shuffle, and the join needs no other.
+    outline = partial(_outlines, model=model, index=index)
+    outlines = corpus.texts.mapInArrow(outline, f"{doc}, outline binary, rare binary").repartition(task_count(spark), "doc")
+    rare = _with_ids(outlines.mapInArrow(_rare_chunks, f"{doc}, position int, chunk string"), model).drop("chunk")
+    in_order = F.sort_array(F.collect_list(F.struct("position", "ids")))["ids"].alias("rare_ids")
+    joined = outlines.join(rare.repartition(task_count(spark), "doc").groupBy("doc").agg(in_order), "doc", "left")
+    return corpus.per_row(joined.mapInArrow(partial(_assemble, frequent_ids=frequent_ids), f"{doc}, ids array<int>"))
 
 
 def decode_pieces(encoded: DataFrame, model_file: str | None = None) -> DataFrame:
@@ -94,7 +68,7 @@ def decode_pieces(encoded: DataFrame, model_file: str | None = None) -> DataFram
     rows = encoded.withColumn("decoded", F.lit(None).cast("string"))
 
     def decode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        segmenter = _Segmenter(model.value)
+        segmenter = _segmenter(model)
         for block in blocks(batches, MEBIBYTE, "ids"):
             yield block.set_column(block.schema.get_field_index("decoded"), "decoded", segmenter.decode(block["ids"]))
 
@@ -103,21 +77,74 @@ def decode_pieces(encoded: DataFrame, model_file: str | None = None) -> DataFram
 
 def _load(spark: SparkSession, model_file: str | None) -> Broadcast:
     path = Path(model_file) if model_file else Path(os.environ["TOKENIZER_DIR"], DEFAULT_MODEL)
-    return spark.sparkContext.broadcast(path.read_bytes())
+    limit_arrow_batches(spark)
+    return spark.sparkContext.broadcast({"file": path.read_bytes()})
+
+
+def _segmenter(model: Broadcast) -> "_Segmenter":
+    """A worker keeps a broadcast value between its tasks, so it parses the model only once."""
+    if "segmenter" not in model.value:
+        model.value["segmenter"] = _Segmenter(model.value["file"])
+    return model.value["segmenter"]
 
 
 def _frequent_table(texts: DataFrame, model: Broadcast, most: int) -> pa.Table:
     """At most ``most`` rows of ``chunk`` and ``ids``, the commonest first so that their row numbers are small."""
-    counts = count_terms(texts, lambda block: _Segmenter(model.value).chunks(block)[0])
-    frequent = counts.where(F.col("count") > frequency_cut(counts, most)).withColumnRenamed("term", "chunk")
-    return _with_ids(frequent, model).toArrow().sort_by([("count", "descending")]).drop_columns("count").combine_chunks()
+    with scratch.temporary(texts.sparkSession):
+        counts = count_terms(texts, lambda block: _chunks(_segmenter(model).marked(block))[0])
+        frequent = counts.where(F.col("count") > frequency_cut(counts, most)).withColumnRenamed("term", "chunk")
+        return stored(_with_ids(frequent, model)).toArrow().sort_by([("count", "descending")]).drop_columns("count")
+
+
+def _chunks(marked: Iterable[bytes]) -> tuple[pa.Array, np.ndarray]:
+    """The chunks of all texts, each a run of markers and what follows, and the first chunk of every text."""
+    data, offsets = from_binary(pa.array(marked, pa.binary()))
+    begins = data == ord(" ")
+    begins[1:] &= data[:-1] != ord(" ")
+    begins[offsets[offsets < len(data)]] = True
+    starts = np.flatnonzero(begins)
+    return to_binary(data, np.append(starts, len(data))).view(pa.string()), np.searchsorted(starts, offsets)
+
+
+def _outlines(batches: Iterator[pa.RecordBatch], model: Broadcast, index: Broadcast) -> Iterator[pa.RecordBatch]:
+    """Each text as its chunks' rows in the frequent table, from 1, and the ``rare`` chunks that have 0 there.
+
+    With the bytes of the row numbers regrouped by weight, that compresses to half of what the text would.
+    """
+    pack = zstandard.ZstdCompressor(level=1).compress
+    for block in blocks(batches, MEBIBYTE):
+        chunks, bounds = _chunks(_segmenter(model).marked(block["text"]))
+        rows = TermIndex(*index.value).find(chunks) + 1
+        planes = (own.view(np.uint8).reshape(-1, 4).T.tobytes() for own in np.split(rows, bounds[1:-1]))
+        spelled, offsets = from_binary(chunks.filter(rows == 0))
+        rare = to_binary(spelled, offsets[offsets_of(sums_between(rows == 0, bounds))])
+        yield pa.record_batch({"doc": block["doc"], "outline": pa.array(map(pack, planes), pa.binary()), "rare": rare})
+
+
+def _rare_chunks(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Every rare chunk with its ``position`` among those of its text."""
+    for block in blocks(batches, MEBIBYTE, "rare"):
+        chunks, bounds = _chunks(block["rare"].to_pylist())
+        owners, positions = np.repeat(np.arange(len(block)), np.diff(bounds)), places_in_runs(np.diff(bounds))
+        yield pa.record_batch({"doc": block["doc"].take(owners), "position": positions.astype(np.int32), "chunk": chunks})
+
+
+def _assemble(batches: Iterator[pa.RecordBatch], frequent_ids: Broadcast) -> Iterator[pa.RecordBatch]:
+    unpack, known = zstandard.ZstdDecompressor().decompress, frequent_ids.value
+    for block in blocks(batches, MEBIBYTE // 2, "outline"):
+        planes = [np.frombuffer(unpack(outline), np.uint8).reshape(4, -1) for outline in block["outline"].to_pylist()]
+        rows, rare_ids = np.hstack(planes).T.ravel().view(np.int32) - 1, block["rare_ids"].flatten().cast(known.type)
+        rows[rows < 0] = len(known) + np.arange(len(rare_ids))
+        ids = pa.concat_arrays([known, rare_ids]).take(rows)
+        bounds = ids.offsets.take(offsets_of([each.shape[1] for each in planes]))
+        yield pa.record_batch({"doc": block["doc"], "ids": pa.ListArray.from_arrays(bounds, ids.values)})
 
 
 def _with_ids(rows: DataFrame, model: Broadcast) -> DataFrame:
     """Add the ``ids`` of the column ``chunk``, segmenting each distinct chunk once."""
 
     def segment(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        segmenter = _Segmenter(model.value)
+        segmenter = _segmenter(model)
         for part in whole_runs(batches, "chunk"):
             chunks = contiguous(part["chunk"]).dictionary_encode()
             yield from part.append_column("ids", segmenter.segment(chunks.dictionary).take(chunks.indices)).to_batches()
@@ -139,15 +166,10 @@ class _Segmenter:
         if crossing or self._processor.normalize("a b") != f"{MARKER}a{MARKER}b":
             raise ValueError("This model does not start a new piece at every word, so it cannot encode word by word.")
 
-    def chunks(self, texts: pa.Array) -> tuple[pa.Array, np.ndarray]:
-        """The chunks of all texts, each a run of markers and what follows, and the first chunk of every text."""
-        marked = map(self._processor.normalize, texts.cast(pa.binary()).to_pylist())
-        data, offsets = from_binary(pa.array((text.replace(MARKER.encode(), b" ") for text in marked), pa.binary()))
-        begins = data == ord(" ")
-        begins[1:] &= data[:-1] != ord(" ")
-        begins[offsets[offsets < len(data)]] = True
-        starts = np.flatnonzero(begins)
-        return to_binary(data, np.append(starts, len(data))).view(pa.string()), np.searchsorted(starts, offsets)
+    def marked(self, texts: pa.Array) -> Iterator[bytes]:
+        """The texts as the model sees them."""
+        normalized = map(self._processor.normalize, texts.cast(pa.binary()).to_pylist())
+        return (text.replace(MARKER.encode(), b" ") for text in normalized)
 
     def segment(self, chunks: pa.Array) -> pa.Array:
         """The ids of each chunk. Its first marker is left off, because the library puts one before any text."""

@@ -2,10 +2,11 @@
 
 import numpy as np
 import pyarrow as pa
+import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
 
-from playrank.llm import arrays
+from playrank.llm import arrays, vocabulary
 from playrank.llm.words import Words
 from tests.llm import brute_force
 
@@ -33,6 +34,14 @@ def test_blocks_keep_every_row_and_exceed_their_size_by_one_row_at_most(batches,
     assert all(sum(len((text or "").encode()) + arrays.ROW_BYTES for text in block[:-1]) < size for block in found)
 
 
+@pytest.mark.parametrize("colliding", [False, True])
+def test_the_term_index_is_exact_even_if_hashes_collide(monkeypatch, colliding):
+    if colliding:
+        monkeypatch.setattr(vocabulary, "span_hashes", lambda data, starts, ends: starts - ends)
+    index = vocabulary.TermIndex.of(pa.array(map(str, range(0, 300, 3))))
+    assert index.find(pa.array(map(str, range(300)))).tolist() == [-1 if n % 3 else n // 3 for n in range(300)]
+
+
 def test_runs_survive_a_binary_column_also_when_it_is_sliced():
     packed = arrays.to_binary(np.arange(6, dtype=np.uint16), np.array([0, 1, 3, 3, 6]))
     values, offsets = arrays.from_binary(packed[1:], np.uint16)

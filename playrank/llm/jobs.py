@@ -36,7 +36,8 @@ def language_model_scores(spark: SparkSession, data_dir: str) -> DataFrame:
 def toxicity_model(docs: DataFrame, data_dir: str, settings: ToxicitySettings = ToxicitySettings()) -> ToxicityModel:
     """Fit to the folder's labels, but for the held-out third."""
     labels = Folder(docs.sparkSession, data_dir).read(TOXICITY_LABELS)
-    return fit_toxicity(docs, labels.where(~in_fold(*TOXICITY_HOLDOUT)), settings)
+    for_training = ~in_fold(*TOXICITY_HOLDOUT)
+    return fit_toxicity(docs.where(for_training), labels.where(for_training), settings)
 
 
 def toxicity_scores(spark: SparkSession, data_dir: str, settings: ToxicitySettings = ToxicitySettings()) -> DataFrame:

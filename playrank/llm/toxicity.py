@@ -23,7 +23,7 @@ from playrank.llm.arrays import MEBIBYTE, blocks
 from playrank.llm.corpus import field_of, stored, text_or_empty
 from playrank.llm.fuzzy_lexicon import LENGTHS_FOR_EDITS, LexiconTrie
 from playrank.llm.weighted_minhash import Shingles
-from playrank.operators.skew import lookup
+from playrank.operators.skew import salted_lookup
 from playrank.sources import scratch
 
 # What is assumed before any label is seen: how many words of a vocabulary are abusive terms, the share of toxic
@@ -94,7 +94,7 @@ def fit_toxicity(docs: DataFrame, labels: DataFrame, settings: ToxicitySettings
     """
     known = labels.select("doc_id", F.col("toxic").cast("int")).where("toxic IN (0, 1) AND doc_id IS NOT NULL")
     verdicts = known.groupBy("doc_id").agg(F.max("toxic").alias("toxic"))
-    labelled = lookup(_readable(docs, "doc_id"), verdicts, ["doc_id"]).select("toxic", "text")
+    labelled = salted_lookup(_readable(docs, "doc_id"), verdicts, ["doc_id"]).select("toxic", "text")
     families = labelled.mapInArrow(_with_family, "toxic int, text string, family long")
     with scratch.temporary(docs.sparkSession):
         examples = stored(families.groupBy("family", "toxic").agg(F.min("text").alias("text")))

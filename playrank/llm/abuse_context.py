@@ -7,7 +7,7 @@ import pyarrow as pa
 import pyarrow.compute as pc
 
 from playrank.functions.vectors import to_numpy
-from playrank.llm.arrays import from_binary, offsets_of, to_binary
+from playrank.llm.arrays import from_binary, to_binary
 from playrank.llm.words import Words, byte_class, end_to_end, is_in_class
 
 LETTERS, MASKS, QUOTES = byte_class(r"[0-9A-Za-z\x80-\xFF]"), byte_class("[*@$!]"), byte_class("[\"']")
@@ -69,7 +69,8 @@ class Reading(NamedTuple):
         worst, abuse = np.zeros(texts), np.bincount(owners, scores, texts)
         np.maximum.at(worst, owners, passages[::2])
         density = abuse * PASSAGE_WORDS / (self.words.counts + PASSAGE_WORDS / 4)
-        return hits, quoted, np.log1p(np.column_stack([worst, abuse, density, np.bincount(owners, weights * quoted, texts)]))
+        mentions = np.bincount(owners, weights * quoted, texts)
+        return hits, quoted, np.log1p(np.column_stack([worst, abuse, density, mentions]))
 
     def _between_quotes(self, hits: np.ndarray, owners: np.ndarray) -> np.ndarray:
         """Whether the last mark before a hit opens a quotation and the next one closes it, both within reach."""

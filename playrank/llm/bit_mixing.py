@@ -73,7 +73,8 @@ class Mixer(NamedTuple):
         place = mixed.clip(-MAP_REACH, MAP_REACH) + MAP_REACH
         below = np.floor(place)
         knots, share = _PARTIAL_BYTES.take(values, axis=0) * KNOTS + below.astype(np.int64), place - below
-        return mixed + (1 - share) * self.corrections.take(knots) + share * self.corrections.take(knots + 1), knots, share
+        correction = (1 - share) * self.corrections.take(knots) + share * self.corrections.take(knots + 1)
+        return mixed + correction, knots, share
 
 
 class Predictors:
@@ -159,7 +160,7 @@ def train_mixer(predictors: Predictors, events: np.ndarray, counts: np.ndarray)
         mixing_error, map_error = ((signs - np.tanh(odds / 2)) * halves for odds in (mixed, refined))
         gradients = (
             np.column_stack([np.bincount(gates.ravel(), (mixing_error * each).ravel(), GATES) for each in inputs]),
-            np.bincount(np.append(knots, knots + 1), np.append(map_error * (1 - share), map_error * share), 256 * KNOTS),
+            np.bincount(np.append(knots, knots + 1), (map_error * [1 - share, share]).ravel(), 256 * KNOTS),
         )
         for parameters, square, gradient in zip(mixer, squares, gradients):
             gradient = gradient.astype(np.float32)
@@ -220,7 +221,8 @@ class Reader:
         values, (inputs, gates) = byte_of(events), self._predictors.predict(events, counted=False)
         refined, _, _ = self._mixer.refine(self._mixer.mix(inputs, gates), values)
         rows, signs = slice(self._filled, self._filled + len(events)), _SIGNS.take(values, axis=0)
-        self._events[rows], self._opinions[0, rows], self._opinions[1, rows] = events, refined * signs, inputs[0] * signs
+        self._events[rows] = events
+        self._opinions[0, rows], self._opinions[1, rows] = refined * signs, inputs[0] * signs
         self._rows_by_hash[_top_bits(events, MEMORY_HASH_BITS)] = np.arange(rows.start, rows.stop)
         self._filled = rows.stop
 

@@ -50,7 +50,8 @@ def find_contamination(docs: DataFrame, items: DataFrame, rule: ContaminationRul
     """Search all windows of ``items`` (``item_id``, ``text``), ignoring ASCII punctuation and the case of A-Z.
 
     Returns per input row ``doc_id``, ``n_words``, ``n_hit`` (words inside an occurrence), their positions as
-    ``hit_words``, the sorted ``item_ids`` that occur, and ``contaminated``. An item shorter than a window is one window.
+    ``hit_words``, the sorted ``item_ids`` that occur, and ``contaminated``. An item shorter than a window is one
+    window.
 
     Null and empty texts have no words: such documents are clean and such items match nothing. Texts of any length are
     searched whole. An item id is listed once however many rows it has, and an item without an id hits but is not
@@ -117,7 +118,9 @@ def _build_index(stretches: pa.Table, window_words: int) -> tuple[pa.Array, pa.A
     return coded.dictionary, contiguous(stretches["item_id"]), tables
 
 
-def _search_block(block: pa.RecordBatch, vocabulary: pa.Array, item_ids: pa.Array, tables: list[tuple]) -> pa.RecordBatch:
+def _search_block(
+    block: pa.RecordBatch, vocabulary: pa.Array, item_ids: pa.Array, tables: list[tuple]
+) -> pa.RecordBatch:
     words = Words.of(pc.ascii_lower(block["text"]), LETTERS)
     codes = to_numpy(pc.index_in(words.strings(), vocabulary).fill_null(len(vocabulary)))
     hit, pairs = np.zeros(len(words), bool), [np.empty(0, np.int64)]
@@ -129,7 +132,8 @@ def _search_block(block: pa.RecordBatch, vocabulary: pa.Array, item_ids: pa.Arra
         hit |= covered(starts[inside], starts[inside] + patterns.length, len(words))
         owners, numbers = np.divmod(np.unique(owners[inside] * len(holders) + numbers[inside]), len(holders))
         stretches = holders.take(numbers)
-        pairs.append(owners[to_numpy(pc.list_parent_indices(stretches))] * len(item_ids) + to_numpy(stretches.flatten()))
+        owners = owners[to_numpy(pc.list_parent_indices(stretches))]
+        pairs.append(owners * len(item_ids) + to_numpy(stretches.flatten()))
 
     owners, stretches = np.divmod(np.unique(np.concatenate(pairs)), len(item_ids))
     places = np.flatnonzero(hit)

@@ -36,7 +36,11 @@ KEYWORDS = {"type", "enum", "pattern", "items", "properties", "required", "addit
 def parse_json(text: Column) -> Column:
     """One JSON value as a variant, or null if the text is anything else. Spark alone would ignore trailing text."""
     parts = F.try_parse_json(F.concat(F.lit("["), text, F.lit(',"end"]'))).try_cast("array<variant>")
-    return let(parts, lambda two: F.when((F.array_size(two) == 2) & (F.to_json(F.get(two, 1)) == '"end"'), F.get(two, 0)))
+
+    def before_the_end(values: Column) -> Column:
+        return F.when((F.array_size(values) == 2) & (F.to_json(F.get(values, 1)) == '"end"'), F.get(values, 0))
+
+    return let(parts, before_the_end)
 
 
 def faults_where(conditions: Mapping[str, Column]) -> Column:
@@ -51,7 +55,8 @@ def violations(value: Column, schema: Mapping, path: str = "$") -> Column:
     """
     if unknown := schema.keys() - KEYWORDS:
         raise ValueError(f"The schema at {path} uses keywords that are not supported: {sorted(unknown)}")
-    return let(F.regexp_extract(F.schema_of_variant(value), "^[A-Z]+", 0), lambda kind: _check(value, kind, schema, path))
+    kind_of_value = F.regexp_extract(F.schema_of_variant(value), "^[A-Z]+", 0)
+    return let(kind_of_value, lambda kind: _check(value, kind, schema, path))
 
 
 def _check(value: Column, kind: Column, schema: Mapping, path: str) -> Column:
@@ -67,7 +72,8 @@ def _check(value: Column, kind: Column, schema: Mapping, path: str) -> Column:
         is_whole = (number % 1).eqNullSafe(0) & F.lit("integer" in types)
         broken["type"] = ~(kind.isin([name for each in types if each != "integer" for name in KINDS[each]]) | is_whole)
     if "enum" in schema:
-        broken["enum"] = ~F.to_json(value).isin([F.to_json(F.parse_json(F.lit(json.dumps(each)))) for each in schema["enum"]])
+        allowed = [F.to_json(F.parse_json(F.lit(json.dumps(each)))) for each in schema["enum"]]
+        broken["enum"] = ~F.to_json(value).isin(allowed)
     if "pattern" in schema:
         broken["pattern"] = ~string.rlike(schema["pattern"])
     properties, others = schema.get("properties", {}), schema.get("additionalProperties", True)

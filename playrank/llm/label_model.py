@@ -44,7 +44,7 @@ class LabelModel:
 
 
 def fit_label_model(rows: DataFrame, voters: int) -> LabelModel:
-    """Fit to the array ``votes`` of all rows. Spark counts the distinct ballots, and those counts are all that is needed."""
+    """Fit to the array ``votes`` of all rows. Spark counts the distinct ballots, which is all that the fit needs."""
     if not 1 <= voters <= MAX_VOTERS:
         raise ValueError(f"There must be 1 to {MAX_VOTERS} voters, not {voters}.")
     ballots = sorted(rows.groupBy("votes").count().collect())

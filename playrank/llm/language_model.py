@@ -107,14 +107,16 @@ def _count_bits(events: DataFrame, slots: int) -> np.ndarray:
     def add_up(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         sums: dict[int, np.ndarray] = {}
         for batch in batches:
-            (cells, bounds), (counts, _) = from_binary(batch["cells"], np.uint16), from_binary(batch["counts"], np.float32)
+            cells, bounds = from_binary(batch["cells"], np.uint16)
+            counts, _ = from_binary(batch["counts"], np.float32)
             for first, start, end in zip(batch["first"].to_pylist(), bounds, bounds[1:]):
                 sums[first] = sums.get(first, 0) + np.bincount(cells[start:end], counts[start:end], CELLS_PER_STRIPE)
         for first, total in sums.items():
             yield pa.record_batch({"first": [first], "levels": [bit_mixing.to_levels(total).tobytes()]})
 
     stripes = events.mapInArrow(count, "first long, cells binary, counts binary")
-    summed = stripes.repartition(task_count(events.sparkSession), "first").mapInArrow(add_up, "first long, levels binary")
+    by_stripe = stripes.repartition(task_count(events.sparkSession), "first")
+    summed = by_stripe.mapInArrow(add_up, "first long, levels binary")
     levels = np.zeros(2 * slots + CELLS_PER_STRIPE, np.uint8)
     for first, stripe in summed.collect():
         levels[first : first + CELLS_PER_STRIPE] = np.frombuffer(stripe, np.uint8)

@@ -117,7 +117,8 @@ def _repeated_words(words: Column) -> Column:
         return F.sort_array(F.filter(ordered, has_twin)["start"])
 
     def covered(starts: Column) -> Column:
-        steps = F.transform(starts, lambda start, place: F.least(F.get(starts, place + 1) - start, F.lit(REPEAT_WINDOW)))
+        gaps = F.transform(starts, lambda start, place: F.get(starts, place + 1) - start)
+        steps = F.transform(gaps, lambda gap: F.least(gap, F.lit(REPEAT_WINDOW)))
         return F.aggregate(steps, F.lit(0), lambda total, step: total + step)
 
     def count(windows: Column) -> Column:

@@ -79,7 +79,8 @@ def _repeated_spans(texts: DataFrame, settings: RepeatSettings) -> DataFrame:
     excerpts = texts.join(wanted, "doc").mapInArrow(
         partial(_excerpts, settings=settings), f"{field_of(texts, 'doc', 'source')}, part long, excerpt binary"
     )
-    requests = seeds.groupBy("doc", "source", "part").agg(F.collect_list(F.struct("start", "source_start")).alias("seeds"))
+    seed = F.struct("start", "source_start")
+    requests = seeds.groupBy("doc", "source", "part").agg(F.collect_list(seed).alias("seeds"))
     answers = lookup(requests, excerpts, ["source", "part"])
     sources = answers.groupBy("doc").agg(F.collect_list(F.struct("excerpt", "seeds")).alias("sources"))
     extended = texts.join(sources, "doc").mapInArrow(
@@ -93,7 +94,7 @@ def _repeated_spans(texts: DataFrame, settings: RepeatSettings) -> DataFrame:
 
 
 def _seeds(texts: DataFrame, settings: RepeatSettings) -> DataFrame:
-    """Anchors that occurred before, with the ``source`` of the first occurrence and the ``part`` of it that holds it."""
+    """Anchors that occurred before, with the ``source`` of the first occurrence and the ``part`` that holds it."""
     schema = f"{field_of(texts, 'doc')}, start long, anchor long"
     return _later_occurrences(stored(texts.mapInArrow(partial(_anchors, settings=settings), schema)), "anchor").select(
         "doc",
@@ -105,7 +106,7 @@ def _seeds(texts: DataFrame, settings: RepeatSettings) -> DataFrame:
 
 
 def _later_occurrences(occurrences: DataFrame, key: str) -> DataFrame:
-    """All occurrences of each ``key`` but the ``first``. That one is found by a partial aggregate, however hot the key."""
+    """All occurrences of each ``key`` but the ``first``, which a partial aggregate finds however hot the key is."""
     place = F.struct("doc", "start")
     firsts = occurrences.groupBy(key).agg(F.min(place).alias("first"), F.count("*").alias("count"))
     return lookup(occurrences, firsts.where("count > 1").drop("count"), [key]).where(place != F.col("first"))
@@ -209,7 +210,8 @@ def _runs(marked: np.ndarray, words: Words) -> tuple[np.ndarray, np.ndarray]:
 def _findings(docs: pa.Array, words: Words, starts: np.ndarray, ends: np.ndarray, spelled: pa.Array) -> pa.RecordBatch:
     owners = words.owners(starts)
     first = words.bounds[owners]
-    return pa.record_batch([docs.take(owners), starts - first, ends - first, spelled], ["doc", "start", "end", "open_window"])
+    spans = {"start": starts - first, "end": ends - first}
+    return pa.record_batch({"doc": docs.take(owners), **spans, "open_window": spelled})
 
 
 def _cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:

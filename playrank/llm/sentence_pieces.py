@@ -51,7 +51,8 @@ def encode_pieces(docs: DataFrame, model_file: str | None = None, frequent_chunk
 
     # Both uses of the outlines read the same shuffle, and the join needs no other.
     outline = partial(_outlines, model=model, index=index)
-    outlines = corpus.texts.mapInArrow(outline, f"{doc}, outline binary, rare binary").repartition(task_count(spark), "doc")
+    outlines = corpus.texts.mapInArrow(outline, f"{doc}, outline binary, rare binary")
+    outlines = outlines.repartition(task_count(spark), "doc")
     rare = _with_ids(outlines.mapInArrow(_rare_chunks, f"{doc}, position int, chunk string"), model).drop("chunk")
     in_order = F.sort_array(F.collect_list(F.struct("position", "ids")))["ids"].alias("rare_ids")
     joined = outlines.join(rare.repartition(task_count(spark), "doc").groupBy("doc").agg(in_order), "doc", "left")
@@ -61,8 +62,8 @@ def encode_pieces(docs: DataFrame, model_file: str | None = None, frequent_chunk
 def decode_pieces(encoded: DataFrame, model_file: str | None = None) -> DataFrame:
     """Add the column ``decoded``, or replace it, with the text that SentencePiece makes of ``ids``.
 
-    Null and empty arrays decode to the empty text. An array with a null or an id outside the vocabulary decodes to null.
-    Rows are independent of each other and keep all their columns.
+    Null and empty arrays decode to the empty text. An array with a null or an id outside the vocabulary decodes to
+    null. Rows are independent of each other and keep all their columns.
     """
     model = _load(encoded.sparkSession, model_file)
     rows = encoded.withColumn("decoded", F.lit(None).cast("string"))
@@ -125,8 +126,9 @@ def _rare_chunks(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     """Every rare chunk with its ``position`` among those of its text."""
     for block in blocks(batches, MEBIBYTE, "rare"):
         chunks, bounds = _chunks(block["rare"].to_pylist())
-        owners, positions = np.repeat(np.arange(len(block)), np.diff(bounds)), places_in_runs(np.diff(bounds))
-        yield pa.record_batch({"doc": block["doc"].take(owners), "position": positions.astype(np.int32), "chunk": chunks})
+        owners = np.repeat(np.arange(len(block)), np.diff(bounds))
+        positions = places_in_runs(np.diff(bounds)).astype(np.int32)
+        yield pa.record_batch({"doc": block["doc"].take(owners), "position": positions, "chunk": chunks})
 
 
 def _assemble(batches: Iterator[pa.RecordBatch], frequent_ids: Broadcast) -> Iterator[pa.RecordBatch]:

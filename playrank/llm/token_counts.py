@@ -88,7 +88,8 @@ def count_tokens_by_section(
             yield _count_block(block, encoder, rule)
 
     counts = "n_tokens double, n_crossing long, doc_tokens long"
-    return rows.mapInArrow(count, f"{field_of(rows, 'doc_id')}, section_no long, section string, start long, end long, {counts}")
+    places = "section_no long, section string, start long, end long"
+    return rows.mapInArrow(count, f"{field_of(rows, 'doc_id')}, {places}, {counts}")
 
 
 def _section(name: Column, length: Column) -> Column:
@@ -96,7 +97,7 @@ def _section(name: Column, length: Column) -> Column:
 
 
 class _SpanEncoder:
-    """Encodes texts and maps the tokens to characters. A token with part of a character's bytes spans that character."""
+    """Encodes texts and maps the tokens to characters. A token with some of a character's bytes spans it."""
 
     def __init__(self, ranks: dict[bytes, int], pattern: str) -> None:
         self._ranks = ranks
@@ -120,7 +121,8 @@ class _SpanEncoder:
         except ValueError:
             gaps = tiktoken.Encoding("gaps", pat_str=r"\s+", mergeable_ranks=self._ranks, special_tokens={})
             parts = enumerate(_LONG_GAP.split(text))
-            return np.concatenate([(gaps if place % 2 else self._encoding).encode_to_numpy(part) for place, part in parts])
+            encoded = [(gaps if place % 2 else self._encoding).encode_to_numpy(part) for place, part in parts]
+            return np.concatenate(encoded)
 
 
 def _count_block(block: pa.RecordBatch, encoder: _SpanEncoder, rule: str) -> pa.RecordBatch:

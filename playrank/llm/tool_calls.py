@@ -24,11 +24,12 @@ CALL_KEY = ["conv_id", "id"]
 def link_tool_calls(messages: DataFrame, tools: Mapping[str, Mapping]) -> DataFrame:
     """Link, order, check and serialise ``messages``. ``tools`` maps each tool's name to its arguments' JSON Schema.
 
-    A message has ``conv_id``, ``turn``, ``role`` and ``text``. It may have ``tool_calls`` (see ``CALLS``; ``depends_on``
-    is optional) or, in the role "tool", the ``tool_call_id`` that it answers. Returns ``conv_id``, ``turn``, ``tie``
-    and ``step``, which order a conversation, with ``role``, the ``json`` of the message and its sorted ``faults``. A
-    result takes the turn of its call, and that call's place in the dependency order as its step. The JSON has sorted
-    keys, no spare white space, no trailing zeros in decimal fractions and no null fields outside the arguments.
+    A message has ``conv_id``, ``turn``, ``role`` and ``text``. It may have ``tool_calls`` (see ``CALLS``;
+    ``depends_on`` is optional) or, in the role "tool", the ``tool_call_id`` that it answers. Returns ``conv_id``,
+    ``turn``, ``tie`` and ``step``, which order a conversation, with ``role``, the ``json`` of the message and its
+    sorted ``faults``. A result takes the turn of its call, and that call's place in the dependency order as its step.
+    The JSON has sorted keys, no spare white space, no trailing zeros in decimal fractions and no null fields outside
+    the arguments.
 
     Faulty messages are flagged, never dropped. Of several calls or results with one id, the first is linked. Repeated
     rows are one message, and different messages in one turn are ordered by the hash ``tie``. Null conversations are one
@@ -60,7 +61,9 @@ def _prepare(messages: DataFrame) -> DataFrame:
     if "tool_calls" in messages.columns:
         given = messages.schema["tool_calls"].dataType.elementType.names
         fields = ("id", "name", "arguments", "depends_on")
-        calls = F.transform("tool_calls", lambda call: F.struct(*(call[f] if f in given else F.lit(None) for f in fields)))
+        calls = F.transform(
+            "tool_calls", lambda call: F.struct(*(call[name] if name in given else F.lit(None) for name in fields))
+        )
     calls = F.when(~F.col("role").eqNullSafe(TOOL_ROLE), calls).cast(CALLS).alias("calls")
     rows = messages.select("conv_id", "turn", "role", "text", calls, answered.cast("string").alias("tool_call_id"))
     message = F.struct("turn", F.xxhash64(F.to_json(F.struct("*"))).alias("tie"))

@@ -188,7 +188,8 @@ def _learn_lexicon(examples: DataFrame, settings: ToxicitySettings) -> Lexicon:
         trie = LexiconTrie(terms)
         for block in blocks(batches, 8 * MEBIBYTE, "word"):
             found = trie.match(block["word"])
-            yield block.take(found.words).append_column("term", pa.array(found.terms)).append_column("edits", pa.array(found.edits))
+            matched = block.take(found.words).append_column("term", pa.array(found.terms))
+            yield matched.append_column("edits", pa.array(found.edits))
 
     near = stored(vocabulary.mapInArrow(near_terms, "word string, clean long, toxic long, term long, edits long"))
     is_rare = F.col("clean") + F.col("toxic") <= RARE_WORD_DOCUMENTS
@@ -202,7 +203,9 @@ def _learn_lexicon(examples: DataFrame, settings: ToxicitySettings) -> Lexicon:
     return Lexicon(terms, weights, [row.word for row in harmless.limit(settings.max_harmless).collect()])
 
 
-def _weights(clean: np.ndarray, toxic: np.ndarray, prior: float, evidence: tuple[float, float], seeds: int) -> np.ndarray:
+def _weights(
+    clean: np.ndarray, toxic: np.ndarray, prior: float, evidence: tuple[float, float], seeds: int
+) -> np.ndarray:
     """The belief that a word is a term, times how much more often than not its matches at each distance were toxic."""
     belief = _squash(prior + evidence[0] * clean[:, :1] + evidence[1] * toxic[:, :1])
     belief[:seeds] = 1

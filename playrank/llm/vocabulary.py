@@ -98,7 +98,8 @@ def _totals(parts: list[pa.Table]) -> pa.RecordBatch:
     if pa.types.is_integer(terms.type):
         order = np.argsort(to_numpy(terms), kind="stable")
         starts = run_starts(to_numpy(terms)[order])
-        return pa.record_batch({"term": terms.take(order[starts]), "count": np.add.reduceat(to_numpy(counts)[order], starts)})
+        totals = np.add.reduceat(to_numpy(counts)[order], starts)
+        return pa.record_batch({"term": terms.take(order[starts]), "count": totals})
     coded = terms.dictionary_encode()
     return pa.record_batch({"term": coded.dictionary, "count": np.bincount(coded.indices, counts).astype(np.int64)})
 

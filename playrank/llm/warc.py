@@ -34,9 +34,9 @@ def page_records(pages: DataFrame, captured_at: datetime = UNKNOWN_TIME, min_rev
     Of pages with equal payloads of at least ``min_revisit_bytes``, the first by id, then by address, is a response. The
     others are revisits, which refer to it and carry no payload.
 
-    Null HTML is empty, and pages of any size are kept whole. A null id comes first and is left out of the header. A null
-    address is "about:blank", and white space in one is percent-encoded. A repeated row gives the same record again.
-    No pages give no records. Other columns are ignored.
+    Null HTML is empty, and pages of any size are kept whole. A null id comes first and is left out of the header. A
+    null address is "about:blank", and white space in one is percent-encoded. A repeated row gives the same record
+    again. No pages give no records. Other columns are ignored.
     """
     url = F.coalesce("url", F.lit("about:blank"))
     for blank in "\r\n\t ":
@@ -46,7 +46,7 @@ def page_records(pages: DataFrame, captured_at: datetime = UNKNOWN_TIME, min_rev
     captures = captures.withColumn("digest", F.sha2("payload", 256))
 
     groups = captures.where(F.length("payload") >= min_revisit_bytes).groupBy("digest")
-    originals = groups.agg(F.min("page").alias("original"), F.count("*").alias("count")).where("count > 1").drop("count")
+    originals = groups.agg(F.min("page").alias("original"), F.count("*").alias("copies")).where("copies > 1")
     is_revisit = F.coalesce(F.col("page") != F.col("original"), F.lit(False))
     return lookup(captures, stored(originals), ["digest"], "left").select(
         _header(is_revisit, captured_at).cast("binary").alias("header"),
@@ -74,7 +74,8 @@ def describe_records(records: DataFrame) -> DataFrame:
     )
     is_revisit = F.col("record_type").eqNullSafe("revisit")
     own = F.struct("payload_bytes", "payload_digest", "page_id")
-    originals = described.where(~is_revisit & F.col("record_id").isNotNull()).groupBy("record_id").agg(F.min(own).alias("held"))
+    holders = described.where(~is_revisit & F.col("record_id").isNotNull())
+    originals = holders.groupBy("record_id").agg(F.min(own).alias("held"))
     revisits = described.where(is_revisit).withColumn("record_id", F.col("original_id"))
     resolved = lookup(revisits, originals, ["record_id"], "left")
     return resolved.unionByName(described.where(~is_revisit).withColumn("held", own)).select(

@@ -54,7 +54,8 @@ def with_clashes(rows: DataFrame) -> DataFrame:
 
 
 def stored_rows(folder: str, table: str, *columns: str) -> list[tuple]:
-    return [tuple(row.values()) for row in pq.read_table(f"{folder}/{table}.parquet", columns=list(columns)).to_pylist()]
+    rows = pq.read_table(f"{folder}/{table}.parquet", columns=list(columns)).to_pylist()
+    return [tuple(row.values()) for row in rows]
 
 
 def run_statement(folder: str, name: str) -> pa.Table:

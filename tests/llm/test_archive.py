@@ -19,7 +19,8 @@ RECORDS = "header binary, payload binary"
 
 def record(payload: bytes, http: bytes = b"", note: bytes = b"x") -> tuple[bytes, bytes]:
     kind = b"application/http" if http else b"text/plain"
-    fields = b"WARC/1.0\r\nNote:  %s\r\ncontent-type: %s\r\ncontent-length:%d\r\n\r\n" % (note, kind, len(http + payload))
+    length = len(http + payload)
+    fields = b"WARC/1.0\r\nNote:  %s\r\ncontent-type: %s\r\ncontent-length:%d\r\n\r\n" % (note, kind, length)
     return fields + http, payload
 
 
@@ -47,7 +48,8 @@ def test_equal_pages_revisit_the_first(spark, tmp_path):
 
 
 def test_small_payloads_need_not_be_revisits(spark):
-    pages = literal_rows(spark, [(page, "u", html) for page, html in enumerate(["ab", "ab", "abc", "abc"])], PAGES.schema)
+    rows = [(page, "u", html) for page, html in enumerate(["ab", "ab", "abc", "abc"])]
+    pages = literal_rows(spark, rows, PAGES.schema)
     found = warc.describe_records(warc.page_records(pages, min_revisit_bytes=3)).select("page_id", "refers_to")
     assert rows_of(found) == [(0, None), (1, None), (2, None), (3, 2)]
 

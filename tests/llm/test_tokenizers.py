@@ -101,7 +101,8 @@ def test_sentence_counts_of_odd_rows_add_up_without_a_shuffle(spark, encoding):
 
 
 def test_fields_and_sentences_become_sections(spark):
-    docs = literal_rows(spark, [(1, "Hello world", None, "It works. It does!")], "doc_id int, a string, b string, c string")
+    row = (1, "Hello world", None, "It works. It does!")
+    docs = literal_rows(spark, [row], "doc_id int, a string, b string, c string")
     text, fields = joined_fields(["a", "b", "c"])
     found = count_tokens_by_section(docs.withColumn("text", text), fields).drop("doc_id", "section_no")
     assert rows_of(found) == [("a", 0, 12, 3, 0, 10), ("b", 12, 13, 1, 0, 10), ("c", 13, 31, 6, 0, 10)]

@@ -58,7 +58,8 @@ def test_arguments_are_checked_against_nested_schemas(spark):
         '{"name": "ok", "points": [{}, 1, {}]}': ["$.points: maxItems", "$.points[].x: required", "$.points[]: type"],
     }
     texts = literal_rows(spark, zip(cases), "text string")
-    assert_same_rows(texts.select("text", F.sort_array(violations(parse_json(F.col("text")), SCHEMA))), [*cases.items()])
+    found = F.sort_array(violations(parse_json(F.col("text")), SCHEMA))
+    assert_same_rows(texts.select("text", found), [*cases.items()])
     with pytest.raises(ValueError, match="oneOf"):
         violations(F.col("text"), {"items": {"oneOf": []}})
 
@@ -101,7 +102,10 @@ def test_every_call_comes_after_those_it_depends_on(cramped):
 
 def test_faults_are_flagged_and_no_message_is_dropped(spark):
     cases = [
-        (asks(0, call("a", depends_on=["b"]), call("b", depends_on=["a"])), ["a: dependency cycle", "b: dependency cycle"]),
+        (
+            asks(0, call("a", depends_on=["b"]), call("b", depends_on=["a"])),
+            ["a: dependency cycle", "b: dependency cycle"],
+        ),
         (answers(1, "a"), []),
         (answers(1, "b"), []),
         (answers(2, "a", "again"), ["a: answered before"]),

@@ -49,7 +49,9 @@ def learnt(spark):
 )
 def test_the_automaton_accepts_exactly_the_words_within_reach(terms, words):
     words += [term[1:] + "a" for term in terms] + [term[:-2] for term in terms]
-    distances = {(w, t): brute_force.levenshtein(word, term) for w, word in enumerate(words) for t, term in enumerate(terms)}
+    distances = {
+        (w, t): brute_force.levenshtein(word, term) for w, word in enumerate(words) for t, term in enumerate(terms)
+    }
     expected = [(w, t, edits) for (w, t), edits in distances.items() if edits <= allowed_edits(terms[t])]
     assert sorted(zip(*LexiconTrie(terms).match(pa.array(words, pa.string())))) == expected
 
@@ -63,7 +65,7 @@ def test_misspelt_and_masked_terms_are_caught(spark, seeded):
 
 def test_quoting_a_term_is_not_abuse(spark, seeded):
     quoted = ['The sign read "what an idiot" in red', "Her note: “idiot”.", "He called me an idiot", "'idiot' is rude"]
-    abusive = ["what an idiot", '"Fine" what an idiot "fine"', "it's an idiot, isn't it", 'a "stray mark idiot', 'idiot"']
+    abusive = ["what an idiot", '"Fine" what an idiot "fine"', "it's an idiot, isn't it", 'a "stray idiot', 'idiot"']
     rows = scored(spark, seeded, quoted + abusive)
     assert [(row.predicted, row.hits[0].quoted) for row in rows] == [(0, True)] * 4 + [(1, False)] * 5
 

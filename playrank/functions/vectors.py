@@ -61,19 +61,20 @@ def from_matrix(matrix: np.ndarray) -> pa.ListArray:
 
 
 def to_bytes(values: np.ndarray) -> pa.Array:
-    """Rows in half precision as a binary column: half the bytes, which Spark copies whole and not number by number."""
-    largest = np.finfo(np.float16).max
-    halves = np.ascontiguousarray(values.clip(-largest, largest), np.float16)
-    offsets = (np.arange(len(halves) + 1) * halves[0].nbytes).astype(np.int32)
-    return pa.Array.from_buffers(pa.binary(), len(halves), [None, pa.py_buffer(offsets), pa.py_buffer(halves.ravel())])
-
-
-def from_bytes(column: ArrowColumn) -> np.ndarray:
-    """A column made by ``to_bytes`` as a single-precision matrix."""
-    packed = contiguous(column).cast(pa.large_binary())
+    """The rows of an array as a binary column, which Spark copies whole and not number by number."""
+    values = np.ascontiguousarray(values)
+    offsets = pa.py_buffer(np.arange(len(values) + 1) * values[:1].nbytes)
+    packed = pa.Array.from_buffers(pa.large_binary(), len(values), [None, offsets, pa.py_buffer(values.ravel())])
+    return packed.cast(pa.binary())
+
+
+def from_bytes(column: ArrowColumn, dtype: type) -> np.ndarray:
+    """The numbers of a column made by ``to_bytes``, end to end."""
+    packed = contiguous(column.cast(pa.large_binary()))
+    if not len(packed):
+        return np.empty(0, dtype)
     offsets = np.frombuffer(packed.buffers()[1], np.int64)[packed.offset :]
-    halves = np.frombuffer(packed.buffers()[2][offsets[0] : offsets[len(packed)]], np.float16)
-    return halves.astype(np.float32).reshape(len(packed), -1)
+    return np.frombuffer(packed.buffers()[2][offsets[0] : offsets[len(packed)]], dtype)
 
 
 def run_starts(keys: ArrowColumn | np.ndarray) -> np.ndarray:

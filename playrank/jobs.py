@@ -10,6 +10,7 @@ from playrank.plans import (
     baselines,
     catalogue,
     end_to_end,
+    imports,
     list_reports,
     maintenance,
     neighbours,
@@ -22,6 +23,8 @@ from playrank.streaming import charts, intake, personal
 Job = Callable[..., DataFrame]
 
 _ALL: tuple[Job, ...] = (
+    imports.import_deliveries,
+    imports.score_spark_ml_model,
     preparation.split_raw_listens,
     preparation.split_canonical_listens,
     preparation.prepare_ratings,
@@ -66,6 +69,7 @@ _ALL: tuple[Job, ...] = (
     serving.stored_model_test_scores,
     serving.unheard_lists_with_fallback,
     serving.fold_in_users,
+    serving.explain_recommendations,
     serving.stored_model_percentile_rank,
     serving.approx_stored_model_lists,
     serving.approx_similar_items,
@@ -83,6 +87,7 @@ _ALL: tuple[Job, ...] = (
     list_reports.blend_lists,
     end_to_end.compare_models,
     end_to_end.compare_factor_models,
+    end_to_end.compare_tuned_models,
     end_to_end.listens_to_recommendations,
     maintenance.tracks_upsert,
     maintenance.item_id_map_extend,

@@ -1,6 +1,6 @@
 """Nearly exact retrieval for catalogues too large to scan: an inverted file over k-means cells.
 
-Items are grouped into about sqrt(n) cells, and a query scores only the items of its most promising cells. How many
+All items are clustered into about sqrt(n) cells, and a query scores only those of its most promising cells. How many
 cells that takes depends on the vectors, so it is measured: some queries are answered exactly, and the number of cells
 is set so that they reach the wanted recall. Scores are always true dot products.
 """
@@ -19,9 +19,11 @@ from playrank.functions.best_scores import NO_FLOOR, BestScores
 from playrank.functions.hashing import uniform
 from playrank.functions.vectors import (
     contiguous,
+    from_matrix,
     is_nonzero,
     places_in_runs,
     run_starts,
+    sum_by,
     to_lists,
     to_matrix,
     to_numpy,
@@ -35,9 +37,8 @@ from playrank.settings import BLOCK_VECTORS
 from playrank.sources.scratch import materialize
 from playrank.sources.tables import literal_rows
 
-MAX_CELLS = 16_384
-TRAINING_VECTORS_PER_CELL = 32
-KMEANS_STEPS = 8
+KMEANS_STEPS = 6
+# About this many queries are also answered exactly, to measure how many cells a query has to probe.
 CALIBRATION_QUERIES = 512
 DEFAULT_RECALL = 0.97
 # Besides the mean recall, this share of the queries must each get at least this recall.
@@ -81,7 +82,7 @@ def approximate_top_items(users: DataFrame, items: DataFrame, k: int, recall: fl
     placed, cells = _build_cells(items, item_count, k)
     cells = cells._replace(probes=_needed_probes(users, placed, cells, k, recall))
     log.info("each query probes %d of %d cells", cells.probes, len(cells.sizes))
-    schema, search = list_schema(users, items), partial(_search_cells, k=k)
+    schema, search = list_schema(users, items), partial(_search_cells, k=k, cell_count=len(cells.sizes))
     if cells.sizes.sum() <= block_size:
         shared = share_block(placed)
         return search_shared(users, shared, lambda block, queries: search(block, cells.with_probes(queries, k)), schema)
@@ -103,17 +104,9 @@ def similar_items(items: DataFrame, k: int, recall: float = DEFAULT_RECALL) -> D
     return neighbours.where(F.col("pos") <= k)
 
 
-def _some_vectors(rows: DataFrame, key: str, wanted: int, total: int) -> pa.Table:
-    """Up to ``wanted`` rows, chosen by a hash of ``key`` and so the same in every run."""
-    lot = uniform(key, SEED)
-    return rows.where(lot < 2 * wanted / max(total, 1)).orderBy(lot).limit(wanted).toArrow()
-
-
 def _build_cells(items: DataFrame, item_count: int, k: int) -> tuple[DataFrame, _Cells]:
-    """Find centres on a bounded number of vectors, then put every item into the cell of the nearest."""
-    cell_count = min(math.isqrt(item_count), MAX_CELLS)
-    training = _some_vectors(items, "item_id", cell_count * TRAINING_VECTORS_PER_CELL, item_count)
-    centres = _k_means(to_matrix(training["features"]), cell_count)
+    """Find the centres, then put every item into the cell of the nearest."""
+    centres = _k_means(items, math.isqrt(item_count), item_count)
 
     def assign(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in in_slices(batches, SCORES_PER_PRODUCT // len(centres)):
@@ -131,17 +124,32 @@ def _build_cells(items: DataFrame, item_count: int, k: int) -> tuple[DataFrame,
     return placed.drop("variance"), _Cells(centres, spreads, sizes)
 
 
-def _k_means(vectors: np.ndarray, count: int) -> np.ndarray:
-    centres = np.unique(vectors[:count], axis=0)
-    parts = np.array_split(vectors, math.ceil(len(vectors) * count / SCORES_PER_PRODUCT))
+def _k_means(items: DataFrame, count: int, item_count: int) -> np.ndarray:
+    """Lloyd's algorithm on all items, from ``count`` that a hash picks. Only the centres ever leave the executors."""
+    lot = uniform("item_id", SEED)
+    # The filter leaves plenty to choose from, and spares sorting the rest.
+    firsts = items.where(lot < (2 * count + 50) / item_count).orderBy(lot).limit(count).select("features")
+    centres = np.unique(to_matrix(firsts.toArrow()["features"]), axis=0)
     for _ in range(KMEANS_STEPS):
-        cell = np.concatenate([_nearest(part, centres) for part in parts])
-        sizes, sums = np.bincount(cell, minlength=len(centres)), np.zeros_like(centres)
-        np.add.at(sums, cell, vectors)
-        centres = sums[sizes > 0] / sizes[sizes > 0, None]
+        add_up = partial(_cell_sums, centres=centres)
+        parts = items.select("features").mapInArrow(add_up, "cell long, sums array<double>")
+        means = (F.sum(F.col("sums")[place]) / F.sum(F.col("sums")[0]) for place in range(1, centres.shape[1] + 1))
+        # Single precision drops the digits that depend on the order of summing.
+        moved = parts.groupBy("cell").agg(F.array(*means).cast("array<float>").alias("centre"))
+        centres = to_matrix(moved.toArrow().sort_by("cell")["centre"])
     return centres
 
 
+def _cell_sums(batches: Iterator[pa.RecordBatch], centres: np.ndarray) -> Iterator[pa.RecordBatch]:
+    """For each cell, the number of a task's vectors that are nearest to it, then their sum."""
+    sums = np.zeros((len(centres), 1 + centres.shape[1]))
+    for batch in in_slices(batches, SCORES_PER_PRODUCT // len(centres)):
+        vectors = to_matrix(batch["features"])
+        cells, own = sum_by(_nearest(vectors, centres), np.column_stack([np.ones(len(vectors)), vectors]))
+        sums[cells] += own
+    yield pa.record_batch({"cell": np.flatnonzero(sums[:, 0]), "sums": from_matrix(sums[sums[:, 0] > 0])})
+
+
 def _nearest(vectors: np.ndarray, centres: np.ndarray) -> np.ndarray:
     return np.argmax(vectors @ centres.T - np.square(centres).sum(axis=1) / 2, axis=1)
 
@@ -149,13 +157,19 @@ def _nearest(vectors: np.ndarray, centres: np.ndarray) -> np.ndarray:
 def _needed_probes(users: DataFrame, placed: DataFrame, cells: _Cells, k: int, recall: float) -> int:
     """How far down their ranking of cells some users must go to find enough of their truly best items."""
     choosy = users.where(is_nonzero("features"))
-    trial = _some_vectors(choosy, "user_id", CALIBRATION_QUERIES, choosy.count()).sort_by("user_id")
-    if not trial.num_rows:
-        return 1
+    trial = choosy.where(uniform("user_id", SEED) * choosy.count() < CALIBRATION_QUERIES)
     named_by_cell = placed.select(F.col("cell").alias("item_id"), "features")
-    exact = top_items(users.sparkSession.createDataFrame(trial), named_by_cell, k).toArrow().sort_by("user_id")
-    cell_places = np.argsort(cells.ranked(to_matrix(trial["features"]), len(cells.sizes))) + 1
-    depth = np.take_along_axis(cell_places, to_matrix(exact["recommendations"]).astype(np.int64), 1)
+
+    def depths(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in in_slices(batches, SCORES_PER_PRODUCT // len(cells.sizes)):
+            places = np.argsort(cells.ranked(to_matrix(batch["features"]), len(cells.sizes))) + 1
+            homes = to_matrix(batch["recommendations"]).astype(np.int64)
+            yield pa.record_batch({"depths": from_matrix(np.take_along_axis(places, homes, 1))})
+
+    found = top_items(trial, named_by_cell, k).join(trial, "user_id").mapInArrow(depths, "depths array<long>").toArrow()
+    if not found.num_rows:
+        return 1
+    depth = to_matrix(found["depths"])
     served_at = np.quantile(depth, SERVED_RECALL, axis=1, method="higher")
     return math.ceil(max(np.quantile(depth, recall), np.quantile(served_at, SERVED_SHARE)))
 
@@ -184,10 +198,12 @@ def _route(batches: Iterator[pa.RecordBatch], cells: _Cells, k: int, block_size:
         yield visitors.append_column("block", pa.array(blocks, pa.int32()))
 
 
-def _search_cells(block: pa.Table, batches: Iterable[pa.RecordBatch], k: int) -> Iterator[pa.RecordBatch]:
+def _search_cells(
+    block: pa.Table, batches: Iterable[pa.RecordBatch], k: int, cell_count: int
+) -> Iterator[pa.RecordBatch]:
     """Score each query's ``cells``: first those that fill a list, then the rest against that floor."""
     item_ids, vectors, homes = contiguous(block["item_id"]), to_matrix(block["features"]), to_numpy(block["cell"])
-    members, sizes = dict(_by_cell(homes, np.arange(len(homes)))), np.bincount(homes, minlength=MAX_CELLS)
+    members, sizes = dict(_by_cell(homes, np.arange(len(homes)))), np.bincount(homes, minlength=cell_count)
     for users in in_slices(batches, QUERIES_PER_PRODUCT):
         queries, (rows, cell) = to_matrix(users["features"]), _probes(users)
         passed = np.cumsum(sizes[cell]) - sizes[cell]

@@ -63,7 +63,7 @@ def neighbour_votes(pairs: DataFrame, k: int = LIST_LENGTH) -> DataFrame:
         tally = votes.agg(F.sum("vote").alias("votes"), F.bool_or(F.col("vote").isNull()).alias("heard"))
         return top_per_group(tally.where("NOT heard"), ["user_id"], [F.desc("votes"), "neighbour"], k)
 
-    ordinary, heavy = separate_heavy(pairs, ["user_id"])
+    ordinary, heavy = separate_heavy(pairs, "user_id")
     best = elect(lookup(ordinary, ballots, ["item_id"]).repartition(task_count(pairs.sparkSession), "user_id"))
     if heavy is not None:
         best = best.unionByName(elect(lookup(heavy, ballots, ["item_id"])))

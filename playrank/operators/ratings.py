@@ -2,14 +2,16 @@
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from playrank.operators.frames import in_order
 from playrank.operators.numbering import Numbered, int_ids
 from playrank.operators.skew import salted_lookup
 
 PAIR = ("user_id", "item_id")
 INSTANT = (*PAIR, "listened_at")
+SEGMENT_ITEMS = 2**20
 
 
 def heard_pairs(listens: DataFrame) -> DataFrame:
@@ -37,10 +39,19 @@ def numbered_ratings(listens: DataFrame, item_map: DataFrame) -> DataFrame:
     return implicit_ratings(salted_lookup(listens, item_map, ["item_id"], "left"), ["user_id", "rmsid_int"])
 
 
-def matrix_rows(cells: DataFrame, keys: Sequence[str]) -> DataFrame:
-    """Compress rated cells to one row per key: ascending ``item_ints`` and their ``ratings``.
+def segment_of(width: int) -> Column:
+    """Which run of ``width`` item numbers a cell falls in. Arrays by user and ``segment`` are at most that long."""
+    return F.floor((F.col("rmsid_int") - 1) / width).cast("int").alias("segment")
 
-    A row has one entry per distinct item, so the catalogue bounds it and the number of listens does not matter.
-    """
-    packed = cells.groupBy(*keys).agg(F.sort_array(F.collect_list(F.struct("rmsid_int", "ratings"))).alias("cells"))
-    return packed.select(*keys, F.col("cells.rmsid_int").alias("item_ints"), F.col("cells.ratings").alias("ratings"))
+
+def matrix_segments(cells: DataFrame, width: int) -> DataFrame:
+    """Compress rated cells to one row per user and segment: ascending ``item_ints`` and their ``ratings``."""
+    packed = F.sort_array(F.collect_list(F.struct("rmsid_int", "ratings")))
+    return cells.groupBy("user_id", segment_of(width)).agg(
+        packed["rmsid_int"].alias("item_ints"), packed["ratings"].alias("ratings")
+    )
+
+
+def whole(column: str) -> Column:
+    """Aggregate the arrays of a user's segments into one. The catalogue bounds it, whatever the number of listens."""
+    return F.flatten(in_order(column, "segment")).alias(column)

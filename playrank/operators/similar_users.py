@@ -18,16 +18,18 @@ from playrank.sources.scratch import materialize
 
 # The chance of missing a pair that lies exactly at the threshold. It falls steeply above.
 MISS_RATE = 0.005
-# The similarity of two unrelated users that bands are made long enough to tell from a match.
-CHANCE_SIMILARITY = 0.1
+BAND_LENGTH = 4
 MEMBERS_PER_TILE = 1_000
 
 
-def similar_users(pairs: DataFrame, min_items: int, min_jaccard: float) -> DataFrame:
+def similar_users(pairs: DataFrame, min_items: int, min_jaccard: float, band_length: int = BAND_LENGTH) -> DataFrame:
     """Pairs ``user_a`` < ``user_b`` with their exact ``shared_items`` and ``jaccard``.
 
     ``pairs`` are distinct (``user_id``, ``item_id``) rows, and are read several times. Users with the very same items
     are searched as one, so a crowd of copies costs nothing beyond the rows that it adds to the answer.
+
+    Whether a pair is found depends on its two sets alone. A greater ``band_length`` costs more bands, and brings fewer
+    unrelated users together by chance.
     """
     if not 0 < min_jaccard < 1:
         raise ValueError("min_jaccard must lie between 0 and 1.")
@@ -37,7 +39,7 @@ def similar_users(pairs: DataFrame, min_items: int, min_jaccard: float) -> DataF
     users = materialize(lookup(users, deputies, ["digest"]).drop("digest"))
     deputies = users.where("user_id = deputy").drop("deputy")
 
-    candidates = _sharing(_band_keys(pairs, deputies, min_jaccard), "band_key")
+    candidates = _sharing(_band_keys(pairs, deputies, min_jaccard, band_length), "band_key")
     candidates = candidates.where(F.least("size_a", "size_b") / F.greatest("size_a", "size_b") >= min_jaccard)
     matches = _verify(candidates.distinct(), pairs).where(F.col("jaccard") >= min_jaccard)
     for side in ("user_a", "user_b"):
@@ -48,9 +50,8 @@ def similar_users(pairs: DataFrame, min_items: int, min_jaccard: float) -> DataF
     return matches.union(copies).toDF("user_a", "user_b", "shared_items", "jaccard")
 
 
-def _band_keys(pairs: DataFrame, users: DataFrame, min_jaccard: float) -> DataFrame:
-    """Each user's ``band_key`` rows. Bands lengthen with the users, which keeps chance meetings per band constant."""
-    length = max(2, math.ceil(math.log(max(users.count(), 1)) / -math.log(CHANCE_SIMILARITY)))
+def _band_keys(pairs: DataFrame, users: DataFrame, min_jaccard: float, length: int) -> DataFrame:
+    """Each user's ``band_key`` rows: as many as it takes to keep the ``MISS_RATE``."""
     bands = math.ceil(math.log(MISS_RATE) / math.log1p(-(min_jaccard**length)))
     minima, fold = partial(_minima, hashes=bands * length), partial(_fold_bands, bands=bands)
     minima_schema, band_schema = "user_id long, minima array<long>", "user_id long, band_keys array<long>"
@@ -59,7 +60,7 @@ def _band_keys(pairs: DataFrame, users: DataFrame, min_jaccard: float) -> DataFr
         rows = lookup(rows, users, ["user_id"], "left_semi").select("user_id", F.xxhash64("item_id").alias("item"))
         return rows.repartition(task_count(rows.sparkSession), spread_by).sortWithinPartitions("user_id")
 
-    ordinary, heavy = separate_heavy(pairs, ["user_id"])
+    ordinary, heavy = separate_heavy(pairs, "user_id")
     keys = hashed(ordinary, "user_id").mapInArrow(lambda rows: fold(minima(whole_runs(rows, "user_id"))), band_schema)
     if heavy is not None:
         parts = hashed(heavy, "item").mapInArrow(minima, minima_schema)

@@ -2,17 +2,17 @@
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Row
 from pyspark.sql import functions as F
 
 from playrank.functions.hashing import bucket
-from playrank.settings import BROADCAST_BYTES, HEAVY_KEY_ROWS, Limit
+from playrank.settings import BROADCAST_BYTES, HEAVY_KEY_ROWS
+from playrank.sources.scratch import materialize
 from playrank.sources.tables import literal_rows
 
 # A key that is not among this many heaviest holds under 0.002% of the rows, which one task can take.
 MAX_HEAVY_KEYS = 50_000
-# How much larger than its Parquet files a table is assumed to get in memory, and what a hash table adds per row.
-DECODING_GROWTH = 32
+# What a hash table adds to each row.
 ROW_OVERHEAD_BYTES = 32
 
 
@@ -37,34 +37,45 @@ def salted_lookup(
     separates even identical rows, and its table row is repeated for every piece. Heavy keys are found in ``counted``,
     if given: rows with the same keys that are cheaper to read or, for a stream, the rows that have arrived so far.
     """
+    if rows.isStreaming:
+        # Spark would compute the table again for every batch.
+        table = materialize(table)
     if fits_broadcast(table):
         return lookup(rows, F.broadcast(table), keys, how)
     heavy = heavy_keys(rows if counted is None else counted, keys)
+    # The hints keep Spark from broadcasting the table after all, by its size on disk.
     if heavy is None:
-        return lookup(rows, table, keys, how)
+        return lookup(rows, table.hint("merge"), keys, how)
     pieces = F.coalesce("pieces", F.lit(1))
     rows = lookup(rows, heavy, keys, "left").withColumn("piece", F.spark_partition_id() % pieces)
     table = lookup(table, heavy, keys, "left").withColumn("piece", F.explode(F.sequence(F.lit(0), pieces - 1)))
-    return lookup(rows.drop("pieces"), table.drop("pieces"), [*keys, "piece"], how).drop("piece")
+    return lookup(rows.drop("pieces"), table.drop("pieces").hint("merge"), [*keys, "piece"], how).drop("piece")
 
 
-def heavy_keys(rows: DataFrame, keys: Sequence[str], limit: Limit = HEAVY_KEY_ROWS) -> DataFrame | None:
+def heavy_keys(rows: DataFrame, keys: Sequence[str]) -> DataFrame | None:
     """The keys with more rows than one task should take, and the ``pieces`` each needs; None if there are none.
 
     Costs one pre-aggregated pass over the key columns. The result has a fixed largest size and is broadcast.
     """
-    spark = rows.sparkSession
-    sizes = rows.groupBy(*keys).agg(F.ceil(F.count("*") / limit.of(spark)).cast("int").alias("pieces"))
-    heaviest = sizes.where(F.col("pieces") > 1).orderBy(F.desc("pieces"), *keys).limit(MAX_HEAVY_KEYS).collect()
-    return F.broadcast(literal_rows(spark, heaviest, sizes.schema)) if heaviest else None
+    heaviest, schema = _heaviest(rows, keys), rows.select(*keys, F.lit(1).alias("pieces")).schema
+    return F.broadcast(literal_rows(rows.sparkSession, heaviest, schema)) if heaviest else None
 
 
-def separate_heavy(rows: DataFrame, keys: Sequence[str]) -> tuple[DataFrame, DataFrame | None]:
-    """The rows of ordinary keys, and those of heavy keys or None."""
-    heavy = heavy_keys(rows, keys)
-    if heavy is None:
+def _heaviest(rows: DataFrame, keys: Sequence[str]) -> list[Row]:
+    pieces = F.ceil(F.count("*") / HEAVY_KEY_ROWS.of(rows.sparkSession)).cast("int").alias("pieces")
+    heavy = rows.groupBy(*keys).agg(pieces).where(F.col("pieces") > 1)
+    return heavy.orderBy(F.desc("pieces"), *keys).limit(MAX_HEAVY_KEYS).collect()
+
+
+def separate_heavy(rows: DataFrame, key: str) -> tuple[DataFrame, DataFrame | None]:
+    """The rows of ordinary keys, and those of heavy keys or None. Both are plain filters, which reach the scan."""
+    heavy = [row[key] for row in _heaviest(rows, [key])]
+    if not heavy:
         return rows, None
-    return lookup(rows, heavy, keys, "left_anti"), lookup(rows, heavy, keys, "left_semi")
+    is_null, is_listed = F.col(key).isNull(), F.col(key).isin([value for value in heavy if value is not None])
+    if None in heavy:
+        return rows.where(~is_null & ~is_listed), rows.where(is_null | is_listed)
+    return rows.where(is_null | ~is_listed), rows.where(is_listed)
 
 
 def with_pieces(rows: DataFrame, key: str, by: str) -> DataFrame:
@@ -77,10 +88,10 @@ def with_pieces(rows: DataFrame, key: str, by: str) -> DataFrame:
 
 
 def fits_broadcast(table: DataFrame) -> bool:
-    """Whether ``table`` is within the broadcast limit. Its rows are measured unless its file sizes settle that."""
+    """Whether ``table`` is within the broadcast limit. Small files prove nothing, so its rows are measured."""
     limit = BROADCAST_BYTES.of(table.sparkSession)
     stored = int(table._jdf.queryExecution().optimizedPlan().stats().sizeInBytes())
-    return stored <= limit and (stored * DECODING_GROWTH <= limit or measured_bytes(table) <= limit)
+    return stored <= limit and measured_bytes(table) <= limit
 
 
 def measured_bytes(table: DataFrame) -> int:

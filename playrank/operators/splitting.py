@@ -32,13 +32,14 @@ def split_by_time(listens: DataFrame, train_share: float = TRAIN_SHARE) -> DataF
     The percent rank is the share of the user's other listens that are strictly earlier. So listens of one instant stay
     together. Null times are earliest, and all null users are one user.
 
-    Ordinary users take one shuffle and a window. For a user too large for one task only the last train instant is
-    searched, and their listens are compared with it where they lie.
+    Ordinary users take one shuffle and a window. The listens of users too large for one task are set aside once. Only
+    their last train instant is searched, and they are compared with it where they lie.
     """
-    ordinary, heavy = separate_heavy(listens, ["user_id"])
+    ordinary, heavy = separate_heavy(listens, "user_id")
     split = ordinary.withColumn("split_name", _split_name(_percent_rank() <= train_share))
     if heavy is None:
         return split
+    heavy = materialize(heavy)
     cut = lookup(heavy, F.broadcast(_last_train_instants(heavy, train_share)), ["user_id"])
     in_train = F.col("listened_at").isNull() | (F.col("listened_at") <= F.col("last_train_at"))
     return split.unionByName(cut.withColumn("split_name", _split_name(in_train)).drop("last_train_at"))
@@ -46,9 +47,10 @@ def split_by_time(listens: DataFrame, train_share: float = TRAIN_SHARE) -> DataF
 
 def split_with_ranks(listens: DataFrame, train_share: float = TRAIN_SHARE) -> DataFrame:
     """``split_by_time`` with each listen's ``percent_rank``. Users too large for one task are ranked hour by hour."""
-    ordinary, heavy = separate_heavy(listens, ["user_id"])
+    ordinary, heavy = separate_heavy(listens, "user_id")
     ranked = ordinary.withColumn("percent_rank", _percent_rank())
     if heavy is not None:
+        heavy = materialize(heavy)
         ranks = materialize(_instant_ranks(lookup(_instants(heavy), _hours(heavy), ["user_id", "hour"])))
         ranked = ranked.unionByName(salted_lookup(heavy, ranks, ["user_id", "listened_at"]))
     return ranked.withColumn("split_name", _split_name(F.col("percent_rank") <= train_share))

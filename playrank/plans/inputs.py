@@ -10,9 +10,10 @@ from playrank.operators.frames import stack
 from playrank.operators.ratings import INSTANT, PAIR
 from playrank.operators.splitting import split_by_time
 from playrank.runtime import log
+from playrank.sources import files
 from playrank.sources.schemas import DELIVERIES, INTERACTIONS, SPLIT_GROUP, SPLIT_LISTENS, SPLITS, TRACKS
 from playrank.sources.scratch import materialize
-from playrank.sources.tables import Folder, literal_rows
+from playrank.sources.tables import Folder, StaleTables, literal_rows
 
 RAW_TABLES = (*INTERACTIONS.values(), *TRACKS.values())
 
@@ -49,10 +50,29 @@ def derive_splits(
     return listens.unionByName(test, allowMissingColumns=True)
 
 
+def has_current_splits(source: Folder) -> bool:
+    """Whether jobs can start from stored split tables. Stale ones are passed over if the raw tables are there too."""
+    if not source.has(*SPLIT_LISTENS.values()):
+        return False
+    source.require_finished(SPLIT_GROUP)
+    raw = source.paths_of(RAW_TABLES)
+    has_raw = all(files.exists(source.spark, path) for path in raw)
+    if not source.is_stale(SPLIT_GROUP, raw if has_raw else ()):
+        return True
+    if not has_raw:
+        raise StaleTables(f"The listens that the split tables in {source.path} were made from have changed since.")
+    log.warning("the split tables in %s are out of date and are not used", source.path)
+    return False
+
+
+def split_inputs(source: Folder) -> list[str]:
+    """The paths of the tables that ``split_listens`` starts from."""
+    return source.paths_of(SPLIT_LISTENS.values() if has_current_splits(source) else RAW_TABLES)
+
+
 def split_listens(source: Folder, splits: Sequence[str] = SPLITS) -> DataFrame:
     """Canonical listens with their ``split_name``: the stored split tables if the folder has them, else derived."""
-    if source.has(*SPLIT_LISTENS.values()):
-        source.require_finished(SPLIT_GROUP)
+    if has_current_splits(source):
         log.info("starting from the split tables in %s", source.path)
         listens = stack({split: source.read(SPLIT_LISTENS[split]) for split in splits}, "split_name")
     else:

@@ -2,9 +2,11 @@
 
 Each job builds its table from the first delivery and then applies the second. The functions that apply a delivery can
 be called on the same folder for any number of later ones. All tables are ``VersionedTable``s, so a stop at any moment
-leaves the old or the new table.
+leaves the old or the new table. A rerun repeats neither step unless its input has changed, so later deliveries stay.
 """
 
+from collections.abc import Callable, Sequence
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -16,6 +18,7 @@ from playrank.plans.inputs import item_listens, one_split, split_listens
 from playrank.runtime import log, timed
 from playrank.sources.schemas import INT, INTERACTIONS, LONG, SPLITS, TEXT, TIME, TRACKS, Table, table
 from playrank.sources.scratch import materialize
+from playrank.sources.stages import Journal
 from playrank.sources.tables import Folder
 from playrank.sources.versioned import VersionedTable
 
@@ -28,6 +31,25 @@ RESTATED_RATINGS = Table("restated_ratings", MERGED_RATINGS.schema)
 TRACK_PREFERENCE = ("recording_mbid", "artist_name", "track_name")
 
 
+class _Steps:
+    """Steps that change one table, each done once for the same inputs and the same step before it."""
+
+    def __init__(self, source: Folder, output: Folder, stored: VersionedTable, declared: Table) -> None:
+        self._source, self._output, self._stored, self._name = source, output, stored, declared.name
+        self._version: int | None = None
+
+    def run(self, step: str, inputs: Sequence[Table], action: Callable[[], object]) -> DataFrame:
+        """The table as it was right after ``action``."""
+
+        def act() -> int:
+            action()
+            return self._stored.next_version()
+
+        journal = Journal(self._source.paths_of(inputs), self._output, self._version)
+        self._version = journal.once(f"{self._name}_{step}", act)
+        return self._stored.read(before=self._version)
+
+
 @timed("tracks_upsert")
 def tracks_upsert(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Keep one current tracks table by merging the later tracks file into the earlier one.
@@ -36,23 +58,35 @@ def tracks_upsert(spark: SparkSession, data_dir: str, output_dir: str | None = N
     """
     source, output = Folder(spark, data_dir), Folder.for_output(spark, output_dir)
     current = VersionedTable(output, CURRENT_TRACKS, ["recording_msid"])
-    current.replace(_accepted_tracks(source.read(TRACKS["train"]), output, current.next_version()))
-    return merge_tracks(output, source.read(TRACKS["test"]))
+
+    def build() -> None:
+        current.replace(_accepted_tracks(source.read(TRACKS["train"]), output, current.next_version()))
+
+    steps = _Steps(source, output, current, CURRENT_TRACKS)
+    old, delivery = steps.run("base", [TRACKS["train"]], build), source.read(TRACKS["test"])
+    new = steps.run("merge", [TRACKS["test"]], lambda: merge_tracks(output, delivery))
+    return _with_change_kind(new, old, delivery)
 
 
 def merge_tracks(output: Folder, delivery: DataFrame) -> DataFrame:
     """Write the rows of ``delivery`` that change ``current_tracks``. Returns that table with each ``change_kind``."""
     current = VersionedTable(output, CURRENT_TRACKS, ["recording_msid"])
-    details = F.struct(*TRACK_PREFERENCE)
-    stored = current.read().select("recording_msid", details.alias("stored"))
+    old, offered = current.read(), _accepted_tracks(delivery, output, current.next_version())
+    current.update(lookup(offered, old, old.columns, "left_anti"))
+    return _with_change_kind(current.read(), old, delivery)
+
+
+def _with_change_kind(new: DataFrame, old: DataFrame, delivery: DataFrame) -> DataFrame:
+    details, before = F.struct(*TRACK_PREFERENCE), F.col("before")
+    offered = delivery.select("recording_msid", F.lit(True).alias("offered")).distinct()
+    both = new.join(old.select("recording_msid", details.alias("before")), "recording_msid", "left")
     change_kind = (
-        F.when(F.col("stored").isNull(), "inserted").when(F.col("stored") == details, "unchanged").otherwise("updated")
+        F.when(F.col("offered").isNull(), "kept")
+        .when(before.isNull(), "inserted")
+        .when(before == details, "unchanged")
+        .otherwise("updated")
     )
-    offered = _accepted_tracks(delivery, output, current.next_version()).join(stored, "recording_msid", "left")
-    offered = materialize(offered.withColumn("change_kind", change_kind).drop("stored"))
-    current.update(offered.where(F.col("change_kind") != "unchanged"))
-    merged = current.read().join(offered.select("recording_msid", "change_kind"), "recording_msid", "left")
-    return merged.fillna({"change_kind": "kept"})
+    return both.join(offered, "recording_msid", "left").select(*new.columns, change_kind.alias("change_kind"))
 
 
 def _accepted_tracks(delivery: DataFrame, output: Folder, version: int) -> DataFrame:
@@ -91,31 +125,44 @@ def ratings_merge(spark: SparkSession, data_dir: str, output_dir: str | None = N
     Maintains ``merged_ratings``, and ``counted_instants`` to recognise a listen however late it is sent again.
     """
     source, output = Folder(spark, data_dir), Folder.for_output(spark, output_dir)
-    stored = VersionedTable(output, MERGED_RATINGS, PAIR)
-    version = stored.next_version()
-    counted = VersionedTable(output, COUNTED_INSTANTS).replace(_instants(item_listens(source, "train")), version)
-    stored.replace(counted.groupBy(*PAIR).agg(F.count("*").alias("ratings")), version)
-    return merge_listens(output, item_listens(source, "test"))
+    stored, counted = _merged_tables(output)
+
+    def build() -> None:
+        version = stored.next_version()
+        instants = counted.replace(_instants(item_listens(source, "train")), version)
+        stored.replace(instants.groupBy(*PAIR).agg(F.count("*").alias("ratings")), version)
+
+    def merge() -> None:
+        merge_listens(output, item_listens(source, "test"))
+
+    steps = _Steps(source, output, stored, MERGED_RATINGS)
+    old = steps.run("base", [INTERACTIONS["train"], TRACKS["train"]], build).withColumnRenamed("ratings", "before")
+    both = steps.run("merge", [INTERACTIONS["test"], TRACKS["test"]], merge).join(old, list(PAIR), "left")
+    return both.select(*PAIR, "ratings", (F.col("ratings") - F.coalesce("before", F.lit(0))).alias("added"))
 
 
 def merge_listens(output: Folder, listens: DataFrame) -> DataFrame:
     """Count the new instants of ``listens`` into ``merged_ratings``. Returns that table with what was ``added``.
 
-    The ratings are written last and their version governs both tables, so instants of a stopped merge are ignored.
+    Only the months and the parts of the users that ``listens`` touch are read. The ratings are written last and their
+    version governs both tables, so instants of a stopped merge are ignored.
     """
-    stored, counted = VersionedTable(output, MERGED_RATINGS, PAIR), VersionedTable(output, COUNTED_INSTANTS)
+    stored, counted = _merged_tables(output)
     version = stored.next_version()
-    # Only the days that the delivery touches are shuffled. The calendar bounds their number.
-    day = F.col("listened_at").cast("date").alias("day")
-    known = counted.read(before=version).select("*", day).join(F.broadcast(listens.select(day).distinct()), "day")
+    known = counted.read(before=version, near=listens)
     new = materialize(_instants(listens).join(known, list(INSTANT), "left_anti"))
     added = new.groupBy(*PAIR).agg(F.count("*").alias("added"))
-    raised = added.join(stored.read(), list(PAIR), "left").fillna({"ratings": 0})
+    raised = added.join(stored.read(near=new), list(PAIR), "left").fillna({"ratings": 0})
     counted.update(new, version)
     stored.update(raised.withColumn("ratings", F.col("ratings") + F.col("added")), version)
     return stored.read().join(added, list(PAIR), "left").fillna({"added": 0})
 
 
+def _merged_tables(output: Folder) -> tuple[VersionedTable, VersionedTable]:
+    month = 100 * F.year("listened_at") + F.month("listened_at")
+    return VersionedTable.by_user(output, MERGED_RATINGS, PAIR), VersionedTable(output, COUNTED_INSTANTS, part=month)
+
+
 def _instants(listens: DataFrame) -> DataFrame:
     return listens.select(*INSTANT).dropna().distinct()
 
@@ -126,12 +173,16 @@ def ratings_restate_after_relink(spark: SparkSession, data_dir: str, output_dir:
 
     Only items that gain or lose a recording are counted again. Maintains ``restated_ratings``.
     """
-    source = Folder(spark, data_dir)
+    source, output = Folder(spark, data_dir), Folder.for_output(spark, output_dir)
     old_tracks, new_tracks = source.read(TRACKS["train"]), source.read(TRACKS["test"])
     history = source.read(INTERACTIONS["train"]).dropna()
-    stored = VersionedTable(Folder.for_output(spark, output_dir), RESTATED_RATINGS, PAIR)
-    old = stored.replace(ratings.positive_ratings(canonical.with_items(history, old_tracks)))
+    stored = VersionedTable(output, RESTATED_RATINGS, PAIR)
+
+    def build() -> None:
+        stored.replace(ratings.positive_ratings(canonical.with_items(history, old_tracks)))
 
+    steps = _Steps(source, output, stored, RESTATED_RATINGS)
+    old = steps.run("base", [INTERACTIONS["train"], TRACKS["train"]], build)
     touched, members = canonical.relinked_items(old_tracks, new_tracks)
     new = ratings.positive_ratings(salted_lookup(history, members, ["recording_msid"]))
     old = lookup(old, touched, ["item_id"], "left_semi").withColumnRenamed("ratings", "old_ratings")
@@ -139,5 +190,6 @@ def ratings_restate_after_relink(spark: SparkSession, data_dir: str, output_dir:
     before, after = F.col("old_ratings"), F.col("new_ratings")
     change_kind = F.when(before.isNull(), "insert").when(after.isNull(), "delete").otherwise("update")
     changes = materialize(compared.where(~before.eqNullSafe(after)).withColumn("change_kind", change_kind))
-    stored.update(changes.withColumn("ratings", after), delete_if=after.isNull())
+    restated = changes.withColumn("ratings", after)
+    steps.run("restate", [TRACKS["test"]], lambda: stored.update(restated, delete_if=after.isNull()))
     return changes

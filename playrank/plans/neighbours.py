@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from playrank.operators.colistening import MIN_SHARED, NEIGHBOURS, item_neighbours, neighbour_votes
 from playrank.operators.ratings import heard_pairs
-from playrank.operators.similar_users import similar_users
+from playrank.operators.similar_users import BAND_LENGTH, similar_users
 from playrank.plans.inputs import item_listens
 from playrank.settings import LIST_LENGTH
 from playrank.sources.scratch import materialize
@@ -24,10 +24,10 @@ def neighbour_recommendations(spark: SparkSession, data_dir: str, k: int = LIST_
 
 
 def approx_similar_users(
-    spark: SparkSession, data_dir: str, min_items: int = 10, min_jaccard: float = 0.5
+    spark: SparkSession, data_dir: str, min_items: int = 10, min_jaccard: float = 0.5, band_length: int = BAND_LENGTH
 ) -> DataFrame:
     """Find users with largely the same history: closest taste neighbours, or second accounts."""
-    return similar_users(_history(spark, data_dir), min_items, min_jaccard)
+    return similar_users(_history(spark, data_dir), min_items, min_jaccard, band_length)
 
 
 def _history(spark: SparkSession, data_dir: str) -> DataFrame:

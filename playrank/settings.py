@@ -1,6 +1,6 @@
-"""Size limits that decide when an operator changes strategy.
+"""Size limits that decide how an operator divides its work.
 
-Each limit is a Spark setting, so a cluster with larger executors can raise it. Exact results never depend on them.
+Each limit is a Spark setting, so a cluster with larger executors can raise it. Results never depend on them.
 """
 
 from dataclasses import dataclass
@@ -30,6 +30,8 @@ HEAVY_KEY_ROWS = Limit("spark.playrank.heavyKeyRows", 100_000)
 BLOCK_VECTORS = Limit("spark.playrank.blockVectors", 2**17)
 # Matrix entries that one task holds while it trains or counts.
 TASK_ENTRIES = Limit("spark.playrank.taskEntries", 8_000_000)
+# Parts into which a new table that changes user by user is divided.
+USER_PARTS = Limit("spark.playrank.userParts", 16)
 # New files that a stream takes in per micro-batch.
 STREAM_FILES_PER_BATCH = Limit("spark.playrank.stream.filesPerBatch", 1_000)
 # Seconds between a stream's looks for new files. At 0 it takes in what has arrived and stops.

@@ -37,6 +37,13 @@ def is_committed(spark: SparkSession, path: str) -> bool:
     return exists(spark, posixpath.join(path, COMMIT_MARKER))
 
 
+def matching(spark: SparkSession, pattern: str) -> dict[str, str]:
+    """The paths that match a glob pattern, by their last component."""
+    store, located = locate(spark, pattern)
+    paths = (status.getPath().toString() for status in store.globStatus(located) or [])
+    return {posixpath.basename(path): path for path in paths}
+
+
 def committed_children(spark: SparkSession, path: str) -> list[str]:
     """Names of the folders directly under ``path`` that Spark finished writing."""
     store, pattern = locate(spark, posixpath.join(path, "*", COMMIT_MARKER))

@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 
 from playrank.runtime import side_by_side
 from playrank.sources.schemas import ITEM_FACTORS, MODEL_GROUP, USER_FACTORS, VECTOR, Table
+from playrank.sources.scratch import materialize
 from playrank.sources.tables import Folder
 
 
@@ -34,10 +35,28 @@ class FactorModel(NamedTuple):
 
 
 def save_model(model: FactorModel, folder: Folder) -> None:
-    """Store a model, replacing the previous one."""
+    """Store a model in place of the previous one. After a stop at any moment, one of the two loads whole.
+
+    The model is first written aside. While it is copied into place from there, that is where it is loaded from.
+    """
+    incoming = _incoming(folder)
+    if _readable(folder) != folder:
+        _write_sides(load_model(incoming), folder)
+    _write_sides(_write_sides(model, incoming), folder)
+
+
+def _incoming(folder: Folder) -> Folder:
+    return Folder(folder.spark, folder.child("_incoming_model"))
+
+
+def _readable(folder: Folder) -> Folder:
+    return folder if folder.is_finished(MODEL_GROUP) or not _incoming(folder).has(ITEM_FACTORS) else _incoming(folder)
+
+
+def _write_sides(model: FactorModel, folder: Folder) -> FactorModel:
     sides = {USER_FACTORS.name: model.users, ITEM_FACTORS.name: model.items}
     with folder.writing(MODEL_GROUP):
-        side_by_side(folder.spark, lambda name: folder.write(name, sides[name]), sides)
+        return FactorModel(*side_by_side(folder.spark, lambda name: folder.write(name, sides[name]), sides))
 
 
 def load_model(folder: Folder) -> FactorModel:
@@ -45,15 +64,33 @@ def load_model(folder: Folder) -> FactorModel:
     return FactorModel(*load_vectors(folder, USER_FACTORS, ITEM_FACTORS))
 
 
-def load_spark_ml_model(path: str, item_map: DataFrame) -> FactorModel:
-    """Take over a model that Spark ML saved, fitted on user ids and on the item numbers of ``item_map``."""
+def load_spark_ml_model(path: str, item_map: DataFrame, user_map: DataFrame | None = None) -> FactorModel:
+    """Take over a model that Spark ML saved, and translate its numbers back into ids.
+
+    The maps have ``item_id`` and ``rmsid_int``, and ``user_id`` and ``user_int``. Without a user map the numbers are
+    the ids. Each number of the model must be in its map exactly once.
+    """
     fitted = ALSModel.load(path)
-    users = fitted.userFactors.select(F.col("id").cast("long").alias("user_id"), "features")
-    return FactorModel(users, fitted.itemFactors.withColumnRenamed("id", "item_id")).with_item_ids(item_map)
+    items = _translated(fitted.itemFactors, item_map.select("rmsid_int", "item_id"))
+    if user_map is None:
+        return FactorModel(fitted.userFactors.select(F.col("id").cast("long").alias("user_id"), "features"), items)
+    return FactorModel(_translated(fitted.userFactors, user_map.select("user_int", "user_id")), items)
+
+
+def _translated(vectors: DataFrame, id_map: DataFrame) -> DataFrame:
+    number, key = id_map.columns
+    by_number = id_map.dropna(subset=number).groupBy(F.col(number).alias("id"))
+    entries = by_number.agg(F.count("*").alias("rows"), F.min(key).alias(key))
+    mapped = materialize(entries.join(vectors, "id", "full").where("features IS NOT NULL OR rows > 1"))
+    if faulty := mapped.where(f"rows > 1 OR {key} IS NULL").first():
+        fault = "repeats" if (faulty.rows or 0) > 1 else "lacks"
+        raise BrokenModel(f"The map of {key} {fault} the number {faulty.id}.")
+    return mapped.select(key, "features")
 
 
 def load_vectors(folder: Folder, *tables: Table) -> list[DataFrame]:
     """Load some of a model's tables, and stop unless it was saved to the end and all vectors have one length."""
+    folder = _readable(folder)
     folder.require_finished(MODEL_GROUP)
     sides = [folder.read(table) for table in tables]
     lengths = reduce(DataFrame.union, (side.select(F.array_size("features").alias("length")) for side in sides))

@@ -48,6 +48,7 @@ EXTERNAL_LISTS = table("external_recs", user_id=LONG, model_name=TEXT, recommend
 # A factor model, whether fitted here or elsewhere.
 USER_FACTORS = table("user_factors", user_id=LONG, features=VECTOR)
 ITEM_FACTORS = table("item_factors", item_id=TEXT, features=VECTOR)
+MODEL_TABLES = (USER_FACTORS, ITEM_FACTORS)
 
 # Tables that are only valid together are written as a group.
 MODEL_GROUP, SPLIT_GROUP, RATING_GROUP = "model", "split", "rating"

@@ -1,5 +1,6 @@
 """Parquet tables in a folder: reads that check the schema, and writes that are read back."""
 
+import json
 import posixpath
 from collections.abc import Iterable, Iterator, Mapping, Sequence
 from contextlib import contextmanager
@@ -27,6 +28,10 @@ class UnfinishedTables(RuntimeError):
     """Tables that belong together may stem from different runs."""
 
 
+class StaleTables(RuntimeError):
+    """Tables were made from inputs that have changed since, and cannot be made again from here."""
+
+
 @dataclass(frozen=True)
 class Folder:
     """A folder of Parquet tables on any store that Spark can reach."""
@@ -62,24 +67,40 @@ class Folder:
         return all(files.is_committed(self.spark, self.path_of(table.name)) for table in tables)
 
     @contextmanager
-    def writing(self, group: str) -> Iterator[None]:
-        """Mark tables that belong together as unfinished until a ``with`` block has written them all."""
+    def writing(self, group: str, inputs: Sequence[str] = ()) -> Iterator[None]:
+        """Mark tables that belong together as unfinished until a ``with`` block has made them all from ``inputs``."""
+        origins = {files.qualified(self.spark, path): files.fingerprint(self.spark, [path]) for path in inputs}
         files.write_note(self.spark, self.child("_groups", group), "unfinished")
         yield
+        files.write_note(self.spark, self.child("_origins", group), json.dumps(origins))
         files.write_note(self.spark, self.child("_groups", group), "finished")
 
+    def is_finished(self, group: str) -> bool:
+        """False if the last job that was ``writing`` a group did not get to the end, so that it mixes old and new."""
+        return files.read_note(self.spark, self.child("_groups", group)) in (None, "finished")
+
     def require_finished(self, group: str) -> None:
-        """Stop if the last job that was ``writing`` a group did not get to the end, so that it mixes old and new."""
-        if files.read_note(self.spark, self.child("_groups", group)) not in (None, "finished"):
+        """Stop unless the group ``is_finished``."""
+        if not self.is_finished(group):
             raise UnfinishedTables(f"The {group} tables in {self.path} were not written to the end.")
 
-    def read(self, table: Table) -> DataFrame:
-        """The declared columns of ``table``.
+    def is_stale(self, group: str, inputs_here: Sequence[str] = ()) -> bool:
+        """Whether an input of a group has changed since, or one of ``inputs_here`` is not among its inputs.
+
+        Inputs that are gone do not count, and tables that other systems wrote are taken as they are.
+        """
+        origins = json.loads(files.read_note(self.spark, self.child("_origins", group)) or "{}")
+        paths = {*origins, *(files.qualified(self.spark, path) for path in inputs_here)} if origins else ()
+        present = (path for path in paths if files.exists(self.spark, path))
+        return any(origins.get(path) != files.fingerprint(self.spark, [path]) for path in present)
+
+    def read(self, table: Table, path: str | None = None) -> DataFrame:
+        """The declared columns of ``table``, from this folder or else from ``path``.
 
         Spark would fill a missing column with nulls, so the stored schema is compared first.
         """
-        path = self.path_of(table.name)
-        stored = self._written[table.name] if table.name in self._written else self.spark.read.parquet(path)
+        is_known, path = table.name in self._written and not path, path or self.path_of(table.name)
+        stored = self._written[table.name] if is_known else self.spark.read.parquet(path)
         found, declared = dict(stored.dtypes), {column.name: column.dataType.simpleString() for column in table.schema}
         faults = [
             f"{name} should be {kind} but is {found.get(name, 'missing')}"

@@ -1,25 +1,28 @@
 """Parquet tables that change over time without ever being half changed."""
 
 import posixpath
-from collections.abc import Sequence
+from collections.abc import Collection, Sequence
+from functools import reduce
 from typing import NamedTuple
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import BooleanType, StructField, StructType
 
+from playrank.functions.hashing import bucket
 from playrank.operators.frames import stack
 from playrank.operators.skew import lookup
+from playrank.settings import USER_PARTS
 from playrank.sources import files
 from playrank.sources.schemas import Table
 from playrank.sources.tables import Folder, literal_rows, write_committed
 
-FULL, CHANGES = "full", "changes"
+FULL, MERGED, CHANGES = "full", "merged", "changes"
 CHANGES_PER_FULL_COPY = 16
 
 
 class Version(NamedTuple):
-    """One finished write: a full copy of the table, or the rows that changed."""
+    """One finished write: a full copy of the table, merged copies of some of its parts, or the rows that changed."""
 
     number: int
     kind: str
@@ -29,76 +32,115 @@ class VersionedTable:
     """A table kept as numbered folders: a full copy, then the changes since.
 
     A folder counts once Spark has committed it, so a stop in mid-write leaves the previous table. An update writes
-    only its own rows; after every few updates a new full copy keeps reads short. A changed row replaces all older rows
-    with its ``keys``, and without keys rows are only appended. Writing a version number again replaces that attempt,
-    which makes a replayed micro-batch harmless. There must be one writer at a time.
+    only its own rows; after every few updates they are merged into a new copy, which keeps reads short. A changed row
+    replaces all older rows with its ``keys``, and without keys rows are only appended. Writing a version number again
+    replaces that attempt, which makes a replayed micro-batch harmless. There must be one writer at a time.
+
+    ``part`` divides the table by a whole number with few values, which the keys must decide. Reading for some rows then
+    touches only their parts, and merging copies only the parts that changed.
     """
 
-    def __init__(self, folder: Folder, table: Table, keys: Sequence[str] = ()) -> None:
+    def __init__(self, folder: Folder, table: Table, keys: Sequence[str] = (), part: Column | None = None) -> None:
         self._spark = folder.spark
         self._path = folder.child(table.name)
-        self._schema = table.schema
+        self._names = table.schema.names
+        self._schema = StructType([*table.schema, StructField("deleted", BooleanType())])
         self._keys = list(keys)
+        self._part = F.lit(0) if part is None else part
+        self._copy_kind = FULL if part is None else MERGED
+
+    @classmethod
+    def by_user(cls, folder: Folder, table: Table, keys: Sequence[str]) -> "VersionedTable":
+        """A table in parts by a hash of ``user_id``. It keeps the number of parts that it was first opened with."""
+        note = folder.child("_user_parts", table.name)
+        if not files.read_note(folder.spark, note):
+            files.write_note(folder.spark, note, str(USER_PARTS.of(folder.spark)))
+        return cls(folder, table, keys, bucket(int(files.read_note(folder.spark, note)), "user_id"))
 
     def next_version(self) -> int:
         """The first number that no finished write has."""
         return max((version.number + 1 for version in self._versions()), default=0)
 
-    def read(self, before: int | None = None) -> DataFrame:
-        """The current rows, or the rows as they were before version ``before`` was written."""
-        versions = self._live_versions(before)
-        if not versions:
-            return literal_rows(self._spark, [], self._schema)
-        return self._merge(versions[0], {version.number: self._load(version) for version in versions[1:]})
+    def read(self, before: int | None = None, near: DataFrame | None = None) -> DataFrame:
+        """The current rows, or those before version ``before``. With ``near``, only the parts that its rows fall in."""
+        parts = None if near is None else {part for (part,) in near.select(self._part).distinct().collect()}
+        copies, changes = self._live_folders(before, parts)
+        return self._merge(copies, changes).where("NOT deleted").select(*self._names)
 
     def replace(self, rows: DataFrame, version: int | None = None) -> DataFrame:
         """Make ``rows`` the whole table, and return them as read back."""
         written = Version(self.next_version() if version is None else version, FULL)
-        write_committed(rows.select(*self._schema.names), self._folder(written))
-        return self._load(written)
+        self._write(rows.select(*self._names, F.lit(False).alias("deleted")), written)
+        return self._load([self._folder(written)]).select(*self._names)
 
     def update(self, rows: DataFrame, version: int | None = None, delete_if: Column | None = None) -> None:
         """Insert or replace ``rows`` by key. Where ``delete_if`` holds, the row's key leaves the table instead."""
         number = self.next_version() if version is None else version
-        changes = rows.select(*self._schema.names, (F.lit(False) if delete_if is None else delete_if).alias("deleted"))
-        earlier = self._live_versions(before=number)
-        if not earlier:
-            self.replace(changes.where(~F.col("deleted")), number)
-        elif len(earlier) > CHANGES_PER_FULL_COPY or Version(number, FULL) in self._versions():
-            pending = {version.number: self._load(version) for version in earlier[1:]}
-            self.replace(self._merge(earlier[0], {**pending, number: changes}), number)
+        newest = rows.select(*self._names, (F.lit(False) if delete_if is None else delete_if).alias("deleted"))
+        copies, changes = self._live_folders(before=number)
+        if Version(number, FULL) in self._versions() or not (copies or changes):
+            self._write(self._merge(copies, changes, newest), Version(number, FULL))
+        elif len(changes) < CHANGES_PER_FULL_COPY:
+            self._write(newest, Version(number, CHANGES))
         else:
-            write_committed(changes, self._folder(Version(number, CHANGES)))
+            changed = {part for (part,) in newest.select(self._part).distinct().collect()}
+            copies, _ = self._live_folders(number, changed.union(*map(self._parts, changes)))
+            self._write(self._merge(copies, changes, newest), Version(number, self._copy_kind))
 
     def superseded_folders(self) -> list[str]:
         """Folders that neither the current nor the previous version needs, for a retention job to clear."""
-        needed = self._live_versions() + self._live_versions(before=self.next_version() - 1)
+        needed = set().union(*self._live_folders(), *self._live_folders(before=self.next_version() - 1))
         return [self._folder(version) for version in self._versions() if version not in needed]
 
     def _versions(self) -> list[Version]:
         names = (name.split("-") for name in files.committed_children(self._spark, self._path))
         return sorted(Version(int(number), kind) for number, kind in names)
 
-    def _live_versions(self, before: int | None = None) -> list[Version]:
-        """The newest full copy and the changes after it."""
-        versions = [version for version in self._versions() if before is None or version.number < before]
-        start = max((place for place, version in enumerate(versions) if version.kind == FULL), default=0)
-        return versions[start:]
-
     def _folder(self, version: Version) -> str:
         return posixpath.join(self._path, f"{version.number:08d}-{version.kind}")
 
-    def _load(self, version: Version) -> DataFrame:
-        marker = [StructField("deleted", BooleanType())] if version.kind == CHANGES else []
-        return self._spark.read.schema(StructType(self._schema.fields + marker)).parquet(self._folder(version))
-
-    def _merge(self, full_copy: Version, changes_by_number: dict[int, DataFrame]) -> DataFrame:
-        kept = self._load(full_copy)
-        if not changes_by_number:
-            return kept
-        changes = stack(changes_by_number, "version")
-        if self._keys:
-            kept = lookup(kept, changes.select(*self._keys).distinct(), self._keys, "left_anti")
-            newest = F.max("version").over(Window.partitionBy(*self._keys))
-            changes = changes.withColumn("newest", newest).where("version = newest AND NOT deleted")
-        return kept.unionByName(changes.select(*self._schema.names))
+    def _parts(self, version: Version) -> dict[int, str]:
+        folders = files.matching(self._spark, posixpath.join(self._folder(version), "part=*"))
+        return {int(name.removeprefix("part=")): path for name, path in folders.items()}
+
+    def _live_folders(
+        self, before: int | None = None, parts: Collection[int] | None = None
+    ) -> tuple[dict[Version, list[str]], dict[Version, list[str]]]:
+        """Where the newest copy of each wanted part lies, and where the changes since lie, by version."""
+        copies, changes, copied = {}, {}, set()
+        for version in reversed([version for version in self._versions() if before is None or version.number < before]):
+            if copies and version.kind == CHANGES:
+                continue
+            held = self._parts(version)
+            wanted = [path for part, path in held.items() if part not in copied and (parts is None or part in parts)]
+            (changes if version.kind == CHANGES else copies)[version] = (
+                [self._folder(version)] if len(wanted) == len(held) else wanted
+            )
+            if version.kind == FULL:
+                break
+            if version.kind == MERGED:
+                copied.update(held)
+        return copies, changes
+
+    def _load(self, folders: list[str]) -> DataFrame:
+        if not folders:
+            return literal_rows(self._spark, [], self._schema)
+        return self._spark.read.schema(self._schema).parquet(*folders, recursiveFileLookup=True)
+
+    def _write(self, rows: DataFrame, version: Version) -> None:
+        placed = rows.withColumn("part", self._part)
+        gathered = placed if self._copy_kind == FULL else placed.hint("rebalance", "part")
+        write_committed(gathered, self._folder(version), "part")
+
+    def _merge(
+        self, copies: dict[Version, list[str]], changes: dict[Version, list[str]], newest: DataFrame | None = None
+    ) -> DataFrame:
+        """Fresh deletions stay in the result, so that a part which they empty still gets a folder."""
+        kept = self._load([folder for folders in copies.values() for folder in folders]).where("NOT deleted")
+        layers = [self._load(changes[version]) for version in sorted(changes)] + ([] if newest is None else [newest])
+        if not (self._keys and layers):
+            return reduce(DataFrame.unionByName, layers, kept)
+        changed = stack(dict(enumerate(layers)), "layer")
+        kept = lookup(kept, changed.select(*self._keys).distinct(), self._keys, "left_anti")
+        top_layer = F.max("layer").over(Window.partitionBy(*self._keys))
+        return kept.unionByName(changed.withColumn("top", top_layer).where("layer = top").select(*self._schema.names))

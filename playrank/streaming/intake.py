@@ -62,7 +62,7 @@ def stream_canonical_ingest(spark: SparkSession, data_dir: str, output_dir: str
 def stream_ratings(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Keep the implicit ratings current. Each batch upserts the ratings it changed into ``live_ratings``."""
     output = Folder.for_output(spark, output_dir)
-    ratings = VersionedTable(output, LIVE_RATINGS, PAIR)
+    ratings = VersionedTable.by_user(output, LIVE_RATINGS, PAIR)
     run(output, live_ratings=on_changes(running_ratings(arriving_items(Folder(spark, data_dir))), ratings.update))
     return ratings.read()
 

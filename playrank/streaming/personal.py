@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 
 from playrank.functions.ranking import hit_positions
 from playrank.operators.evaluation import audience, mean_scores
-from playrank.operators.frames import list_entries
+from playrank.operators.frames import list_entries, stack
 from playrank.operators.least_squares import REFRESH_ALPHA, REFRESH_REG, SideSolver, gramian
 from playrank.operators.ratings import PAIR
 from playrank.operators.retrieval import ExactSearch
@@ -24,6 +24,7 @@ LIVE_HITS = table("live_hits", user_id=LONG, model_name=TEXT, pos=INT)
 SCORE_HISTORY = table(
     "score_history", batch_no=LONG, model_name=TEXT, users=LONG, hits=LONG, mean_ap=DOUBLE, mean_rr=DOUBLE
 )
+SCORES = SCORE_HISTORY.schema.names[1:]
 REFRESH_RATINGS = table("refresh_ratings", user_id=LONG, item_id=TEXT, ratings=LONG)
 LIVE_LISTS = table("live_lists", user_id=LONG, pos=INT, item_id=TEXT, score=DOUBLE)
 
@@ -33,21 +34,28 @@ def stream_list_scores(spark: SparkSession, data_dir: str, output_dir: str | Non
     """Track each outside model's MAP and MRR as listens confirm or miss the lists it served.
 
     A user's state is the set of list places they have hit, which the lists bound. Each batch upserts those into
-    ``live_hits`` and appends every model's scores to ``score_history``.
+    ``live_hits`` and appends every model's scores to ``score_history``, moved by what the batch's own users changed.
     """
     source, output = Folder(spark, data_dir), Folder.for_output(spark, output_dir)
     lists = source.read(EXTERNAL_LISTS)
-    stored_hits, history = VersionedTable(output, LIVE_HITS, ["user_id"]), VersionedTable(output, SCORE_HISTORY)
+    models = materialize(lists.select("model_name").distinct())
+    stored_hits, history = VersionedTable.by_user(output, LIVE_HITS, ["user_id"]), VersionedTable(output, SCORE_HISTORY)
 
-    def current_scores() -> DataFrame:
-        places = stored_hits.read()
+    def scores_of(places: DataFrame) -> DataFrame:
         hits = places.groupBy("model_name", "user_id").agg(hit_positions("pos").alias("positions"))
-        cases = audience(places.select("user_id"), lists.select("model_name").distinct())
-        return mean_scores(hits, cases).select("model_name", "users", "hits", "mean_ap", "mean_rr")
+        return mean_scores(hits, audience(places.select("user_id"), models)).select(*SCORES)
+
+    def latest(before: int | None = None) -> DataFrame:
+        newest = F.max_by(F.struct(*SCORES[1:]), "batch_no").alias("newest")
+        noted = models.join(history.read(before).groupBy("model_name").agg(newest), "model_name", "left")
+        return noted.select("model_name", "newest.*").fillna(0, ["users", "hits"])
 
     def record(changed: DataFrame, batch_no: int) -> None:
-        stored_hits.update(changed.select("user_id", F.inline_outer("places")), batch_no)
-        history.update(current_scores().withColumn("batch_no", F.lit(batch_no).cast(LONG)), batch_no)
+        old = lookup(stored_hits.read(batch_no, near=changed), changed.select("user_id"), ["user_id"], "left_semi")
+        new = changed.select("user_id", F.inline_outer("places"))
+        scores = _combined(latest(batch_no).union(scores_of(new)), without=scores_of(old))
+        history.update(scores.withColumn("batch_no", F.lit(batch_no).cast(LONG)), batch_no)
+        stored_hits.update(new, batch_no)
 
     def place(served: Column) -> Column:
         pos = F.array_position(served["recommendations"], F.col("item_id")).cast(INT)
@@ -57,7 +65,15 @@ def stream_list_scores(spark: SparkSession, data_dir: str, output_dir: str | Non
     listens = salted_lookup(arriving_items(source).select(*PAIR), by_user, ["user_id"], "left", arrived_so_far(source))
     places = listens.select("user_id", F.explode_outer(F.array_compact(F.transform("served", place))).alias("place"))
     run(output, list_scores=on_changes(places.groupBy("user_id").agg(F.collect_set("place").alias("places")), record))
-    return current_scores()
+    return latest()
+
+
+def _combined(scores: DataFrame, without: DataFrame) -> DataFrame:
+    """Each model's scores over the users behind the rows of ``scores``, less the users behind ``without``."""
+    users, sign = F.col("users"), F.col("sign")
+    means = (F.try_divide(F.sum(sign * users * F.col(name)), F.sum(sign * users)).alias(name) for name in SCORES[3:])
+    by_model = stack({1: scores, -1: without}, "sign").groupBy("model_name")
+    return by_model.agg(F.sum(sign * users).alias("users"), F.sum(sign * F.col("hits")).alias("hits"), *means)
 
 
 @timed("stream_refresh_recommendations")
@@ -74,13 +90,15 @@ def stream_refresh_recommendations(
     Each batch upserts ``refresh_ratings``, folds in the users whose ratings changed, and replaces their ``live_lists``.
     """
     output = Folder.for_output(spark, output_dir)
-    ratings, lists = VersionedTable(output, REFRESH_RATINGS, PAIR), VersionedTable(output, LIVE_LISTS, ["user_id"])
+    ratings = VersionedTable.by_user(output, REFRESH_RATINGS, PAIR)
+    lists = VersionedTable.by_user(output, LIVE_LISTS, ["user_id"])
     (items,) = load_vectors(Folder(spark, model_dir or data_dir), ITEM_FACTORS)
     item_gramian, search = gramian(items), ExactSearch(items)
 
     def refresh(changed: DataFrame, batch_no: int) -> None:
         ratings.update(changed, batch_no)
-        theirs = materialize(lookup(ratings.read(), changed.select("user_id").distinct(), ["user_id"], "left_semi"))
+        listeners = changed.select("user_id").distinct()
+        theirs = materialize(lookup(ratings.read(near=listeners), listeners, ["user_id"], "left_semi"))
         users = SideSolver(theirs, "user_id", "item_id").solve(items, alpha, reg, item_gramian)
         lists.update(list_entries(search.lists(users.select("user_id", "features"))), batch_no)
 

@@ -45,7 +45,7 @@ def arriving_listens(source: Folder) -> Arrivals:
         # A file stream takes folders or patterns, so a lone file is named by a pattern that only it matches.
         path = source.child("{" + posixpath.basename(path) + "}")
     reader = spark.readStream.options(maxFilesPerTrigger=STREAM_FILES_PER_BATCH.of(spark), maxFileAge=ANY_FILE_AGE)
-    return Arrivals(reader.schema(ARRIVALS.schema).parquet(path), so_far)
+    return Arrivals(reader.schema(ARRIVALS.schema).parquet(path).select(*ARRIVALS.schema.names), so_far)
 
 
 def arrived_so_far(source: Folder) -> DataFrame:

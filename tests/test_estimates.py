@@ -69,11 +69,14 @@ def test_similar_users_are_the_true_pairs(results, folder):
     assert_same_rows(results[neighbours.approx_similar_users, folder].result(), expected)
 
 
-def test_few_pairs_right_at_the_threshold_are_missed(spark):
+def test_few_pairs_right_at_the_threshold_are_missed_whoever_else_is_there(spark):
     """Each of 500 couples shares 10 of its 20 items."""
     user, place = F.floor(F.col("id") / 15), F.col("id") % 15
     item = F.concat_ws("/", F.floor(user / 2), place + 5 * (user % 2))
-    found = rows_of(similar_users(spark.range(15_000).select(user.alias("user_id"), item.alias("item_id")), 10, 0.5))
+    couples = spark.range(15_000).select(user.alias("user_id"), item.alias("item_id"))
+    found = rows_of(similar_users(couples, 10, 0.5))
+    strangers = spark.range(15_000, 180_000).select(user, F.col("id").cast("string"))
+    assert rows_of(similar_users(couples.union(strangers), 10, 0.5)) == found
     assert set(found) <= {(user, user + 1, 10, 0.5) for user in range(0, 1_000, 2)}
     assert len(set(found)) == len(found) >= 490
 

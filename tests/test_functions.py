@@ -77,5 +77,5 @@ def test_sums_by_key(keys):
 
 def test_matrices_survive_arrow_also_when_sliced():
     matrix = np.arange(12, dtype=np.float32).reshape(4, 3)
-    assert (vectors.from_bytes(vectors.to_bytes(matrix)[1:3]) == matrix[1:3]).all()
+    assert (vectors.from_bytes(vectors.to_bytes(matrix)[1:3], np.float32) == matrix[1:3].ravel()).all()
     assert (vectors.to_matrix(vectors.from_matrix(matrix)[1:3]) == matrix[1:3]).all()

@@ -1,12 +1,14 @@
 """Stored tables stay whole when a merge is stopped or repeated."""
 
+from datetime import datetime
+
 import pytest
 
 from playrank.operators.ratings import PAIR
 from playrank.plans import maintenance
 from playrank.plans.inputs import item_listens
 from playrank.sources.schemas import TRACKS
-from playrank.sources.tables import Folder
+from playrank.sources.tables import Folder, literal_rows
 from playrank.sources.versioned import VersionedTable
 from playrank.statements import all_statements
 from tests.support import Stopped, assert_same_rows, rows_of, run_sql, select
@@ -42,6 +44,26 @@ def test_a_merge_stopped_between_its_two_tables_loses_no_listen(spark, awkward_d
     assert_same_rows(maintenance.merge_listens(output, delivery), [(*row[:-1], 0) for row in expected])
 
 
+def test_a_third_delivery_reads_only_its_month_and_survives_a_rerun(spark, awkward_dir, tmp_path):
+    output, first = Folder(spark, str(tmp_path)), rows_of(maintenance.ratings_merge(spark, awkward_dir, str(tmp_path)))
+    # Made up for the test: damaged files, which would stop any job that read them.
+    for file in set(tmp_path.glob("counted_instants/*/*/*.parquet")) - set(tmp_path.glob("*/*/part=201903/*.parquet")):
+        file.write_text("unreadable")
+    listen = [(77_777, "new", datetime(2019, 3, 1))]
+    maintenance.merge_listens(output, literal_rows(spark, listen, maintenance.COUNTED_INSTANTS.schema))
+    assert_same_rows(maintenance.ratings_merge(spark, awkward_dir, output.path), first)
+    current = VersionedTable(output, maintenance.MERGED_RATINGS, PAIR).read()
+    assert_same_rows(current, [*(row[:-1] for row in first), (77_777, "new", 1)])
+
+
+def test_a_rerun_does_not_undo_a_later_tracks_delivery(spark, awkward_dir, tmp_path):
+    output, first = Folder(spark, str(tmp_path)), rows_of(maintenance.tracks_upsert(spark, awkward_dir, str(tmp_path)))
+    renamed = next((row[0], "renamed", None, None) for row in first if row[-1] == "updated")
+    maintenance.merge_tracks(output, literal_rows(spark, [renamed], TRACKS["test"].schema))
+    assert_same_rows(maintenance.tracks_upsert(spark, awkward_dir, output.path), first)
+    assert renamed in rows_of(VersionedTable(output, maintenance.CURRENT_TRACKS, ["recording_msid"]).read())
+
+
 def test_item_numbers_never_change(spark, tmp_path):
     def extend(batch: str, *items: str | None) -> list[tuple]:
         rows = spark.createDataFrame(zip(items), "item_id string")

@@ -1,5 +1,6 @@
 """What the preparing jobs store, and how later jobs start from it."""
 
+import shutil
 from functools import partial
 from pathlib import Path
 
@@ -10,7 +11,7 @@ from pyspark.sql import functions as F
 from playrank.functions.hashing import bucket
 from playrank.operators import splitting
 from playrank.plans import baselines, preparation
-from playrank.sources.tables import Folder, RowCountMismatch
+from playrank.sources.tables import Folder, RowCountMismatch, StaleTables
 from playrank.statements import all_statements
 from tests.support import assert_same_rows, rows_of, run_sql, select, started
 
@@ -68,6 +69,28 @@ def test_later_jobs_need_nothing_but_the_split_tables(results, spark, awkward_di
     assert_same_rows(tables.item_map, select(awkward_dir, "FROM item_numbers"))
 
 
+def test_new_splits_outdate_old_ratings_and_new_listens_outdate_old_splits(spark, awkward_dir, small_dir, tmp_path):
+    data, work = shutil.copytree(awkward_dir, tmp_path / "data"), str(tmp_path / "work")
+    preparation.split_canonical_listens(spark, small_dir, work)
+    preparation.prepare_ratings(spark, work, work)
+    assert work in preparation.rating_tables(Folder(spark, work)).item_map.inputFiles()[0]
+    preparation.split_canonical_listens(spark, str(data), work)
+    assert_same_rows(preparation.rating_tables(Folder(spark, work)).item_map, select(awkward_dir, "FROM item_numbers"))
+    shutil.copy(f"{small_dir}/interactions_train.parquet", data)
+    with pytest.raises(StaleTables):
+        preparation.rating_tables(Folder(spark, work))
+
+
+@pytest.mark.parametrize(
+    ("job", "table", "column"),
+    [("sparse_matrix_rows", "matrix_train", "item_ints"), ("ground_truth_sets", "ground_truth", "ground_truth")],
+)
+def test_arrays_are_stored_in_bounded_segments_and_returned_whole(spark, awkward_dir, tmp_path, job, table, column):
+    found = getattr(preparation, job)(spark, awkward_dir, str(tmp_path), segment_items=4)
+    assert_same_rows(found, run_sql(awkward_dir, all_statements()[job]))
+    assert max(map(len, stored(tmp_path, table)[column].to_pylist())) <= 4
+
+
 def test_listens_outside_both_periods_are_set_aside(results, output):
     rejected = [row[:-1] for row in rows_of(results["periods"]) if row[-1] == "rejected"]
     assert rejected

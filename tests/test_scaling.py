@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 from playrank import settings
 from playrank.operators.canonical import with_items
 from playrank.operators.colistening import item_neighbours
-from playrank.operators.skew import fits_broadcast, lookup
+from playrank.operators.skew import fits_broadcast, lookup, salted_lookup
 from playrank.operators.splitting import split_by_time, split_with_ranks
 from playrank.plans import audits, baselines, list_reports, serving
 from playrank.sources.scratch import materialize
@@ -95,6 +95,22 @@ def test_a_table_that_is_small_only_on_disk_is_not_broadcast(spark):
     assert not fits_broadcast(materialize(ids.withColumn("text", F.repeat(F.lit("x"), 1_000))))
 
 
+def test_many_identical_lists_are_not_broadcast_under_the_default_limit(spark):
+    popular = F.lit([f"{number:036d}" for number in range(100)])
+    lists = materialize(spark.range(200_000).withColumn("recommendations", popular))
+    joined = salted_lookup(spark.range(10**9), lists, ["id"], "left", counted=spark.range(1))
+    assert "Broadcast" not in joined._jdf.queryExecution().executedPlan().toString()
+
+
+@pytest.mark.parametrize("split", [split_by_time, split_with_ranks])
+def test_the_split_scans_the_listens_once_more_after_setting_heavy_users_aside(listens, split):
+    stored = materialize(listens)
+    leaves = split(stored)._jdf.queryExecution().sparkPlan().collectLeaves()
+    scans = [leaves.apply(place) for place in range(leaves.size()) if "parquet" in leaves.apply(place).nodeName()]
+    (scan,) = (scan for scan in scans if scan.relation().inputFiles()[0] in stored.inputFiles())
+    assert "Not(EqualTo(user_id,0))" in scan.metadata().apply("PushedFilters")
+
+
 @pytest.mark.parametrize(
     "job",
     [audits.user_activity, baselines.damped_grid, list_reports.list_scores_per_user, serving.stored_model_test_scores],

@@ -150,15 +150,51 @@ def test_stages_run_again_only_when_they_must(folder, scores, tmp_path):
     assert run(settings=1) == ["first", "second"]
 
 
-def test_a_model_comes_back_as_saved_unless_saving_was_stopped(spark, awkward_dir, folder):
+def test_a_failed_save_leaves_the_previous_model(spark, awkward_dir, folder):
     model = load_model(Folder(spark, awkward_dir))
     save_model(model, folder)
-    for loaded, saved in zip(load_model(folder), model):
+    with pytest.raises(PySparkException):
+        save_model(FactorModel(model.users.limit(1), model.items.select("*", "features")), folder)
+    for loaded, saved in zip(load_model(Folder(spark, folder.path)), model):
         assert_same_rows(loaded, saved)
+
+
+def test_a_save_stopped_while_moving_into_place_leaves_the_new_model(spark, awkward_dir, folder, monkeypatch):
+    model, write = load_model(Folder(spark, awkward_dir)), Folder.write
+    save_model(model, folder)
+
+    def stop_in_place(target, name, rows):
+        if target == folder and name == "item_factors":
+            raise Stopped
+        return write(target, name, rows)
+
+    with monkeypatch.context() as patched, pytest.raises(Stopped):
+        patched.setattr(Folder, "write", stop_in_place)
+        save_model(FactorModel(model.users.limit(1), model.items.limit(2)), folder)
+    assert [side.count() for side in load_model(folder)] == [1, 2]
     with pytest.raises(PySparkException):
         save_model(FactorModel(model.users, model.items.select("*", "features")), folder)
+    assert [side.count() for side in load_model(folder)] == [1, 2]
+
+
+def test_tables_of_a_group_that_was_stopped_are_refused(folder):
+    with pytest.raises(Stopped), folder.writing("pair"):
+        raise Stopped
     with pytest.raises(UnfinishedTables):
-        load_model(folder)
+        folder.require_finished("pair")
+
+
+def test_reading_and_merging_touch_only_the_parts_that_changed(folder, scores, tmp_path):
+    stored = VersionedTable(folder, SCORES, ["key"], part=F.ascii("key"))
+    stored.replace(scores(("a", 0), ("b", 0), ("c", 0)))
+    stored.update(scores(("c", 0)), delete_if=F.lit(True))
+    for batch in range(1, 21):
+        stored.update(scores(("a", batch)))
+    (merged,) = tmp_path.glob("scores/*-merged")
+    assert sorted(part.name for part in merged.glob("part=*")) == ["part=97", "part=99"]
+    assert {Path(file).parent.name for file in stored.read(near=scores(("a", 0))).inputFiles()} == {"part=97"}
+    assert rows_of(stored.read()) == [("a", 20), ("b", 0)]
+    assert all(path.endswith("changes") for path in stored.superseded_folders())
 
 
 def test_a_spark_ml_model_gives_the_lists_it_gave_there(spark, folder):

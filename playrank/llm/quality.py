@@ -19,15 +19,16 @@ REPEAT_WINDOW = 8
 # Below these floors a text is rejected whatever the votes say.
 MIN_WORDS, MAX_REPEAT_PERCENT = 20, 30
 
-# The signals that count the matches of a pattern.
-PATTERNS = {
+# The signals that count characters of a kind. None of the kinds includes a-z or the space.
+CHARACTERS = {
     "n_symbols": r"[#*$%&|<>]",
     "n_capitals": r"\p{Lu}",
     "n_non_letters": r"[^\p{L}\p{M}\s]",
     "n_exclamations": "!",
-    "n_sentence_ends": r"[.?。](?:\s*$|\n| [\p{Lu}\p{Lo}])",
-    "n_flowing_gaps": r" (?<=[\p{Ll}\p{Lo}\p{M},] )(?=[\p{Ll}\p{Lo}])",
 }
+SENTENCE_END = r"[.?。](?:\s*$|\n| [\p{Lu}\p{Lo}])"
+# A space flows if it has a small or caseless letter on both sides, or a comma before it. This finds the others.
+BROKEN_GAP = r" (?!(?<=[a-z] )[a-z])(?!(?<=[\p{Ll}\p{Lo}\p{M},] )[\p{Ll}\p{Lo}])"
 
 
 class Rule(NamedTuple):
@@ -76,10 +77,11 @@ def judge_quality(docs: DataFrame, rules: Sequence[Rule] = RULES, threshold: flo
 
 
 def text_signals(docs: DataFrame) -> DataFrame:
-    """``doc_id`` and the counts that rules may use: those of ``PATTERNS``, and the following.
+    """``doc_id`` and the counts that rules may use: those of ``CHARACTERS``, and the following.
 
     ``n_words``, ``n_distinct_words`` and ``word_chars``; ``n_lines`` that have a word and ``n_dup_lines`` among them
-    that equal an earlier one; ``n_repeat_words`` in windows of eight words that the text has more than once.
+    that equal an earlier one; ``n_repeat_words`` in windows of eight words that the text has more than once;
+    ``n_sentence_ends``; and ``n_flowing_gaps``, the spaces in the middle of running text.
     """
     text = F.col("text")
 
@@ -97,9 +99,20 @@ def text_signals(docs: DataFrame) -> DataFrame:
     def of_lines(lines: Column) -> Column:
         return counts(n_lines=F.size(lines), n_dup_lines=F.size(lines) - F.size(F.array_distinct(lines)))
 
+    def of_other_characters(others: Column) -> Column:
+        return counts(**{name: F.regexp_count(others, F.lit(kind)) for name, kind in CHARACTERS.items()})
+
     lines = F.filter(F.split(text, "\n"), lambda line: F.btrim(line, F.lit(" \t\v\f\r")) != "")
-    matches = counts(**{name: F.regexp_count(text, F.lit(pattern)) for name, pattern in PATTERNS.items()})
-    groups = {"words": let(words_of(text), of_words), "lines": let(lines, of_lines), "matches": matches}
+    spaces = F.octet_length(text) - F.octet_length(F.replace(text, F.lit(" ")))
+    groups = {
+        "words": let(words_of(text), of_words),
+        "lines": let(lines, of_lines),
+        "characters": let(F.regexp_replace(text, "[a-z ]+", ""), of_other_characters),
+        "gaps": counts(
+            n_sentence_ends=F.regexp_count(text, F.lit(SENTENCE_END)),
+            n_flowing_gaps=spaces - F.regexp_count(text, F.lit(BROKEN_GAP)),
+        ),
+    }
     measured = docs.select("doc_id", text_or_empty()).withColumns(groups)
     return measured.select("doc_id", *(f"{name}.*" for name in groups))
 
@@ -107,9 +120,6 @@ def text_signals(docs: DataFrame) -> DataFrame:
 def _repeated_words(words: Column) -> Column:
     """How many words lie in a repeated window. Sorting brings equal windows together, so nothing is quadratic."""
 
-    def window_at(start: Column) -> Column:
-        return F.concat_ws(" ", F.slice(words, start, REPEAT_WINDOW))
-
     def with_a_twin(ordered: Column) -> Column:
         def has_twin(each: Column, place: Column) -> Column:
             return each["window"].isin(F.get(ordered, place - 1)["window"], F.get(ordered, place + 1)["window"])
@@ -121,10 +131,26 @@ def _repeated_words(words: Column) -> Column:
         steps = F.transform(gaps, lambda gap: F.least(gap, F.lit(REPEAT_WINDOW)))
         return F.aggregate(steps, F.lit(0), lambda total, step: total + step)
 
-    def count(windows: Column) -> Column:
-        placed = F.transform(windows, lambda window, start: F.struct(window.alias("window"), start.alias("start")))
-        any_repeat = F.size(F.array_distinct(windows)) < F.size(windows)
-        return F.when(any_repeat, let(let(F.sort_array(placed), with_a_twin), covered)).otherwise(0)
+    def placed(start: Column) -> Column:
+        return F.struct(F.concat_ws(" ", F.slice(words, start, REPEAT_WINDOW)).alias("window"), start.alias("start"))
+
+    count = F.size(words) - REPEAT_WINDOW + 1
+    ordered = F.sort_array(F.transform(F.sequence(F.lit(1), count), placed))
+    may_repeat = F.size(F.array_distinct(F.slice(_window_hashes(words), 1, F.greatest(count, F.lit(0))))) < count
+    return F.when(may_repeat, let(let(ordered, with_a_twin), covered)).otherwise(0)
+
+
+def _window_hashes(words: Column) -> Column:
+    """A cheap hash of the window at each word, which clears most texts before any window is spelt out.
+
+    Each round joins two neighbouring runs into one that is twice as long.
+    """
+
+    def doubled(hashes: Column, length: int) -> Column:
+        following = F.slice(hashes, length + 1, F.size(hashes))
+        return F.zip_with(hashes, following, lambda first, second: F.shiftleft(first, 3 * length).bitwiseXOR(second))
 
-    windows = F.transform(F.sequence(F.lit(1), F.size(words) - REPEAT_WINDOW + 1), window_at)
-    return F.when(F.size(words) > REPEAT_WINDOW, let(windows, count)).otherwise(0)
+    hashes = F.transform(words, lambda word: F.xxhash64(word))
+    for doubling in range(REPEAT_WINDOW.bit_length() - 1):
+        hashes = let(hashes, lambda shorter: doubled(shorter, 2**doubling))
+    return hashes

@@ -4,35 +4,42 @@ This is a sparse matrix product with only the top of each row kept. No user's hi
 task gets some items ("anchors") with the packed histories of their listeners, counts in arrays, and passes on the best.
 
 Two kinds of skew are handled apart. An item with so many listeners that their histories overflow a task is counted in
-slices, whose counts Spark adds up. And the users with the longest histories, who would tie everything to everything,
-are carried as a bit mask on each item instead. Their share of an overlap is then a bit count. They still have to turn
-up the pairs that nobody else shares, for which a small part of their history is enough (see ``_with_masked_users``).
+slices, whose counts Spark adds up. And users with long histories, who would tie everything to everything, are carried
+as a bit mask on each item instead, so that their share of an overlap is a bit count. Pairs that share only such users
+are found last, by comparing masks. By then each item has a cosine to beat, which rules out all items with too many
+listeners. That step is quadratic only in the distinct masks of items that few other people hear.
 """
 
 import math
-from collections.abc import Iterator
+from collections.abc import Iterable, Iterator, Sequence
+from functools import partial
 
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from playrank.functions.best_scores import BestScores
 from playrank.functions.hashing import bucket
 from playrank.functions.vectors import best_per_row, contiguous, places_in_runs, run_starts, to_numpy
+from playrank.operators.blocks import in_slices, search_tiles
 from playrank.operators.frames import top, top_per_group
 from playrank.operators.numbering import number_rows
 from playrank.operators.skew import lookup, separate_heavy
-from playrank.settings import LIST_LENGTH, TASK_ENTRIES, task_count
+from playrank.settings import BLOCK_VECTORS, LIST_LENGTH, TASK_ENTRIES, task_count
 from playrank.sources.scratch import materialize
 from playrank.sources.tables import literal_rows
 
 NEIGHBOURS = 20
 MIN_SHARED = 3
-MASK_BITS = 63
+# Users with more items than this are carried as masks, the most active first, as far as the bits last.
+LONG_HISTORY, MASKED_USERS, BITS_PER_WORD = 2_000, 1_008, 63
+ANCHORS_PER_STEP, MASKS_PER_STEP = 256, 1_024
 ITEMS_PER_CHUNK = 4_096
 PRODUCTS_PER_STEP = 1_000_000
 SCORE_TYPE, VOTES_PER_POINT = "decimal(18,6)", 1_000_000
+NEIGHBOUR = ("anchor", "neighbour", "listeners")
 OVERLAP_SCHEMA = "anchor long, neighbour long, listeners long, counted long, masked long"
 
 
@@ -73,43 +80,95 @@ def neighbour_votes(pairs: DataFrame, k: int = LIST_LENGTH) -> DataFrame:
 
 def _numbered_neighbours(pairs: DataFrame, k: int, min_shared: int) -> tuple[DataFrame, DataFrame]:
     """Each item's best ``neighbour`` numbers, and the ``neighbour_id`` of each number. Numbers follow id order."""
-    most_active = top(pairs.groupBy("user_id").count(), [F.desc("count"), "user_id"], MASK_BITS).collect()
-    bits = [(user.user_id, 1 << (user.pos - 1)) for user in most_active]
-    bits = F.broadcast(literal_rows(pairs.sparkSession, bits, "user_id long, bit long"))
-    marked = pairs.join(bits, "user_id", "left").fillna({"bit": 0})
-    items = marked.groupBy("item_id").agg(F.count("*").alias("listeners"), F.bit_or("bit").alias("mask"))
-    items = _with_masked_users(items.where(F.col("listeners") >= min_shared), k, min_shared)
-    items = number_rows(items, ["item_id"], "item_no").rows
+    active = pairs.groupBy("user_id").count().where(F.col("count") > LONG_HISTORY)
+    masked = top(active, [F.desc("count"), "user_id"], MASKED_USERS).collect()
+    places = [(user.user_id, *divmod(user.pos - 1, BITS_PER_WORD)) for user in masked]
+    places = F.broadcast(literal_rows(pairs.sparkSession, places, "user_id long, word int, bit int"))
+    marked, bit = pairs.join(places, "user_id", "left"), F.expr("shiftleft(1L, bit)")
+    words = range(math.ceil(len(masked) / BITS_PER_WORD))
+    masks = (F.bit_or(F.when(F.col("word") == word, bit).otherwise(0)).alias(f"mask_{word}") for word in words)
+    items = marked.groupBy("item_id").agg(F.count("*").alias("listeners"), *masks)
+    items = number_rows(items.where(F.col("listeners") >= min_shared), ["item_id"], "item_no").rows
 
     def count(rows: pa.Table) -> pa.Table:
         return pa.Table.from_batches(list(_count_overlaps(rows, k, min_shared)))
 
-    work = _anchors_with_histories(materialize(lookup(marked, items, ["item_id"]).drop("item_id")))
-    overlaps = work.groupBy("group").applyInArrow(count, OVERLAP_SCHEMA).groupBy("anchor", "neighbour", "listeners")
+    work = _anchors_with_histories(materialize(lookup(marked.where("bit IS NULL"), items, ["item_id"]).drop("item_id")))
+    overlaps = work.groupBy("group").applyInArrow(count, OVERLAP_SCHEMA).groupBy(*NEIGHBOUR)
     shared = F.col("shared_listeners")
     overlaps = overlaps.agg((F.sum("counted") + F.max("masked")).alias("shared_listeners")).where(shared >= min_shared)
-    # One division of whole numbers, so that equal cosines compare equal and the id decides.
-    closeness = shared.cast("double") * shared / F.col("listeners")
-    best = top_per_group(overlaps, ["anchor"], [F.desc(closeness), "neighbour"], k)
+    best = _closest(overlaps, k)
+    if len(masked) >= min_shared:
+        best = materialize(best)
+        # A pair that both searches find has its full overlap from the first.
+        both = best.drop("pos").union(_by_masks_alone(items, best.where(F.col("pos") == k), k, min_shared))
+        best = _closest(both.groupBy(*NEIGHBOUR).agg(F.max(shared).alias("shared_listeners")), k)
     anchors = items.select(F.col("item_no").alias("anchor"), "item_id", F.col("listeners").alias("own_listeners"))
     cosine = shared / F.sqrt(F.col("own_listeners").cast("double") * F.col("listeners"))
     ids = items.select(F.col("item_no").alias("neighbour"), F.col("item_id").alias("neighbour_id"))
     return best.join(anchors, "anchor").withColumn("cosine", cosine), ids
 
 
-def _with_masked_users(items: DataFrame, k: int, min_shared: int) -> DataFrame:
-    """Add ``masked``: the bits of the users in whose packed history the item can be left out.
-
-    A pair that shares only masked users needs one of them to turn it up. As it shares at least ``min_shared``, the
-    item can be left out for all but one of that many. And among items with the same mask such a pair is only worth
-    finding for those with the fewest listeners, since they have the highest cosine: the rest are left out altogether.
-    """
-    reachable = items.where(F.bit_count("mask") >= min_shared)
-    shown = top_per_group(reachable, ["mask"], ["listeners", "item_id"], k + 1).withColumn("shown", F.col("mask"))
-    for _ in range(min(min_shared, MASK_BITS) - 1):
-        shown = shown.withColumn("shown", F.col("shown").bitwiseAND(F.col("shown") - 1))
-    marked = items.join(shown.select("item_id", "shown"), "item_id", "left")
-    return marked.withColumn("masked", F.col("mask") - F.coalesce("shown", F.lit(0))).drop("shown")
+def _closeness() -> Column:
+    """Orders an anchor's neighbours as the cosine does. One division of whole numbers, so equal cosines stay equal."""
+    return F.col("shared_listeners").cast("double") * F.col("shared_listeners") / F.col("listeners")
+
+
+def _closest(overlaps: DataFrame, k: int) -> DataFrame:
+    return top_per_group(overlaps, ["anchor"], [F.desc(_closeness()), "neighbour"], k)
+
+
+def _mask_words(columns: Sequence[str]) -> list[str]:
+    return [name for name in columns if name.startswith("mask_")]
+
+
+def _by_masks_alone(items: DataFrame, last_places: DataFrame, k: int, min_shared: int) -> DataFrame:
+    """Each anchor's best neighbours if only masked users counted, as far as they reach its last place so far."""
+    masks = _mask_words(items.columns)
+    reachable = items.withColumn("bits", sum(map(F.bit_count, masks))).where(F.col("bits") >= min_shared)
+    # Among items with the same mask, those with the fewest listeners are the closest to any anchor.
+    targets = top_per_group(reachable, masks, ["listeners", "item_no"], k + 1)
+    targets = number_rows(targets, ["listeners", "item_no"], "place", first=0).rows
+    block = F.floor(F.col("place") / BLOCK_VECTORS.of(items.sparkSession)).cast("int").alias("block")
+    targets = targets.select(block, F.col("item_no").alias("item_id"), "listeners", *masks)
+
+    floors = last_places.select(F.col("anchor").alias("item_no"), _closeness().alias("floor"))
+    anchors = reachable.join(floors, "item_no", "left").fillna({"floor": 0.0})
+    limits = targets.groupBy("block").agg(F.min("listeners").alias("fewest"))
+    anchors = anchors.withColumn("limits", limits.agg(F.collect_list(F.struct("block", "fewest"))).scalar())
+    promising = F.filter("limits", lambda limit: F.col("bits") * F.col("bits") / limit["fewest"] >= F.col("floor"))
+    visits = materialize(anchors.select("item_no", "floor", *masks, F.explode(promising["block"]).alias("block")))
+    schema = "anchor long, neighbour long, listeners long, shared_listeners long"
+    return search_tiles(visits, targets, partial(_compare_masks, k=k, min_shared=min_shared), schema)
+
+
+def _compare_masks(
+    block: pa.Table, batches: Iterable[pa.RecordBatch], k: int, min_shared: int
+) -> Iterator[pa.RecordBatch]:
+    """Go through a block from the fewest listeners up, dropping each anchor once no later item can be close enough."""
+    words = _mask_words(block.column_names)
+    numbers, listeners, *masks = (to_numpy(block[name]) for name in ("item_id", "listeners", *words))
+    steps = np.split(np.argsort(listeners, kind="stable"), range(MASKS_PER_STEP, len(block), MASKS_PER_STEP))
+    for batch in in_slices(batches, ANCHORS_PER_STEP):
+        anchors, floor, *own = (to_numpy(batch[name]) for name in ("item_no", "floor", *words))
+        best, most = BestScores(floor, k), np.bitwise_count(own).sum(axis=0)
+        for columns in steps:
+            rows = np.flatnonzero(np.square(most) / listeners[columns[0]] >= best.floor)
+            if not len(rows):
+                break
+            shared = _common_bits(own, rows[:, None], masks, columns)
+            allowed = (shared >= min_shared) & (anchors[rows, None] != numbers[columns])
+            best.offer(rows, columns, np.where(allowed, np.square(shared) / listeners[columns], -np.inf))
+        lists = best.as_lists(pa.array(np.arange(len(block))))["recommendations"]
+        a, b = to_numpy(pc.list_parent_indices(lists)), to_numpy(lists.flatten())
+        found = [anchors[a], numbers[b], listeners[b], _common_bits(own, a, masks, b)]
+        yield pa.record_batch(found, names=[*NEIGHBOUR, "shared_listeners"])
+
+
+def _common_bits(left: list[np.ndarray], a: np.ndarray, right: list[np.ndarray], b: np.ndarray) -> np.ndarray:
+    """How many bits the masks at ``a`` and at ``b`` share. Masks are given word by word."""
+    words = (np.bitwise_count(first[a] & second[b]) for first, second in zip(left, right))
+    return sum(words, np.zeros(np.broadcast_shapes(a.shape, b.shape), np.int64))
 
 
 def _anchors_with_histories(cells: DataFrame) -> DataFrame:
@@ -118,43 +177,43 @@ def _anchors_with_histories(cells: DataFrame) -> DataFrame:
     An anchor's load is the length of its listeners' histories. Groups and slices are sized so that a task can hold it.
     """
     tasks, budget = task_count(cells.sparkSession), TASK_ENTRIES.of(cells.sparkSession)
-    in_history = F.col("masked").bitwiseAND(F.col("bit")) == 0
-    users = cells.groupBy("user_id").agg(F.count("*").alias("heard"), F.count_if(in_history).alias("length"))
-    users = materialize(users.where("length > 0"))
-    total_load = users.agg(F.sum(F.col("heard").cast("double") * F.col("length"))).first()[0] or 1
+    masks, users = _mask_words(cells.columns), materialize(cells.groupBy("user_id").agg(F.count("*").alias("length")))
+    total_load = users.agg(F.sum(F.pow("length", 2))).first()[0] or 1
     groups = tasks * math.ceil(total_load / budget / tasks)
     chunks = F.ceil(F.col("length") / ITEMS_PER_CHUNK).cast("int")
     cells = lookup(cells, users, ["user_id"]).withColumn("chunks", chunks)
 
-    by_chunk = cells.where(in_history).groupBy("user_id", bucket(F.col("chunks"), "item_no").alias("chunk"))
-    histories = by_chunk.agg(F.collect_list(F.struct("item_no", "listeners", "masked")).alias("history"))
-    histories = histories.select("user_id", "chunk", "history.item_no", "history.listeners", "history.masked")
+    by_chunk = cells.groupBy("user_id", bucket(F.col("chunks"), "item_no").alias("chunk"))
+    packed = ["item_no", "listeners", *masks]
+    histories = by_chunk.agg(F.collect_list(F.struct(*packed)).alias("history"))
+    histories = histories.select("user_id", "chunk", *(f"history.{name}" for name in packed))
 
     crowded = cells.groupBy("item_no").agg(F.ceil(F.sum("length") / budget).alias("slices")).where("slices > 1")
     group = bucket(groups, "item_no", bucket(F.coalesce("slices", F.lit(1)), "user_id")).alias("group")
     by_group = lookup(cells, crowded, ["item_no"], "left").groupBy(group, "user_id", "chunks")
-    anchor = F.struct("item_no", "mask", F.col("slices").isNotNull().alias("sliced"))
+    anchor = F.struct("item_no", F.col("slices").isNotNull().alias("sliced"), *masks)
     anchors = by_group.agg(F.collect_list(anchor).alias("anchors"))
     anchors = anchors.withColumn("chunk", F.explode(F.sequence(F.lit(0), F.col("chunks") - 1)))
 
     # The join multiplies bytes, so it is kept on all tasks however small its inputs are.
     joined = anchors.join(histories.repartition(tasks, "user_id", "chunk").hint("merge"), ["user_id", "chunk"])
-    return joined.select("group", "anchors", "item_no", "listeners", "masked").repartitionById(tasks, "group")
+    return joined.select("group", "anchors", *packed).repartitionById(tasks, "group")
 
 
 def _count_overlaps(rows: pa.Table, k: int, min_shared: int) -> Iterator[pa.RecordBatch]:
     """The best ``k`` overlaps of each whole anchor in a group, and every partial overlap of a sliced one."""
-    item_no, listeners, masked = (to_numpy(pc.list_flatten(rows[name])) for name in ("item_no", "listeners", "masked"))
+    packed = ["item_no", "listeners", *_mask_words(rows.column_names)]
+    item_no, listeners, *masks = (to_numpy(pc.list_flatten(rows[name])) for name in packed)
     item_no, first, history = np.unique(item_no, return_index=True, return_inverse=True)
-    listeners, masked = listeners[first], masked[first]
+    listeners, *masks = (values[first] for values in (listeners, *masks))
     lengths = to_numpy(pc.list_value_length(rows["item_no"])).astype(np.int64)
     offsets = np.cumsum(lengths) - lengths
 
     heard = contiguous(rows["anchors"])
-    anchor_no, mask, sliced = (to_numpy(field) for field in heard.flatten().flatten())
+    anchor_no, sliced, *own = (to_numpy(field) for field in heard.flatten().flatten())
     order = np.argsort(anchor_no)
     sources, starts = to_numpy(pc.list_parent_indices(heard))[order], run_starts(anchor_no[order])
-    anchor_no, mask, sliced = (values[order[starts]] for values in (anchor_no, mask, sliced))
+    anchor_no, sliced, *own = (values[order[starts]] for values in (anchor_no, sliced, *own))
     owners = np.repeat(np.arange(len(starts)), np.diff(starts, append=len(order)))
 
     steps = starts[run_starts(np.cumsum(lengths[sources])[starts] // PRODUCTS_PER_STEP)][1:]
@@ -162,7 +221,7 @@ def _count_overlaps(rows: pa.Table, k: int, min_shared: int) -> Iterator[pa.Reco
         met = history[np.repeat(offsets[source], lengths[source]) + places_in_runs(lengths[source])]
         codes, counted = np.unique(np.repeat(owner * len(item_no), lengths[source]) + met, return_counts=True)
         a, b = np.divmod(codes, len(item_no))
-        unlisted = np.bitwise_count(mask[a] & masked[b]).astype(np.int64)
+        unlisted = _common_bits(own, a, masks, b)
         shared, different = counted + unlisted, anchor_no[a] != item_no[b]
         whole = np.flatnonzero(different & ~sliced[a] & (shared >= min_shared))
         best = whole[best_per_row(a[whole], b[whole], np.square(shared[whole]) / listeners[b[whole]], k)]

@@ -110,13 +110,19 @@ def test_percentiles_hold_for_vectors_whose_sums_are_not_exact(cramped):
     assert_same_rows(found, expected)
 
 
-@pytest.mark.parametrize(("mask_bits", "task_entries", "min_shared"), [(63, 10**6, 3), (4, 900, 3), (3, 10**6, 1)])
-def test_neighbours_are_exact_with_several_stations_and_a_hit(spark, monkeypatch, mask_bits, task_entries, min_shared):
-    monkeypatch.setattr(colistening, "MASK_BITS", mask_bits)
+@pytest.mark.parametrize(
+    ("stations", "masked", "task_entries", "min_shared"),
+    [(5, 63, 10**6, 3), (5, 4, 900, 3), (5, 3, 10**6, 1), (80, 75, 900, 3), (5, 200, 900, 3)],
+)
+def test_neighbours_are_exact_with_many_stations_and_a_hit(
+    spark, monkeypatch, stations, masked, task_entries, min_shared
+):
+    monkeypatch.setattr(colistening, "LONG_HISTORY", 0)
+    monkeypatch.setattr(colistening, "MASKED_USERS", masked)
     monkeypatch.setattr(colistening, "ITEMS_PER_CHUNK", 30)
     chance, k, listeners = random.Random(3), 4, defaultdict(set)
     for user in range(200):
-        for item in [0, *chance.sample(range(120), 100 if user < 5 else chance.randint(0, 3)), user % 2]:
+        for item in [0, *chance.sample(range(120), 100 if user < stations else chance.randint(0, 3)), user % 2]:
             listeners[f"item{item}"].add(user)
     pairs = [(user, item) for item, users in listeners.items() for user in users]
 
@@ -127,7 +133,7 @@ def test_neighbours_are_exact_with_several_stations_and_a_hit(spark, monkeypatch
         best = [other for _, other in ranked if shared[other] >= min_shared][:k]
         cosines = (shared[other] / math.sqrt(len(users) * len(listeners[other])) for other in best)
         expected += [(item, pos, other, shared[other], next(cosines)) for pos, other in enumerate(best, start=1)]
-    session = session_with(spark, {settings.TASK_ENTRIES.key: task_entries})
+    session = session_with(spark, {settings.TASK_ENTRIES.key: task_entries, settings.BLOCK_VECTORS.key: 25})
     assert_same_rows(colistening.item_neighbours(literal_rows(session, pairs, PAIRS), k, min_shared), expected)
 
 

@@ -7,6 +7,8 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from playrank import settings
+from playrank.functions.hashing import uniform
+from playrank.operators import colistening
 from playrank.operators.canonical import with_items
 from playrank.operators.colistening import item_neighbours
 from playrank.operators.skew import fits_broadcast, lookup, salted_lookup
@@ -68,6 +70,23 @@ def test_stations_that_play_everything_cost_linear_work(spark):
     assert rows_of(chosen) == [("000000", 4, 1.0, 99_999), ("000001", 4, 1.0, 99_999), ("000002", 4, 1.0, 2)]
 
 
+def test_many_different_stations_add_no_work_where_fans_decide(spark, monkeypatch):
+    """80 stations each play a random 2,500 of 20,000 items. Every three items have 40 fans who hear nothing else."""
+    station, item, work = F.floor(F.col("id") / 20_000), F.col("id") % 20_000, []
+    played = spark.range(80 * 20_000).where(uniform("id", 1) < 0.125).select(-1 - station, item)
+    fans = spark.range(40 * 20_000).select(40 * F.floor(item / 3) + station, item)
+    search_tiles = colistening.search_tiles
+
+    def counting(visits, *others):
+        work.append(visits.count())
+        return search_tiles(visits, *others)
+
+    monkeypatch.setattr(colistening, "search_tiles", counting)
+    neighbours = item_neighbours(materialize(played.union(fans).toDF("user_id", "item_id")), k=2)
+    assert neighbours.where("item_id DIV 3 = neighbour_id DIV 3").count() == 2 * 20_000 - 2
+    assert work == [2]
+
+
 def test_adaptive_execution_can_split_a_lookup_between_two_aggregates(spark):
     session = session_with(
         spark,

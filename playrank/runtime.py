@@ -5,6 +5,7 @@ import time
 from collections.abc import Callable, Iterable, Iterator
 from concurrent.futures import ThreadPoolExecutor
 from contextlib import contextmanager
+from contextvars import copy_context
 from dataclasses import dataclass
 from typing import TypeVar
 
@@ -48,5 +49,8 @@ def side_by_side(
 ) -> list[Result]:
     """Run independent Spark actions at once, so that one fills the cores another leaves idle. Keeps their order."""
     with ThreadPoolExecutor(CONCURRENT_ACTIONS) as pool:
-        running = [pool.submit(inheritable_thread_target(spark)(action), argument) for argument in arguments]
+        running = [
+            pool.submit(copy_context().run, inheritable_thread_target(spark)(action), argument)
+            for argument in arguments
+        ]
         return [future.result() for future in running]

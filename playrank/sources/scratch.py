@@ -68,7 +68,7 @@ def release_all(spark: SparkSession) -> None:
 
 @contextmanager
 def temporary(spark: SparkSession) -> Iterator[None]:
-    """Remove the scratch folders that this thread makes within a ``with`` block when the block ends."""
+    """When a ``with`` block ends, remove the scratch folders that it and its side-by-side actions made."""
     made: set[str] = set()
     token = _temporary_folders.set(made)
     try:

@@ -17,6 +17,7 @@ from playrank.llm.schemas import BENCHMARK, DOCUMENT_TEXTS, PAGES, TOXICITY_LABE
 from playrank.llm.sentence_pieces import decode_pieces, encode_pieces
 from playrank.llm.token_counts import ByteVocabulary, count_tokens_by_section, sentences
 from playrank.llm.toxicity import ToxicityModel, ToxicitySettings, fit_toxicity, score_toxicity
+from playrank.settings import task_count
 from playrank.sources.tables import Folder
 
 # The number of folds that documents are dealt into, and the fold that each model does not learn from.
@@ -105,7 +106,9 @@ def quality_verdicts(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def _documents(spark: SparkSession, data_dir: str) -> DataFrame:
-    return Folder(spark, data_dir).read(DOCUMENT_TEXTS)
+    """A lone file is dealt out first: Parquet splits only between row groups, so it might keep just one core busy."""
+    docs = Folder(spark, data_dir).read(DOCUMENT_TEXTS)
+    return docs.repartition(task_count(spark), "doc_id") if len(docs.inputFiles()) == 1 else docs
 
 
 def _digest(parts: Column, separator: str) -> Column:

@@ -142,7 +142,8 @@ def _train_mixers(events: DataFrame, levels: np.ndarray) -> Mixer:
     shares = F.least(F.ceil(F.col("count") / mean_count), F.lit(shards)).cast("int")
     split = events.select("term", (F.col("count") / shares).alias("count"), F.explode(F.sequence(F.lit(1), shares)))
     sharded = split.select("term", "count", ((bucket(shards, "term") + F.col("col")) % shards).alias("shard"))
-    trained = sharded.repartitionById(shards, "shard").groupBy("shard").applyInArrow(train, "parameters array<float>")
+    by_shard = sharded.repartitionById(min(shards, task_count(spark)), "shard").groupBy("shard")
+    trained = by_shard.applyInArrow(train, "parameters array<float>")
     mean = np.array(combine_arrays(trained, [], "parameters", F.avg).first().parameters, np.float32)
     shared.destroy()
     weights, corrections = np.split(mean, [untrained.weights.size])

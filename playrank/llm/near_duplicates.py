@@ -120,10 +120,11 @@ def _sketches(texts: DataFrame, settings: NearDuplicateSettings) -> DataFrame:
     However common a shingle is, it travels once per block.
     """
     documents, text_bytes = texts.agg(F.count("*"), F.sum(F.octet_length("text") + ROW_BYTES)).first()
-    count = max(math.ceil((text_bytes or 0) / settings.block_bytes), task_count(texts.sparkSession))
+    tasks = task_count(texts.sparkSession)
+    count = tasks * math.ceil((text_bytes or 1) / settings.block_bytes / tasks)
 
     def by(rows: DataFrame, number: str) -> GroupedData:
-        return rows.repartitionById(count, number).groupBy(number)
+        return rows.repartitionById(tasks, number).groupBy(number)
 
     def in_blocks() -> GroupedData:
         """New column ids each time, as both sides of the last step descend from here. The shuffle runs only once."""

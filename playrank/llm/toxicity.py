@@ -9,6 +9,7 @@ import math
 from collections.abc import Iterator, Sequence
 from dataclasses import dataclass
 from functools import partial
+from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
@@ -31,11 +32,13 @@ from playrank.sources import scratch
 EXPECTED_TERMS, TERM_PRECISION, EDIT_DISCOUNT = 100, 0.97, 0.85
 LEAST_WEIGHT = 0.05
 LONGEST_TERM = 40
+# Beyond this many documents of one kind, more of them say nothing new about the share of terms.
+LONGEST_RECORD = 50
 # A word in more training documents than this is judged by its own record, not as a possible misspelling.
 RARE_WORD_DOCUMENTS = 2
 # The regression starts from, and is drawn towards, this intercept and these weights of the context features.
 PRIOR_COEFFICIENTS, PRIOR_STRENGTH = (-4.0, 3.0, 1.0, 2.0, 0.0), 0.5
-NEWTON_STEPS = 50
+ESTIMATION_STEPS = 50
 HITS = "array<struct<position: long, word: string, term: string, edits: long, quoted: boolean>>"
 
 
@@ -167,18 +170,42 @@ def _document_counts(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBat
         yield pa.record_batch({"word": reading.forms, "clean": holders * (1 - label), "toxic": holders * label})
 
 
+class _Evidence(NamedTuple):
+    """The log-odds that a word is a term, and what each clean and each toxic document that holds it adds to them."""
+
+    prior: float
+    per_clean: float
+    per_toxic: float
+
+    @classmethod
+    def of(cls, vocabulary: DataFrame) -> "_Evidence":
+        """The share of terms among words is ``EXPECTED_TERMS`` at most, and less if the words' records suggest so."""
+        capped = (F.least(label, F.lit(LONGEST_RECORD)) for label in ("clean", "toxic"))
+        histogram = vocabulary.groupBy(*capped).agg(F.count("*"), F.sum("clean"), F.sum("toxic")).collect()
+        clean, toxic, words, all_clean, all_toxic = np.array(sorted(histogram), float).reshape(-1, 5).T
+        most = min(EXPECTED_TERMS / (words.sum() + 1), LEAST_WEIGHT / 2)
+        chance = all_toxic.sum() / max(all_clean.sum() + all_toxic.sum(), 1)
+        if not 0 < chance < TERM_PRECISION:
+            return cls(math.log(most), 0.0, 0.0)
+        evidence = cls(math.log(most), math.log((1 - TERM_PRECISION) / (1 - chance)), math.log(TERM_PRECISION / chance))
+        telling = words * (clean + toxic > RARE_WORD_DOCUMENTS)
+        for _ in range(ESTIMATION_STEPS):
+            share = (telling @ _squash(evidence.log_odds(clean, toxic)) + 1) / (telling.sum() + 1)
+            evidence = evidence._replace(prior=math.log(min(share, most)))
+        return evidence
+
+    def log_odds(self, clean: Column | np.ndarray, toxic: Column | np.ndarray) -> Column | np.ndarray:
+        """For words that so many clean and toxic documents hold."""
+        return self.prior + self.per_clean * clean + self.per_toxic * toxic
+
+
 def _learn_lexicon(examples: DataFrame, settings: ToxicitySettings) -> Lexicon:
     """Terms are the words whose documents are far more often toxic than chance explains."""
     sums = [F.sum(label).alias(label) for label in ("clean", "toxic")]
     counts = examples.mapInArrow(_document_counts, "word string, clean long, toxic long")
     vocabulary = stored(counts.groupBy("word").agg(*sums))
-    size, all_clean, all_toxic = vocabulary.agg(F.count("*"), *sums).first()
-    chance = all_toxic / (all_clean + all_toxic) if all_clean and all_toxic else TERM_PRECISION
-    precision = max(TERM_PRECISION, chance)
-    evidence = math.log((1 - precision) / (1 - chance)), math.log(precision / chance)
-    prior = math.log(min(EXPECTED_TERMS / (size + 1), LEAST_WEIGHT / 2))
-
-    log_odds = prior + evidence[0] * F.greatest(F.col("clean") - 1, F.lit(0)) + evidence[1] * F.col("toxic")
+    evidence = _Evidence.of(vocabulary)
+    log_odds = evidence.log_odds(F.greatest(F.col("clean") - 1, F.lit(0)), F.col("toxic"))
     likely = vocabulary.where((log_odds > math.log(LEAST_WEIGHT)) & (F.col("toxic") > F.col("clean")))
     best = likely.where(F.length("word") <= LONGEST_TERM).orderBy(log_odds.desc(), "word").limit(settings.max_terms)
     seeds = Reading.of(pa.array([" ".join(settings.seed_terms)])).forms.to_pylist()
@@ -199,15 +226,13 @@ def _learn_lexicon(examples: DataFrame, settings: ToxicitySettings) -> Lexicon:
     for term, edits, *record in near.where(~is_harmless).groupBy("term", "edits").agg(*sums).collect():
         records[:, term, edits] = record
     views = (np.maximum(records - np.reshape(left_out, (2, 1, 1)), 0) for left_out in ((1, 0), (0, 1), (0, 0)))
-    weights = np.stack([_weights(*view, prior, evidence, len(seeds)) for view in views])
+    weights = np.stack([_weights(*view, evidence, len(seeds)) for view in views])
     return Lexicon(terms, weights, [row.word for row in harmless.limit(settings.max_harmless).collect()])
 
 
-def _weights(
-    clean: np.ndarray, toxic: np.ndarray, prior: float, evidence: tuple[float, float], seeds: int
-) -> np.ndarray:
+def _weights(clean: np.ndarray, toxic: np.ndarray, evidence: _Evidence, seeds: int) -> np.ndarray:
     """The belief that a word is a term, times how much more often than not its matches at each distance were toxic."""
-    belief = _squash(prior + evidence[0] * clean[:, :1] + evidence[1] * toxic[:, :1])
+    belief = _squash(evidence.log_odds(clean[:, :1], toxic[:, :1]))
     belief[:seeds] = 1
     margin = (toxic - clean + 2 * EDIT_DISCOUNT ** np.arange(clean.shape[1])) / (toxic + clean + 2)
     return np.where(belief * margin >= LEAST_WEIGHT, belief * margin, 0)
@@ -226,7 +251,7 @@ def _regress(sample: pa.Table) -> np.ndarray:
     if len(np.unique(labels)) < 2:
         return coefficients
     design = np.column_stack([np.ones(len(labels)), to_matrix(sample["features"])])
-    for _ in range(NEWTON_STEPS):
+    for _ in range(ESTIMATION_STEPS):
         scores = _squash(design @ coefficients)
         gradient = design.T @ (labels - scores) - PRIOR_STRENGTH * (coefficients - PRIOR_COEFFICIENTS)
         curvature = (design.T * scores * (1 - scores)) @ design + PRIOR_STRENGTH * np.eye(len(coefficients))

@@ -14,7 +14,7 @@ from playrank.llm.near_duplicates import NearDuplicateSettings, near_duplicate_c
 from playrank.llm.quality import judge_quality
 from playrank.llm.repeats import RepeatSettings, remove_repeats
 from playrank.llm.schemas import BENCHMARK, DOCUMENT_TEXTS, PAGES, TOXICITY_LABELS
-from playrank.llm.sentence_pieces import decode_pieces, encode_pieces
+from playrank.llm.sentence_pieces import encode_pieces
 from playrank.llm.token_counts import ByteVocabulary, count_tokens_by_section, sentences
 from playrank.llm.toxicity import ToxicityModel, ToxicitySettings, fit_toxicity, score_toxicity
 from playrank.settings import task_count
@@ -90,7 +90,7 @@ def archive_pages(spark: SparkSession, data_dir: str, output_dir: str | None = N
 
 def piece_round_trip(spark: SparkSession, data_dir: str, model_file: str | None = None) -> DataFrame:
     """Encode every document with a SentencePiece model and decode it again."""
-    coded = decode_pieces(encode_pieces(_documents(spark, data_dir), model_file), model_file)
+    coded = encode_pieces(_documents(spark, data_dir), model_file, and_decode=True)
     return coded.select(
         "doc_id",
         F.size("ids").cast("long").alias("n_tokens"),

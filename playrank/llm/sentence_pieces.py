@@ -23,7 +23,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from sentencepiece import SentencePieceProcessor
 
-from playrank.functions.vectors import contiguous, places_in_runs, to_numpy, whole_runs
+from playrank.functions.vectors import contiguous, places_in_runs, to_lists, to_numpy, whole_runs
 from playrank.llm.arrays import MEBIBYTE, blocks, from_binary, offsets_of, sums_between, to_binary
 from playrank.llm.corpus import Corpus, field_of, limit_arrow_batches, stored
 from playrank.llm.vocabulary import TermIndex, count_terms, frequency_cut
@@ -34,11 +34,14 @@ MARKER = "▁"
 DEFAULT_MODEL = "piece_bpe_32k.model"
 
 
-def encode_pieces(docs: DataFrame, model_file: str | None = None, frequent_chunks: int = 2**20) -> DataFrame:
+def encode_pieces(
+    docs: DataFrame, model_file: str | None = None, frequent_chunks: int = 2**20, and_decode: bool = False
+) -> DataFrame:
     """Per input row, ``doc_id`` and the ``ids`` that SentencePiece gives its text, without begin and end ids.
 
     ``model_file`` is read where this function is called and defaults to a model in the folder ``TOKENIZER_DIR``. One
-    whose pieces can cross a marker is refused. The result does not depend on ``frequent_chunks``.
+    whose pieces can cross a marker is refused. The result does not depend on ``frequent_chunks``. ``and_decode`` adds
+    what ``decode_pieces`` would, without the second Python worker that each task would need for that.
 
     Null and empty texts have no ids, and texts of any length are encoded whole. Every row gets the ids of its own text,
     also if its id is null or repeated. No documents give no rows. Other columns are ignored.
@@ -46,8 +49,7 @@ def encode_pieces(docs: DataFrame, model_file: str | None = None, frequent_chunk
     model, corpus = _load(docs.sparkSession, model_file), Corpus.of(docs)
     _segmenter(model).require_separable_chunks()
     spark, doc = docs.sparkSession, field_of(corpus.texts, "doc")
-    chunks, ids = map(contiguous, _frequent_table(corpus.texts, model, frequent_chunks).columns)
-    index, frequent_ids = spark.sparkContext.broadcast(tuple(TermIndex.of(chunks))), spark.sparkContext.broadcast(ids)
+    index, frequent_ids = map(spark.sparkContext.broadcast, _frequent_table(corpus.texts, model, frequent_chunks))
 
     # Both uses of the outlines read the same shuffle, and the join needs no other.
     outline = partial(_outlines, model=model, index=index)
@@ -56,7 +58,13 @@ def encode_pieces(docs: DataFrame, model_file: str | None = None, frequent_chunk
     rare = _with_ids(outlines.mapInArrow(_rare_chunks, f"{doc}, position int, chunk string"), model).drop("chunk")
     in_order = F.sort_array(F.collect_list(F.struct("position", "ids")))["ids"].alias("rare_ids")
     joined = outlines.join(rare.repartition(task_count(spark), "doc").groupBy("doc").agg(in_order), "doc", "left")
-    return corpus.per_row(joined.mapInArrow(partial(_assemble, frequent_ids=frequent_ids), f"{doc}, ids array<int>"))
+
+    def finish(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        segmenter = _segmenter(model)
+        for block in _assemble(batches, frequent_ids.value, segmenter.id_type):
+            yield block.append_column("decoded", segmenter.decode(block["ids"])) if and_decode else block
+
+    return corpus.per_row(joined.mapInArrow(finish, f"{doc}, ids array<int>" + ", decoded string" * and_decode))
 
 
 def decode_pieces(encoded: DataFrame, model_file: str | None = None) -> DataFrame:
@@ -89,12 +97,13 @@ def _segmenter(model: Broadcast) -> "_Segmenter":
     return model.value["segmenter"]
 
 
-def _frequent_table(texts: DataFrame, model: Broadcast, most: int) -> pa.Table:
-    """At most ``most`` rows of ``chunk`` and ``ids``, the commonest first so that their row numbers are small."""
+def _frequent_table(texts: DataFrame, model: Broadcast, most: int) -> tuple[tuple, pa.Array]:
+    """The index and the ids of at most ``most`` chunks, the commonest first so that their row numbers are small."""
     with scratch.temporary(texts.sparkSession):
         counts = count_terms(texts, lambda block: _chunks(_segmenter(model).marked(block))[0])
         frequent = counts.where(F.col("count") > frequency_cut(counts, most)).withColumnRenamed("term", "chunk")
-        return stored(_with_ids(frequent, model)).toArrow().sort_by([("count", "descending")]).drop_columns("count")
+        table = stored(_with_ids(frequent, model)).orderBy(F.desc("count"), "chunk").drop("count").toArrow()
+    return tuple(TermIndex.of(table["chunk"])), contiguous(table["ids"])
 
 
 def _chunks(marked: Iterable[bytes]) -> tuple[pa.Array, np.ndarray]:
@@ -131,19 +140,20 @@ def _rare_chunks(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         yield pa.record_batch({"doc": block["doc"].take(owners), "position": positions, "chunk": chunks})
 
 
-def _assemble(batches: Iterator[pa.RecordBatch], frequent_ids: Broadcast) -> Iterator[pa.RecordBatch]:
-    unpack, known = zstandard.ZstdDecompressor().decompress, frequent_ids.value
+def _assemble(batches: Iterator[pa.RecordBatch], known: pa.Array, id_type: np.dtype) -> Iterator[pa.RecordBatch]:
+    """Fill the outlines with the ``known`` ids of the frequent chunks and the joined ones of the rare."""
+    unpack = zstandard.ZstdDecompressor().decompress
     for block in blocks(batches, MEBIBYTE // 2, "outline"):
         planes = [np.frombuffer(unpack(outline), np.uint8).reshape(4, -1) for outline in block["outline"].to_pylist()]
-        rows, rare_ids = np.hstack(planes).T.ravel().view(np.int32) - 1, block["rare_ids"].flatten().cast(known.type)
+        rows, rare_ids = np.hstack(planes).T.ravel().view(np.int32) - 1, block["rare_ids"].flatten()
         rows[rows < 0] = len(known) + np.arange(len(rare_ids))
-        ids = pa.concat_arrays([known, rare_ids]).take(rows)
-        bounds = ids.offsets.take(offsets_of([each.shape[1] for each in planes]))
-        yield pa.record_batch({"doc": block["doc"], "ids": pa.ListArray.from_arrays(bounds, ids.values)})
+        ids, offsets = from_binary(pa.concat_arrays([known, rare_ids]).take(rows), id_type)
+        counts = np.diff(offsets[offsets_of([each.shape[1] for each in planes])])
+        yield pa.record_batch({"doc": block["doc"], "ids": to_lists(ids.astype(np.int32), counts)})
 
 
 def _with_ids(rows: DataFrame, model: Broadcast) -> DataFrame:
-    """Add the ``ids`` of the column ``chunk``, segmenting each distinct chunk once."""
+    """Add the packed ``ids`` of the column ``chunk``, segmenting each distinct chunk once."""
 
     def segment(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         segmenter = _segmenter(model)
@@ -152,7 +162,7 @@ def _with_ids(rows: DataFrame, model: Broadcast) -> DataFrame:
             yield from part.append_column("ids", segmenter.segment(chunks.dictionary).take(chunks.indices)).to_batches()
 
     together = rows.repartition(task_count(rows.sparkSession), "chunk").sortWithinPartitions("chunk")
-    return together.mapInArrow(segment, rows.withColumn("ids", F.lit(None).cast("array<int>")).schema)
+    return together.mapInArrow(segment, rows.withColumn("ids", F.lit(b"")).schema)
 
 
 class _Segmenter:
@@ -160,6 +170,7 @@ class _Segmenter:
 
     def __init__(self, model: bytes) -> None:
         self._processor = SentencePieceProcessor(model_proto=model)
+        self.id_type = np.min_scalar_type(self._processor.get_piece_size())
 
     def require_separable_chunks(self) -> None:
         """Stop unless every text begins with a marker and no piece can reach across one."""
@@ -174,10 +185,11 @@ class _Segmenter:
         return (text.replace(MARKER.encode(), b" ") for text in normalized)
 
     def segment(self, chunks: pa.Array) -> pa.Array:
-        """The ids of each chunk. Its first marker is left off, because the library puts one before any text."""
+        """The packed ids of each chunk. Its first marker is left off, because the library puts one before any text."""
         ids = self._processor.encode([chunk[1:] for chunk in chunks.to_pylist()], num_threads=1)
         lone_marker = [self._processor.piece_to_id(MARKER)]
-        return pa.array([each or lone_marker for each in ids], pa.list_(pa.int32()))
+        lists = pa.array([each or lone_marker for each in ids], pa.list_(pa.from_numpy_dtype(self.id_type)))
+        return to_binary(to_numpy(lists.values), to_numpy(lists.offsets))
 
     def decode(self, encoded: pa.Array) -> pa.Array:
         """The text of each array of ids, or null if it holds an unusable one."""

@@ -9,7 +9,7 @@ import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from playrank.functions.vectors import contiguous, to_lists, to_numpy
+from playrank.functions.vectors import to_lists, to_numpy
 from playrank.llm.arrays import MEBIBYTE, blocks, sums_between
 from playrank.llm.corpus import field_of, stored
 from playrank.llm.vocabulary import TermIndex, count_terms, frequency_cut
@@ -33,7 +33,7 @@ def unigram_scores(
     ends = training.count()
     tokens, distinct = training_words + ends, distinct_words + (ends > 0)
     is_frequent = F.col("count") > frequency_cut(counts, frequent_words)
-    terms, frequencies = map(contiguous, counts.where(is_frequent).toArrow().sort_by("count").columns)
+    terms, frequencies = counts.where(is_frequent).toArrow().sort_by("count").columns
     frequent = texts.sparkSession.sparkContext.broadcast((tuple(TermIndex.of(terms)), to_numpy(frequencies)))
 
     def look_up_frequent(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:

@@ -13,7 +13,7 @@ import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from playrank.functions.vectors import contiguous, run_starts, to_numpy
+from playrank.functions.vectors import ArrowColumn, contiguous, run_starts, to_numpy
 from playrank.llm.arrays import MEBIBYTE, blocks, from_binary
 from playrank.llm.corpus import stored
 from playrank.llm.words import span_hashes
@@ -22,6 +22,7 @@ from playrank.llm.words import span_hashes
 WAITING_COUNTS = 1_500_000
 LEVELS_PER_DOUBLING = 16
 DIRECTORY_BITS = 21
+TERMS_PER_STEP = 2**16
 
 
 class TermIndex(NamedTuple):
@@ -37,12 +38,14 @@ class TermIndex(NamedTuple):
     directory: np.ndarray
 
     @classmethod
-    def of(cls, terms: pa.Array) -> "TermIndex":
+    def of(cls, terms: ArrowColumn) -> "TermIndex":
         """Index the terms. A last hash that no other exceeds ends every search."""
-        hashes = _hashes(terms)
+        parts = (terms.slice(start, TERMS_PER_STEP) for start in range(0, len(terms) + 1, TERMS_PER_STEP))
+        hashes = np.concatenate(list(map(_hashes, parts)))
         rows = np.argsort(hashes).astype(np.int32)
-        directory = np.searchsorted(hashes[rows] >> 32 - DIRECTORY_BITS, np.arange(2**DIRECTORY_BITS)).astype(np.int32)
-        return cls(terms, np.append(hashes[rows], ~np.uint32(0)), np.append(rows, np.int32(0)), directory)
+        directory = np.searchsorted(hashes[rows], np.arange(0, 2**32, 2 ** (32 - DIRECTORY_BITS), np.uint32))
+        ended = np.append(hashes[rows], ~np.uint32(0)), np.append(rows, np.int32(0))
+        return cls(contiguous(terms), *ended, directory.astype(np.int32))
 
     def find(self, strings: pa.Array) -> np.ndarray:
         """The row of each string among the terms, or -1. Every match is confirmed by comparing the strings."""

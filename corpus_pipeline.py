@@ -14,7 +14,7 @@ from playrank.llm.jobs import toxicity_model
 from playrank.llm.near_duplicates import drop_near_duplicates
 from playrank.llm.repeats import remove_repeats
 from playrank.llm.schemas import BENCHMARK, DOCUMENTS
-from playrank.llm.sentence_pieces import decode_pieces, encode_pieces
+from playrank.llm.sentence_pieces import encode_pieces
 from playrank.llm.toxicity import drop_toxic
 from playrank.sources import scratch
 from playrank.sources.tables import Folder
@@ -47,7 +47,7 @@ def without_benchmark_text(spark: SparkSession, docs: DataFrame, data_dir: str)
 
 def as_token_ids(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
     """``doc_id``, the SentencePiece ``ids``, the text ``decoded`` from them and ``n_tokens``."""
-    return decode_pieces(encode_pieces(docs)).withColumn("n_tokens", F.size("ids").cast("long"))
+    return encode_pieces(docs, and_decode=True).withColumn("n_tokens", F.size("ids").cast("long"))
 
 
 STAGES = [

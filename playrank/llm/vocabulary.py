@@ -82,7 +82,7 @@ def add_up_counts(texts: DataFrame, counts_of: Callable[[pa.Array], Iterable[pa.
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         waiting: list[pa.Table] = []
         for block in blocks(batches, 4 * MEBIBYTE):
-            for part in counts_of(block["text"]):
+            for part in filter(len, counts_of(block["text"])):
                 waiting.append(part)
                 if sum(map(len, waiting)) >= WAITING_COUNTS:
                     yield _totals(waiting)

@@ -64,7 +64,8 @@ def remove_repeats(docs: DataFrame, settings: RepeatSettings = RepeatSettings())
     spans = stored_result(docs.sparkSession, lambda: _repeated_spans(corpus.texts, settings))
     rows = corpus.rows.select("doc", "row.text", F.col("row").withField("text", F.lit("")).alias("row"))
     schema = f"{field_of(rows, 'row')}, text string, n_words long, n_removed long, repeats {SPANS}"
-    cut = lookup(rows, spans, ["doc"], "left").drop("doc").mapInArrow(_cut, schema)
+    # Spans take far more memory than their files, by which Spark would decide to broadcast them.
+    cut = lookup(rows, spans.hint("merge"), ["doc"], "left").drop("doc").mapInArrow(_cut, schema)
     result = F.col("row")
     for name in cut.drop("row").columns:
         result = result.withField(name, F.col(name))

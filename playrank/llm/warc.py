@@ -17,7 +17,7 @@ from pyspark.sql import functions as F
 
 from playrank.llm.arrays import MEBIBYTE
 from playrank.llm.corpus import let, stored
-from playrank.operators.skew import lookup
+from playrank.operators.skew import lookup, salted_lookup
 
 LINE_END = "\r\n"
 RECORD_END = 2 * LINE_END
@@ -48,7 +48,7 @@ def page_records(pages: DataFrame, captured_at: datetime = UNKNOWN_TIME, min_rev
     groups = captures.where(F.length("payload") >= min_revisit_bytes).groupBy("digest")
     originals = groups.agg(F.min("page").alias("original"), F.count("*").alias("copies")).where("copies > 1")
     is_revisit = F.coalesce(F.col("page") != F.col("original"), F.lit(False))
-    return lookup(captures, stored(originals), ["digest"], "left").select(
+    return salted_lookup(captures, stored(originals), ["digest"], "left").select(
         _header(is_revisit, captured_at).cast("binary").alias("header"),
         F.when(is_revisit, F.lit(b"")).otherwise(F.col("payload")).alias("payload"),
     )

@@ -33,6 +33,8 @@ from playrank.settings import task_count
 
 # Shingles are counted under the low bytes of their hash. Its top bits have already chosen the task that counts them.
 COUNTED_BYTES = 6
+# Comparing two tiles costs the product of their members, so short texts must not crowd one.
+MEMBERS_PER_TILE = 256
 # Weights are kept in single precision, which must not push a pair that is right at the threshold below it.
 ROUNDING = 1e-7
 
@@ -232,7 +234,8 @@ def _in_tile_pairs(members: DataFrame, tile_shingles: int) -> DataFrame:
     """
 
     def tiles(chosen: Column) -> Column:
-        return F.ceil(F.sum(F.when(chosen, F.least("size", F.lit(tile_shingles))).otherwise(0)) / tile_shingles)
+        room = F.greatest(F.least("size", F.lit(tile_shingles)), F.lit(tile_shingles // MEMBERS_PER_TILE))
+        return F.ceil(F.sum(F.when(chosen, room).otherwise(0)) / tile_shingles)
 
     stray, stray_tiles, other_tiles = F.col("stray"), F.col("stray_tiles"), F.col("other_tiles")
     shapes = members.groupBy("bucket").agg(

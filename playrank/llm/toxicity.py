@@ -46,8 +46,8 @@ HITS = "array<struct<position: long, word: string, term: string, edits: long, qu
 class ToxicitySettings:
     """The lexicon holds all ``seed_terms`` and the best ``max_terms`` words of the labelled documents.
 
-    Up to ``max_harmless`` ordinary words near those terms are remembered as harmless. All labelled rows are counted for
-    this; only the five coefficients of the regression are fitted on at most ``max_fit_rows``, chosen by a hash.
+    Up to ``max_harmless`` ordinary words near those terms are remembered as harmless. All distinct texts are counted
+    for this; only the five coefficients of the regression are fitted on at most ``max_fit_rows``, chosen by a hash.
     """
 
     seed_terms: Sequence[str] = ()
@@ -152,7 +152,7 @@ def _score(texts: DataFrame, model: ToxicityModel) -> DataFrame:
 def _with_family(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     """A text's lowest shingle hash, which a near copy shares as often as their Jaccard similarity says."""
     for block in blocks(batches, 2 * MEBIBYTE):
-        shingles = Shingles.of(block["text"], size=3)
+        shingles = Shingles.of(block["text"], size=5)
         yield block.append_column("family", pa.array(shingles.hashes[shingles.bounds[:-1]].view(np.int64)))
 
 

@@ -1,5 +1,6 @@
 """Array helpers for tasks that work on many texts at once."""
 
+import gc
 from collections.abc import Iterable, Iterator
 
 import numpy as np
@@ -15,6 +16,7 @@ ROW_BYTES = 64
 
 def blocks(batches: Iterable[pa.RecordBatch], size: int, column: str = "text") -> Iterator[pa.RecordBatch]:
     """Regroup rows so that each block has about ``size`` bytes or elements in ``column``. No row is ever cut."""
+    free_leftovers()
     waiting, room = [], size
     for batch in batches:
         measure = pc.list_value_length if pa.types.is_nested(batch[column].type) else pc.binary_length
@@ -31,6 +33,12 @@ def blocks(batches: Iterable[pa.RecordBatch], size: int, column: str = "text") -
         yield pa.concat_batches(waiting)
 
 
+def free_leftovers() -> None:
+    """A worker serves task after task. The tables of earlier ones hang in reference cycles and in Arrow's pool."""
+    gc.collect()
+    pa.default_memory_pool().release_unused()
+
+
 def offsets_of(lengths: np.ndarray) -> np.ndarray:
     """Where consecutive runs of the given lengths begin, followed by where the last one ends."""
     return np.append(0, np.cumsum(lengths, dtype=np.int64))

@@ -138,7 +138,10 @@ def event_counts(texts: pa.Array) -> Iterator[pa.Table]:
     """Partial counts of the events in ``texts``."""
     segments, _, _ = _segments(texts)
     for piece in _pieces(len(segments), SEGMENTS_PER_COUNT):
-        events, counts = np.unique(_events(segments[piece]), return_counts=True)
+        events = _events(segments[piece]).ravel()
+        events.sort()
+        starts = run_starts(events)
+        events, counts = events[starts], np.diff(starts, append=len(events))
         real = byte_of(events) != PADDING
         yield pa.table({"term": events[real].view(np.int64), "count": counts[real]})
 

@@ -18,7 +18,7 @@ from pyspark.sql import functions as F
 from playrank.functions.hashing import bucket
 from playrank.functions.vectors import from_matrix, to_numpy
 from playrank.llm import bit_mixing
-from playrank.llm.arrays import MEBIBYTE, blocks, from_binary
+from playrank.llm.arrays import MEBIBYTE, blocks, free_leftovers, from_binary
 from playrank.llm.bit_mixing import Mixer, Predictors, Reader
 from playrank.llm.corpus import Corpus, field_of
 from playrank.llm.unigram import unigram_scores
@@ -76,7 +76,7 @@ def apply_context_model(texts: DataFrame, model: ContextModel) -> DataFrame:
         # A worker keeps a broadcast value between its tasks, and with it what the reader remembers.
         if "reader" not in shared.value:
             shared.value["reader"] = Reader(Predictors(shared.value["levels"]), mixer)
-        for block in blocks(batches, 12 * MEBIBYTE):
+        for block in blocks(batches, 7 * MEBIBYTE):
             bits = shared.value["reader"].code_lengths(pc.ascii_lower(block["text"]))
             yield pa.record_batch({"row": block["row"], "bits": bits})
 
@@ -95,6 +95,7 @@ def _count_bits(events: DataFrame, slots: int) -> np.ndarray:
     """Every task fills a table of its own. The tables are added up stripe by stripe, and only the sum is collected."""
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        free_leftovers()
         table = np.zeros((slots, 2))
         for batch in batches:
             bit_mixing.add_counts(table, to_numpy(batch["term"]).view(np.uint64), to_numpy(batch["count"]))

@@ -10,8 +10,7 @@ shuffled. The others are brought together by chunk, segmented, and joined back b
 
 import os
 import re
-from collections.abc import Iterable, Iterator
-from functools import partial
+from collections.abc import Callable, Iterable, Iterator
 from pathlib import Path
 
 import numpy as np
@@ -23,7 +22,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from sentencepiece import SentencePieceProcessor
 
-from playrank.functions.vectors import contiguous, places_in_runs, to_lists, to_numpy, whole_runs
+from playrank.functions.vectors import contiguous, to_lists, to_numpy, whole_runs
 from playrank.llm.arrays import MEBIBYTE, blocks, from_binary, offsets_of, sums_between, to_binary
 from playrank.llm.corpus import Corpus, field_of, limit_arrow_batches, stored
 from playrank.llm.vocabulary import TermIndex, count_terms, frequency_cut
@@ -51,13 +50,15 @@ def encode_pieces(
     spark, doc = docs.sparkSession, field_of(corpus.texts, "doc")
     index, frequent_ids = map(spark.sparkContext.broadcast, _frequent_table(corpus.texts, model, frequent_chunks))
 
-    # Both uses of the outlines read the same shuffle, and the join needs no other.
-    outline = partial(_outlines, model=model, index=index)
-    outlines = corpus.texts.mapInArrow(outline, f"{doc}, outline binary, rare binary")
-    outlines = outlines.repartition(task_count(spark), "doc")
-    rare = _with_ids(outlines.mapInArrow(_rare_chunks, f"{doc}, position int, chunk string"), model).drop("chunk")
+    # The texts are read twice, so that the shuffles of the rare chunks are gone before the outlines need the disk.
+    def of_texts(kernel: Callable, columns: str) -> DataFrame:
+        return corpus.texts.mapInArrow(lambda batches: kernel(_looked_up(batches, model, index)), f"{doc}, {columns}")
+
+    rare = _with_ids(of_texts(_rare_chunks, "position int, chunk string"), model).drop("chunk")
     in_order = F.sort_array(F.collect_list(F.struct("position", "ids")))["ids"].alias("rare_ids")
-    joined = outlines.join(rare.repartition(task_count(spark), "doc").groupBy("doc").agg(in_order), "doc", "left")
+    by_document = stored(rare.repartition(task_count(spark), "doc").groupBy("doc").agg(in_order))
+    outlines = of_texts(_outlines, "outline binary").repartition(task_count(spark), "doc")
+    joined = outlines.join(by_document.hint("merge"), "doc", "left")
 
     def finish(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         segmenter = _segmenter(model)
@@ -116,28 +117,28 @@ def _chunks(marked: Iterable[bytes]) -> tuple[pa.Array, np.ndarray]:
     return to_binary(data, np.append(starts, len(data))).view(pa.string()), np.searchsorted(starts, offsets)
 
 
-def _outlines(batches: Iterator[pa.RecordBatch], model: Broadcast, index: Broadcast) -> Iterator[pa.RecordBatch]:
-    """Each text as its chunks' rows in the frequent table, from 1, and the ``rare`` chunks that have 0 there.
-
-    With the bytes of the row numbers regrouped by weight, that compresses to half of what the text would.
-    """
-    pack = zstandard.ZstdCompressor(level=1).compress
+def _looked_up(batches: Iterator[pa.RecordBatch], model: Broadcast, index: Broadcast) -> Iterator[tuple]:
+    """Per block: its documents, their chunks and bounds, and each chunk's row in the frequent table or -1."""
     for block in blocks(batches, MEBIBYTE):
         chunks, bounds = _chunks(_segmenter(model).marked(block["text"]))
-        rows = TermIndex(*index.value).find(chunks) + 1
-        planes = (own.view(np.uint8).reshape(-1, 4).T.tobytes() for own in np.split(rows, bounds[1:-1]))
-        spelled, offsets = from_binary(chunks.filter(rows == 0))
-        rare = to_binary(spelled, offsets[offsets_of(sums_between(rows == 0, bounds))])
-        yield pa.record_batch({"doc": block["doc"], "outline": pa.array(map(pack, planes), pa.binary()), "rare": rare})
-
-
-def _rare_chunks(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """Every rare chunk with its ``position`` among those of its text."""
-    for block in blocks(batches, MEBIBYTE, "rare"):
-        chunks, bounds = _chunks(block["rare"].to_pylist())
-        owners = np.repeat(np.arange(len(block)), np.diff(bounds))
-        positions = places_in_runs(np.diff(bounds)).astype(np.int32)
-        yield pa.record_batch({"doc": block["doc"].take(owners), "position": positions, "chunk": chunks})
+        yield block["doc"], chunks, bounds, TermIndex(*index.value).find(chunks)
+
+
+def _rare_chunks(looked_up: Iterator[tuple]) -> Iterator[pa.RecordBatch]:
+    """Every chunk outside the frequent table, with its ``position`` in its text."""
+    for docs, chunks, bounds, rows in looked_up:
+        places = np.flatnonzero(rows < 0)
+        owners = np.searchsorted(bounds, places, "right") - 1
+        positions = (places - bounds[owners]).astype(np.int32)
+        yield pa.record_batch({"doc": docs.take(owners), "position": positions, "chunk": chunks.take(places)})
+
+
+def _outlines(looked_up: Iterator[tuple]) -> Iterator[pa.RecordBatch]:
+    """Each text as its chunks' rows. With their bytes regrouped by weight, that packs to half of what the text does."""
+    pack = zstandard.ZstdCompressor(level=1).compress
+    for docs, _, bounds, rows in looked_up:
+        planes = (own.view(np.uint8).reshape(-1, 4).T.tobytes() for own in np.split(rows + 1, bounds[1:-1]))
+        yield pa.record_batch({"doc": docs, "outline": pa.array(map(pack, planes), pa.binary())})
 
 
 def _assemble(batches: Iterator[pa.RecordBatch], known: pa.Array, id_type: np.dtype) -> Iterator[pa.RecordBatch]:

@@ -3,7 +3,7 @@
 An *event* is a byte with the history that the model may see, in 64 bits: the byte on top, older bytes below. Each of
 its eight bits is predicted in four steps:
 
-1. Every context is hashed to a slot that holds how many zeros and ones followed it. Their log ratio is one input.
+1. Every context has its own counts of the zeros and ones that followed it. Their log ratio is one input.
 2. A gate picks the weights that add up the inputs. It looks at the bit's place, the length of the history and the
    amount of evidence in the longest context.
 3. An adaptive probability map corrects the sum, along a curve of its own for every partial byte.
@@ -12,7 +12,7 @@ its eight bits is predicted in four steps:
 The first three depend on the event alone, so a reader computes them once for an event that recurs.
 """
 
-from collections.abc import Iterator
+from collections.abc import Iterator, Sequence
 from typing import NamedTuple
 
 import numpy as np
@@ -21,9 +21,8 @@ import pyarrow as pa
 from playrank.functions.vectors import places_in_runs, run_starts
 from playrank.llm.words import GRAM_MULTIPLIER
 
-# Bytes of history that each predictor sees, and the share of the table that it gets, in 256ths.
-ORDERS = np.array([1, 2, 3, 5, 7])
-TABLE_SHARES = np.array([1, 4, 16, 64, 128])
+# Bytes of history that each predictor sees.
+ORDERS = (1, 2, 3, 5, 7)
 # A history ends with the separator before the current word, but is never shorter than this.
 SHORTEST_HISTORY, LONGEST_HISTORY = 3, 7
 # Two bytes that UTF-8 never uses. The end of a text is predicted like any byte; padding is not predicted.
@@ -48,9 +47,10 @@ REMEMBERED_EVENTS, MEMORY_HASH_BITS = 2**20, 22
 
 _BITS = np.unpackbits(np.arange(256, dtype=np.uint8)[:, None], axis=1).astype(np.int64)
 _SIGNS = np.float32((2 * _BITS - 1) * (np.arange(256) != PADDING)[:, None])
-# The bits before each bit of a byte, behind a leading 1: in the whole byte, and in the bit's own half.
+# The bits before each bit of a byte, behind a leading 1.
 _PARTIAL_BYTES = (np.arange(256, 512)[:, None]) >> np.arange(8, 0, -1)
-_PARTIAL_HALVES = np.hstack([_PARTIAL_BYTES[:, :4], _PARTIAL_BYTES[np.arange(256) % 16 * 16, :4]])
+# By the XOR of two keys, 256 standing for all larger ones: the bits that both reach with the same context.
+_SHARED_BITS = np.arange(257)[:, None] >> np.arange(8, 0, -1) == 0
 
 
 class Mixer(NamedTuple):
@@ -77,35 +77,67 @@ class Mixer(NamedTuple):
         return mixed + correction, knots, share
 
 
+class Levels(NamedTuple):
+    """The counts of one order. Each of the sorted ``keys`` is a whole context and a byte that followed it.
+
+    ``states`` has, for every bit of that byte, the level of the zeros in its low byte and that of the ones above.
+    """
+
+    keys: np.ndarray
+    states: np.ndarray
+
+    @classmethod
+    def of(cls, events: np.ndarray, counts: np.ndarray, order: int) -> "Levels":
+        """Count the bits of ``events``, which must hold all that followed their contexts."""
+        keys, counts = add_up(_keys_of(events, order), counts)
+        states = np.zeros((len(keys), 8), np.uint16)
+        for place in range(8 if len(keys) else 0):
+            starts = run_starts(keys >> 8 - place)
+            ones = np.add.reduceat(counts * (keys >> 7 - place & 1).view(np.int64), starts)
+            state = to_levels(np.add.reduceat(counts, starts) - ones) | to_levels(ones).astype(np.uint16) << 8
+            states[:, place] = np.repeat(state, np.diff(starts, append=len(keys)))
+        return cls(keys, states)
+
+    def find(self, keys: np.ndarray) -> np.ndarray:
+        """The states by key and bit. The key that begins most alike has them; past it, nothing was ever seen."""
+        if not len(self.keys):
+            return np.zeros((len(keys), 8), np.uint16)
+        above = np.minimum(np.searchsorted(self.keys, keys), len(self.keys) - 1)
+        nearest = above - (self.keys[above - 1] ^ keys < self.keys[above] ^ keys)
+        differences = np.minimum(self.keys[nearest] ^ keys, 256).view(np.int64)
+        return self.states.take(nearest, axis=0) * _SHARED_BITS.take(differences, axis=0)
+
+
 class Predictors:
-    """The hashed contexts, over a table of count levels with a column for zeros and one for ones."""
+    """The contexts' predictions, over the ``levels`` of the orders from the shortest up."""
 
-    def __init__(self, levels: np.ndarray) -> None:
-        self._states = levels.view("<u2").flatten()
+    def __init__(self, levels: Sequence[Levels]) -> None:
+        self._levels = levels
         ones, zeros = np.round(np.exp2(np.indices((256, 256)).reshape(2, -1) / LEVELS_PER_DOUBLING) - 1)
         # Three views of every state: with one zero taken out, with one one taken out, and as it is.
         zeros, ones = np.concatenate([zeros - 1, zeros, zeros]).clip(0), np.concatenate([ones, ones - 1, ones]).clip(0)
         self._log_ratios = np.log((ones + PSEUDO_COUNT) / (zeros + PSEUDO_COUNT)).astype(np.float32)
         self._evidence = np.searchsorted(EVIDENCE_STEPS, zeros + ones).astype(np.uint8)
 
-    def predict(self, events: np.ndarray, counted: bool) -> tuple[np.ndarray, np.ndarray]:
-        """The inputs by order, event and bit, and each bit's gate.
+    def states_of(self, events: np.ndarray) -> np.ndarray:
+        """The count levels by order, event and bit."""
+        return np.stack([levels.find(_keys_of(events, order)) for levels, order in zip(self._levels, ORDERS)])
+
+    def predict(
+        self, events: np.ndarray, counted: bool, states: np.ndarray | None = None
+    ) -> tuple[np.ndarray, np.ndarray]:
+        """The inputs by order, event and bit, and each bit's gate. The ``states`` may have been looked up elsewhere.
 
         ``counted`` events are part of the table. Each is taken out of its own counts, or training would learn to trust
         a context that was seen just once.
         """
-        states = self._states.take(slots_of(events, len(self._states))).astype(np.int64)
+        states = (self.states_of(events) if states is None else states).astype(np.int64)
         states += _BITS.take(byte_of(events), axis=0) << 16 if counted else 2 << 16
         history = np.bitwise_count(((events << 8).view(np.uint8) > 0).view(np.uint64)).astype(np.int64)
         gates = (history[:, None] * 8 + np.arange(8)) * (len(EVIDENCE_STEPS) + 1) + self._evidence.take(states[-1])
         return self._log_ratios.take(states), gates
 
 
-def table_slots(table_bits: int) -> int:
-    """The number of slots of all predictors together, which is below 2 ** ``table_bits``."""
-    return int(TABLE_SHARES.sum()) << (table_bits - 8)
-
-
 def to_levels(counts: np.ndarray) -> np.ndarray:
     """Counts in one byte each."""
     return np.round(LEVELS_PER_DOUBLING * np.log2(counts + 1)).clip(0, 255).astype(np.uint8)
@@ -116,47 +148,56 @@ def byte_of(events: np.ndarray) -> np.ndarray:
     return (events >> 56).astype(np.int64)
 
 
-def slots_of(events: np.ndarray, slots: int) -> np.ndarray:
-    """The slot by order, event and bit. The four bits of half a byte lie side by side, to share a cache line."""
-    sizes = (TABLE_SHARES * (slots // TABLE_SHARES.sum()))[:, None]
-    contexts = np.repeat(events << 8, 2) >> (64 - 8 * ORDERS).astype(np.uint64)[:, None]
-    keyed = contexts << 8 | np.column_stack([np.zeros_like(events), (events >> 60) + 1]).ravel()
-    hashed = (keyed * GRAM_MULTIPLIER >> (64 - np.log2(sizes)).astype(np.uint64)).view(np.int64)
-    places = np.repeat(hashed + (sizes.cumsum(axis=0) - sizes), 4).reshape(len(ORDERS), -1, 8)
-    places ^= _PARTIAL_HALVES.take(byte_of(events), axis=0)
-    return places
+def shortened(events: np.ndarray, order: int) -> np.ndarray:
+    """The events with only ``order`` bytes of history."""
+    return events & ~np.uint64(0) << 8 * (LONGEST_HISTORY - order)
 
 
-def add_counts(table: np.ndarray, events: np.ndarray, counts: np.ndarray) -> None:
-    """Count every bit of the events in its slots of ``table``, which has a column for zeros and one for ones."""
-    for piece in _pieces(len(events), EVENTS_PER_PIECE):
-        cells = 2 * slots_of(events[piece], len(table)) + _BITS[byte_of(events[piece])]
-        np.add.at(table.ravel(), cells.ravel(), np.tile(counts[piece].astype(table.dtype).repeat(8), len(ORDERS)))
+def context_hashes(events: np.ndarray, order: int) -> np.ndarray:
+    """A hash of the last ``order`` bytes of each event's history."""
+    return _top_bits(_keys_of(events, order) >> 8, 32)
+
+
+def add_up(keys: np.ndarray, counts: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """The distinct keys in order, and the total count of each."""
+    if not len(keys):
+        return keys, counts
+    order = np.argsort(keys, kind="stable")
+    starts = run_starts(keys[order])
+    return keys[order[starts]], np.add.reduceat(counts[order], starts)
 
 
-def event_counts(texts: pa.Array) -> Iterator[pa.Table]:
-    """Partial counts of the events in ``texts``."""
-    segments, _, _ = _segments(texts)
-    for piece in _pieces(len(segments), SEGMENTS_PER_COUNT):
-        events = _events(segments[piece]).ravel()
-        events.sort()
-        starts = run_starts(events)
-        events, counts = events[starts], np.diff(starts, append=len(events))
-        real = byte_of(events) != PADDING
-        yield pa.table({"term": events[real].view(np.int64), "count": counts[real]})
+def event_counts(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
+    """The distinct events of ``texts`` in order, and how often each occurs."""
+    events, counts = np.unique(_events(_segments(texts)[0]), return_counts=True)
+    real = byte_of(events) != PADDING
+    return events[real], counts[real]
 
 
-def train_mixer(predictors: Predictors, events: np.ndarray, counts: np.ndarray) -> Mixer:
-    """Learn online by AdaGrad: predict a few events, correct the weights and the map, and go on to the next."""
+def log_odds_of(predictors: Predictors, mixer: Mixer, events: np.ndarray) -> np.ndarray:
+    """The trained mixer's log-odds of a one, by event and bit."""
+    log_odds = np.empty((len(events), 8), np.float32)
+    for piece in _pieces(len(events), EVENTS_PER_PIECE):
+        mixed = mixer.mix(*predictors.predict(events[piece], counted=False))
+        log_odds[piece], _, _ = mixer.refine(mixed, byte_of(events[piece]))
+    return log_odds
+
+
+def train_mixer(events: np.ndarray, counts: np.ndarray, states: np.ndarray) -> Mixer:
+    """Learn online by AdaGrad: predict a few events, correct the weights and the map, and go on to the next.
+
+    ``states`` are the count levels by event, order and bit.
+    """
     # A frequent event comes up several times with a part of its weight, so that it cannot swamp a single step.
     parts = np.ceil(counts / counts.mean()).astype(np.int64)
     importance = (counts / parts / counts.mean()).astype(np.float32)
     stream = np.random.default_rng(0).permutation(np.repeat(np.arange(len(events)), parts))
-    mixer = Mixer.untrained()
+    mixer, predictors = Mixer.untrained(), Predictors([])
     squares = [np.ones_like(parameters) for parameters in mixer]
     for piece in _pieces(len(stream), EVENTS_PER_STEP):
         step = stream[piece]
-        values, (inputs, gates) = byte_of(events[step]), predictors.predict(events[step], counted=True)
+        values = byte_of(events[step])
+        inputs, gates = predictors.predict(events[step], counted=True, states=states[step].swapaxes(0, 1))
         mixed = mixer.mix(inputs, gates)
         refined, knots, share = mixer.refine(mixed, values)
         signs, halves = _SIGNS.take(values, axis=0), importance[step, None] / 2
@@ -222,13 +263,29 @@ class Reader:
     def _remember(self, events: np.ndarray) -> None:
         """Opinions are the log-odds of the bits that really came: the trained mixer's, then the shortest context's."""
         values, (inputs, gates) = byte_of(events), self._predictors.predict(events, counted=False)
-        refined, _, _ = self._mixer.refine(self._mixer.mix(inputs, gates), values)
+        refined = self._log_odds(events, inputs, gates)
         rows, signs = slice(self._filled, self._filled + len(events)), _SIGNS.take(values, axis=0)
         self._events[rows] = events
         self._opinions[0, rows], self._opinions[1, rows] = refined * signs, inputs[0] * signs
         self._rows_by_hash[_top_bits(events, MEMORY_HASH_BITS)] = np.arange(rows.start, rows.stop)
         self._filled = rows.stop
 
+    def _log_odds(self, events: np.ndarray, inputs: np.ndarray, gates: np.ndarray) -> np.ndarray:
+        return self._mixer.refine(self._mixer.mix(inputs, gates), byte_of(events))[0]
+
+
+class InformedReader(Reader):
+    """A reader that is given ``log_odds_of`` all the ``events`` it will meet, so it needs only the shortest order."""
+
+    def __init__(self, shortest: Levels, mixer: Mixer, events: np.ndarray, log_odds: np.ndarray) -> None:
+        super().__init__(Predictors([shortest]), mixer)
+        self._given, self._given_rows = log_odds, np.argsort(events)
+        self._given_events = events[self._given_rows]
+
+    def _log_odds(self, events: np.ndarray, inputs: np.ndarray, gates: np.ndarray) -> np.ndarray:
+        # Padding finds some other event's row, which its sign of zero cancels.
+        return self._given[self._given_rows.take(np.searchsorted(self._given_events, events), mode="clip")]
+
 
 def _read_segments(opinions: np.ndarray, weights: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     """The bits that each segment costs, and the gradient for its reader's weights."""
@@ -263,6 +320,10 @@ def _events(segments: np.ndarray) -> np.ndarray:
     return events
 
 
+def _keys_of(events: np.ndarray, order: int) -> np.ndarray:
+    return shortened(events, order) << 8 | events >> 56
+
+
 def _top_bits(events: np.ndarray, count: int) -> np.ndarray:
     return ((events ^ events >> 32) * GRAM_MULTIPLIER >> 64 - count).view(np.int64)
 

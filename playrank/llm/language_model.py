@@ -1,41 +1,49 @@
 """How surprising each text is to a byte-level context-mixing model that was trained on the corpus itself.
 
 Garbled or foreign text costs many bits per byte and boilerplate very few, so both ends of the scale are worth a look.
-Spark counts the distinct (history, byte) events of all training texts. The hashed bit counts and the mixer are then
-learnt from that table, each in many tasks. ``bit_mixing`` describes the model.
+Spark counts the distinct (history, byte) events of all training texts, in shards whose number grows with the corpus. No
+two contexts share their counts. To be scored, a block of texts sends its distinct events to their shards and gets the
+predictions back. ``bit_mixing`` describes the model.
 """
 
 import math
 from collections.abc import Iterator
 from dataclasses import dataclass
+from itertools import groupby
 
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
+from pyspark import Broadcast
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from playrank.functions.hashing import bucket
-from playrank.functions.vectors import from_matrix, to_numpy
+from playrank.functions.vectors import contiguous, from_matrix, run_starts, to_numpy
 from playrank.llm import bit_mixing
-from playrank.llm.arrays import MEBIBYTE, blocks, free_leftovers, from_binary
-from playrank.llm.bit_mixing import Mixer, Predictors, Reader
-from playrank.llm.corpus import Corpus, field_of
+from playrank.llm.arrays import MEBIBYTE, blocks, free_leftovers, from_binary, to_binary
+from playrank.llm.bit_mixing import ORDERS, InformedReader, Levels, Mixer, Predictors
+from playrank.llm.corpus import Corpus, field_of, stored, stored_result
 from playrank.llm.unigram import unigram_scores
-from playrank.llm.vocabulary import add_up_counts
 from playrank.operators.frames import combine_arrays
 from playrank.settings import task_count
 
-CELLS_PER_STRIPE = 2**16
+# The alphabet bounds the number of short contexts, so every task gets them all. The long ones are dealt to shards by
+# the bytes that they have in common, so that one shard has all the counts that an event needs.
+SHORT_ORDERS, LONG_ORDERS = ORDERS[:2], ORDERS[2:]
+EVENTS_PER_ROW, EVENTS_PER_BATCH = 2**8, 2**16
 EVENTS_PER_MIXER = 500_000
+COUNTS = "shard int, events binary, counts binary"
 
 
 @dataclass(frozen=True)
 class ContextModel:
-    """The count ``levels`` of all hashed contexts, and the ``mixer``. Their size does not depend on the corpus."""
+    """The ``levels`` of the short orders, the ``mixer``, and the stored event ``counts``, in so many ``shards``."""
 
-    levels: np.ndarray
+    levels: list[Levels]
     mixer: Mixer
+    counts: DataFrame
+    shards: int
 
 
 def score_documents(docs: DataFrame, held_out: Column, table_bits: int = 23) -> DataFrame:
@@ -52,36 +60,80 @@ def score_documents(docs: DataFrame, held_out: Column, table_bits: int = 23) ->
     texts = corpus.texts.withColumn("doc_id", corpus.id_of("doc")).withColumn("held_out", held_out.eqNullSafe(True))
     training = texts.where(~F.col("held_out"))
     base = unigram_scores(texts, training)
-    scored = apply_context_model(texts.select("doc", "held_out", "text"), fit_context_model(training, table_bits))
+    read = texts.select("doc", "held_out", "text")
+    scored = stored_result(
+        docs.sparkSession, lambda: apply_context_model(read, fit_context_model(training, table_bits), table_bits)
+    )
     columns = ["doc", "held_out", *base.drop("doc").columns, "score", "bits_per_byte"]
     return corpus.per_row(scored.join(base, "doc").select(*columns))
 
 
 def fit_context_model(training: DataFrame, table_bits: int = 23) -> ContextModel:
-    """Learn from every byte of the column ``text``. The model takes less than 2 ** (``table_bits`` + 1) bytes."""
-    if not 12 <= table_bits <= 28:
-        raise ValueError(f"table_bits must lie between 12 and 28, not at {table_bits}.")
-    events = add_up_counts(training, lambda block: bit_mixing.event_counts(pc.ascii_lower(block)), "long")
-    levels = _count_bits(events, bit_mixing.table_slots(table_bits))
-    return ContextModel(levels, _train_mixers(events, levels))
+    """Learn from every byte of the column ``text``.
 
+    There is one shard for every 2 ** (``table_bits`` - 1) bytes of text. The result does not depend on that number.
+    """
+    spark, shards = training.sparkSession, _part_count(training, table_bits)
 
-def apply_context_model(texts: DataFrame, model: ContextModel) -> DataFrame:
-    """Replace the column ``text`` by its ``score`` and ``bits_per_byte``, without a shuffle."""
-    shared, mixer = texts.sparkSession.sparkContext.broadcast({"levels": model.levels}), model.mixer
-    texts = texts.drop("score", "bits_per_byte")
-    rows = texts.select("text", F.struct("*").withField("text", F.octet_length("text")).alias("row"))
+    def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for block in blocks(batches, 4 * MEBIBYTE):
+            yield _counts_by_shard(pc.ascii_lower(block["text"]), shards)
+
+    partial_counts = training.select("text").mapInArrow(count, COUNTS)
+    by_shard = partial_counts.repartitionById(min(shards, task_count(spark)), "shard").sortWithinPartitions("shard")
+    counts = stored(by_shard.mapInArrow(_add_up, COUNTS))
+    short = counts.mapInArrow(_short_counts, "term long, count long").groupBy("term").sum("count").toArrow()
+    events, totals = map(to_numpy, short.columns)
+    levels = [Levels.of(events.view(np.uint64), totals, order) for order in SHORT_ORDERS]
+    return ContextModel(levels, _train_mixers(counts, levels, int(totals.sum())), counts, shards)
 
-    def score(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        # A worker keeps a broadcast value between its tasks, and with it what the reader remembers.
-        if "reader" not in shared.value:
-            shared.value["reader"] = Reader(Predictors(shared.value["levels"]), mixer)
-        for block in blocks(batches, 7 * MEBIBYTE):
-            bits = shared.value["reader"].code_lengths(pc.ascii_lower(block["text"]))
-            yield pa.record_batch({"row": block["row"], "bits": bits})
 
+def apply_context_model(texts: DataFrame, model: ContextModel, table_bits: int = 23) -> DataFrame:
+    """Replace the column ``text`` by its ``score`` and ``bits_per_byte``.
+
+    Texts are read in blocks of about 2 ** (``table_bits`` - 1) bytes. The result does not depend on that number.
+    """
+    spark, shards, mixer, shortest = texts.sparkSession, model.shards, model.mixer, model.levels[0]
+    short, texts = spark.sparkContext.broadcast(model.levels), texts.drop("score", "bits_per_byte")
+    rows = texts.select("text", F.struct("*").withField("text", F.octet_length("text")).alias("row"))
+    rows = rows.withColumn("block", bucket(_part_count(texts, table_bits), "row", "text"))
+
+    def ask(block: pa.Table) -> pa.Table:
+        asked = _counts_by_shard(pc.ascii_lower(contiguous(block["text"])), shards).drop_columns("counts")
+        return pa.table(asked.append_column("block", pa.repeat(block["block"][0], len(asked))))
+
+    def answer(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for _, shard in groupby(_runs(batches, "shard"), lambda run: run["shard"][0].as_py()):
+            predictors = _predictors(short, *_unpack([]))
+            for asking, runs in groupby(_runs(shard, "asking"), lambda run: run["asking"][0].as_py()):
+                if not asking:
+                    predictors = _predictors(short, *_unpack(list(runs)))
+                    continue
+                for asked in blocks(runs, 8 * MEBIBYTE, "events"):
+                    events, bounds = from_binary(asked["events"], np.uint64)
+                    distinct, places = np.unique(events, return_inverse=True)
+                    log_odds = to_binary(bit_mixing.log_odds_of(predictors, mixer, distinct)[places], bounds)
+                    yield asked.select(["block", "shard"]).append_column("log_odds", log_odds)
+
+    def score(block: pa.Table, answers: pa.Table) -> pa.Table:
+        free_leftovers()
+        lowered = pc.ascii_lower(contiguous(block["text"]))
+        # Finding the events again is cheaper than sending them back with the answers.
+        events, _ = from_binary(_counts_by_shard(lowered, shards)["events"], np.uint64)
+        log_odds, _ = from_binary(answers.sort_by("shard")["log_odds"], np.float32)
+        reader = InformedReader(shortest, mixer, events, log_odds.reshape(len(events), 8))
+        return pa.table({"row": block["row"], "bits": reader.code_lengths(lowered)})
+
+    tasks = task_count(spark)
+    by_block = rows.repartition(tasks, "block").groupBy("block")
+    questions = by_block.applyInArrow(ask, "shard int, events binary, block int")
+    both = model.counts.unionByName(questions, allowMissingColumns=True)
+    both = both.withColumn("asking", F.col("block").isNotNull().cast("int"))
+    by_shard = both.repartitionById(min(shards, tasks), "shard").sortWithinPartitions("shard", "asking")
+    answered = by_shard.mapInArrow(answer, "block int, shard int, log_odds binary")
     return (
-        rows.mapInArrow(score, f"{field_of(rows, 'row')}, bits double")
+        by_block.cogroup(answered.repartition(tasks, "block").groupBy("block"))
+        .applyInArrow(score, f"{field_of(rows, 'row')}, bits double")
         .select(
             "row.*",
             (-math.log10(2) * F.col("bits")).alias("score"),
@@ -91,60 +143,101 @@ def apply_context_model(texts: DataFrame, model: ContextModel) -> DataFrame:
     )
 
 
-def _count_bits(events: DataFrame, slots: int) -> np.ndarray:
-    """Every task fills a table of its own. The tables are added up stripe by stripe, and only the sum is collected."""
+def _part_count(texts: DataFrame, table_bits: int) -> int:
+    if not 12 <= table_bits <= 28:
+        raise ValueError(f"table_bits must lie between 12 and 28, not at {table_bits}.")
+    size = texts.agg(F.sum(F.coalesce(F.octet_length("text"), F.lit(0)) + bit_mixing.SEGMENT_BYTES)).first()[0]
+    return math.ceil((size or 1) / 2 ** (table_bits - 1))
+
+
+def _counts_by_shard(texts: pa.Array, shards: int) -> pa.RecordBatch:
+    """The distinct events of ``texts`` and their counts, packed into one row per shard, in the order of the shards."""
+    events, counts = bit_mixing.event_counts(texts)
+    owners = (bit_mixing.context_hashes(events, LONG_ORDERS[0]) % shards).astype(np.min_scalar_type(shards))
+    order = np.argsort(owners, kind="stable")
+    starts = run_starts(owners[order])
+    return _pack(owners[order[starts]], events[order], counts[order], starts)
 
-    def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        free_leftovers()
-        table = np.zeros((slots, 2))
-        for batch in batches:
-            bit_mixing.add_counts(table, to_numpy(batch["term"]).view(np.uint64), to_numpy(batch["count"]))
-        for first in range(0, table.size, CELLS_PER_STRIPE):
-            stripe = table.ravel()[first : first + CELLS_PER_STRIPE]
-            if len(cells := np.flatnonzero(stripe > 0)):
-                parts = {"cells": cells.astype(np.uint16), "counts": stripe[cells].astype(np.float32)}
-                yield pa.record_batch({"first": [first], **{name: [part.tobytes()] for name, part in parts.items()}})
-
-    def add_up(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        sums: dict[int, np.ndarray] = {}
-        for batch in batches:
-            cells, bounds = from_binary(batch["cells"], np.uint16)
-            counts, _ = from_binary(batch["counts"], np.float32)
-            for first, start, end in zip(batch["first"].to_pylist(), bounds, bounds[1:]):
-                sums[first] = sums.get(first, 0) + np.bincount(cells[start:end], counts[start:end], CELLS_PER_STRIPE)
-        for first, total in sums.items():
-            yield pa.record_batch({"first": [first], "levels": [bit_mixing.to_levels(total).tobytes()]})
-
-    stripes = events.mapInArrow(count, "first long, cells binary, counts binary")
-    by_stripe = stripes.repartition(task_count(events.sparkSession), "first")
-    summed = by_stripe.mapInArrow(add_up, "first long, levels binary")
-    levels = np.zeros(2 * slots + CELLS_PER_STRIPE, np.uint8)
-    for first, stripe in summed.collect():
-        levels[first : first + CELLS_PER_STRIPE] = np.frombuffer(stripe, np.uint8)
-    return levels[: 2 * slots].reshape(slots, 2)
-
-
-def _train_mixers(events: DataFrame, levels: np.ndarray) -> Mixer:
+
+def _pack(shards: np.ndarray, events: np.ndarray, counts: np.ndarray, starts: np.ndarray) -> pa.RecordBatch:
+    bounds = np.append(starts, len(events))
+    packed = {"events": to_binary(events, bounds), "counts": to_binary(counts, bounds)}
+    return pa.record_batch({"shard": shards.astype(np.int32), **packed})
+
+
+def _unpack(batches: list[pa.RecordBatch]) -> tuple[np.ndarray, np.ndarray]:
+    events, counts = (
+        np.concatenate([np.empty(0, dtype), *(from_binary(batch[name], dtype)[0] for batch in batches)])
+        for name, dtype in (("events", np.uint64), ("counts", np.int64))
+    )
+    return events, counts
+
+
+def _runs(batches: Iterator[pa.RecordBatch], column: str) -> Iterator[pa.RecordBatch]:
+    """The batches, cut wherever ``column`` changes."""
+    for batch in filter(len, batches):
+        starts = run_starts(to_numpy(batch[column]))
+        for start, length in zip(starts, np.diff(starts, append=len(batch))):
+            yield batch.slice(start, length)
+
+
+def _add_up(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """The totals of each shard, in rows so short that Spark can read thousands of them at a time."""
+    for shard, runs in groupby(_runs(batches, "shard"), lambda run: run["shard"][0].as_py()):
+        totals = _unpack([])
+        for block in blocks(runs, 8 * MEBIBYTE, "events"):
+            totals = bit_mixing.add_up(*map(np.append, totals, _unpack([block])))
+        starts = np.arange(0, len(totals[0]), EVENTS_PER_ROW)
+        yield _pack(np.full(len(starts), shard), *totals, starts)
+
+
+def _short_counts(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    for block in blocks(batches, 8 * MEBIBYTE, "events"):
+        events, counts = _unpack([block])
+        events, counts = bit_mixing.add_up(bit_mixing.shortened(events, SHORT_ORDERS[-1]), counts)
+        yield pa.record_batch({"term": events.view(np.int64), "count": counts})
+
+
+def _predictors(short: Broadcast, events: np.ndarray, counts: np.ndarray) -> Predictors:
+    return Predictors([*short.value, *(Levels.of(events, counts, order) for order in LONG_ORDERS)])
+
+
+def _train_mixers(counted: DataFrame, levels: list[Levels], total: int) -> Mixer:
     """Train a mixer on each shard of the events and average them. Shards follow the data, not its partitioning."""
-    spark, untrained = events.sparkSession, Mixer.untrained()
-    distinct, mean_count = events.agg(F.count("*"), F.avg("count")).first()
-    if not distinct:
+    spark, untrained = counted.sparkSession, Mixer.untrained()
+    if not total:
         return untrained
-    shards = math.ceil(distinct / EVENTS_PER_MIXER)
+    distinct = counted.agg(F.sum(F.octet_length("events"))).first()[0] // 8
+    shards, mean_count = math.ceil(distinct / EVENTS_PER_MIXER), total / distinct
     shared = spark.sparkContext.broadcast(levels)
 
+    def with_states(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        free_leftovers()
+        for _, runs in groupby(_runs(batches, "shard"), lambda run: run["shard"][0].as_py()):
+            seen, counts = _unpack(list(runs))
+            predictors = _predictors(shared, seen, counts)
+            for start in range(0, len(seen), EVENTS_PER_BATCH):
+                piece = slice(start, start + EVENTS_PER_BATCH)
+                states = to_binary(predictors.states_of(seen[piece]).swapaxes(0, 1), np.arange(len(seen[piece]) + 1))
+                yield pa.record_batch({"term": seen[piece].view(np.int64), "count": counts[piece], "states": states})
+
     def train(shard: pa.Table) -> pa.Table:
+        free_leftovers()
         shard = shard.sort_by("term")
         seen, counts = to_numpy(shard["term"]).view(np.uint64), to_numpy(shard["count"])
-        mixer = bit_mixing.train_mixer(Predictors(shared.value), seen, counts)
+        states, _ = from_binary(shard["states"], np.uint16)
+        mixer = bit_mixing.train_mixer(seen, counts, states.reshape(len(seen), len(ORDERS), 8))
         return pa.table({"parameters": from_matrix(np.append(*mixer)[None])})
 
+    together = counted.repartitionById(task_count(spark), "shard").sortWithinPartitions("shard")
+    events = together.mapInArrow(with_states, "term long, count long, states binary")
     # A frequent event is shared out, so that every shard sees about the same mix of text.
     shares = F.least(F.ceil(F.col("count") / mean_count), F.lit(shards)).cast("int")
-    split = events.select("term", (F.col("count") / shares).alias("count"), F.explode(F.sequence(F.lit(1), shares)))
-    sharded = split.select("term", "count", ((bucket(shards, "term") + F.col("col")) % shards).alias("shard"))
+    part = (F.col("count") / shares).alias("count")
+    split = events.select("term", part, "states", F.explode(F.sequence(F.lit(1), shares)))
+    sharded = split.select("term", "count", "states", ((bucket(shards, "term") + F.col("col")) % shards).alias("shard"))
     by_shard = sharded.repartitionById(min(shards, task_count(spark)), "shard").groupBy("shard")
-    trained = by_shard.applyInArrow(train, "parameters array<float>")
+    trained = stored(by_shard.applyInArrow(train, "parameters array<float>"))
     mean = np.array(combine_arrays(trained, [], "parameters", F.avg).first().parameters, np.float32)
     shared.destroy()
     weights, corrections = np.split(mean, [untrained.weights.size])

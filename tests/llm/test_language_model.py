@@ -4,6 +4,7 @@ import math
 import random
 import zlib
 from collections import Counter
+from dataclasses import replace
 
 import numpy as np
 import pyarrow as pa
@@ -11,8 +12,9 @@ import pytest
 from pyspark.sql import functions as F
 
 from playrank.llm import bit_mixing, jobs, language_model
-from playrank.llm.bit_mixing import Mixer, Predictors, Reader
-from playrank.llm.language_model import fit_context_model, score_documents
+from playrank.llm.arrays import from_binary
+from playrank.llm.bit_mixing import Levels, Mixer, Predictors, Reader
+from playrank.llm.language_model import apply_context_model, fit_context_model, score_documents
 from playrank.llm.unigram import unigram_scores
 from tests.llm import brute_force
 from tests.llm.samples import documents, odd_rows, prose, run_statement, stored_rows
@@ -28,7 +30,14 @@ def texts(medium_dir):
 def model(spark, texts):
     with pytest.MonkeyPatch.context() as patched:
         patched.setattr(language_model, "EVENTS_PER_MIXER", 100_000)
-        return fit_context_model(documents(spark, enumerate(texts[100:])))
+        return gathered(fit_context_model(documents(spark, enumerate(texts[100:]))))
+
+
+def gathered(model):
+    """The model with the levels of all orders in one place."""
+    rows = model.counts.toArrow()
+    events, counts = from_binary(rows["events"], np.uint64)[0], from_binary(rows["counts"], np.int64)[0]
+    return replace(model, levels=[Levels.of(events, counts, order) for order in bit_mixing.ORDERS])
 
 
 def cost(model, texts, mixer=None) -> np.ndarray:
@@ -53,6 +62,33 @@ def test_the_probabilities_of_all_next_bytes_add_up_to_one(model):
     assert chances.sum() == pytest.approx(1) and chr(chances.argmax()) == "e"
 
 
+def test_unseen_contexts_do_not_look_known(model):
+    # No text holds these bytes, as UTF-8 never uses them.
+    events = np.random.default_rng(0).integers(0xF5, 0xFE, 8_000, np.uint8).view(np.uint64)
+    inputs, _ = Predictors(model.levels).predict(events, counted=False)
+    assert not inputs.any()
+
+
+def test_every_context_has_its_own_counts():
+    rows = np.random.default_rng(0).choice(np.uint8([32, 97, 98, 226]), (600, 8))
+    events, counts = rows.view(np.uint64).ravel(), np.arange(1, 301)
+    found = Predictors([Levels.of(events[:300], counts, order) for order in bit_mixing.ORDERS]).states_of(events)
+    for states, order in zip(found, bit_mixing.ORDERS):
+        spelled, seen = ["".join(f"{byte:08b}" for byte in row[-order - 1 :]) for row in rows], Counter()
+        for bits, count in zip(spelled, counts):
+            seen.update({bits[: 8 * order + place + 1]: count for place in range(8)})
+        expected = [seen[bits[: 8 * order + place] + bit] for bits in spelled for place in range(8) for bit in "01"]
+        assert (states.ravel().view(np.uint8) == bit_mixing.to_levels(np.array(expected))).all()
+
+
+@pytest.mark.parametrize("table_bits", [14, 23])
+def test_scores_are_those_of_the_whole_model_however_it_is_divided(spark, texts, table_bits):
+    training, read = documents(spark, enumerate(texts[20:60])), documents(spark, enumerate(texts[:30]))
+    scored = apply_context_model(read.select("doc_id", "text"), fit_context_model(training, table_bits), table_bits)
+    expected = -math.log10(2) * cost(gathered(fit_context_model(training)), texts[:30])
+    assert [row.score for row in sorted(scored.collect())] == pytest.approx(expected)
+
+
 def test_the_code_length_is_that_of_reading_byte_by_byte(model, texts):
     text, predictors = texts[0][:400].encode(), Predictors(model.levels)
     weights, gradient, bits, seen = np.array([1.0, 0.0]), 0, 0.0, bytes([bit_mixing.PADDING] * 7)

@@ -1,10 +1,10 @@
 """The arithmetic of a context-mixing model (Mahoney, 2005), for use inside tasks.
 
-An *event* is a byte with the history that the model may see, in 64 bits: the byte on top, older bytes below. Each of
+An *event* is a byte with the seven bytes before it, in 64 bits: the byte on top, older bytes below. Each of
 its eight bits is predicted in four steps:
 
 1. Every context has its own counts of the zeros and ones that followed it. Their log ratio is one input.
-2. A gate picks the weights that add up the inputs. It looks at the bit's place, the length of the history and the
+2. A gate picks the weights that add up the inputs. It looks at the bit's place, the length of the word so far and the
    amount of evidence in the longest context.
 3. An adaptive probability map corrects the sum, along a curve of its own for every partial byte.
 4. A last mixer weighs the result against the shortest context. It keeps learning from the text that is being read.
@@ -23,8 +23,7 @@ from playrank.llm.words import GRAM_MULTIPLIER
 
 # Bytes of history that each predictor sees.
 ORDERS = (1, 2, 3, 5, 7)
-# A history ends with the separator before the current word, but is never shorter than this.
-SHORTEST_HISTORY, LONGEST_HISTORY = 3, 7
+LONGEST_HISTORY = ORDERS[-1]
 # Two bytes that UTF-8 never uses. The end of a text is predicted like any byte; padding is not predicted.
 END, PADDING = 0xFF, 0xFE
 
@@ -42,7 +41,7 @@ SEGMENT_BYTES, READING_RATE = 128, 0.0003
 MOST_BITS_PER_BIT = 30
 
 # How much is worked on at a time, and how much a reader remembers. None of this changes a result.
-SEGMENTS_PER_COUNT, SEGMENTS_PER_WAVE, SEGMENTS_PER_STEP, EVENTS_PER_PIECE = 40_000, 512, 32, 1_024
+SEGMENTS_PER_WAVE, SEGMENTS_PER_STEP, EVENTS_PER_PIECE = 512, 32, 1_024
 REMEMBERED_EVENTS, MEMORY_HASH_BITS = 2**20, 22
 
 _BITS = np.unpackbits(np.arange(256, dtype=np.uint8)[:, None], axis=1).astype(np.int64)
@@ -133,8 +132,9 @@ class Predictors:
         """
         states = (self.states_of(events) if states is None else states).astype(np.int64)
         states += _BITS.take(byte_of(events), axis=0) << 16 if counted else 2 << 16
-        history = np.bitwise_count(((events << 8).view(np.uint8) > 0).view(np.uint64)).astype(np.int64)
-        gates = (history[:, None] * 8 + np.arange(8)) * (len(EVIDENCE_STEPS) + 1) + self._evidence.take(states[-1])
+        history = (events << 8).view(np.uint8).reshape(-1, 8)[:, ::-1]
+        letters = ((history <= ord(" ")) | (history >= PADDING)).argmax(axis=1)
+        gates = (letters[:, None] * 8 + np.arange(8)) * (len(EVIDENCE_STEPS) + 1) + self._evidence.take(states[-1])
         return self._log_ratios.take(states), gates
 
 
@@ -304,7 +304,7 @@ def _segments(texts: pa.Array) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
     """The ended and padded texts as rows of one segment behind its history, and each text's rows and padding."""
     ended = [(text or b"") + bytes([END]) for text in texts.cast(pa.large_binary()).to_pylist()]
     sizes, filler = np.array(list(map(len, ended))), bytes([PADDING])
-    padding = SHORTEST_HISTORY + -(sizes + SHORTEST_HISTORY) % SEGMENT_BYTES
+    padding = LONGEST_HISTORY + -(sizes + LONGEST_HISTORY) % SEGMENT_BYTES
     parts = (part for text, count in zip(ended, padding.tolist()) for part in (text, filler * count))
     data = np.frombuffer(b"".join([filler * LONGEST_HISTORY, *parts]), np.uint8)
     rows = np.lib.stride_tricks.sliding_window_view(data, LONGEST_HISTORY + SEGMENT_BYTES)[::SEGMENT_BYTES]
@@ -312,12 +312,8 @@ def _segments(texts: pa.Array) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
 
 
 def _events(segments: np.ndarray) -> np.ndarray:
-    rows, columns = np.ascontiguousarray(segments), np.arange(segments.shape[1], dtype=np.uint8)
-    last_separator = np.maximum.accumulate(((rows <= ord(" ")) | (rows >= PADDING)) * columns, axis=1)
-    history = columns[LONGEST_HISTORY:] - last_separator[:, LONGEST_HISTORY - 1 : -1]
-    events = ~np.uint64(0) << 8 * (LONGEST_HISTORY - history.clip(SHORTEST_HISTORY, LONGEST_HISTORY))
-    events &= np.ndarray(events.shape, "<u8", rows, strides=(rows.shape[1], 1))
-    return events
+    rows = np.ascontiguousarray(segments)
+    return np.ndarray((len(rows), SEGMENT_BYTES), "<u8", rows, strides=(rows.shape[1], 1)).copy()
 
 
 def _keys_of(events: np.ndarray, order: int) -> np.ndarray:

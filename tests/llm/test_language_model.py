@@ -93,8 +93,7 @@ def test_the_code_length_is_that_of_reading_byte_by_byte(model, texts):
     text, predictors = texts[0][:400].encode(), Predictors(model.levels)
     weights, gradient, bits, seen = np.array([1.0, 0.0]), 0, 0.0, bytes([bit_mixing.PADDING] * 7)
     for place, byte in enumerate(text + bytes([bit_mixing.END]), start=1):
-        reach = next((back for back in range(1, 8) if seen[-back] <= 32 or seen[-back] == bit_mixing.PADDING), 7)
-        event = np.frombuffer((seen[-max(reach, 3) :] + bytes([byte])).rjust(8, b"\0"), np.uint64)
+        event = np.frombuffer(seen[-7:] + bytes([byte]), np.uint64)
         inputs, gates = predictors.predict(event, counted=False)
         refined, _, _ = model.mixer.refine(model.mixer.mix(inputs, gates), np.array([byte]))
         opinions = np.vstack([refined, inputs[0]]) * [1 if bit == "1" else -1 for bit in f"{byte:08b}"]
@@ -125,6 +124,19 @@ def test_garbled_text_costs_far_more(model, texts):
     assert (cost(model, garbled) > 1.5 * cost(model, texts[:20])).all()
 
 
+def test_shuffled_words_cost_more(model, texts):
+    # Made up for the test: the words of real rows in random order.
+    ordered = [text.split() for text in texts[:100]]
+    shuffled = [random.Random(0).sample(words, len(words)) for words in ordered]
+    assert cost(model, list(map(" ".join, shuffled))).sum() > cost(model, list(map(" ".join, ordered))).sum()
+
+
+def test_the_previous_word_counts_beyond_its_last_two_letters(spark):
+    learnt = gathered(fit_context_model(documents(spark, enumerate(["walking home", "singing loud"] * 50))))
+    seen, swapped = cost(learnt, ["walking home", "singing loud"]), cost(learnt, ["walking loud", "singing home"])
+    assert swapped.sum() > seen.sum() + 2
+
+
 def test_held_out_texts_are_not_learnt_from_and_odd_rows_are_scored(spark):
     def scores(held_out_text: str) -> list[tuple]:
         docs = documents(spark, [*odd_rows(20_000), (200, held_out_text)])

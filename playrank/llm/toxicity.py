@@ -23,7 +23,7 @@ from playrank.llm.abuse_context import Reading
 from playrank.llm.arrays import MEBIBYTE, blocks
 from playrank.llm.corpus import field_of, stored, text_or_empty
 from playrank.llm.fuzzy_lexicon import LENGTHS_FOR_EDITS, LexiconTrie
-from playrank.llm.weighted_minhash import Shingles
+from playrank.llm.weighted_minhash import Shingles, jaccard
 from playrank.operators.skew import salted_lookup
 from playrank.sources import scratch
 
@@ -39,6 +39,8 @@ RARE_WORD_DOCUMENTS = 2
 # The regression starts from, and is drawn towards, this intercept and these weights of the context features.
 PRIOR_COEFFICIENTS, PRIOR_STRENGTH = (-4.0, 3.0, 1.0, 2.0, 0.0), 0.5
 ESTIMATION_STEPS = 50
+# Texts are compared by shingles of so many words, and sorted by so many of their lowest shingle hashes.
+SHINGLE_WORDS, SKETCH_HASHES = 5, 16
 HITS = "array<struct<position: long, word: string, term: string, edits: long, quoted: boolean>>"
 
 
@@ -48,12 +50,15 @@ class ToxicitySettings:
 
     Up to ``max_harmless`` ordinary words near those terms are remembered as harmless. All distinct texts are counted
     for this; only the five coefficients of the regression are fitted on at most ``max_fit_rows``, chosen by a hash.
+    A text is a copy, and not distinct, if its Jaccard similarity to a counted text of its label is ``copy_similarity``
+    or more.
     """
 
     seed_terms: Sequence[str] = ()
     max_terms: int = 5_000
     max_harmless: int = 100_000
     max_fit_rows: int = 100_000
+    copy_similarity: float = 0.8
 
 
 @dataclass(frozen=True)
@@ -98,14 +103,13 @@ def fit_toxicity(docs: DataFrame, labels: DataFrame, settings: ToxicitySettings
     known = labels.select("doc_id", F.col("toxic").cast("int")).where("toxic IN (0, 1) AND doc_id IS NOT NULL")
     verdicts = known.groupBy("doc_id").agg(F.max("toxic").alias("toxic"))
     labelled = salted_lookup(_readable(docs, "doc_id"), verdicts, ["doc_id"]).select("toxic", "text")
-    families = labelled.mapInArrow(_with_family, "toxic int, text string, family long")
     with scratch.temporary(docs.sparkSession):
-        examples = stored(families.groupBy("family", "toxic").agg(F.min("text").alias("text")))
+        examples = stored(_without_copies(labelled, settings.copy_similarity))
         lexicon = _learn_lexicon(examples, settings)
-        schema = "family long, toxic int, features array<double>"
+        schema = "text_hash long, toxic int, features array<double>"
         features = examples.mapInArrow(partial(_training_features, lexicon=lexicon), schema)
         share = settings.max_fit_rows / max(examples.count(), 1)
-        drawn = features.withColumn("lot", uniform("family", seed=0)).where(F.col("lot") < share)
+        drawn = features.withColumn("lot", uniform("text_hash", seed=0)).where(F.col("lot") < share)
         sample = drawn.orderBy("lot", "toxic").limit(settings.max_fit_rows).toArrow()
     return ToxicityModel(lexicon, _regress(sample))
 
@@ -149,11 +153,36 @@ def _score(texts: DataFrame, model: ToxicityModel) -> DataFrame:
     return texts.mapInArrow(score, f"{field_of(texts, carried)}, score double, hits {HITS}")
 
 
+def _without_copies(labelled: DataFrame, similarity: float) -> DataFrame:
+    """Sorting by sketch brings near copies together. A text goes only if it proves a copy of the last one kept."""
+
+    def keep(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        kept_group, kept = None, None
+        for block in blocks(batches, 2 * MEBIBYTE):
+            shingles, rows = Shingles.of(block["text"], SHINGLE_WORDS), []
+            groups = zip(block["family"].to_pylist(), block["toxic"].to_pylist())
+            for row, (group, own) in enumerate(zip(groups, np.split(shingles.hashes, shingles.bounds[1:-1]))):
+                if group != kept_group or _similarity(own, kept) < similarity:
+                    kept_group, kept = group, own
+                    rows.append(row)
+            yield block.select(["toxic", "text"]).take(np.array(rows, np.int64))
+
+    sketched = labelled.distinct().mapInArrow(_with_family, "toxic int, text string, family long, sketch binary")
+    in_order = sketched.repartition("family", "toxic").sortWithinPartitions("family", "toxic", "sketch", "text")
+    return in_order.mapInArrow(keep, "toxic int, text string").withColumn("text_hash", F.xxhash64("text"))
+
+
+def _similarity(shingles: np.ndarray, others: np.ndarray) -> float:
+    return jaccard(len(np.intersect1d(shingles, others, assume_unique=True)), len(shingles), len(others))
+
+
 def _with_family(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """A text's lowest shingle hash, which a near copy shares as often as their Jaccard similarity says."""
+    """A text's lowest shingle hashes. A near copy shares the first as often as their Jaccard similarity says."""
     for block in blocks(batches, 2 * MEBIBYTE):
-        shingles = Shingles.of(block["text"], size=5)
-        yield block.append_column("family", pa.array(shingles.hashes[shingles.bounds[:-1]].view(np.int64)))
+        hashes, _, bounds = Shingles.of(block["text"], SHINGLE_WORDS)
+        sketches = [own[:SKETCH_HASHES].astype(">u8").tobytes() for own in np.split(hashes, bounds[1:-1])]
+        with_family = block.append_column("family", pa.array(hashes[bounds[:-1]].view(np.int64)))
+        yield with_family.append_column("sketch", pa.array(sketches))
 
 
 def _by_label(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple[int, pa.RecordBatch, Reading]]:
@@ -242,7 +271,7 @@ def _training_features(batches: Iterator[pa.RecordBatch], lexicon: Lexicon) -> I
     trie = LexiconTrie(lexicon.terms)
     for label, rows, reading in _by_label(batches):
         *_, features = reading.judge(lexicon.best_matches(trie, reading.forms, view=label)[0])
-        yield rows.select(["family", "toxic"]).append_column("features", from_matrix(features))
+        yield rows.select(["text_hash", "toxic"]).append_column("features", from_matrix(features))
 
 
 def _regress(sample: pa.Table) -> np.ndarray:

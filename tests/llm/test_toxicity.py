@@ -12,6 +12,7 @@ from hypothesis import strategies as st
 from playrank.llm import jobs
 from playrank.llm.fuzzy_lexicon import LexiconTrie, allowed_edits
 from playrank.llm.toxicity import ToxicitySettings, drop_toxic, fit_toxicity, score_toxicity
+from playrank.llm.weighted_minhash import Shingles
 from playrank.sources.tables import literal_rows
 from tests.llm import brute_force
 from tests.llm.samples import CLASHING_COLUMNS, documents, odd_rows, prose, stored_rows, with_clashes
@@ -80,6 +81,17 @@ def test_terms_come_from_labels_but_not_from_copies_or_ordinary_neighbours(spark
     assert [row.predicted for row in rows] == [1, 1, 0, 0]
 
 
+def test_texts_that_only_share_a_passage_are_all_counted(spark):
+    # The passage with the lowest shingle hash of many gives all texts that hold it the same family.
+    passages = [prose(seed, 8, vocabulary=300) for seed in range(1_000, 21_000)]
+    hashes, _, bounds = Shingles.of(pa.array(passages), 5)
+    shared = passages[hashes[bounds[:-1]].argmin()]
+    rows = [(doc, prose(doc, 40, vocabulary=300) + f" grobnik {shared}" * (doc < 10)) for doc in range(100)]
+    model = fit_toxicity(documents(spark, rows), labels(spark, [(doc, int(doc < 10)) for doc, _ in rows]))
+    assert "grobnik" in model.lexicon.terms
+    assert model.lexicon.weights[-1, model.lexicon.terms.index("grobnik"), 0] > 0.99
+
+
 def test_odd_rows_are_clean_and_keep_their_columns(spark, learnt):
     kept = drop_toxic(documents(spark, [*odd_rows(), (101, "grobnik grobnik"), (None, "GROBNIK grobnik")]), learnt)
     assert_same_rows(kept, [(*row, *["extra"] * len(CLASHING_COLUMNS)) for row in odd_rows()])

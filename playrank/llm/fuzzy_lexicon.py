@@ -20,6 +20,7 @@ from playrank.llm.arrays import from_binary, offsets_of, ranges
 # A term needs this many characters to match with one edit, and with two.
 LENGTHS_FOR_EDITS = (4, 7)
 CODE_POINTS = 0x110000
+TERMS_PER_TRIE = 5_000
 
 
 class Matches(NamedTuple):
@@ -97,3 +98,16 @@ class LexiconTrie:
 
     def _within_budget(self, states: np.ndarray) -> np.ndarray:
         return states[:, states[2] <= self._budgets[states[1]]]
+
+
+class ShardedTrie:
+    """Any number of distinct terms, searched in one trie after another to bound the states that are alive at once."""
+
+    def __init__(self, terms: Sequence[str]) -> None:
+        firsts = range(0, max(len(terms), 1), TERMS_PER_TRIE)
+        self._tries = {first: LexiconTrie(terms[first : first + TERMS_PER_TRIE]) for first in firsts}
+
+    def match(self, words: pa.Array) -> Matches:
+        """The pairs that one trie of all terms would find."""
+        found = [np.stack(trie.match(words)) + [[0], [first], [0]] for first, trie in self._tries.items()]
+        return Matches(*np.hstack(found))

@@ -22,7 +22,7 @@ from playrank.functions.vectors import from_matrix, to_lists, to_matrix, to_nump
 from playrank.llm.abuse_context import Reading
 from playrank.llm.arrays import MEBIBYTE, blocks
 from playrank.llm.corpus import field_of, stored, text_or_empty
-from playrank.llm.fuzzy_lexicon import LENGTHS_FOR_EDITS, LexiconTrie
+from playrank.llm.fuzzy_lexicon import LENGTHS_FOR_EDITS, ShardedTrie
 from playrank.llm.weighted_minhash import Shingles, jaccard
 from playrank.operators.skew import salted_lookup
 from playrank.sources import scratch
@@ -46,17 +46,14 @@ HITS = "array<struct<position: long, word: string, term: string, edits: long, qu
 
 @dataclass(frozen=True)
 class ToxicitySettings:
-    """The lexicon holds all ``seed_terms`` and the best ``max_terms`` words of the labelled documents.
+    """The lexicon holds all ``seed_terms`` and every word that the labelled documents suggest as a term.
 
-    Up to ``max_harmless`` ordinary words near those terms are remembered as harmless. All distinct texts are counted
-    for this; only the five coefficients of the regression are fitted on at most ``max_fit_rows``, chosen by a hash.
-    A text is a copy, and not distinct, if its Jaccard similarity to a counted text of its label is ``copy_similarity``
-    or more.
+    All ordinary words near those terms are remembered as harmless. All distinct texts are counted for this; only the
+    five coefficients of the regression are fitted on at most ``max_fit_rows``, chosen by a hash. A text is a copy, and
+    not distinct, if its Jaccard similarity to a counted text of its label is ``copy_similarity`` or more.
     """
 
     seed_terms: Sequence[str] = ()
-    max_terms: int = 5_000
-    max_harmless: int = 100_000
     max_fit_rows: int = 100_000
     copy_similarity: float = 0.8
 
@@ -73,7 +70,7 @@ class Lexicon:
     weights: np.ndarray
     harmless: list[str]
 
-    def best_matches(self, trie: LexiconTrie, forms: pa.Array, view: int = -1) -> tuple[np.ndarray, np.ndarray]:
+    def best_matches(self, trie: ShardedTrie, forms: pa.Array, view: int = -1) -> tuple[np.ndarray, np.ndarray]:
         """The weight of each form, and the term and the edits of the match that gives it."""
         words, terms, edits = trie.match(forms)
         excused = (edits > 0) & to_numpy(pc.is_in(forms.take(words), pa.array(self.harmless, pa.string())))
@@ -138,7 +135,7 @@ def _score(texts: DataFrame, model: ToxicityModel) -> DataFrame:
     carried, lexicon = texts.columns[0], model.lexicon
 
     def score(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        trie, spelled = LexiconTrie(lexicon.terms), pa.array(lexicon.terms, pa.string())
+        trie, spelled = ShardedTrie(lexicon.terms), pa.array(lexicon.terms, pa.string())
         for block in blocks(batches, 4 * MEBIBYTE):
             reading = Reading.of(block["text"])
             weights, (terms, edits) = lexicon.best_matches(trie, reading.forms)
@@ -236,12 +233,12 @@ def _learn_lexicon(examples: DataFrame, settings: ToxicitySettings) -> Lexicon:
     evidence = _Evidence.of(vocabulary)
     log_odds = evidence.log_odds(F.greatest(F.col("clean") - 1, F.lit(0)), F.col("toxic"))
     likely = vocabulary.where((log_odds > math.log(LEAST_WEIGHT)) & (F.col("toxic") > F.col("clean")))
-    best = likely.where(F.length("word") <= LONGEST_TERM).orderBy(log_odds.desc(), "word").limit(settings.max_terms)
+    best = likely.where(F.length("word") <= LONGEST_TERM).orderBy(log_odds.desc(), "word")
     seeds = Reading.of(pa.array([" ".join(settings.seed_terms)])).forms.to_pylist()
     terms = list(dict.fromkeys(seeds + [row.word for row in best.collect()]))
 
     def near_terms(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        trie = LexiconTrie(terms)
+        trie = ShardedTrie(terms)
         for block in blocks(batches, 8 * MEBIBYTE, "word"):
             found = trie.match(block["word"])
             matched = block.take(found.words).append_column("term", pa.array(found.terms))
@@ -256,7 +253,7 @@ def _learn_lexicon(examples: DataFrame, settings: ToxicitySettings) -> Lexicon:
         records[:, term, edits] = record
     views = (np.maximum(records - np.reshape(left_out, (2, 1, 1)), 0) for left_out in ((1, 0), (0, 1), (0, 0)))
     weights = np.stack([_weights(*view, evidence, len(seeds)) for view in views])
-    return Lexicon(terms, weights, [row.word for row in harmless.limit(settings.max_harmless).collect()])
+    return Lexicon(terms, weights, [row.word for row in harmless.collect()])
 
 
 def _weights(clean: np.ndarray, toxic: np.ndarray, evidence: _Evidence, seeds: int) -> np.ndarray:
@@ -268,7 +265,7 @@ def _weights(clean: np.ndarray, toxic: np.ndarray, evidence: _Evidence, seeds: i
 
 
 def _training_features(batches: Iterator[pa.RecordBatch], lexicon: Lexicon) -> Iterator[pa.RecordBatch]:
-    trie = LexiconTrie(lexicon.terms)
+    trie = ShardedTrie(lexicon.terms)
     for label, rows, reading in _by_label(batches):
         *_, features = reading.judge(lexicon.best_matches(trie, reading.forms, view=label)[0])
         yield rows.select(["text_hash", "toxic"]).append_column("features", from_matrix(features))

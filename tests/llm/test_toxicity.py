@@ -3,6 +3,8 @@
 The insults in this file are made up for the test.
 """
 
+from itertools import permutations
+
 import numpy as np
 import pyarrow as pa
 import pytest
@@ -92,6 +94,19 @@ def test_texts_that_only_share_a_passage_are_all_counted(spark):
     assert model.lexicon.weights[-1, model.lexicon.terms.index("grobnik"), 0] > 0.99
 
 
+def test_a_large_lexicon_keeps_every_term_and_every_harmless_neighbour(spark):
+    long_terms = ["grob", "flum", "snid", "wazk", "vept", "chyx"]
+    terms = long_terms + ["".join(letters) for letters in permutations("bcdfghjklmnpqrstvwz", 3)]
+    neighbours = [term + chr(0x4E00 + letter) for term in long_terms for letter in range(17_000)]
+    chance = np.random.default_rng(0)
+    rows = [(doc, " ".join(chance.permutation(terms if doc < 8 else neighbours))) for doc in range(11)]
+    model = fit_toxicity(documents(spark, rows), labels(spark, [(doc, int(doc < 8)) for doc, _ in rows]))
+    assert (len(model.lexicon.terms), len(model.lexicon.harmless)) == (5_820, 102_000)
+    abusive, ordinary = scored(spark, model, [" ".join(terms), " ".join(sorted(neighbours)[-2_000:])])
+    assert len(abusive.hits) == len(terms) and all(hit.word == hit.term for hit in abusive.hits)
+    assert ordinary.hits == []
+
+
 def test_odd_rows_are_clean_and_keep_their_columns(spark, learnt):
     kept = drop_toxic(documents(spark, [*odd_rows(), (101, "grobnik grobnik"), (None, "GROBNIK grobnik")]), learnt)
     assert_same_rows(kept, [(*row, *["extra"] * len(CLASHING_COLUMNS)) for row in odd_rows()])

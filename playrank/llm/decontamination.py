@@ -1,15 +1,19 @@
 """Finding documents that contain test items of a benchmark, so that a model is not trained on its own exam."""
 
 import math
-from collections.abc import Iterator
+import pickle
+from collections.abc import Callable, Iterator
 from dataclasses import dataclass
-from functools import reduce
+from functools import partial, reduce
 
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
+import pyarrow.parquet as pq
+from pyarrow.fs import FileSystem
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.pandas.types import to_arrow_schema
 
 from playrank.functions.hashing import bucket
 from playrank.functions.vectors import contiguous, to_lists, to_numpy
@@ -70,8 +74,9 @@ def drop_contaminated(docs: DataFrame, items: DataFrame, rule: ContaminationRule
 def _search(texts: DataFrame, items: DataFrame, rule: ContaminationRule) -> DataFrame:
     stretches = stored(_stretches(items, rule.window_words))
     shards = math.ceil((stretches.agg(F.sum(F.size("words"))).first()[0] or 1) / rule.shard_words)
-    shard = bucket(shards, "item_id", "words")
-    passes = (_search_shard(texts, stretches.where(shard == number), rule.window_words) for number in range(shards))
+    indexes = _store_indexes(stretches.withColumn("shard", bucket(shards, "item_id", "words")), shards, rule)
+    item_type = stretches.schema["item_id"].dataType.simpleString()
+    passes = (_search_shard(texts, index, item_type) for index in indexes)
 
     def merged(name: str) -> Column:
         return F.sort_array(F.array_distinct(F.flatten(F.collect_list(name)))).alias(name)
@@ -89,14 +94,32 @@ def _stretches(items: DataFrame, window_words: int) -> DataFrame:
     return split.where(F.size("words") > 0).select("item_id", F.explode(stretches).alias("words")).distinct()
 
 
-def _search_shard(texts: DataFrame, stretches: DataFrame, window_words: int) -> DataFrame:
-    index = texts.sparkSession.sparkContext.broadcast(_build_index(stretches.toArrow(), window_words))
+def _store_indexes(stretches: DataFrame, shards: int, rule: ContaminationRule) -> list[Callable[[], tuple]]:
+    """Tasks build and store the shards' indexes. Returns for each a function that loads it from the shared folder."""
+    window_words = rule.window_words
+
+    def build(shard: pa.Table) -> pa.Table:
+        return pa.table({"shard": shard["shard"][:1], "index": [pickle.dumps(_build_index(shard, window_words))]})
+
+    by_shard = stretches.repartitionById(shards, "shard").groupBy("shard")
+    indexes = stored(by_shard.applyInArrow(build, "shard int, index binary"))
+    loaders = [partial(_load_index, *place) for place in indexes.select("shard", F.input_file_name()).collect()]
+    return loaders or [partial(_build_index, to_arrow_schema(stretches.schema).empty_table(), window_words)]
+
 
+def _load_index(shard: int, address: str) -> tuple:
+    store, path = FileSystem.from_uri(address)
+    with pq.ParquetFile(path, filesystem=store) as file:
+        rows = file.read(use_threads=False)
+    return pickle.loads(rows["index"][rows["shard"].to_pylist().index(shard)].as_buffer())
+
+
+def _search_shard(texts: DataFrame, load_index: Callable[[], tuple], item_type: str) -> DataFrame:
     def search(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        index = load_index()
         for block in blocks(batches, 4 * MEBIBYTE):
-            yield _search_block(block, *index.value)
+            yield _search_block(block, *index)
 
-    item_type = stretches.schema["item_id"].dataType.simpleString()
     schema = f"{field_of(texts, 'doc')}, n_words long, hit_words array<int>, item_ids array<{item_type}>"
     return texts.mapInArrow(search, schema)
 

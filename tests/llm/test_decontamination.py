@@ -58,6 +58,20 @@ def test_a_twentieth_of_the_words_is_enough_to_be_dropped(spark):
     assert rows_of(kept) == [(2, *["extra"] * len(CLASHING_COLUMNS))]
 
 
+def test_the_words_of_the_benchmark_are_never_collected(spark, monkeypatch):
+    items = [(item, prose(item, 20)) for item in range(6)]
+    docs, collected = documents(spark, items), []
+
+    def noting(action):
+        return lambda rows: collected.extend(rows.columns) or action(rows)
+
+    for name in ("collect", "toArrow", "toPandas", "toLocalIterator"):
+        monkeypatch.setattr(type(docs), name, noting(getattr(type(docs), name)))
+    found = find_contamination(docs, benchmark(spark, items), ContaminationRule(shard_words=40))
+    assert_same_rows(found.select("doc_id", "n_hit", "item_ids"), [(item, 20, [item]) for item, _ in items])
+    assert not {"text", "words", "index"} & set(collected)
+
+
 def test_empty_tables(spark):
     assert find_contamination(documents(spark, []), benchmark(spark, [(1, "a")])).isEmpty()
     found = find_contamination(documents(spark, [(1, "a b")]), benchmark(spark, []))

@@ -120,7 +120,7 @@ class Predictors:
 
     def states_of(self, events: np.ndarray) -> np.ndarray:
         """The count levels by order, event and bit."""
-        return np.stack([levels.find(_keys_of(events, order)) for levels, order in zip(self._levels, ORDERS)])
+        return states_in(self._levels, ORDERS, events)
 
     def predict(
         self, events: np.ndarray, counted: bool, states: np.ndarray | None = None
@@ -138,6 +138,11 @@ class Predictors:
         return self._log_ratios.take(states), gates
 
 
+def states_in(levels: Sequence[Levels], orders: Sequence[int], events: np.ndarray) -> np.ndarray:
+    """The count levels by order, event and bit, for some ``orders`` and their ``levels``."""
+    return np.stack([own.find(_keys_of(events, order)) for own, order in zip(levels, orders)])
+
+
 def to_levels(counts: np.ndarray) -> np.ndarray:
     """Counts in one byte each."""
     return np.round(LEVELS_PER_DOUBLING * np.log2(counts + 1)).clip(0, 255).astype(np.uint8)

@@ -3,12 +3,14 @@
 Garbled or foreign text costs many bits per byte and boilerplate very few, so both ends of the scale are worth a look.
 Spark counts the distinct (history, byte) events of all training texts, in shards whose number grows with the corpus. No
 two contexts share their counts. To be scored, a block of texts sends its distinct events to their shards and gets the
-predictions back. ``bit_mixing`` describes the model.
+predictions back. Those take many times the room of the text, so the blocks are scored in waves, each of which frees its
+disk for the next. ``bit_mixing`` describes the model.
 """
 
 import math
 from collections.abc import Iterator
 from dataclasses import dataclass
+from functools import reduce
 from itertools import groupby
 
 import numpy as np
@@ -18,8 +20,16 @@ from pyspark import Broadcast
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from playrank.functions.hashing import bucket
-from playrank.functions.vectors import contiguous, from_matrix, run_starts, to_numpy
+from playrank.functions.hashing import bucket, buckets_of
+from playrank.functions.vectors import (
+    contiguous,
+    from_compressed,
+    from_matrix,
+    places_in_runs,
+    run_starts,
+    to_compressed,
+    to_numpy,
+)
 from playrank.llm import bit_mixing
 from playrank.llm.arrays import MEBIBYTE, blocks, free_leftovers, from_binary, to_binary
 from playrank.llm.bit_mixing import ORDERS, InformedReader, Levels, Mixer, Predictors
@@ -31,8 +41,10 @@ from playrank.settings import task_count
 # The alphabet bounds the number of short contexts, so every task gets them all. The long ones are dealt to shards by
 # the bytes that they have in common, so that one shard has all the counts that an event needs.
 SHORT_ORDERS, LONG_ORDERS = ORDERS[:2], ORDERS[2:]
-EVENTS_PER_ROW, EVENTS_PER_BATCH = 2**8, 2**16
+EVENTS_PER_ROW = 2**8
 EVENTS_PER_MIXER = 500_000
+# Every wave reads all texts and counts again, so their number must not grow with the corpus.
+MOST_WAVES, FEWEST_BLOCKS_PER_WAVE = 12, 5
 COUNTS = "shard int, events binary, counts binary"
 
 
@@ -96,21 +108,27 @@ def apply_context_model(texts: DataFrame, model: ContextModel, table_bits: int =
     spark, shards, mixer, shortest = texts.sparkSession, model.shards, model.mixer, model.levels[0]
     short, texts = spark.sparkContext.broadcast(model.levels), texts.drop("score", "bits_per_byte")
     rows = texts.select("text", F.struct("*").withField("text", F.octet_length("text")).alias("row"))
-    rows = rows.withColumn("block", bucket(_part_count(texts, table_bits), "row", "text"))
+    parts, tasks = _part_count(texts, table_bits), task_count(spark)
+    waves = min(max(parts // FEWEST_BLOCKS_PER_WAVE, 1), MOST_WAVES)
+    blocks_per_wave = math.ceil(parts / waves)
+    part = bucket(waves * blocks_per_wave, "row", "text")
 
     def ask(block: pa.Table) -> pa.Table:
-        asked = _counts_by_shard(pc.ascii_lower(contiguous(block["text"])), shards).drop_columns("counts")
-        return pa.table(asked.append_column("block", pa.repeat(block["block"][0], len(asked))))
+        free_leftovers()
+        owners, events, _, bounds = _events_by_shard(pc.ascii_lower(contiguous(block["text"])), shards)
+        asker = pa.repeat(block["block"][0], len(owners))
+        return pa.table({"shard": owners, "events": to_compressed(events, bounds), "block": asker})
 
     def answer(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        uninformed = _predictors(short, *_unpack([]))
         for _, shard in groupby(_runs(batches, "shard"), lambda run: run["shard"][0].as_py()):
-            predictors = _predictors(short, *_unpack([]))
+            predictors = uninformed
             for asking, runs in groupby(_runs(shard, "asking"), lambda run: run["asking"][0].as_py()):
                 if not asking:
                     predictors = _predictors(short, *_unpack(list(runs)))
                     continue
-                for asked in blocks(runs, 8 * MEBIBYTE, "events"):
-                    events, bounds = from_binary(asked["events"], np.uint64)
+                for asked in blocks(runs, 2 * MEBIBYTE, "events"):
+                    events, bounds = from_compressed(asked["events"], np.uint64)
                     distinct, places = np.unique(events, return_inverse=True)
                     log_odds = to_binary(bit_mixing.log_odds_of(predictors, mixer, distinct)[places], bounds)
                     yield asked.select(["block", "shard"]).append_column("log_odds", log_odds)
@@ -119,21 +137,24 @@ def apply_context_model(texts: DataFrame, model: ContextModel, table_bits: int =
         free_leftovers()
         lowered = pc.ascii_lower(contiguous(block["text"]))
         # Finding the events again is cheaper than sending them back with the answers.
-        events, _ = from_binary(_counts_by_shard(lowered, shards)["events"], np.uint64)
+        events = _events_by_shard(lowered, shards)[1]
         log_odds, _ = from_binary(answers.sort_by("shard")["log_odds"], np.float32)
         reader = InformedReader(shortest, mixer, events, log_odds.reshape(len(events), 8))
         return pa.table({"row": block["row"], "bits": reader.code_lengths(lowered)})
 
-    tasks = task_count(spark)
-    by_block = rows.repartition(tasks, "block").groupBy("block")
-    questions = by_block.applyInArrow(ask, "shard int, events binary, block int")
-    both = model.counts.unionByName(questions, allowMissingColumns=True)
-    both = both.withColumn("asking", F.col("block").isNotNull().cast("int"))
-    by_shard = both.repartitionById(min(shards, tasks), "shard").sortWithinPartitions("shard", "asking")
-    answered = by_shard.mapInArrow(answer, "block int, shard int, log_odds binary")
+    def score_wave(wave: int) -> DataFrame:
+        own = rows.where(part % waves == wave).withColumn("block", (part / waves).cast("int"))
+        by_block = own.repartitionById(blocks_per_wave, "block").groupBy("block")
+        questions = by_block.applyInArrow(ask, "shard int, events binary, block int")
+        both = model.counts.unionByName(questions, allowMissingColumns=True)
+        both = both.withColumn("asking", F.col("block").isNotNull().cast("int"))
+        by_shard = both.repartitionById(min(shards, tasks), "shard").sortWithinPartitions("shard", "asking")
+        answered = by_shard.mapInArrow(answer, "block int, shard int, log_odds binary")
+        answers = answered.repartitionById(blocks_per_wave, "block").groupBy("block")
+        return stored(by_block.cogroup(answers).applyInArrow(score, f"{field_of(rows, 'row')}, bits double"))
+
     return (
-        by_block.cogroup(answered.repartition(tasks, "block").groupBy("block"))
-        .applyInArrow(score, f"{field_of(rows, 'row')}, bits double")
+        reduce(DataFrame.unionByName, map(score_wave, range(waves)))
         .select(
             "row.*",
             (-math.log10(2) * F.col("bits")).alias("score"),
@@ -150,13 +171,25 @@ def _part_count(texts: DataFrame, table_bits: int) -> int:
     return math.ceil((size or 1) / 2 ** (table_bits - 1))
 
 
-def _counts_by_shard(texts: pa.Array, shards: int) -> pa.RecordBatch:
-    """The distinct events of ``texts`` and their counts, packed into one row per shard, in the order of the shards."""
+def _grouped(owners: np.ndarray, count: int) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """Those of ``count`` owners that occur, the order that puts each one's rows together, and the bounds of those."""
+    order = np.argsort(owners.astype(np.min_scalar_type(count)), kind="stable")
+    sizes = np.bincount(owners)
+    return np.flatnonzero(sizes).astype(np.int32), order, np.append(0, np.cumsum(sizes[sizes > 0]))
+
+
+def _events_by_shard(texts: pa.Array, shards: int) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray]:
+    """The shards that ``texts`` need, their distinct events and counts shard by shard, and the bounds between those."""
     events, counts = bit_mixing.event_counts(texts)
-    owners = (bit_mixing.context_hashes(events, LONG_ORDERS[0]) % shards).astype(np.min_scalar_type(shards))
-    order = np.argsort(owners, kind="stable")
-    starts = run_starts(owners[order])
-    return _pack(owners[order[starts]], events[order], counts[order], starts)
+    owners, order, bounds = _grouped(bit_mixing.context_hashes(events, LONG_ORDERS[0]) % shards, shards)
+    return owners, events[order], counts[order], bounds
+
+
+def _counts_by_shard(texts: pa.Array, shards: int) -> pa.RecordBatch:
+    """The distinct events of ``texts`` and their counts, compressed into one row per shard."""
+    owners, events, counts, bounds = _events_by_shard(texts, shards)
+    packed = {"events": to_compressed(events, bounds), "counts": to_compressed(counts, bounds)}
+    return pa.record_batch({"shard": owners, **packed})
 
 
 def _pack(shards: np.ndarray, events: np.ndarray, counts: np.ndarray, starts: np.ndarray) -> pa.RecordBatch:
@@ -185,8 +218,9 @@ def _add_up(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     """The totals of each shard, in rows so short that Spark can read thousands of them at a time."""
     for shard, runs in groupby(_runs(batches, "shard"), lambda run: run["shard"][0].as_py()):
         totals = _unpack([])
-        for block in blocks(runs, 8 * MEBIBYTE, "events"):
-            totals = bit_mixing.add_up(*map(np.append, totals, _unpack([block])))
+        for block in blocks(runs, 4 * MEBIBYTE, "events"):
+            more = from_compressed(block["events"], np.uint64)[0], from_compressed(block["counts"], np.int64)[0]
+            totals = bit_mixing.add_up(*map(np.append, totals, more))
         starts = np.arange(0, len(totals[0]), EVENTS_PER_ROW)
         yield _pack(np.full(len(starts), shard), *totals, starts)
 
@@ -211,31 +245,34 @@ def _train_mixers(counted: DataFrame, levels: list[Levels], total: int) -> Mixer
     shards, mean_count = math.ceil(distinct / EVENTS_PER_MIXER), total / distinct
     shared = spark.sparkContext.broadcast(levels)
 
-    def with_states(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    def deal(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         free_leftovers()
         for _, runs in groupby(_runs(batches, "shard"), lambda run: run["shard"][0].as_py()):
             seen, counts = _unpack(list(runs))
-            predictors = _predictors(shared, seen, counts)
-            for start in range(0, len(seen), EVENTS_PER_BATCH):
-                piece = slice(start, start + EVENTS_PER_BATCH)
-                states = to_binary(predictors.states_of(seen[piece]).swapaxes(0, 1), np.arange(len(seen[piece]) + 1))
-                yield pa.record_batch({"term": seen[piece].view(np.int64), "count": counts[piece], "states": states})
+            own = [Levels.of(seen, counts, order) for order in LONG_ORDERS]
+            states = bit_mixing.states_in(own, LONG_ORDERS, seen).swapaxes(0, 1)
+            # A frequent event is shared out, so that every mixer sees about the same mix of text.
+            shares = np.minimum(np.ceil(counts / mean_count), shards).astype(np.int64)
+            mixers = (np.repeat(buckets_of(shards, seen), shares) + places_in_runs(shares) + 1) % shards
+            owners, order, bounds = _grouped(mixers, shards)
+            rows = np.repeat(np.arange(len(seen)), shares)[order]
+            dealt = {"events": seen, "counts": counts / shares, "states": states}
+            packed = {name: to_compressed(values[rows], bounds) for name, values in dealt.items()}
+            yield pa.record_batch({"shard": owners, **packed})
 
     def train(shard: pa.Table) -> pa.Table:
         free_leftovers()
-        shard = shard.sort_by("term")
-        seen, counts = to_numpy(shard["term"]).view(np.uint64), to_numpy(shard["count"])
-        states, _ = from_binary(shard["states"], np.uint16)
-        mixer = bit_mixing.train_mixer(seen, counts, states.reshape(len(seen), len(ORDERS), 8))
+        seen, _ = from_compressed(shard["events"], np.uint64)
+        order = np.argsort(seen.view(np.int64))
+        seen, counts = seen[order], from_compressed(shard["counts"], np.float64)[0][order]
+        states = np.empty((len(seen), len(ORDERS), 8), np.uint16)
+        states[:, : len(SHORT_ORDERS)] = bit_mixing.states_in(shared.value, SHORT_ORDERS, seen).swapaxes(0, 1)
+        states[:, len(SHORT_ORDERS) :] = from_compressed(shard["states"], np.uint16, (len(LONG_ORDERS), 8))[0][order]
+        mixer = bit_mixing.train_mixer(seen, counts, states)
         return pa.table({"parameters": from_matrix(np.append(*mixer)[None])})
 
     together = counted.repartitionById(task_count(spark), "shard").sortWithinPartitions("shard")
-    events = together.mapInArrow(with_states, "term long, count long, states binary")
-    # A frequent event is shared out, so that every shard sees about the same mix of text.
-    shares = F.least(F.ceil(F.col("count") / mean_count), F.lit(shards)).cast("int")
-    part = (F.col("count") / shares).alias("count")
-    split = events.select("term", part, "states", F.explode(F.sequence(F.lit(1), shares)))
-    sharded = split.select("term", "count", "states", ((bucket(shards, "term") + F.col("col")) % shards).alias("shard"))
+    sharded = together.mapInArrow(deal, f"{COUNTS}, states binary")
     by_shard = sharded.repartitionById(min(shards, task_count(spark)), "shard").groupBy("shard")
     trained = stored(by_shard.applyInArrow(train, "parameters array<float>"))
     mean = np.array(combine_arrays(trained, [], "parameters", F.avg).first().parameters, np.float32)

@@ -11,6 +11,8 @@ import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
 
+from playrank.functions.hashing import bucket, buckets_of
+from playrank.functions.vectors import from_compressed
 from playrank.llm import bit_mixing, jobs, language_model
 from playrank.llm.arrays import from_binary
 from playrank.llm.bit_mixing import Levels, Mixer, Predictors, Reader
@@ -162,3 +164,24 @@ def test_without_training_texts_every_byte_costs_eight_bits(spark):
     (row,) = score_documents(documents(spark, [(1, "abc")]), F.lit(True), table_bits=12).collect()
     assert (row.n_known, row.train_tokens, row.bits_per_byte) == (0, 0, pytest.approx(8))
     assert score_documents(documents(spark, []), F.lit(False), table_bits=12).isEmpty()
+
+
+def test_only_a_part_of_the_texts_waits_for_its_predictions_at_a_time(spark, texts, monkeypatch):
+    docs, waves = documents(spark, enumerate(text[:500] for text in texts[:100])).select("doc_id", "text"), []
+    fitted, stored = fit_context_model(docs), language_model.stored
+    monkeypatch.setattr(language_model, "stored", lambda rows: waves.append(stored(rows)) or waves[-1])
+    assert apply_context_model(docs, fitted, table_bits=12).count() == 100
+    sizes = [wave.count() for wave in waves]
+    assert sum(sizes) == 100 and max(sizes) < 50
+
+
+def test_partial_counts_travel_whole_in_under_half_their_size(texts):
+    sent = language_model._counts_by_shard(pa.array(texts), 7)
+    events, counts = from_compressed(sent["events"], np.uint64)[0], from_compressed(sent["counts"], np.int64)[0]
+    assert all(map(np.array_equal, bit_mixing.add_up(events, counts), bit_mixing.event_counts(pa.array(texts))))
+    assert sent.nbytes < (events.nbytes + counts.nbytes) / 2
+
+
+def test_tasks_deal_events_to_the_same_buckets_as_spark(spark):
+    dealt = spark.range(-(2**62), 2**62, 2**55 + 12_345).select("id", bucket(37, "id")).toArrow()
+    assert buckets_of(37, dealt["id"].to_numpy()).tolist() == dealt[1].to_pylist()

@@ -1,9 +1,11 @@
 """Exact item neighbours by shared listeners, and recommendations from them.
 
-This is a sparse matrix product with only the top of each row kept. No user's history is expanded into pairs of rows: a
-task gets some items ("anchors") with the packed histories of their listeners, counts in arrays, and passes on the best.
+This is a sparse matrix product with only the top of each row kept. No user's history is expanded into pairs of rows.
+The items are dealt to blocks with a bounded number of listens. A task holds one block, whose items are its "anchors",
+and goes through what the same users heard in each other block, counting in arrays and keeping the best. A history thus
+travels once per block that it touches, compressed, and never more often than it has items.
 
-Two kinds of skew are handled apart. An item with so many listeners that their histories overflow a task is counted in
+Two kinds of skew are handled apart. An item with so many listeners that they alone overflow a block is counted in
 slices, whose counts Spark adds up. And users with long histories, who would tie everything to everything, are carried
 as a bit mask on each item instead, so that their share of an overlap is a bit count. Pairs that share only such users
 are found last, by comparing masks. By then each item has a cosine to beat, which rules out all items with too many
@@ -13,6 +15,8 @@ listeners. That step is quadratic only in the distinct masks of items that few o
 import math
 from collections.abc import Iterable, Iterator, Sequence
 from functools import partial
+from itertools import chain
+from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
@@ -22,7 +26,14 @@ from pyspark.sql import functions as F
 
 from playrank.functions.best_scores import BestScores
 from playrank.functions.hashing import bucket
-from playrank.functions.vectors import best_per_row, contiguous, places_in_runs, run_starts, to_numpy
+from playrank.functions.vectors import (
+    best_per_row,
+    from_compressed,
+    places_in_runs,
+    run_starts,
+    to_compressed,
+    to_numpy,
+)
 from playrank.operators.blocks import in_slices, search_tiles
 from playrank.operators.frames import top, top_per_group
 from playrank.operators.numbering import number_rows
@@ -36,8 +47,12 @@ MIN_SHARED = 3
 # Users with more items than this are carried as masks, the most active first, as far as the bits last.
 LONG_HISTORY, MASKED_USERS, BITS_PER_WORD = 2_000, 1_008, 63
 ANCHORS_PER_STEP, MASKS_PER_STEP = 256, 1_024
+# A task holds two blocks, one of them in two orders, so a user-item pair counts as this many matrix entries.
+ENTRIES_PER_PAIR = 4
+# A task hands back the best overlaps of about this many anchors at a time.
 ITEMS_PER_CHUNK = 4_096
 PRODUCTS_PER_STEP = 1_000_000
+BALLOTS_PER_TASK = 250_000
 SCORE_TYPE, VOTES_PER_POINT = "decimal(18,6)", 1_000_000
 NEIGHBOUR = ("anchor", "neighbour", "listeners")
 OVERLAP_SCHEMA = "anchor long, neighbour long, listeners long, counted long, masked long"
@@ -48,7 +63,7 @@ def item_neighbours(pairs: DataFrame, k: int = NEIGHBOURS, min_shared: int = MIN
 
     ``pairs`` are distinct (``user_id``, ``item_id``) rows, and are read several times.
     """
-    neighbours, ids = _numbered_neighbours(pairs, k, min_shared)
+    neighbours, ids, _ = _numbered_neighbours(pairs, k, min_shared)
     return lookup(neighbours, ids, ["neighbour"]).select("item_id", "pos", "neighbour_id", "shared_listeners", "cosine")
 
 
@@ -58,28 +73,32 @@ def neighbour_votes(pairs: DataFrame, k: int = LIST_LENGTH) -> DataFrame:
     Votes are whole millionths, so their sum does not depend on the order of adding. An ordinary user's ballots are
     brought together still packed and counted on the spot. Only a heavy user's are counted all over the cluster.
     """
-    neighbours, ids = _numbered_neighbours(pairs, NEIGHBOURS, MIN_SHARED)
+    neighbours, ids, cells = _numbered_neighbours(pairs, NEIGHBOURS, MIN_SHARED)
     vote = (F.col("cosine").cast(SCORE_TYPE) * VOTES_PER_POINT).cast("int").alias("vote")
-    ballots = neighbours.groupBy("item_id", "anchor").agg(F.collect_list(F.struct("neighbour", vote)).alias("ballot"))
+    ballots = neighbours.groupBy("anchor").agg(F.collect_list(F.struct("neighbour", vote)).alias("ballot"))
     # The heard item itself ends the ballot, without a vote. That marks it as heard and saves a join to remove it.
     named = F.array_append("ballot.neighbour", F.col("anchor")).alias("neighbour")
-    ballots = materialize(ballots.select("item_id", named, "ballot.vote"))
+    ballots = materialize(ballots.select(F.col("anchor").alias("item_no"), named, "ballot.vote"))
 
     def elect(cast: DataFrame) -> DataFrame:
         votes = cast.select("user_id", F.inline(F.arrays_zip("neighbour", "vote"))).groupBy("user_id", "neighbour")
         tally = votes.agg(F.sum("vote").alias("votes"), F.bool_or(F.col("vote").isNull()).alias("heard"))
         return top_per_group(tally.where("NOT heard"), ["user_id"], [F.desc("votes"), "neighbour"], k)
 
-    ordinary, heavy = separate_heavy(pairs, "user_id")
-    best = elect(lookup(ordinary, ballots, ["item_id"]).repartition(task_count(pairs.sparkSession), "user_id"))
+    tasks = max(task_count(pairs.sparkSession), math.ceil(cells.count() / BALLOTS_PER_TASK))
+    ordinary, heavy = separate_heavy(cells.select("user_id", "item_no"), "user_id")
+    best = elect(lookup(ordinary, ballots, ["item_no"]).repartition(tasks, "user_id"))
     if heavy is not None:
-        best = best.unionByName(elect(lookup(heavy, ballots, ["item_id"])))
+        best = best.unionByName(elect(lookup(heavy, ballots, ["item_no"])))
     score = (F.col("votes").cast("decimal(18,0)") / VOTES_PER_POINT).cast(SCORE_TYPE).alias("score")
     return lookup(best, ids, ["neighbour"]).select("user_id", "pos", F.col("neighbour_id").alias("item_id"), score)
 
 
-def _numbered_neighbours(pairs: DataFrame, k: int, min_shared: int) -> tuple[DataFrame, DataFrame]:
-    """Each item's best ``neighbour`` numbers, and the ``neighbour_id`` of each number. Numbers follow id order."""
+def _numbered_neighbours(pairs: DataFrame, k: int, min_shared: int) -> tuple[DataFrame, DataFrame, DataFrame]:
+    """Each item's best ``neighbour`` numbers, the ``neighbour_id`` of each number, and the pairs by ``item_no``.
+
+    Numbers follow id order. Items with too few listeners to have a neighbour get none.
+    """
     active = pairs.groupBy("user_id").count().where(F.col("count") > LONG_HISTORY)
     masked = top(active, [F.desc("count"), "user_id"], MASKED_USERS).collect()
     places = [(user.user_id, *divmod(user.pos - 1, BITS_PER_WORD)) for user in masked]
@@ -89,12 +108,11 @@ def _numbered_neighbours(pairs: DataFrame, k: int, min_shared: int) -> tuple[Dat
     masks = (F.bit_or(F.when(F.col("word") == word, bit).otherwise(0)).alias(f"mask_{word}") for word in words)
     items = marked.groupBy("item_id").agg(F.count("*").alias("listeners"), *masks)
     items = number_rows(items.where(F.col("listeners") >= min_shared), ["item_id"], "item_no").rows
+    cells = materialize(lookup(marked, items, ["item_id"]).select("user_id", "item_no", "listeners", "bit"))
 
-    def count(rows: pa.Table) -> pa.Table:
-        return pa.Table.from_batches(list(_count_overlaps(rows, k, min_shared)))
-
-    work = _anchors_with_histories(materialize(lookup(marked.where("bit IS NULL"), items, ["item_id"]).drop("item_id")))
-    overlaps = work.groupBy("group").applyInArrow(count, OVERLAP_SCHEMA).groupBy(*NEIGHBOUR)
+    parts = _parts_by_block(cells.where("bit IS NULL"), items)
+    count = partial(_count_overlaps, k=k, min_shared=min_shared)
+    overlaps = parts.mapInArrow(count, OVERLAP_SCHEMA).groupBy(*NEIGHBOUR)
     shared = F.col("shared_listeners")
     overlaps = overlaps.agg((F.sum("counted") + F.max("masked")).alias("shared_listeners")).where(shared >= min_shared)
     best = _closest(overlaps, k)
@@ -106,7 +124,7 @@ def _numbered_neighbours(pairs: DataFrame, k: int, min_shared: int) -> tuple[Dat
     anchors = items.select(F.col("item_no").alias("anchor"), "item_id", F.col("listeners").alias("own_listeners"))
     cosine = shared / F.sqrt(F.col("own_listeners").cast("double") * F.col("listeners"))
     ids = items.select(F.col("item_no").alias("neighbour"), F.col("item_id").alias("neighbour_id"))
-    return best.join(anchors, "anchor").withColumn("cosine", cosine), ids
+    return best.join(anchors, "anchor").withColumn("cosine", cosine), ids, cells
 
 
 def _closeness() -> Column:
@@ -171,60 +189,128 @@ def _common_bits(left: list[np.ndarray], a: np.ndarray, right: list[np.ndarray],
     return sum(words, np.zeros(np.broadcast_shapes(a.shape, b.shape), np.int64))
 
 
-def _anchors_with_histories(cells: DataFrame) -> DataFrame:
-    """For each ``group`` of anchors and chunk of a user's history: that chunk, and the anchors that the user heard.
+class _Part(NamedTuple):
+    """What some ``users``, in ascending order, ``heard`` of one block: runs of the given ``lengths``.
 
-    An anchor's load is the length of its listeners' histories. Groups and slices are sized so that a task can hold it.
+    Items are given by their column in ``facts``, whose rows are the number, the listeners, the slices and the masks.
     """
-    tasks, budget = task_count(cells.sparkSession), TASK_ENTRIES.of(cells.sparkSession)
-    masks, users = _mask_words(cells.columns), materialize(cells.groupBy("user_id").agg(F.count("*").alias("length")))
-    total_load = users.agg(F.sum(F.pow("length", 2))).first()[0] or 1
-    groups = tasks * math.ceil(total_load / budget / tasks)
-    chunks = F.ceil(F.col("length") / ITEMS_PER_CHUNK).cast("int")
-    cells = lookup(cells, users, ["user_id"]).withColumn("chunks", chunks)
-
-    by_chunk = cells.groupBy("user_id", bucket(F.col("chunks"), "item_no").alias("chunk"))
-    packed = ["item_no", "listeners", *masks]
-    histories = by_chunk.agg(F.collect_list(F.struct(*packed)).alias("history"))
-    histories = histories.select("user_id", "chunk", *(f"history.{name}" for name in packed))
-
-    crowded = cells.groupBy("item_no").agg(F.ceil(F.sum("length") / budget).alias("slices")).where("slices > 1")
-    group = bucket(groups, "item_no", bucket(F.coalesce("slices", F.lit(1)), "user_id")).alias("group")
-    by_group = lookup(cells, crowded, ["item_no"], "left").groupBy(group, "user_id", "chunks")
-    anchor = F.struct("item_no", F.col("slices").isNotNull().alias("sliced"), *masks)
-    anchors = by_group.agg(F.collect_list(anchor).alias("anchors"))
-    anchors = anchors.withColumn("chunk", F.explode(F.sequence(F.lit(0), F.col("chunks") - 1)))
-
-    # The join multiplies bytes, so it is kept on all tasks however small its inputs are.
-    joined = anchors.join(histories.repartition(tasks, "user_id", "chunk").hint("merge"), ["user_id", "chunk"])
-    return joined.select("group", "anchors", *packed).repartitionById(tasks, "group")
-
-
-def _count_overlaps(rows: pa.Table, k: int, min_shared: int) -> Iterator[pa.RecordBatch]:
-    """The best ``k`` overlaps of each whole anchor in a group, and every partial overlap of a sliced one."""
-    packed = ["item_no", "listeners", *_mask_words(rows.column_names)]
-    item_no, listeners, *masks = (to_numpy(pc.list_flatten(rows[name])) for name in packed)
-    item_no, first, history = np.unique(item_no, return_index=True, return_inverse=True)
-    listeners, *masks = (values[first] for values in (listeners, *masks))
-    lengths = to_numpy(pc.list_value_length(rows["item_no"])).astype(np.int64)
-    offsets = np.cumsum(lengths) - lengths
-
-    heard = contiguous(rows["anchors"])
-    anchor_no, sliced, *own = (to_numpy(field) for field in heard.flatten().flatten())
-    order = np.argsort(anchor_no)
-    sources, starts = to_numpy(pc.list_parent_indices(heard))[order], run_starts(anchor_no[order])
-    anchor_no, sliced, *own = (values[order[starts]] for values in (anchor_no, sliced, *own))
-    owners = np.repeat(np.arange(len(starts)), np.diff(starts, append=len(order)))
 
+    users: np.ndarray
+    lengths: np.ndarray
+    heard: np.ndarray
+    facts: np.ndarray
+
+    def packed(self, sender: int, block: int) -> pa.RecordBatch:
+        """One row, addressed to ``block``."""
+        arrays = {name: to_compressed(values.ravel(), [0, values.size]) for name, values in self._asdict().items()}
+        return pa.record_batch({"sender": np.int32([sender]), "block": np.int32([block]), **arrays})
+
+    @classmethod
+    def unpacked(cls, row: pa.RecordBatch) -> "_Part":
+        """The part that was ``packed`` into ``row``."""
+        users, lengths, heard, facts = (from_compressed(row[name], np.int64)[0] for name in cls._fields)
+        return cls(users, lengths, heard, facts.reshape(-1, heard.max() + 1))
+
+
+def _parts_by_block(cells: DataFrame, items: DataFrame) -> DataFrame:
+    """One partition per block: first the block itself, then the ``_Part`` that its users heard of each other block."""
+    spark = cells.sparkSession
+    cores, room = spark.sparkContext.defaultParallelism, TASK_ENTRIES.of(spark) / ENTRIES_PER_PAIR
+    blocks = cores * max(math.ceil(cells.count() / room / cores), 1)
+    slices = F.least(F.ceil(F.col("listeners") / room), F.lit(blocks)).cast("int")
+    home = bucket(blocks, "item_no")
+
+    by_block = cells.groupBy("user_id", ((home + bucket(slices, "user_id")) % blocks).alias("block"))
+    histories = materialize(by_block.agg(F.collect_list("item_no").alias("numbers")))
+    touched = histories.groupBy("user_id").agg(F.sort_array(F.collect_list("block")).alias("touched"))
+    facts = F.array("item_no", "listeners", slices, *_mask_words(items.columns)).alias("numbers")
+    described = items.select(facts, F.explode(F.sequence(home, home + slices - 1)).alias("block"))
+    described = described.withColumn("block", F.col("block") % blocks)
+    both = histories.join(touched, "user_id").unionByName(described, allowMissingColumns=True)
+
+    schema = ", ".join(["sender int", "block int", *(f"{name} binary" for name in _Part._fields)])
+    parts = both.repartitionById(blocks, "block").mapInArrow(_send_parts, schema)
+    return parts.repartitionById(blocks, "block").sortWithinPartitions(F.col("sender") != F.col("block"))
+
+
+def _send_parts(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Address to every block the histories of those users of one block who touch it, with the facts of their items."""
+    if not (batches := list(batches)):
+        return
+    rows = pa.Table.from_batches(batches)
+    histories, described = rows.drop_null().sort_by("user_id"), rows.filter(rows["touched"].is_null())
+    if not len(histories):
+        return
+    facts = to_numpy(pc.list_flatten(described["numbers"])).reshape(len(described), -1)
+    facts = facts[np.argsort(facts[:, 0])]
+    users, lengths = np.int64([to_numpy(histories["user_id"]), to_numpy(pc.list_value_length(histories["numbers"]))])
+    heard = np.searchsorted(facts[:, 0], to_numpy(pc.list_flatten(histories["numbers"])))
+    offsets, receivers = np.cumsum(lengths) - lengths, to_numpy(pc.list_flatten(histories["touched"]))
+    order = np.argsort(receivers, kind="stable")
+    starts, members = run_starts(receivers[order]), to_numpy(pc.list_parent_indices(histories["touched"]))[order]
+    for block, chosen in zip(receivers[order[starts]], np.split(members, starts[1:])):
+        theirs = heard[np.repeat(offsets[chosen], lengths[chosen]) + places_in_runs(lengths[chosen])]
+        occurs = np.bincount(theirs, minlength=len(facts)) > 0
+        part = _Part(users[chosen], lengths[chosen], (np.cumsum(occurs) - 1)[theirs], facts[occurs].T)
+        yield part.packed(rows["block"][0].as_py(), block)
+
+
+def _count_overlaps(batches: Iterator[pa.RecordBatch], k: int, min_shared: int) -> Iterator[pa.RecordBatch]:
+    """The best ``k`` overlaps of each anchor of a block with whole items, and every partial overlap of sliced ones."""
+    parts = map(_Part.unpacked, in_slices(batches, 1))
+    if (own := next(parts, None)) is None:
+        return
+    anchor_no, _, anchor_slices, *own_masks = own.facts
+    own_bits, order = np.bitwise_count(own.facts[3:]).sum(axis=0, dtype=np.int64), np.argsort(own.heard)
+    anchors, sources = own.heard[order], np.repeat(np.arange(len(own.users)), own.lengths)[order]
+    found, floor = [np.empty((5, 0), np.int64)], np.zeros(len(anchor_no))
+
+    def settle() -> np.ndarray:
+        """Keep only the best overlaps, and raise the closeness that later ones must reach."""
+        a, neighbour, listeners, counted, masked = overlaps = np.hstack(found)
+        found.clear()
+        closeness = np.square(counted + masked) / listeners
+        best = best_per_row(a, neighbour, closeness, k)
+        last = best[places_in_runs(np.bincount(a[best])) == k - 1]
+        floor[a[last]] = closeness[last]
+        found.append(overlaps[:, best])
+        return found[0]
+
+    def as_rows(overlaps: np.ndarray) -> pa.RecordBatch:
+        return pa.record_batch([anchor_no[overlaps[0]], *overlaps[1:]], names=[*NEIGHBOUR, "counted", "masked"])
+
+    for part in chain([own], parts):
+        item_no, listeners, slices, *masks = part.facts
+        bits = np.bitwise_count(part.facts[3:]).sum(axis=0, dtype=np.int64)
+        for a, b, counted in _meetings(anchors, sources, own.users, part):
+            sliced, most = (anchor_slices > 1)[a] | (slices > 1)[b], counted + np.minimum(own_bits[a], bits[b])
+            hopeful = (most >= min_shared) & (np.square(most) / listeners[b] >= floor[a])
+            kept = np.flatnonzero((sliced | hopeful) & (anchor_no[a] != item_no[b]))
+            a, b, counted, sliced = a[kept], b[kept], counted[kept], sliced[kept]
+            masked = _common_bits(own_masks, a, masks, b)
+            overlaps, shared = np.stack([a, item_no[b], listeners[b], counted, masked]), counted + masked
+            if sliced.any():
+                yield as_rows(overlaps[:, sliced])
+            found.append(overlaps[:, ~sliced & (shared >= min_shared) & (np.square(shared) / listeners[b] >= floor[a])])
+            if sum(each.shape[1] for each in found[1:]) > max(found[0].shape[1] // 2, PRODUCTS_PER_STEP):
+                settle()
+    yield from in_slices([as_rows(settle())], ITEMS_PER_CHUNK * max(k, 1))
+
+
+def _meetings(
+    anchors: np.ndarray, sources: np.ndarray, users: np.ndarray, part: _Part
+) -> Iterator[tuple[np.ndarray, np.ndarray, np.ndarray]]:
+    """An anchor, an item of ``part`` and the count of their shared listeners, a few whole anchors at a time.
+
+    The ``anchors`` are in ascending order, and each was heard by the one of ``users`` that ``sources`` points to.
+    """
+    lengths, width = np.zeros(len(users), np.int64), part.facts.shape[1]
+    lengths[np.searchsorted(users, part.users)] = part.lengths
+    offsets, present = np.cumsum(lengths) - lengths, lengths[sources] > 0
+    anchors, sources = anchors[present], sources[present]
+    starts = run_starts(anchors)
     steps = starts[run_starts(np.cumsum(lengths[sources])[starts] // PRODUCTS_PER_STEP)][1:]
-    for source, owner in zip(np.split(sources, steps), np.split(owners, steps)):
-        met = history[np.repeat(offsets[source], lengths[source]) + places_in_runs(lengths[source])]
-        codes, counted = np.unique(np.repeat(owner * len(item_no), lengths[source]) + met, return_counts=True)
-        a, b = np.divmod(codes, len(item_no))
-        unlisted = _common_bits(own, a, masks, b)
-        shared, different = counted + unlisted, anchor_no[a] != item_no[b]
-        whole = np.flatnonzero(different & ~sliced[a] & (shared >= min_shared))
-        best = whole[best_per_row(a[whole], b[whole], np.square(shared[whole]) / listeners[b[whole]], k)]
-        kept = np.concatenate([best, np.flatnonzero(different & sliced[a])])
-        columns = (anchor_no[a[kept]], item_no[b[kept]], listeners[b[kept]], counted[kept], unlisted[kept])
-        yield pa.record_batch(list(columns), names=["anchor", "neighbour", "listeners", "counted", "masked"])
+    for source, anchor in zip(np.split(sources, steps), np.split(anchors, steps)):
+        met = part.heard[np.repeat(offsets[source], lengths[source]) + places_in_runs(lengths[source])]
+        codes, counted = np.unique(np.repeat(anchor * width, lengths[source]) + met, return_counts=True)
+        yield *np.divmod(codes, width), counted

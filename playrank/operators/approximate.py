@@ -90,7 +90,8 @@ def approximate_top_items(users: DataFrame, items: DataFrame, k: int, recall: fl
     route = partial(_route, cells=cells, k=k, block_size=block_size)
     visits = materialize(users.mapInArrow(route, f"{users.schema.toDDL()}, cells array<long>, block int"))
     # A visit scores only a few cells, so it takes as many visits as a block has items to be worth a copy of it.
-    return merge_lists(search_tiles(visits, _in_blocks(placed, cells, block_size), search, schema, block_size), k)
+    lists = search_tiles(visits, _in_blocks(placed, cells, block_size), search, schema, block_size)
+    return merge_lists(lists, k, visits.count())
 
 
 def similar_items(items: DataFrame, k: int, recall: float = DEFAULT_RECALL) -> DataFrame:

@@ -4,6 +4,7 @@ Users are (``user_id``, ``features``) rows and items (``item_id``, ``features``)
 double precision, and ties go to the smaller item id.
 """
 
+import math
 from collections.abc import Iterable, Iterator
 from functools import partial, reduce
 
@@ -34,6 +35,7 @@ from playrank.sources.scratch import materialize
 
 QUERIES_PER_PRODUCT = 256
 ITEMS_PER_PRODUCT = 2_048
+ENTRIES_PER_MERGE = 1_000_000
 NOTHING_HIDDEN = np.empty((2, 0), np.int64)
 
 
@@ -133,8 +135,11 @@ def contenders(items: DataFrame, k: int) -> DataFrame:
     return top_per_group(hashed, ["hash", "features"], ["item_id"], k).select(*items.columns)
 
 
-def merge_lists(lists: DataFrame, k: int) -> DataFrame:
-    """Merge the lists that a user got, at most one from each block, into their overall best ``k``."""
+def merge_lists(lists: DataFrame, k: int, list_count: int = 0) -> DataFrame:
+    """Merge the lists that a user got, at most one from each block, into their overall best ``k``.
+
+    ``list_count`` says about how many lists there are, so that a task gets a bounded share of them.
+    """
 
     def merge(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for rows in whole_runs(batches, "user_id"):
@@ -147,7 +152,8 @@ def merge_lists(lists: DataFrame, k: int) -> DataFrame:
             merged = {name: to_lists(contiguous(best[name]), np.minimum(lengths, k)) for name in flat}
             yield pa.record_batch({"user_id": contiguous(rows["user_id"]).take(starts), **merged})
 
-    by_user = lists.repartition(task_count(lists.sparkSession), "user_id").sortWithinPartitions("user_id")
+    tasks = max(task_count(lists.sparkSession), math.ceil(list_count * k / ENTRIES_PER_MERGE))
+    by_user = lists.repartition(tasks, "user_id").sortWithinPartitions("user_id")
     return by_user.mapInArrow(merge, lists.schema)
 
 

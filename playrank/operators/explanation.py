@@ -4,6 +4,7 @@ A folded-in user's vector is the inverse of their matrix times the weighted sum
 score is therefore a sum with one term per rated item.
 """
 
+import math
 from collections.abc import Iterator
 
 import numpy as np
@@ -14,34 +15,49 @@ from pyspark.sql import functions as F
 from playrank.functions.vectors import to_matrix, to_numpy
 from playrank.operators.frames import list_entries
 from playrank.operators.least_squares import SideSolver
-from playrank.operators.retrieval import top_items
-from playrank.operators.skew import lookup, with_pieces
+from playrank.operators.retrieval import ExactSearch
+from playrank.operators.skew import lookup, separate_heavy, with_pieces
 from playrank.settings import task_count
 from playrank.sources.scratch import materialize
 
+# Listed and rated items, each with its vector, that one task sorts.
+VECTORS_PER_TASK = 1_000_000
 REASON_SCHEMA = "user_id long, pos int, item_id string, score double, because_item string, contribution double"
 
 
 def explained_lists(ratings: DataFrame, items: DataFrame, k: int, alpha: float, reg: float) -> DataFrame:
     """Each rated user's ``k`` best items, with the rated ``because_item`` of the highest ``contribution``.
 
-    A heavy user's rated items are searched in pieces, and only each piece's best meet. Ties go to the smaller id.
+    An ordinary user's list, ratings and matrix meet in one shuffle. A heavy user's rated items are searched in pieces,
+    and only each piece's best meet. Ties go to the smaller id.
     """
     users = materialize(SideSolver(ratings, "user_id", "item_id").solve(items, alpha, reg, with_inverse=True))
-    entries = lookup(list_entries(top_items(users.select("user_id", "features"), items, k)), items, ["item_id"])
-    entry = F.struct("pos", "item_id", "score", "features")
-    listed = entries.groupBy("user_id").agg(F.collect_list(entry).alias("listed")).join(users, "user_id")
+    search, (ordinary, heavy) = ExactSearch(items, k), separate_heavy(ratings, "user_id")
+    tasks = max(task_count(ratings.sparkSession), math.ceil((k * users.count() + ratings.count()) / VECTORS_PER_TASK))
 
-    known = lookup(with_pieces(ratings, "user_id", "item_id"), items, ["item_id"])
-    terms = F.collect_list(F.struct("item_id", (1 + alpha * F.col("ratings")).alias("weight"), "features"))
-    rated = known.repartition(task_count(ratings.sparkSession), "user_id", "piece").groupBy("user_id", "piece")
-    cases = lookup(rated.agg(F.sort_array(terms).alias("rated")), listed.hint("merge"), ["user_id"])
-    reasons = cases.select("user_id", "inverse", "listed", "rated").mapInArrow(_best_reasons, REASON_SCHEMA)
+    def listed(served: DataFrame) -> DataFrame:
+        entries = lookup(list_entries(search.lists(served.select("user_id", "features"))), items, ["item_id"])
+        entry = F.struct("pos", "item_id", "score", "features")
+        lists = entries.repartition(tasks, "user_id").groupBy("user_id").agg(F.collect_list(entry).alias("listed"))
+        return lists.join(served.select("user_id", "inverse").repartition(tasks, "user_id").hint("merge"), "user_id")
 
+    def rated(own: DataFrame, *keys: str) -> DataFrame:
+        terms = F.collect_list(F.struct("item_id", (1 + alpha * F.col("ratings")).alias("weight"), "features"))
+        known = lookup(own, items, ["item_id"]).repartition(tasks, *keys)
+        return known.groupBy(*keys).agg(F.sort_array(terms).alias("rated"))
+
+    def reasons(cases: DataFrame) -> DataFrame:
+        return cases.select("user_id", "inverse", "listed", "rated").mapInArrow(_best_reasons, REASON_SCHEMA)
+
+    explained = reasons(rated(ordinary, "user_id").join(listed(users).hint("merge"), "user_id"))
+    if heavy is None:
+        return explained
+    theirs = listed(users.join(heavy.select("user_id").distinct(), "user_id", "left_semi"))
+    pieces = rated(with_pieces(heavy, "user_id", "item_id"), "user_id", "piece")
+    by_entry = reasons(lookup(pieces, theirs.hint("merge"), ["user_id"])).groupBy("user_id", "pos", "item_id", "score")
     best = F.min(F.struct((-F.col("contribution")).alias("cost"), "because_item"))
-    return reasons.groupBy("user_id", "pos", "item_id", "score").agg(
-        best["because_item"].alias("because_item"), (-best["cost"]).alias("contribution")
-    )
+    chosen = by_entry.agg(best["because_item"].alias("because_item"), (-best["cost"]).alias("contribution"))
+    return explained.unionByName(chosen)
 
 
 def _best_reasons(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:

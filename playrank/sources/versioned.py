@@ -142,5 +142,7 @@ class VersionedTable:
             return reduce(DataFrame.unionByName, layers, kept)
         changed = stack(dict(enumerate(layers)), "layer")
         kept = lookup(kept, changed.select(*self._keys).distinct(), self._keys, "left_anti")
+        if len(layers) == 1:
+            return kept.unionByName(layers[0])
         top_layer = F.max("layer").over(Window.partitionBy(*self._keys))
         return kept.unionByName(changed.withColumn("top", top_layer).where("layer = top").select(*self._schema.names))

@@ -11,6 +11,7 @@ from playrank.operators.skew import lookup
 from playrank.operators.splitting import TRAIN_SHARE, split_by_time
 from playrank.plans.inputs import all_item_listens, in_splits, item_listens, one_split, split_listens, split_names
 from playrank.runtime import log, report, timed
+from playrank.settings import tasks_for
 from playrank.sources.schemas import HELD_OUT, INTERACTIONS, TRACKS
 from playrank.sources.scratch import materialize
 from playrank.sources.tables import Folder, literal_rows
@@ -126,10 +127,10 @@ def matrix_core_sizes(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def approx_activity_quantiles(spark: SparkSession, data_dir: str) -> DataFrame:
     """Give quantiles of user activity, item reach and rating size, to choose damping and confidence constants."""
-    listens = item_listens(Folder(spark, data_dir), "train").select(*INSTANT).dropna()
-    pairs = materialize(
-        listens.groupBy(*PAIR).agg(F.count("*").alias("plays"), F.count_distinct("listened_at").alias("ratings"))
-    )
+    source = Folder(spark, data_dir)
+    by_pair = item_listens(source, "train").select(*INSTANT).dropna().groupBy(*PAIR)
+    with tasks_for(spark, source.read(INTERACTIONS["train"]).count()):
+        pairs = materialize(by_pair.agg(F.count("*").alias("plays"), F.count_distinct("listened_at").alias("ratings")))
     measures = {
         "listens_per_user": pairs.groupBy("user_id").agg(F.sum("plays").alias("value")).select("value"),
         "users_per_item": pairs.groupBy("item_id").agg(F.count("*").alias("value")).select("value"),

@@ -5,7 +5,7 @@ Each limit is a Spark setting, so a cluster with larger executors can raise it.
 
 import threading
 from collections.abc import Iterator
-from contextlib import contextmanager
+from contextlib import ExitStack, contextmanager
 from dataclasses import dataclass
 
 from pyspark.sql import SparkSession
@@ -39,6 +39,8 @@ BLOCK_VECTORS = Limit("spark.playrank.blockVectors", 2**17)
 TASK_ENTRIES = Limit("spark.playrank.taskEntries", 8_000_000)
 # Bytes of vectors on their way between tasks that training keeps on disk, unless a single model needs more.
 MESSAGE_BYTES = Limit("spark.playrank.messageBytes", 2 * 2**30)
+# Rows that one task takes when it groups by nearly distinct keys.
+GROUPED_ROWS = Limit("spark.playrank.groupedRows", 500_000)
 # Parts into which a new table that changes user by user is divided.
 USER_PARTS = Limit("spark.playrank.userParts", 16)
 # New files that a stream takes in per micro-batch.
@@ -71,3 +73,17 @@ def overriding(spark: SparkSession, key: str, value: str) -> Iterator[None]:
                 spark.conf.unset(key)
             else:
                 spark.conf.set(key, own)
+
+
+@contextmanager
+def tasks_for(spark: SparkSession, rows: int) -> Iterator[None]:
+    """Give the scans and shuffles of the actions in a ``with`` block enough tasks to group so many ``rows`` in memory.
+
+    Unlike ``repartition``, this lets Spark go on combining equal rows before it shuffles them.
+    """
+    tasks = rows // GROUPED_ROWS.of(spark)
+    with ExitStack() as overrides:
+        for key in ("spark.sql.files.minPartitionNum", "spark.sql.shuffle.partitions"):
+            if tasks > int(spark.conf.get(key) or spark.sparkContext.defaultParallelism):
+                overrides.enter_context(overriding(spark, key, str(tasks)))
+        yield

@@ -7,7 +7,7 @@ Many recordings (``recording_msid``) can be one song. A tracks table links some
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from playrank.operators.skew import lookup, salted_lookup
+from playrank.operators.skew import is_small, lookup, salted_lookup, spread_lookup
 from playrank.sources.scratch import materialize
 
 
@@ -18,9 +18,18 @@ def links(tracks: DataFrame) -> DataFrame:
 
 
 def with_items(listens: DataFrame, tracks: DataFrame, counted: DataFrame | None = None) -> DataFrame:
-    """Add ``item_id`` to every row of ``listens``, a table or a stream. For ``counted`` see ``salted_lookup``."""
+    """Add ``item_id`` to every row of ``listens``, a table or a stream. For ``counted`` see ``salted_lookup``.
+
+    The links grow with the catalogue and a job may use them many times, so they pass through the driver only while they
+    are small. A stream broadcasts them as long as they fit, since it would shuffle them again for every batch.
+    """
     linked = links(tracks.dropna(subset="recording_mbid")).withColumnRenamed("recording_mbid", "item_id")
-    matched = salted_lookup(listens, linked, ["recording_msid"], "left", counted)
+    if listens.isStreaming:
+        matched = salted_lookup(listens, linked, ["recording_msid"], "left", counted)
+    elif is_small(linked):
+        matched = lookup(listens, F.broadcast(linked), ["recording_msid"], "left")
+    else:
+        matched = spread_lookup(listens, linked, ["recording_msid"], "left", counted)
     return matched.withColumn("item_id", F.coalesce("item_id", "recording_msid"))
 
 

@@ -49,13 +49,23 @@ def spread_lookup(
     rows: DataFrame, table: DataFrame, keys: Sequence[str], how: str = "inner", counted: DataFrame | None = None
 ) -> DataFrame:
     """``salted_lookup`` that leaves ``table`` on the executors, however small it is."""
-    heavy = heavy_keys(rows if counted is None else counted, keys)
-    # The hints keep Spark from broadcasting the table after all, by its size on disk.
-    if heavy is None:
-        return lookup(rows, table.hint("merge"), keys, how)
-    pieces = F.coalesce("pieces", F.lit(1))
-    rows = lookup(rows, heavy, keys, "left").withColumn("piece", F.spark_partition_id() % pieces)
-    table = lookup(table, heavy, keys, "left").withColumn("piece", F.explode(F.sequence(F.lit(0), pieces - 1)))
+
+    def hashed(side: DataFrame) -> DataFrame:
+        return side.withColumn("key_hash", F.hash(*(F.col(key).try_cast(table.schema[key].dataType) for key in keys)))
+
+    # Hashes are far shorter than ids. A key that shares its hash with a heavy one is merely cut without need.
+    heavy = heavy_keys(hashed(rows if counted is None else counted), ["key_hash"])
+
+    def cut(side: DataFrame) -> DataFrame:
+        if heavy is None:
+            return side.withColumn("pieces", F.lit(1))
+        return lookup(hashed(side), heavy, ["key_hash"], "left").drop("key_hash").fillna({"pieces": 1})
+
+    # Equal keys that leave a task one after the other compress to next to nothing.
+    rows = cut(rows) if rows.isStreaming else cut(rows).sortWithinPartitions(*keys)
+    rows = rows.withColumn("piece", F.spark_partition_id() % F.col("pieces"))
+    table = cut(table).withColumn("piece", F.explode(F.sequence(F.lit(0), F.col("pieces") - 1)))
+    # The hint keeps Spark from broadcasting the table after all, by its size on disk.
     return lookup(rows.drop("pieces"), table.drop("pieces").hint("merge"), [*keys, "piece"], how).drop("piece")
 
 
@@ -96,7 +106,17 @@ def with_pieces(rows: DataFrame, key: str, by: str) -> DataFrame:
 
 def fits_broadcast(table: DataFrame) -> bool:
     """Whether ``table`` is within the broadcast limit. Small files prove nothing, so its rows are measured."""
-    limit = BROADCAST_BYTES.of(table.sparkSession)
+    return _is_within(table, BROADCAST_BYTES.of(table.sparkSession))
+
+
+def is_small(table: DataFrame) -> bool:
+    """Whether ``table`` also stays, in memory, within the size up to which Spark broadcasts of its own accord."""
+    spark = table.sparkSession
+    unasked = spark._jsparkSession.sessionState().conf().autoBroadcastJoinThreshold()
+    return _is_within(table, min(BROADCAST_BYTES.of(spark), unasked))
+
+
+def _is_within(table: DataFrame, limit: int) -> bool:
     stored = int(table._jdf.queryExecution().optimizedPlan().stats().sizeInBytes())
     return stored <= limit and measured_bytes(table) <= limit
 

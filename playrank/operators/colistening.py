@@ -112,7 +112,11 @@ def _numbered_neighbours(pairs: DataFrame, k: int, min_shared: int) -> tuple[Dat
 
     parts = _parts_by_block(cells.where("bit IS NULL"), items)
     count = partial(_count_overlaps, k=k, min_shared=min_shared)
-    overlaps = parts.mapInArrow(count, OVERLAP_SCHEMA).groupBy(*NEIGHBOUR)
+    overlaps = parts.mapInArrow(count, OVERLAP_SCHEMA)
+    if items.where(F.col("listeners") > _block_room(items)).isEmpty():
+        # Without slices an anchor has at most k rows, so one shuffle serves for adding up, ranking and naming them.
+        overlaps = overlaps.repartition("anchor")
+    overlaps = overlaps.groupBy(*NEIGHBOUR)
     shared = F.col("shared_listeners")
     overlaps = overlaps.agg((F.sum("counted") + F.max("masked")).alias("shared_listeners")).where(shared >= min_shared)
     best = _closest(overlaps, k)
@@ -120,7 +124,7 @@ def _numbered_neighbours(pairs: DataFrame, k: int, min_shared: int) -> tuple[Dat
         best = materialize(best)
         # A pair that both searches find has its full overlap from the first.
         both = best.drop("pos").union(_by_masks_alone(items, best.where(F.col("pos") == k), k, min_shared))
-        best = _closest(both.groupBy(*NEIGHBOUR).agg(F.max(shared).alias("shared_listeners")), k)
+        best = _closest(both.repartition("anchor").groupBy(*NEIGHBOUR).agg(F.max(shared).alias("shared_listeners")), k)
     anchors = items.select(F.col("item_no").alias("anchor"), "item_id", F.col("listeners").alias("own_listeners"))
     cosine = shared / F.sqrt(F.col("own_listeners").cast("double") * F.col("listeners"))
     ids = items.select(F.col("item_no").alias("neighbour"), F.col("item_id").alias("neighbour_id"))
@@ -212,10 +216,14 @@ class _Part(NamedTuple):
         return cls(users, lengths, heard, facts.reshape(-1, heard.max() + 1))
 
 
+def _block_room(rows: DataFrame) -> float:
+    """How many user-item pairs a block holds."""
+    return TASK_ENTRIES.of(rows.sparkSession) / ENTRIES_PER_PAIR
+
+
 def _parts_by_block(cells: DataFrame, items: DataFrame) -> DataFrame:
     """One partition per block: first the block itself, then the ``_Part`` that its users heard of each other block."""
-    spark = cells.sparkSession
-    cores, room = spark.sparkContext.defaultParallelism, TASK_ENTRIES.of(spark) / ENTRIES_PER_PAIR
+    cores, room = cells.sparkSession.sparkContext.defaultParallelism, _block_room(cells)
     blocks = cores * max(math.ceil(cells.count() / room / cores), 1)
     slices = F.least(F.ceil(F.col("listeners") / room), F.lit(blocks)).cast("int")
     home = bucket(blocks, "item_no")

@@ -35,3 +35,11 @@ def test_items_that_overflow_a_block_are_counted_exactly(spark, monkeypatch, lon
     monkeypatch.setattr(colistening, "LONG_HISTORY", long_history)
     heard = np.random.default_rng(0).random((100, 30)) < np.append([1, 0.9, 0.8], np.full(27, 0.15))
     assert neighbours_in(spark, heard, 200) == by_brute_force(heard)
+
+
+def test_found_neighbours_are_shuffled_only_to_name_each_end(spark):
+    session = session_with(spark, {"spark.sql.autoBroadcastJoinThreshold": -1})
+    pairs, found = session.range(3 * 200).selectExpr("id % 3 AS user_id", "id DIV 3 AS item_id"), []
+    stages = stages_of(session, lambda: found.extend(rows_of(colistening.item_neighbours(pairs))))
+    assert len(found) == 200 * colistening.NEIGHBOURS
+    assert sum(stage.shuffleWriteRecords() >= len(found) for stage in stages) == 2

@@ -57,7 +57,7 @@ def search_tiles(
     """
     lanes = F.col("lanes")
     layout = visits.groupBy("block").agg(F.ceil(F.count("*") / queries_per_lane).cast("int").alias("lanes"))
-    # One row per block. It is stored so that Spark knows how small it is before shuffling vectors to meet it.
+    # One row per block. It is always broadcast, as a shuffle join would bring all visits of a block into one task.
     layout = materialize(layout.withColumn("last_tile", F.sum(lanes).over(Window.orderBy("block")).cast("int")))
     spark, tile_count = visits.sparkSession, layout.agg(F.max("last_tile")).first()[0] or 0
     tiles_per_task = max(VECTORS_PER_TASK // (queries_per_lane + BLOCK_VECTORS.of(spark)), 1)
@@ -66,7 +66,7 @@ def search_tiles(
     def tiled(rows: DataFrame, lane: Column) -> GroupedData:
         # Fresh aliases keep the two sides apart when users and items come from one table.
         own = (F.col(name).alias(name) for name in rows.columns)
-        placed = lookup(rows, layout, ["block"]).withColumn("lane", lane)
+        placed = lookup(rows, F.broadcast(layout), ["block"]).withColumn("lane", lane)
         tiles = placed.select(*own, (F.col("last_tile") - F.col("lane")).alias("tile"))
         return tiles.repartitionById(tasks, "tile").groupBy("tile")
 

@@ -4,6 +4,8 @@ import pyarrow as pa
 from pyspark import TaskContext
 
 from playrank.operators.blocks import search_tiles
+from tests.stage_metrics import stages_of
+from tests.support import session_with
 
 
 def test_tiles_do_not_pile_up_in_the_configured_number_of_tasks(spark):
@@ -12,3 +14,16 @@ def test_tiles_do_not_pile_up_in_the_configured_number_of_tasks(spark):
 
     visits, items = (spark.range(20).selectExpr(f"id AS {key}", "int(id) AS block") for key in ("user_id", "item_id"))
     assert sorted(row.task for row in search_tiles(visits, items, search, "task long").collect()) == list(range(20))
+
+
+def test_the_visits_of_a_block_go_straight_to_their_lanes(spark):
+    def search(block, batches):
+        yield pa.record_batch({"visits": [sum(map(len, batches))]})
+
+    session, lanes = session_with(spark, {"spark.sql.autoBroadcastJoinThreshold": -1}), []
+    visits = session.range(4_000).selectExpr("id AS user_id", "int(id DIV 4000) AS block")
+    items = session.range(1).selectExpr("id AS item_id", "int(id) AS block")
+    tiles = search_tiles(visits, items, search, "visits long", queries_per_lane=500)
+    stages = stages_of(session, lambda: lanes.extend(row.visits for row in tiles.collect()))
+    assert sum(lanes) == 4_000 and max(lanes) < 1_000
+    assert sum(stage.shuffleWriteRecords() for stage in stages) == 4_000 + len(lanes)

@@ -36,7 +36,7 @@ class _Steps:
 
     def __init__(self, source: Folder, output: Folder, stored: VersionedTable, declared: Table) -> None:
         self._source, self._output, self._stored, self._name = source, output, stored, declared.name
-        self._version: int | None = None
+        self.version: int | None = None
 
     def run(self, step: str, inputs: Sequence[Table], action: Callable[[], object]) -> DataFrame:
         """The table as it was right after ``action``."""
@@ -45,9 +45,9 @@ class _Steps:
             action()
             return self._stored.next_version()
 
-        journal = Journal(self._source.paths_of(inputs), self._output, self._version)
-        self._version = journal.once(f"{self._name}_{step}", act)
-        return self._stored.read(before=self._version)
+        journal = Journal(self._source.paths_of(inputs), self._output, self.version)
+        self.version = journal.once(f"{self._name}_{step}", act)
+        return self._stored.read(before=self.version)
 
 
 @timed("tracks_upsert")
@@ -128,16 +128,21 @@ def ratings_merge(spark: SparkSession, data_dir: str, output_dir: str | None = N
     stored, counted = _merged_tables(output)
 
     def build() -> None:
-        version = stored.next_version()
-        instants = counted.replace(_instants(item_listens(source, "train")), version)
-        stored.replace(instants.groupBy(*PAIR).agg(F.count("*").alias("ratings")), version)
+        version, listens = stored.next_version(), ratings.complete_listens(item_listens(source, "train"))
+        counted.replace(counted.gather(listens, by="item_id").distinct(), version, gathered=True)
+        rated = ratings.implicit_ratings(stored.gather(listens, by="item_id"), [*PAIR, "piece"])
+        stored.replace(rated, version, gathered=True)
 
     def merge() -> None:
         merge_listens(output, item_listens(source, "test"))
 
     steps = _Steps(source, output, stored, MERGED_RATINGS)
     old = steps.run("base", [INTERACTIONS["train"], TRACKS["train"]], build).withColumnRenamed("ratings", "before")
-    both = steps.run("merge", [INTERACTIONS["test"], TRACKS["test"]], merge).join(old, list(PAIR), "left")
+    since = steps.version
+    steps.run("merge", [INTERACTIONS["test"], TRACKS["test"]], merge)
+    # No rating is ever deleted, so one join of the old table with what was stored since gives both states.
+    both = old.join(stored.written(since, steps.version), list(PAIR), "full")
+    both = both.withColumn("ratings", F.coalesce("ratings", "before"))
     return both.select(*PAIR, "ratings", (F.col("ratings") - F.coalesce("before", F.lit(0))).alias("added"))
 
 
@@ -148,9 +153,9 @@ def merge_listens(output: Folder, listens: DataFrame) -> DataFrame:
     version governs both tables, so instants of a stopped merge are ignored.
     """
     stored, counted = _merged_tables(output)
-    version = stored.next_version()
+    version, listens = stored.next_version(), ratings.complete_listens(listens)
     known = counted.read(before=version, near=listens)
-    new = materialize(_instants(listens).join(known, list(INSTANT), "left_anti"))
+    new = materialize(listens.distinct().join(known, list(INSTANT), "left_anti"))
     added = new.groupBy(*PAIR).agg(F.count("*").alias("added"))
     raised = added.join(stored.read(near=new), list(PAIR), "left").fillna({"ratings": 0})
     counted.update(new, version)
@@ -163,10 +168,6 @@ def _merged_tables(output: Folder) -> tuple[VersionedTable, VersionedTable]:
     return VersionedTable.by_user(output, MERGED_RATINGS, PAIR), VersionedTable(output, COUNTED_INSTANTS, part=month)
 
 
-def _instants(listens: DataFrame) -> DataFrame:
-    return listens.select(*INSTANT).dropna().distinct()
-
-
 @timed("ratings_restate_after_relink")
 def ratings_restate_after_relink(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Correct stored ratings where a later tracks file links recordings differently, and list the changed rows.

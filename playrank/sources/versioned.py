@@ -11,7 +11,7 @@ from pyspark.sql.types import BooleanType, StructField, StructType
 
 from playrank.functions.hashing import bucket
 from playrank.operators.frames import stack
-from playrank.operators.skew import lookup
+from playrank.operators.skew import gather_pieces, lookup
 from playrank.settings import USER_PARTS
 from playrank.sources import files
 from playrank.sources.schemas import Table
@@ -67,10 +67,22 @@ class VersionedTable:
         copies, changes = self._live_folders(before, parts)
         return self._merge(copies, changes).where("NOT deleted").select(*self._names)
 
-    def replace(self, rows: DataFrame, version: int | None = None) -> DataFrame:
-        """Make ``rows`` the whole table, and return them as read back."""
+    def written(self, since: int, before: int) -> DataFrame:
+        """The rows before version ``before`` that were written in version ``since`` or later."""
+        later = {version: [self._folder(version)] for version in self._versions() if since <= version.number < before}
+        return self._merge({}, later).where("NOT deleted").select(*self._names)
+
+    def gather(self, rows: DataFrame, by: str) -> DataFrame:
+        """Shuffle ``rows`` as writing would, adding their ``piece`` of the table. Large parts are cut ``by`` a column.
+
+        What is grouped by ``piece`` too stays in place, and can ``replace`` the table without another shuffle.
+        """
+        return gather_pieces(rows.withColumn("part", self._part), "part", by).drop("part")
+
+    def replace(self, rows: DataFrame, version: int | None = None, gathered: bool = False) -> DataFrame:
+        """Make ``rows`` the whole table, and return them as read back. They may have been ``gathered`` already."""
         written = Version(self.next_version() if version is None else version, FULL)
-        self._write(rows.select(*self._names, F.lit(False).alias("deleted")), written)
+        self._write(rows.select(*self._names, F.lit(False).alias("deleted")), written, gathered)
         return self._load([self._folder(written)]).select(*self._names)
 
     def update(self, rows: DataFrame, version: int | None = None, delete_if: Column | None = None) -> None:
@@ -127,10 +139,10 @@ class VersionedTable:
             return literal_rows(self._spark, [], self._schema)
         return self._spark.read.schema(self._schema).parquet(*folders, recursiveFileLookup=True)
 
-    def _write(self, rows: DataFrame, version: Version) -> None:
+    def _write(self, rows: DataFrame, version: Version, gathered: bool = False) -> None:
         placed = rows.withColumn("part", self._part)
-        gathered = placed if self._copy_kind == FULL else placed.hint("rebalance", "part")
-        write_committed(gathered, self._folder(version), "part")
+        together = placed if gathered or self._copy_kind == FULL else placed.hint("rebalance", "part")
+        write_committed(together, self._folder(version), "part")
 
     def _merge(
         self, copies: dict[Version, list[str]], changes: dict[Version, list[str]], newest: DataFrame | None = None

@@ -82,7 +82,8 @@ def to_compressed(values: np.ndarray, offsets: np.ndarray) -> pa.Array:
     """The runs of ``values`` between offsets, compressed. Plain numbers are laid out byte by byte to pack tighter."""
     rows, codec = np.ascontiguousarray(values)[:, None].view(np.uint8), pa.Codec("zstd", 1)
     runs = ((rows[start:stop].T if values.ndim == 1 else rows[start:stop]) for start, stop in pairwise(offsets))
-    return pa.array([run.size.to_bytes(4) + codec.compress(run.tobytes(), asbytes=True) for run in runs], pa.binary())
+    flat = map(np.ravel, runs)
+    return pa.array([run.size.to_bytes(4) + codec.compress(run, asbytes=True) for run in flat], pa.binary())
 
 
 def from_compressed(column: ArrowColumn, dtype: type, shape: tuple[int, ...] = ()) -> tuple[np.ndarray, np.ndarray]:
@@ -93,10 +94,19 @@ def from_compressed(column: ArrowColumn, dtype: type, shape: tuple[int, ...] = (
     rows = np.empty((offsets[-1], width), np.uint8)
     for run, (start, stop) in zip(packed, pairwise(offsets)):
         content = np.frombuffer(codec.decompress(run[4:], (stop - start) * width), np.uint8)
-        rows[start:stop] = content.reshape(-1, width) if shape else content.reshape(width, -1).T
+        if shape:
+            rows[start:stop] = content.reshape(-1, width)
+        else:
+            for place, plane in enumerate(content.reshape(width, -1)):
+                rows[start:stop, place] = plane
     return rows.view(dtype).reshape(len(rows), *shape), offsets
 
 
+def plain_size(compressed: Column | str) -> Column:
+    """The bytes that a run made by ``to_compressed`` had before, which stand at its beginning."""
+    return F.conv(F.hex(F.substring(compressed, 1, 4)), 16, 10).cast("long")
+
+
 def run_starts(keys: ArrowColumn | np.ndarray) -> np.ndarray:
     """Where each run of equal, non-null values begins in a non-empty column."""
     changed = keys[1:] != keys[:-1] if isinstance(keys, np.ndarray) else to_numpy(pc.not_equal(keys[1:], keys[:-1]))

@@ -2,10 +2,12 @@
 
 import gc
 from collections.abc import Iterable, Iterator
+from functools import lru_cache
 
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
+from pyspark import TaskContext
 
 from playrank.functions.vectors import ArrowColumn, contiguous, to_numpy
 
@@ -15,8 +17,13 @@ ROW_BYTES = 64
 
 
 def blocks(batches: Iterable[pa.RecordBatch], size: int, column: str = "text") -> Iterator[pa.RecordBatch]:
-    """Regroup rows so that each block has about ``size`` bytes or elements in ``column``. No row is ever cut."""
+    """The input of a task, ``regrouped``, after freeing what earlier tasks left in the worker."""
     free_leftovers()
+    yield from regrouped(batches, size, column)
+
+
+def regrouped(batches: Iterable[pa.RecordBatch], size: int, column: str) -> Iterator[pa.RecordBatch]:
+    """Regroup rows so that each block has about ``size`` bytes or elements in ``column``. No row is ever cut."""
     waiting, room = [], size
     for batch in batches:
         measure = pc.list_value_length if pa.types.is_nested(batch[column].type) else pc.binary_length
@@ -39,6 +46,16 @@ def free_leftovers() -> None:
     pa.default_memory_pool().release_unused()
 
 
+def free_earlier_stages() -> None:
+    """``free_leftovers`` once per stage and worker, for tasks so short that a collection would weigh on each."""
+    _free_before(TaskContext.get().stageId())
+
+
+@lru_cache(maxsize=1)
+def _free_before(stage: int) -> None:
+    free_leftovers()
+
+
 def offsets_of(lengths: np.ndarray) -> np.ndarray:
     """Where consecutive runs of the given lengths begin, followed by where the last one ends."""
     return np.append(0, np.cumsum(lengths, dtype=np.int64))

@@ -9,10 +9,12 @@ its eight bits is predicted in four steps:
 3. An adaptive probability map corrects the sum, along a curve of its own for every partial byte.
 4. A last mixer weighs the result against the shortest context. It keeps learning from the text that is being read.
 
-The first three depend on the event alone, so a reader computes them once for an event that recurs.
+The first three depend on the event alone, so they are computed once for an event that recurs. An *opinion* on an event
+is the log-odds of the eight bits that really came.
 """
 
-from collections.abc import Iterator, Sequence
+from collections.abc import Callable, Iterator, Sequence
+from functools import cache
 from typing import NamedTuple
 
 import numpy as np
@@ -26,6 +28,7 @@ ORDERS = (1, 2, 3, 5, 7)
 LONGEST_HISTORY = ORDERS[-1]
 # Two bytes that UTF-8 never uses. The end of a text is predicted like any byte; padding is not predicted.
 END, PADDING = 0xFF, 0xFE
+NO_EVENT = PADDING << 56
 
 # A count is kept in one byte, on a logarithmic scale that is exact for small counts.
 LEVELS_PER_DOUBLING = 6
@@ -41,15 +44,21 @@ SEGMENT_BYTES, READING_RATE = 128, 0.0003
 MOST_BITS_PER_BIT = 30
 
 # How much is worked on at a time, and how much a reader remembers. None of this changes a result.
-SEGMENTS_PER_WAVE, SEGMENTS_PER_STEP, EVENTS_PER_PIECE = 512, 32, 1_024
+SEGMENTS_PER_WAVE, SEGMENTS_PER_STEP, EVENTS_PER_PIECE, EVENTS_PER_LOOKUP = 1_024, 256, 4_096, 2**17
 REMEMBERED_EVENTS, MEMORY_HASH_BITS = 2**20, 22
 
 _BITS = np.unpackbits(np.arange(256, dtype=np.uint8)[:, None], axis=1).astype(np.int64)
 _SIGNS = np.float32((2 * _BITS - 1) * (np.arange(256) != PADDING)[:, None])
+# The factor that puts a level into the half of a state where each bit of a byte is counted.
+_HALVES = np.uint16(1 << 8 * _BITS)
 # The bits before each bit of a byte, behind a leading 1.
 _PARTIAL_BYTES = (np.arange(256, 512)[:, None]) >> np.arange(8, 0, -1)
 # By the XOR of two keys, 256 standing for all larger ones: the bits that both reach with the same context.
-_SHARED_BITS = np.arange(257)[:, None] >> np.arange(8, 0, -1) == 0
+_SHARED_BITS = np.uint16(np.arange(257)[:, None] >> np.arange(8, 0, -1) == 0)
+# By the separators in a history, one bit each with the latest lowest: the gate of each bit if there is no evidence.
+_FIRST_GATES = (_BITS[:, ::-1].argmax(axis=1)[:, None] * 8 + np.arange(8)) * (len(EVIDENCE_STEPS) + 1)
+# An opinion as one element, which NumPy moves faster than a row of eight.
+_OPINION = np.dtype("V32")
 
 
 class Mixer(NamedTuple):
@@ -65,14 +74,17 @@ class Mixer(NamedTuple):
 
     def mix(self, inputs: np.ndarray, gates: np.ndarray) -> np.ndarray:
         """The log-odds of a one."""
-        return np.einsum("oeb,ebo->eb", inputs, self.weights.take(gates, axis=0))
+        mixed = inputs[0] * _pick(self.weights[:, 0], gates)
+        for own, weights in zip(inputs[1:], self.weights.T[1:]):
+            mixed += own * _pick(weights, gates)
+        return mixed
 
     def refine(self, mixed: np.ndarray, values: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
         """The corrected log-odds, with the knot below each and the share of the knot above."""
         place = mixed.clip(-MAP_REACH, MAP_REACH) + MAP_REACH
         below = np.floor(place)
         knots, share = _PARTIAL_BYTES.take(values, axis=0) * KNOTS + below.astype(np.int64), place - below
-        correction = (1 - share) * self.corrections.take(knots) + share * self.corrections.take(knots + 1)
+        correction = (1 - share) * _pick(self.corrections, knots) + share * _pick(self.corrections[1:], knots)
         return mixed + correction, knots, share
 
 
@@ -89,12 +101,12 @@ class Levels(NamedTuple):
     def of(cls, events: np.ndarray, counts: np.ndarray, order: int) -> "Levels":
         """Count the bits of ``events``, which must hold all that followed their contexts."""
         keys, counts = add_up(_keys_of(events, order), counts)
-        states = np.zeros((len(keys), 8), np.uint16)
-        for place in range(8 if len(keys) else 0):
-            starts = run_starts(keys >> 8 - place)
-            ones = np.add.reduceat(counts * (keys >> 7 - place & 1).view(np.int64), starts)
-            state = to_levels(np.add.reduceat(counts, starts) - ones) | to_levels(ones).astype(np.uint16) << 8
-            states[:, place] = np.repeat(state, np.diff(starts, append=len(keys)))
+        # Most long contexts were followed by one byte only, whose count is then that of each of its bits.
+        states = to_levels(counts)[:, None] * _HALVES.take(keys.astype(np.uint8), axis=0)
+        alike = keys[1:] ^ keys[:-1] < 256
+        if alike.any():
+            several = np.flatnonzero(np.append(alike, False) | np.append(False, alike))
+            states[several] = _bit_states(keys[several], counts[several])
         return cls(keys, states)
 
     def find(self, keys: np.ndarray) -> np.ndarray:
@@ -102,9 +114,44 @@ class Levels(NamedTuple):
         if not len(self.keys):
             return np.zeros((len(keys), 8), np.uint16)
         above = np.minimum(np.searchsorted(self.keys, keys), len(self.keys) - 1)
-        nearest = above - (self.keys[above - 1] ^ keys < self.keys[above] ^ keys)
-        differences = np.minimum(self.keys[nearest] ^ keys, 256).view(np.int64)
-        return self.states.take(nearest, axis=0) * _SHARED_BITS.take(differences, axis=0)
+        from_below, from_above = _pick(self.keys, above - 1) ^ keys, _pick(self.keys, above) ^ keys
+        differences = np.minimum(np.minimum(from_below, from_above), 256).view(np.int64)
+        return _pick(self.states, above - (from_below < from_above)) * _pick(_SHARED_BITS, differences)
+
+
+class EventIndex(NamedTuple):
+    """Distinct ``events`` and a hash table of their rows, with -1 in its free ``slots``. Matches are exact."""
+
+    events: np.ndarray
+    slots: np.ndarray
+
+    @classmethod
+    def of(cls, events: np.ndarray) -> "EventIndex":
+        """Index the events. Of those that want the same slot the first gets it, and the others try the next."""
+        bits = (5 * len(events) // 2 + 1).bit_length()
+        slots = np.full(2**bits, -1, np.int32)
+        for piece in _pieces(len(events), EVENTS_PER_LOOKUP):
+            places = _top_bits(events[piece], bits)[::-1]
+            rows = np.arange(len(places), dtype=np.int32)[::-1] + piece.start
+            while len(rows):
+                met = slots.take(places)
+                slots[places] = np.where(met < 0, rows, met)
+                lost = np.flatnonzero(slots.take(places) != rows)
+                rows, places = rows[lost], (places[lost] + 1) & (len(slots) - 1)
+        return cls(events, slots)
+
+    def find(self, events: np.ndarray) -> np.ndarray:
+        """The row of each event, or -1."""
+        found = np.full(len(events), -1, np.int32)
+        for piece in _pieces(len(events) if len(self.events) else 0, EVENTS_PER_LOOKUP):
+            wanted = events[piece]
+            places = _top_bits(wanted, len(self.slots).bit_length() - 1)
+            found[piece] = rows = _pick(self.slots, places)
+            waiting = np.arange(piece.start, piece.start + len(wanted), dtype=np.int64)
+            while len(other := np.flatnonzero((_pick(self.events, np.maximum(rows, 0)) != wanted) & (rows >= 0))):
+                waiting, wanted, places = waiting[other], wanted[other], places[other] + 1
+                found[waiting] = rows = _pick(self.slots, places)
+        return found
 
 
 class Predictors:
@@ -112,11 +159,7 @@ class Predictors:
 
     def __init__(self, levels: Sequence[Levels]) -> None:
         self._levels = levels
-        ones, zeros = np.round(np.exp2(np.indices((256, 256)).reshape(2, -1) / LEVELS_PER_DOUBLING) - 1)
-        # Three views of every state: with one zero taken out, with one one taken out, and as it is.
-        zeros, ones = np.concatenate([zeros - 1, zeros, zeros]).clip(0), np.concatenate([ones, ones - 1, ones]).clip(0)
-        self._log_ratios = np.log((ones + PSEUDO_COUNT) / (zeros + PSEUDO_COUNT)).astype(np.float32)
-        self._evidence = np.searchsorted(EVIDENCE_STEPS, zeros + ones).astype(np.uint8)
+        self._log_ratios, self._evidence = _state_meanings()
 
     def states_of(self, events: np.ndarray) -> np.ndarray:
         """The count levels by order, event and bit."""
@@ -130,12 +173,13 @@ class Predictors:
         ``counted`` events are part of the table. Each is taken out of its own counts, or training would learn to trust
         a context that was seen just once.
         """
-        states = (self.states_of(events) if states is None else states).astype(np.int64)
-        states += _BITS.take(byte_of(events), axis=0) << 16 if counted else 2 << 16
-        history = (events << 8).view(np.uint8).reshape(-1, 8)[:, ::-1]
-        letters = ((history <= ord(" ")) | (history >= PADDING)).argmax(axis=1)
-        gates = (letters[:, None] * 8 + np.arange(8)) * (len(EVIDENCE_STEPS) + 1) + self._evidence.take(states[-1])
-        return self._log_ratios.take(states), gates
+        states = np.ascontiguousarray(self.states_of(events) if states is None else states).astype(np.int64)
+        if counted:
+            states += _pick(_BITS, byte_of(events)) + 1 << 16
+        history = (events << 8).view(np.uint8)
+        separators = np.packbits((history <= ord(" ")) | (history >= PADDING))
+        gates = _pick(_FIRST_GATES, separators) + _pick(self._evidence, states[-1])
+        return _pick(self._log_ratios, states), gates
 
 
 def states_in(levels: Sequence[Levels], orders: Sequence[int], events: np.ndarray) -> np.ndarray:
@@ -172,20 +216,36 @@ def add_up(keys: np.ndarray, counts: np.ndarray) -> tuple[np.ndarray, np.ndarray
     return keys[order[starts]], np.add.reduceat(counts[order], starts)
 
 
+def distinct(events: np.ndarray) -> np.ndarray:
+    """The events in order, each once. Sorting is many times faster than the hashing of ``np.unique``."""
+    events = np.sort(events)
+    return events[run_starts(events)] if len(events) else events
+
+
 def event_counts(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
     """The distinct events of ``texts`` in order, and how often each occurs."""
-    events, counts = np.unique(_events(_segments(texts)[0]), return_counts=True)
-    real = byte_of(events) != PADDING
-    return events[real], counts[real]
+    events = _events(_segments(texts)[0]).ravel()
+    events.sort()
+    starts, total = run_starts(events), len(events)
+    events = events[starts]
+    padding = slice(*np.searchsorted(events, np.uint64([PADDING, PADDING + 1]) << 56))
+    return np.delete(events, padding), np.delete(np.diff(starts, append=total), padding)
 
 
-def log_odds_of(predictors: Predictors, mixer: Mixer, events: np.ndarray) -> np.ndarray:
-    """The trained mixer's log-odds of a one, by event and bit."""
-    log_odds = np.empty((len(events), 8), np.float32)
+def mixer_opinions(predictors: Predictors, mixer: Mixer, events: np.ndarray) -> np.ndarray:
+    """The trained mixer's opinion on each event."""
+    opinions = np.empty((len(events), 8), np.float32)
     for piece in _pieces(len(events), EVENTS_PER_PIECE):
-        mixed = mixer.mix(*predictors.predict(events[piece], counted=False))
-        log_odds[piece], _, _ = mixer.refine(mixed, byte_of(events[piece]))
-    return log_odds
+        values, mixed = byte_of(events[piece]), mixer.mix(*predictors.predict(events[piece], counted=False))
+        opinions[piece] = mixer.refine(mixed, values)[0] * _SIGNS.take(values, axis=0)
+    return opinions
+
+
+def pair_opinions(shortest: Levels) -> np.ndarray:
+    """The shortest context's opinion on any event, by the event's top two bytes."""
+    events = np.arange(2**16, dtype=np.uint64) << 48
+    inputs, _ = Predictors([shortest]).predict(events, counted=False)
+    return inputs[0] * _SIGNS.take(byte_of(events), axis=0)
 
 
 def train_mixer(events: np.ndarray, counts: np.ndarray, states: np.ndarray) -> Mixer:
@@ -199,13 +259,19 @@ def train_mixer(events: np.ndarray, counts: np.ndarray, states: np.ndarray) -> M
     stream = np.random.default_rng(0).permutation(np.repeat(np.arange(len(events)), parts))
     mixer, predictors = Mixer.untrained(), Predictors([])
     squares = [np.ones_like(parameters) for parameters in mixer]
-    for piece in _pieces(len(stream), EVENTS_PER_STEP):
-        step = stream[piece]
-        values = byte_of(events[step])
-        inputs, gates = predictors.predict(events[step], counted=True, states=states[step].swapaxes(0, 1))
+
+    def steps() -> Iterator[tuple[np.ndarray, ...]]:
+        """What does not depend on the mixer is prepared for several steps at once."""
+        for several in _pieces(len(stream), 8 * EVENTS_PER_STEP):
+            own, own_states, weights = (_pick(each, stream[several]) for each in (events, states, importance))
+            inputs, gates = predictors.predict(own, counted=True, states=own_states.swapaxes(0, 1))
+            rest = gates, byte_of(own), _pick(_SIGNS, byte_of(own)), np.repeat(weights / 2, 8).reshape(-1, 8)
+            for step in _pieces(len(own), EVENTS_PER_STEP):
+                yield inputs[:, step], *(each[step] for each in rest)
+
+    for inputs, gates, values, signs, halves in steps():
         mixed = mixer.mix(inputs, gates)
         refined, knots, share = mixer.refine(mixed, values)
-        signs, halves = _SIGNS.take(values, axis=0), importance[step, None] / 2
         mixing_error, map_error = ((signs - np.tanh(odds / 2)) * halves for odds in (mixed, refined))
         gradients = (
             np.column_stack([np.bincount(gates.ravel(), (mixing_error * each).ravel(), GATES) for each in inputs]),
@@ -224,31 +290,17 @@ class Reader:
     def __init__(self, predictors: Predictors, mixer: Mixer) -> None:
         self._predictors, self._mixer = predictors, mixer
         self._rows_by_hash, self._filled = np.zeros(2**MEMORY_HASH_BITS, np.int32), 1
-        self._events = np.full(REMEMBERED_EVENTS, PADDING << 56, np.uint64)
+        self._events = np.full(REMEMBERED_EVENTS, NO_EVENT, np.uint64)
         self._opinions = np.zeros((2, REMEMBERED_EVENTS, 8), np.float32)
 
     def code_lengths(self, texts: pa.Array) -> np.ndarray:
-        """The bits that each text costs, with its end.
-
-        All texts are read side by side, a segment at a time. A segment is charged first and learnt from afterwards,
-        and every text has weights of its own, so the result is a true code length and independent of the other texts.
-        """
+        """The bits that each text costs, with its end."""
         segments, lengths, padding = _segments(texts)
-        owners, steps = np.repeat(np.arange(len(texts)), lengths), places_in_runs(lengths)
-        reading_order = np.argsort(steps, kind="stable")
-        # There is no opinion on padding, so each of its bits will be charged exactly one.
-        weights, bits = np.tile(np.float32([[1], [0]]), len(texts)), -8.0 * padding
-        for piece in _pieces(len(segments), SEGMENTS_PER_WAVE):
-            wave = reading_order[piece]
-            rows = self._rows_of(_events(segments[wave]).ravel()).reshape(len(wave), -1)
-            turns = run_starts(steps[wave])[1:]
-            for readers, read in zip(np.split(owners[wave], turns), np.split(rows, turns)):
-                for few in _pieces(len(readers), SEGMENTS_PER_STEP):
-                    opinions = self._opinions.take(read[few], axis=1).reshape(2, -1, 8 * SEGMENT_BYTES)
-                    charged, gradients = _read_segments(opinions, weights[:, readers[few], None])
-                    bits[readers[few]] += charged
-                    weights[:, readers[few]] += READING_RATE * gradients
-        return bits
+
+        def opinions_on(few: np.ndarray) -> np.ndarray:
+            return self._opinions.take(self._rows_of(_events(segments[few]).ravel()), axis=1)
+
+        return _code_lengths(lengths, padding, opinions_on)
 
     def _rows_of(self, events: np.ndarray) -> np.ndarray:
         if self._filled + len(events) > REMEMBERED_EVENTS:
@@ -266,38 +318,111 @@ class Reader:
         return rows
 
     def _remember(self, events: np.ndarray) -> None:
-        """Opinions are the log-odds of the bits that really came: the trained mixer's, then the shortest context's."""
+        """Keep the trained mixer's opinions, then the shortest context's."""
         values, (inputs, gates) = byte_of(events), self._predictors.predict(events, counted=False)
-        refined = self._log_odds(events, inputs, gates)
+        refined, _, _ = self._mixer.refine(self._mixer.mix(inputs, gates), values)
         rows, signs = slice(self._filled, self._filled + len(events)), _SIGNS.take(values, axis=0)
         self._events[rows] = events
         self._opinions[0, rows], self._opinions[1, rows] = refined * signs, inputs[0] * signs
         self._rows_by_hash[_top_bits(events, MEMORY_HASH_BITS)] = np.arange(rows.start, rows.stop)
         self._filled = rows.stop
 
-    def _log_odds(self, events: np.ndarray, inputs: np.ndarray, gates: np.ndarray) -> np.ndarray:
-        return self._mixer.refine(self._mixer.mix(inputs, gates), byte_of(events))[0]
-
 
-class InformedReader(Reader):
-    """A reader that is given ``log_odds_of`` all the ``events`` it will meet, so it needs only the shortest order."""
+class Reading:
+    """Texts to be read where the counts are not at hand, so that all opinions must be given.
 
-    def __init__(self, shortest: Levels, mixer: Mixer, events: np.ndarray, log_odds: np.ndarray) -> None:
-        super().__init__(Predictors([shortest]), mixer)
-        self._given, self._given_rows = log_odds, np.argsort(events)
-        self._given_events = events[self._given_rows]
+    The ``frequent`` events begin with ``NO_EVENT``, which stands for all padding and has an opinion of zero.
+    """
 
-    def _log_odds(self, events: np.ndarray, inputs: np.ndarray, gates: np.ndarray) -> np.ndarray:
-        # Padding finds some other event's row, which its sign of zero cancels.
-        return self._given[self._given_rows.take(np.searchsorted(self._given_events, events), mode="clip")]
+    def __init__(self, texts: pa.Array, frequent: EventIndex) -> None:
+        self._segments, self._lengths, self._padding = _segments(texts)
+        self._rows, missed = np.empty((len(self._segments), SEGMENT_BYTES), np.int32), []
+        for piece in _pieces(len(self._segments), SEGMENTS_PER_WAVE):
+            events = _events(self._segments[piece])
+            events[self._segments[piece, LONGEST_HISTORY:] == PADDING] = NO_EVENT
+            self._rows[piece] = frequent.find(events.ravel()).reshape(events.shape)
+            missed.append(events.take(np.flatnonzero(self._rows[piece] < 0)))
+        self._missed = np.concatenate(missed)
+
+    def rare_events(self) -> np.ndarray:
+        """The distinct events of the texts that are not among the frequent ones, in order."""
+        return distinct(self._missed)
+
+    def code_lengths(
+        self, on_frequent: np.ndarray, on_pairs: np.ndarray, rare: np.ndarray, on_rare: np.ndarray
+    ) -> np.ndarray:
+        """What a ``Reader`` returns, from the ``pair_opinions`` and the ``mixer_opinions`` on both kinds of events."""
+        # Rows among the rare events are written as their complements, so they stay negative.
+        self._rows.put(np.flatnonzero(self._rows < 0), ~EventIndex.of(rare).find(self._missed))
+
+        def opinions_on(few: np.ndarray) -> np.ndarray:
+            rows, pairs = self._rows[few].ravel(), _events(self._segments[few]).ravel() >> 48
+            opinions, missed = np.empty((2, len(rows), 8), np.float32), np.flatnonzero(rows < 0)
+            _pick(on_frequent, np.maximum(rows, 0), opinions[0])
+            opinions[0].view(_OPINION).put(missed, _pick(on_rare, ~rows[missed]).view(_OPINION))
+            _pick(on_pairs, pairs.view(np.int64), opinions[1])
+            return opinions
+
+        return _code_lengths(self._lengths, self._padding, opinions_on)
+
+
+def _code_lengths(
+    lengths: np.ndarray, padding: np.ndarray, opinions_on: Callable[[np.ndarray], np.ndarray]
+) -> np.ndarray:
+    """The bits that each text costs. ``opinions_on`` some segments are the trained mixer's and the shortest context's.
+
+    All texts are read side by side, a segment at a time. A segment is charged first and learnt from afterwards, and
+    every text has weights of its own, so the result is a true code length and independent of the other texts.
+    """
+    owners, steps = np.repeat(np.arange(len(lengths)), lengths), places_in_runs(lengths)
+    reading_order = np.argsort(steps, kind="stable")
+    # There is no opinion on padding, so each of its bits will be charged exactly one.
+    weights, bits = np.tile(np.float32([[1], [0]]), len(lengths)), -8.0 * padding
+    for piece in _pieces(len(steps), SEGMENTS_PER_WAVE):
+        wave = reading_order[piece]
+        for turn in np.split(wave, run_starts(steps[wave])[1:]):
+            for few in _pieces(len(turn), SEGMENTS_PER_STEP):
+                readers, opinions = owners[turn[few]], opinions_on(turn[few]).reshape(2, -1, 8 * SEGMENT_BYTES)
+                charged, gradients = _read_segments(opinions, weights[:, readers])
+                bits[readers] += charged
+                weights[:, readers] += READING_RATE * gradients
+    return bits
+
+
+@cache
+def _state_meanings() -> tuple[np.ndarray, np.ndarray]:
+    """The log ratio and the evidence of every state: as it is, with one zero taken out, and with one one taken out."""
+    ones, zeros = np.round(np.exp2(np.indices((256, 256)).reshape(2, -1) / LEVELS_PER_DOUBLING) - 1)
+    zeros, ones = np.concatenate([zeros, zeros - 1, zeros]).clip(0), np.concatenate([ones, ones, ones - 1]).clip(0)
+    log_ratios = np.log((ones + PSEUDO_COUNT) / (zeros + PSEUDO_COUNT)).astype(np.float32)
+    return log_ratios, np.searchsorted(EVIDENCE_STEPS, zeros + ones).astype(np.uint8)
+
+
+def _bit_states(keys: np.ndarray, counts: np.ndarray) -> np.ndarray:
+    """The states by key and bit, for sorted, distinct keys."""
+    states, values = np.empty((8, len(keys)), np.uint16), keys.astype(np.uint8)
+    differences = np.pad(np.minimum(keys[1:] ^ keys[:-1], 256).astype(np.uint16), 1, constant_values=256)
+    all_before, ones_before = np.append(0, np.cumsum(counts)), np.zeros(len(keys) + 1, np.int64)
+    for place in range(8):
+        bounds = np.flatnonzero(differences >= 256 >> place)
+        np.cumsum(counts * (values >> 7 - place & 1), out=ones_before[1:])
+        ones = np.diff(ones_before[bounds])
+        state = to_levels(np.diff(all_before[bounds]) - ones) | to_levels(ones).astype(np.uint16) << 8
+        states[place] = np.repeat(state, np.diff(bounds))
+    return states.T
+
+
+def _pick(table: np.ndarray, rows: np.ndarray, out: np.ndarray | None = None) -> np.ndarray:
+    """Rows of a table, going round at its end. That is twice as fast as checking them against its length."""
+    return table.take(rows, axis=0, out=out, mode="wrap")
 
 
 def _read_segments(opinions: np.ndarray, weights: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     """The bits that each segment costs, and the gradient for its reader's weights."""
-    against = weights / -np.log(np.float32(2))
-    surprise = opinions[0] * against[0]
-    surprise += opinions[1] * against[1]
-    np.exp2(np.minimum(surprise, MOST_BITS_PER_BIT, out=surprise), out=surprise)
+    surprise = np.einsum("osb,os->sb", opinions, weights / -np.log(np.float32(2)))
+    if surprise.max() > MOST_BITS_PER_BIT:
+        np.minimum(surprise, MOST_BITS_PER_BIT, out=surprise)
+    np.exp2(surprise, out=surprise)
     surprise += 1
     # Multiplying first, as far as the number range allows, spares most of the logarithms.
     products = surprise.reshape(len(surprise), 4, 8, -1).prod(axis=1).astype(np.float64).prod(axis=1)

@@ -2,9 +2,10 @@
 
 Garbled or foreign text costs many bits per byte and boilerplate very few, so both ends of the scale are worth a look.
 Spark counts the distinct (history, byte) events of all training texts, in shards whose number grows with the corpus. No
-two contexts share their counts. To be scored, a block of texts sends its distinct events to their shards and gets the
-predictions back. Those take many times the room of the text, so the blocks are scored in waves, each of which frees its
-disk for the next. ``bit_mixing`` describes the model.
+two contexts share their counts. The opinions on a bounded number of frequent events are worked out once and broadcast.
+To be scored, a block of texts sends all its other events to their shards and gets the opinions back. Those take several
+times the room of the text, so the blocks are scored in waves, each of which frees its disk for the next. ``bit_mixing``
+describes the model.
 """
 
 import math
@@ -26,36 +27,51 @@ from playrank.functions.vectors import (
     from_compressed,
     from_matrix,
     places_in_runs,
+    plain_size,
     run_starts,
     to_compressed,
     to_numpy,
 )
 from playrank.llm import bit_mixing
-from playrank.llm.arrays import MEBIBYTE, blocks, free_leftovers, from_binary, to_binary
-from playrank.llm.bit_mixing import ORDERS, InformedReader, Levels, Mixer, Predictors
+from playrank.llm.arrays import MEBIBYTE, blocks, free_earlier_stages, from_binary, regrouped, to_binary
+from playrank.llm.bit_mixing import ORDERS, EventIndex, Levels, Mixer, Predictors, Reading
 from playrank.llm.corpus import Corpus, field_of, stored, stored_result
 from playrank.llm.unigram import unigram_scores
+from playrank.llm.vocabulary import frequency_cut
 from playrank.operators.frames import combine_arrays
 from playrank.settings import task_count
 
 # The alphabet bounds the number of short contexts, so every task gets them all. The long ones are dealt to shards by
 # the bytes that they have in common, so that one shard has all the counts that an event needs.
 SHORT_ORDERS, LONG_ORDERS = ORDERS[:2], ORDERS[2:]
-EVENTS_PER_ROW = 2**8
+EVENTS_PER_ROW = 2**11
 EVENTS_PER_MIXER = 500_000
 # Every wave reads all texts and counts again, so their number must not grow with the corpus.
 MOST_WAVES, FEWEST_BLOCKS_PER_WAVE = 12, 5
+# The bytes that travel for a rare event: itself and the opinion on it.
+QUESTION_BYTES = 8 + 32
+# The broadcast takes about 150 MB at the most. It is cheaper to ask for an event that was seen only a few times.
+FREQUENT_EVENTS, FEWEST_SIGHTINGS = 3_000_000, 32
 COUNTS = "shard int, events binary, counts binary"
 
 
 @dataclass(frozen=True)
 class ContextModel:
-    """The ``levels`` of the short orders, the ``mixer``, and the stored event ``counts``, in so many ``shards``."""
+    """The ``levels`` of the short orders, the ``mixer``, and the stored, ``packed`` counts, in so many ``shards``.
+
+    ``frequent`` holds the stored ``opinions`` on the most frequent ``events``, which follow from the rest.
+    """
 
     levels: list[Levels]
     mixer: Mixer
-    counts: DataFrame
+    packed: DataFrame
     shards: int
+    frequent: DataFrame
+
+    @property
+    def counts(self) -> DataFrame:
+        """The ``events`` of each ``shard`` and their ``counts``, as runs of plain 64-bit numbers."""
+        return self.packed.mapInArrow(_plain_counts, COUNTS)
 
 
 def score_documents(docs: DataFrame, held_out: Column, table_bits: int = 23) -> DataFrame:
@@ -80,15 +96,18 @@ def score_documents(docs: DataFrame, held_out: Column, table_bits: int = 23) ->
     return corpus.per_row(scored.join(base, "doc").select(*columns))
 
 
-def fit_context_model(training: DataFrame, table_bits: int = 23) -> ContextModel:
+def fit_context_model(
+    training: DataFrame, table_bits: int = 23, frequent_events: int = FREQUENT_EVENTS
+) -> ContextModel:
     """Learn from every byte of the column ``text``.
 
-    There is one shard for every 2 ** (``table_bits`` - 1) bytes of text. The result does not depend on that number.
+    There is one shard for every 2 ** (``table_bits`` - 1) bytes of text. The opinions on up to ``frequent_events``
+    events will be broadcast and the others joined. No score depends on either number.
     """
     spark, shards = training.sparkSession, _part_count(training, table_bits)
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for block in blocks(batches, 4 * MEBIBYTE):
+        for block in blocks(batches, 16 * MEBIBYTE):
             yield _counts_by_shard(pc.ascii_lower(block["text"]), shards)
 
     partial_counts = training.select("text").mapInArrow(count, COUNTS)
@@ -97,7 +116,9 @@ def fit_context_model(training: DataFrame, table_bits: int = 23) -> ContextModel
     short = counts.mapInArrow(_short_counts, "term long, count long").groupBy("term").sum("count").toArrow()
     events, totals = map(to_numpy, short.columns)
     levels = [Levels.of(events.view(np.uint64), totals, order) for order in SHORT_ORDERS]
-    return ContextModel(levels, _train_mixers(counts, levels, int(totals.sum())), counts, shards)
+    mixer = _train_mixers(counts, levels, int(totals.sum()))
+    frequent = _frequent_opinions(counts, shards, levels, mixer, frequent_events)
+    return ContextModel(levels, mixer, counts, shards, frequent)
 
 
 def apply_context_model(texts: DataFrame, model: ContextModel, table_bits: int = 23) -> DataFrame:
@@ -105,21 +126,24 @@ def apply_context_model(texts: DataFrame, model: ContextModel, table_bits: int =
 
     Texts are read in blocks of about 2 ** (``table_bits`` - 1) bytes. The result does not depend on that number.
     """
-    spark, shards, mixer, shortest = texts.sparkSession, model.shards, model.mixer, model.levels[0]
+    spark, shards, mixer = texts.sparkSession, model.shards, model.mixer
     short, texts = spark.sparkContext.broadcast(model.levels), texts.drop("score", "bits_per_byte")
     rows = texts.select("text", F.struct("*").withField("text", F.octet_length("text")).alias("row"))
     parts, tasks = _part_count(texts, table_bits), task_count(spark)
-    waves = min(max(parts // FEWEST_BLOCKS_PER_WAVE, 1), MOST_WAVES)
+    frequent, known = _broadcast_opinions(model)
+    waves = _wave_count(texts, parts, frequent)
     blocks_per_wave = math.ceil(parts / waves)
     part = bucket(waves * blocks_per_wave, "row", "text")
 
     def ask(block: pa.Table) -> pa.Table:
-        free_leftovers()
-        owners, events, _, bounds = _events_by_shard(pc.ascii_lower(contiguous(block["text"])), shards)
+        free_earlier_stages()
+        rare = _reading(block, frequent).rare_events()
+        owners, order, bounds = _by_shard(rare, shards)
         asker = pa.repeat(block["block"][0], len(owners))
-        return pa.table({"shard": owners, "events": to_compressed(events, bounds), "block": asker})
+        return pa.table({"shard": owners, "events": to_binary(rare[order], bounds), "block": asker})
 
     def answer(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        free_earlier_stages()
         uninformed = _predictors(short, *_unpack([]))
         for _, shard in groupby(_runs(batches, "shard"), lambda run: run["shard"][0].as_py()):
             predictors = uninformed
@@ -127,41 +151,115 @@ def apply_context_model(texts: DataFrame, model: ContextModel, table_bits: int =
                 if not asking:
                     predictors = _predictors(short, *_unpack(list(runs)))
                     continue
-                for asked in blocks(runs, 2 * MEBIBYTE, "events"):
-                    events, bounds = from_compressed(asked["events"], np.uint64)
-                    distinct, places = np.unique(events, return_inverse=True)
-                    log_odds = to_binary(bit_mixing.log_odds_of(predictors, mixer, distinct)[places], bounds)
-                    yield asked.select(["block", "shard"]).append_column("log_odds", log_odds)
+                for asked in regrouped(runs, 4 * MEBIBYTE, "events"):
+                    events, bounds = from_binary(asked["events"], np.uint64)
+                    distinct = bit_mixing.distinct(events)
+                    places = EventIndex.of(distinct).find(events)
+                    opinions = bit_mixing.mixer_opinions(predictors, mixer, distinct).take(places, axis=0)
+                    yield asked.select(["block", "shard"]).append_column("opinions", to_binary(opinions, bounds))
 
     def score(block: pa.Table, answers: pa.Table) -> pa.Table:
-        free_leftovers()
-        lowered = pc.ascii_lower(contiguous(block["text"]))
+        free_earlier_stages()
         # Finding the events again is cheaper than sending them back with the answers.
-        events = _events_by_shard(lowered, shards)[1]
-        log_odds, _ = from_binary(answers.sort_by("shard")["log_odds"], np.float32)
-        reader = InformedReader(shortest, mixer, events, log_odds.reshape(len(events), 8))
-        return pa.table({"row": block["row"], "bits": reader.code_lengths(lowered)})
+        reading = _reading(block, frequent)
+        rare = reading.rare_events()
+        opinions, _ = from_binary(answers.sort_by("shard")["opinions"], np.float32)
+        bits = reading.code_lengths(*known.value, rare[_by_shard(rare, shards)[1]], opinions.reshape(len(rare), 8))
+        return pa.table({"row": block["row"], "bits": bits})
 
     def score_wave(wave: int) -> DataFrame:
         own = rows.where(part % waves == wave).withColumn("block", (part / waves).cast("int"))
         by_block = own.repartitionById(blocks_per_wave, "block").groupBy("block")
         questions = by_block.applyInArrow(ask, "shard int, events binary, block int")
-        both = model.counts.unionByName(questions, allowMissingColumns=True)
+        both = model.packed.unionByName(questions, allowMissingColumns=True)
         both = both.withColumn("asking", F.col("block").isNotNull().cast("int"))
         by_shard = both.repartitionById(min(shards, tasks), "shard").sortWithinPartitions("shard", "asking")
-        answered = by_shard.mapInArrow(answer, "block int, shard int, log_odds binary")
+        answered = by_shard.mapInArrow(answer, "block int, shard int, opinions binary")
         answers = answered.repartitionById(blocks_per_wave, "block").groupBy("block")
         return stored(by_block.cogroup(answers).applyInArrow(score, f"{field_of(rows, 'row')}, bits double"))
 
-    return (
-        reduce(DataFrame.unionByName, map(score_wave, range(waves)))
-        .select(
-            "row.*",
-            (-math.log10(2) * F.col("bits")).alias("score"),
-            (F.col("bits") / (F.coalesce("row.text", F.lit(0)) + 1)).alias("bits_per_byte"),
-        )
-        .drop("text")
-    )
+    scored = reduce(DataFrame.unionByName, map(score_wave, range(waves)))
+    for shared in (short, frequent, known):
+        shared.destroy()
+    return scored.select(
+        "row.*",
+        (-math.log10(2) * F.col("bits")).alias("score"),
+        (F.col("bits") / (F.coalesce("row.text", F.lit(0)) + 1)).alias("bits_per_byte"),
+    ).drop("text")
+
+
+def _frequent_opinions(counted: DataFrame, shards: int, levels: list[Levels], mixer: Mixer, most: int) -> DataFrame:
+    """The ``opinions`` on at most so many ``events``, in rows of one ``tier``: the binary logarithm of the count."""
+    spark = counted.sparkSession
+
+    def high_counts(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            counts, _ = from_compressed(batch["counts"], np.int64)
+            yield pa.record_batch({"count": counts[counts >= FEWEST_SIGHTINGS]})
+
+    candidates = counted.select("counts").mapInArrow(high_counts, "count long")
+    cut, short = max(frequency_cut(candidates, most), FEWEST_SIGHTINGS - 1), spark.sparkContext.broadcast(levels)
+
+    def judge(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        free_earlier_stages()
+        for _, runs in groupby(_runs(batches, "shard"), lambda run: run["shard"][0].as_py()):
+            seen, counts = _unpack(list(runs))
+            chosen = np.flatnonzero(counts > cut)
+            if len(chosen):
+                tiers, order, bounds = _grouped(np.log2(counts[chosen]).astype(np.int64), 64)
+                events = seen[chosen[order]]
+                opinions = bit_mixing.mixer_opinions(_predictors(short, seen, counts), mixer, events)
+                packed = {"events": to_binary(events, bounds), "opinions": to_binary(opinions, bounds)}
+                yield pa.record_batch({"tier": tiers, **packed})
+
+    by_shard = counted.repartitionById(min(shards, task_count(spark)), "shard").sortWithinPartitions("shard")
+    frequent = stored(by_shard.mapInArrow(judge, "tier int, events binary, opinions binary"))
+    short.destroy()
+    return frequent
+
+
+def _broadcast_opinions(model: ContextModel) -> tuple[Broadcast, Broadcast]:
+    """The index of the frequent events, and the opinions on those and on all pairs of bytes.
+
+    The highest tiers come first, so that most lookups stay in the processor's cache.
+    """
+    context, size, next_rows = model.frequent.sparkSession.sparkContext, 1, {}
+    tiers = model.frequent.groupBy("tier").agg(F.sum(F.octet_length("events")))
+    for tier, length in sorted(tiers.collect(), reverse=True):
+        next_rows[tier], size = size, size + length // 8
+    events, opinions = np.full(size, bit_mixing.NO_EVENT, np.uint64), np.zeros((size, 8), np.float32)
+    for row in model.frequent.toLocalIterator():
+        own = slice(next_rows[row.tier], next_rows[row.tier] + len(row.events) // 8)
+        events[own] = np.frombuffer(row.events, np.uint64)
+        opinions[own] = np.frombuffer(row.opinions, np.float32).reshape(-1, 8)
+        next_rows[row.tier] = own.stop
+    known = context.broadcast((opinions, bit_mixing.pair_opinions(model.levels[0])))
+    del opinions
+    return context.broadcast(tuple(EventIndex.of(events))), known
+
+
+def _reading(block: pa.Table | pa.RecordBatch, frequent: Broadcast) -> Reading:
+    return Reading(pc.ascii_lower(contiguous(block["text"])), EventIndex(*frequent.value))
+
+
+def _wave_count(texts: DataFrame, parts: int, frequent: Broadcast) -> int:
+    """So many waves that the questions and answers of one take about the room of all texts.
+
+    The share of rare events is estimated from a few blocks' worth of the texts. It bears on disk and time, not scores.
+    """
+    most = min(parts // FEWEST_BLOCKS_PER_WAVE, MOST_WAVES)
+    if most <= 1:
+        return 1
+
+    def measure(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for block in regrouped(batches, 4 * MEBIBYTE, "text"):
+            size = pc.sum(pc.binary_length(block["text"]), min_count=0).as_py() + len(block)
+            yield pa.record_batch({"rare": [len(_reading(block, frequent).rare_events())], "size": [size]})
+
+    probe = texts.select("text").sample(fraction=FEWEST_BLOCKS_PER_WAVE / parts, seed=0)
+    measured = probe.repartition(FEWEST_BLOCKS_PER_WAVE).mapInArrow(measure, "rare long, size long")
+    rare, size = measured.agg(F.sum("rare"), F.sum("size")).first()
+    return min(QUESTION_BYTES * rare // size + 1, most) if size else most
 
 
 def _part_count(texts: DataFrame, table_bits: int) -> int:
@@ -178,34 +276,38 @@ def _grouped(owners: np.ndarray, count: int) -> tuple[np.ndarray, np.ndarray, np
     return np.flatnonzero(sizes).astype(np.int32), order, np.append(0, np.cumsum(sizes[sizes > 0]))
 
 
-def _events_by_shard(texts: pa.Array, shards: int) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray]:
-    """The shards that ``texts`` need, their distinct events and counts shard by shard, and the bounds between those."""
-    events, counts = bit_mixing.event_counts(texts)
-    owners, order, bounds = _grouped(bit_mixing.context_hashes(events, LONG_ORDERS[0]) % shards, shards)
-    return owners, events[order], counts[order], bounds
+def _by_shard(events: np.ndarray, shards: int) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """The events, ``_grouped`` by the shard that has their counts."""
+    return _grouped(bit_mixing.context_hashes(events, LONG_ORDERS[0]).astype(np.uint32) % shards, shards)
 
 
 def _counts_by_shard(texts: pa.Array, shards: int) -> pa.RecordBatch:
     """The distinct events of ``texts`` and their counts, compressed into one row per shard."""
-    owners, events, counts, bounds = _events_by_shard(texts, shards)
-    packed = {"events": to_compressed(events, bounds), "counts": to_compressed(counts, bounds)}
-    return pa.record_batch({"shard": owners, **packed})
+    events, counts = bit_mixing.event_counts(texts)
+    owners, order, bounds = _by_shard(events, shards)
+    return _pack(owners, events[order], counts[order], bounds[:-1])
 
 
 def _pack(shards: np.ndarray, events: np.ndarray, counts: np.ndarray, starts: np.ndarray) -> pa.RecordBatch:
     bounds = np.append(starts, len(events))
-    packed = {"events": to_binary(events, bounds), "counts": to_binary(counts, bounds)}
+    packed = {"events": to_compressed(events, bounds), "counts": to_compressed(counts, bounds)}
     return pa.record_batch({"shard": shards.astype(np.int32), **packed})
 
 
 def _unpack(batches: list[pa.RecordBatch]) -> tuple[np.ndarray, np.ndarray]:
     events, counts = (
-        np.concatenate([np.empty(0, dtype), *(from_binary(batch[name], dtype)[0] for batch in batches)])
+        np.concatenate([np.empty(0, dtype), *(from_compressed(batch[name], dtype)[0] for batch in batches)])
         for name, dtype in (("events", np.uint64), ("counts", np.int64))
     )
     return events, counts
 
 
+def _plain_counts(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    for batch in batches:
+        events, counts = (to_binary(*from_compressed(batch[name], np.uint64)) for name in ("events", "counts"))
+        yield pa.record_batch({"shard": batch["shard"], "events": events, "counts": counts})
+
+
 def _runs(batches: Iterator[pa.RecordBatch], column: str) -> Iterator[pa.RecordBatch]:
     """The batches, cut wherever ``column`` changes."""
     for batch in filter(len, batches):
@@ -216,17 +318,17 @@ def _runs(batches: Iterator[pa.RecordBatch], column: str) -> Iterator[pa.RecordB
 
 def _add_up(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     """The totals of each shard, in rows so short that Spark can read thousands of them at a time."""
+    free_earlier_stages()
     for shard, runs in groupby(_runs(batches, "shard"), lambda run: run["shard"][0].as_py()):
         totals = _unpack([])
-        for block in blocks(runs, 4 * MEBIBYTE, "events"):
-            more = from_compressed(block["events"], np.uint64)[0], from_compressed(block["counts"], np.int64)[0]
-            totals = bit_mixing.add_up(*map(np.append, totals, more))
+        for block in regrouped(runs, 4 * MEBIBYTE, "events"):
+            totals = bit_mixing.add_up(*map(np.append, totals, _unpack([block])))
         starts = np.arange(0, len(totals[0]), EVENTS_PER_ROW)
         yield _pack(np.full(len(starts), shard), *totals, starts)
 
 
 def _short_counts(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    for block in blocks(batches, 8 * MEBIBYTE, "events"):
+    for block in blocks(batches, 2 * MEBIBYTE, "events"):
         events, counts = _unpack([block])
         events, counts = bit_mixing.add_up(bit_mixing.shortened(events, SHORT_ORDERS[-1]), counts)
         yield pa.record_batch({"term": events.view(np.int64), "count": counts})
@@ -241,12 +343,12 @@ def _train_mixers(counted: DataFrame, levels: list[Levels], total: int) -> Mixer
     spark, untrained = counted.sparkSession, Mixer.untrained()
     if not total:
         return untrained
-    distinct = counted.agg(F.sum(F.octet_length("events"))).first()[0] // 8
+    distinct = counted.agg(F.sum(plain_size("events"))).first()[0] // 8
     shards, mean_count = math.ceil(distinct / EVENTS_PER_MIXER), total / distinct
     shared = spark.sparkContext.broadcast(levels)
 
     def deal(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        free_leftovers()
+        free_earlier_stages()
         for _, runs in groupby(_runs(batches, "shard"), lambda run: run["shard"][0].as_py()):
             seen, counts = _unpack(list(runs))
             own = [Levels.of(seen, counts, order) for order in LONG_ORDERS]
@@ -261,7 +363,7 @@ def _train_mixers(counted: DataFrame, levels: list[Levels], total: int) -> Mixer
             yield pa.record_batch({"shard": owners, **packed})
 
     def train(shard: pa.Table) -> pa.Table:
-        free_leftovers()
+        free_earlier_stages()
         seen, _ = from_compressed(shard["events"], np.uint64)
         order = np.argsort(seen.view(np.int64))
         seen, counts = seen[order], from_compressed(shard["counts"], np.float64)[0][order]

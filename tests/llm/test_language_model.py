@@ -20,6 +20,7 @@ from playrank.llm.language_model import apply_context_model, fit_context_model,
 from playrank.llm.unigram import unigram_scores
 from tests.llm import brute_force
 from tests.llm.samples import documents, odd_rows, prose, run_statement, stored_rows
+from tests.stage_metrics import stages_of
 from tests.support import assert_same_rows, rows_of
 
 
@@ -175,6 +176,49 @@ def test_only_a_part_of_the_texts_waits_for_its_predictions_at_a_time(spark, tex
     assert sum(sizes) == 100 and max(sizes) < 50
 
 
+def test_frequent_events_do_not_travel_with_every_block(spark, texts):
+    # Made up for the test: the same few passages over and over.
+    rows = [text[:600] for text in texts[:20]] * 40
+    docs = documents(spark, enumerate(rows)).select("doc_id", "text")
+    fitted = fit_context_model(docs)
+    stages = stages_of(spark, lambda: apply_context_model(docs, fitted, table_bits=16))
+    assert sum(stage.shuffleWriteBytes() for stage in stages) < 2 * sum(map(len, rows))
+
+
+@pytest.mark.parametrize("frequent_events", [0, 500, 100_000])
+def test_scores_are_the_same_however_few_events_are_broadcast(spark, texts, frequent_events):
+    # Made up for the test: two passages that are frequent, one more so than the other.
+    training = [texts[0][:300]] * 80 + [texts[1][:900]] * 40 + texts[2:12]
+    fitted = fit_context_model(documents(spark, enumerate(training)), 16, frequent_events)
+    broadcast = len(from_binary(fitted.frequent.toArrow()["events"], np.uint64)[0])
+    assert min(frequent_events, 1) <= broadcast <= frequent_events
+    read = [*texts[:20], "", None]
+    scored = apply_context_model(documents(spark, enumerate(read)).select("doc_id", "text"), fitted, 17)
+    expected = -math.log10(2) * cost(gathered(fitted), read)
+    assert [row.score for row in sorted(scored.collect())] == pytest.approx(expected, rel=1e-9)
+
+
+@pytest.mark.parametrize("size", [0, 1, 3, 800])
+def test_the_index_finds_its_events_and_no_others(size, monkeypatch):
+    monkeypatch.setattr(bit_mixing, "EVENTS_PER_LOOKUP", 300)
+    events = np.random.default_rng(0).integers(0, 2**64, 2_000, np.uint64)
+    found = bit_mixing.EventIndex.of(events[:size]).find(events)
+    assert found.tolist() == [*range(size), *[-1] * (len(events) - size)]
+
+
+def test_the_number_of_mixers_follows_the_distinct_events(spark, texts, monkeypatch):
+    distinct, combine, found = len(bit_mixing.event_counts(pa.array(texts[:10]))[0]), language_model.combine_arrays, []
+
+    def counting(mixers, *arguments):
+        found.append(mixers.count())
+        return combine(mixers, *arguments)
+
+    monkeypatch.setattr(language_model, "EVENTS_PER_MIXER", math.ceil(distinct / 4))
+    monkeypatch.setattr(language_model, "combine_arrays", counting)
+    fit_context_model(documents(spark, enumerate(texts[:10])))
+    assert found == [4]
+
+
 def test_partial_counts_travel_whole_in_under_half_their_size(texts):
     sent = language_model._counts_by_shard(pa.array(texts), 7)
     events, counts = from_compressed(sent["events"], np.uint64)[0], from_compressed(sent["counts"], np.int64)[0]
